@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.functions.text import quoted
-from leadmart.ingest.columns import CORE_COLUMNS, text_columns
-from leadmart.ingest.raw_table import raw_rows, with_load_stamps
+from leadmart.ingest.columns import CORE_COLUMNS, PLACE_COLUMNS, text_columns
+from leadmart.ingest.raw_table import raw_rows, screen_for_raw_table
+from leadmart.ingest.stamps import with_load_stamps
 from leadmart.operators.lineage import materialize
 from leadmart.operators.ranking import first_per_key
 from leadmart.sources.tables import KeyedTable, Table
@@ -43,7 +44,9 @@ def merge_landed_records(contacts: KeyedTable, pages: DataFrame) -> DataFrame:
     Its `merge_action` is "inserted" for a new contact, "updated" if the record was at least as
     new as the stored row, "stale" if it was older and so ignored, and else "untouched".
     """
-    landed = with_creation_time(raw_rows(pages, text_columns(contacts.table.schema)))
+    columns = text_columns(contacts.table.schema)
+    landed = with_creation_time(raw_rows(screen_for_raw_table(pages, columns), columns))
+    landed_last = [F.desc_nulls_last("updatedat"), *map(F.desc, PLACE_COLUMNS)]
     stored = contacts.read().select("id", F.struct("updatedat").alias("stored"))
     # Inside a struct, null compares as older than any time and as equal to itself.
     action = (
@@ -52,12 +55,14 @@ def merge_landed_records(contacts: KeyedTable, pages: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     changes = materialize(
-        contacts.winners(with_load_stamps(landed, pages, contacts.table))
+        first_per_key(landed, ["id"], landed_last)
         .join(stored, "id", "left")
         .withColumn("merge_action", action)
         .drop("stored")
     )
-    contacts.upsert(changes.where(F.col("merge_action") != "stale").drop("merge_action"))
+    applied = changes.where(F.col("merge_action") != "stale").drop("merge_action")
+    stamped, _ = with_load_stamps(applied, contacts.table)
+    contacts.upsert(stamped)
     return (
         contacts.read()
         .join(changes.select("id", "merge_action"), "id", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmart.functions.text import quoted
+from leadmart.functions.text import quoted, struct_of
 from leadmart.functions.times import elapsed_hours, utc_date
 from leadmart.ingest.columns import STAMP_COLUMNS
 from leadmart.operators.joins import flag_known
@@ -81,49 +81,28 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 def source_checks(raw: DataFrame, owners: DataFrame) -> DataFrame:
     """Test what the models assume about their sources, and count the violations.
 
-    The log is read once and rolled up from rows to versions to contacts, with each check counted
-    at its own level.
+    Each check runs at its own grain and reads only the columns that it needs.
     """
     created, updated, status = F.col("createdat"), F.col("updatedat"), F.col("hs_lead_status")
-    row_counts = {
-        "rows": F.count("*"),
-        "no_created": F.count_if(created.isNull()),
-        "no_updated": F.count_if(updated.isNull()),
-        "dated": F.count(updated < created),
-        "backdated": F.count_if(updated < created),
-        "owned": F.count("crm_owner_id"),
-        "orphaned": F.count_if(F.isnotnull("crm_owner_id") & ~F.col("known_owner")),
-    }
-    rolled_up = [
-        *(F.sum(name).alias(name) for name in row_counts),
-        F.min("first_created").alias("first_created"),
-        F.max("last_created").alias("last_created"),
-    ]
     rows = flag_known(raw, owners.selectExpr("id AS crm_owner_id"), "crm_owner_id", "known_owner")
-    statuses = rows.groupBy("id", updated, status).agg(
-        *(count.alias(name) for name, count in row_counts.items()),
-        F.min(created).alias("first_created"),
-        F.max(created).alias("last_created"),
+    row_checks = _checks(
+        rows,
+        created_missing=created.isNull(),
+        updated_missing=updated.isNull(),
+        updated_before_created=updated < created,
+        owner_unknown=F.when(F.isnotnull("crm_owner_id"), ~F.col("known_owner")),
     )
-    versions = statuses.groupBy("id", updated).agg(*rolled_up, F.count("*").alias("statuses"))
-    contacts = versions.groupBy("id").agg(
-        *rolled_up,
-        F.count(updated).alias("versions"),
-        F.count_if(updated.isNotNull() & (F.col("statuses") > 1)).alias("conflicts"),
+    contacts = raw.groupBy("id").agg(_differs(created).alias("differs"))
+    # Inside a struct, a null status counts as a value.
+    versions = (
+        raw.where(updated.isNotNull())
+        .groupBy("id", updated)
+        .agg(_differs(F.struct(status)).alias("differs"))
     )
-    is_unstable = F.col("first_created") != F.col("last_created")
-    contact_checks = F.array(
-        _check("created_missing", F.sum("rows"), F.sum("no_created")),
-        _check("updated_missing", F.sum("rows"), F.sum("no_updated")),
-        _check("updated_before_created", F.sum("dated"), F.sum("backdated")),
-        _check("owner_unknown", F.sum("owned"), F.sum("orphaned")),
-        _check("created_unstable", F.count("*"), F.count_if(is_unstable)),
-        _check("status_conflict", F.sum("versions"), F.sum("conflicts")),
-    )
-    owner_checks = F.array(_check("owner_repeated", F.count("*"), F.count_if(F.col("count") > 1)))
     return (
-        contacts.select(F.inline(contact_checks))
-        .union(owners.groupBy("id").count().select(F.inline(owner_checks)))
+        row_checks.union(_checks(contacts, created_unstable=F.col("differs")))
+        .union(_checks(versions, status_conflict=F.col("differs")))
+        .union(_checks(owners.groupBy("id").count(), owner_repeated=F.col("count") > 1))
         .withColumn("passed", F.col("failed") == 0)
     )
 
@@ -152,9 +131,15 @@ def busiest_contacts(raw: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
 
 
-def _check(name: str, checked: Column, failed: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("check_name"),
-        F.zeroifnull(checked).alias("checked"),
-        F.zeroifnull(failed).alias("failed"),
+def _checks(units: DataFrame, **violations: Column) -> DataFrame:
+    """A row per check. A unit fails it if its violation is true, and is skipped if that is null."""
+    results = (
+        struct_of(check_name=F.lit(name), checked=F.count(violated), failed=F.count_if(violated))
+        for name, violated in violations.items()
     )
+    return units.select(F.inline(F.array(*results)))
+
+
+def _differs(value: Column) -> Column:
+    """Whether a group has more than one distinct value that is not null."""
+    return ~F.min(value).eqNullSafe(F.max(value))

@@ -1,13 +1,13 @@
 """How good estimates are: against held-out cases, across folds, over the years and by feature."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.estimator.features import STANDARD_NUMERICS, WIDE_NUMERICS, cases_having
 from leadmart.estimator.moments import case_moments, collect_moments
-from leadmart.estimator.scoring import CoefficientSets
+from leadmart.estimator.scoring import estimate, estimate_by_set, estimate_with_each
 from leadmart.estimator.solver import LinearModel, solve
 from leadmart.functions.holdout import hash_bucket
 from leadmart.operators.quantiles import exact_quantiles
@@ -25,7 +25,8 @@ def errors_by_split(cases: DataFrame, model: LinearModel | None) -> DataFrame:
     """
     explained = 1 - F.try_divide(F.avg(_error() * _error()), F.var_pop("amount"))
     return (
-        _estimated(cases, model)
+        estimate(cases, model)
+        .where(F.lit(model is not None))
         .groupBy("split_name")
         .agg(
             F.count("*").alias("cases"),
@@ -41,9 +42,9 @@ def error_margin(
     held_out: DataFrame, model: LinearModel | None, percent: int = COVERED_PERCENT
 ) -> float | None:
     """The smallest margin around the estimates that covers so many percent of held-out amounts."""
-    errors = _estimated(held_out, model).select(F.abs(_error()).alias("error"))
+    errors = estimate(held_out, model).select(F.abs(_error()).alias("error"))
     overall = exact_quantiles(errors, [], "error", {"margin": percent}).first()
-    return overall and overall.margin
+    return overall.margin if overall else None
 
 
 def cross_validate(
@@ -58,34 +59,33 @@ def cross_validate(
     sums of each fold, from which all fits follow, and one to measure all of them. `is_best` marks
     the lowest `rmse`; a tie goes to the larger penalty.
     """
-    spark = cases.sparkSession
     cases = cases.withColumn("fold", hash_bucket("case_id", folds))
-    moments = collect_moments(case_moments(cases, numerics, by=["fold"]))
-    models = {
-        f"{penalty}/{fold}": solve(others, numerics, penalty)
+    moments = [row.asDict() for row in collect_moments(case_moments(cases, numerics, by=["fold"]))]
+    models = [
+        solve([row for row in moments if row["fold"] != fold], numerics, penalty)
         for fold in range(folds)
-        if (others := [row.asDict() for row in moments if row.fold != fold])
         for penalty in penalties
-    }
-    trials = cases.withColumn("penalty", F.explode(F.lit(list(penalties)))).withColumn(
-        "set_name", F.concat_ws("/", "penalty", "fold")
-    )
+    ]
+    first_of_fold = F.col("fold") * len(penalties)
+    models_of_fold = F.sequence(first_of_fold, first_of_fold + (len(penalties) - 1))
     measured = (
-        CoefficientSets.fitted(spark, models)
-        .score(trials)
-        .groupBy("penalty")
+        estimate_with_each(cases, models, models_of_fold)
+        .groupBy(F.get(F.lit(list(penalties)), F.col("model_no") % len(penalties)).alias("penalty"))
         .agg(F.count("estimate").alias("cases"), _rmse(), _mae())
     )
-    results = {row.penalty: row for row in measured.collect() if row.cases}
+    results = {row.penalty: row for row in measured.take(len(penalties)) if row.cases}
     best = min(results, key=lambda penalty: (results[penalty].rmse, -penalty), default=None)
-    rows = [(*results.get(p, (p, 0, None, None)), p == best) for p in penalties]
-    return local_frame(spark, rows, "penalty int, cases long, rmse double, mae double, is_best boolean")
+    rows = [
+        (*results.get(penalty, (penalty, 0, None, None)), penalty == best) for penalty in penalties
+    ]
+    schema = "penalty int, cases bigint, rmse double, mae double, is_best boolean"
+    return local_frame(cases.sparkSession, rows, schema)
 
 
-def backtest(settlements: DataFrame, sets: CoefficientSets) -> DataFrame:
+def backtest(settlements: DataFrame, published: Mapping[str, LinearModel]) -> DataFrame:
     """Each set's errors against the amounts really paid, by year of settlement."""
     return (
-        sets.score(cases_having(settlements))
+        estimate_by_set(cases_having(settlements), published)
         .groupBy("set_name", F.year("settled_on").alias("settled_year"))
         .agg(
             F.count("*").alias("cases"),
@@ -97,17 +97,21 @@ def backtest(settlements: DataFrame, sets: CoefficientSets) -> DataFrame:
     )
 
 
-def single_feature_fits(settlements: DataFrame, columns: Sequence[str] = WIDE_NUMERICS) -> DataFrame:
+def single_feature_fits(
+    settlements: DataFrame, columns: Sequence[str] = WIDE_NUMERICS
+) -> DataFrame:
     """The least-squares line of the amount on each column alone, to screen which ones matter.
 
     A constant column gets a flat line through the mean amount. A column without values still
     gets its row.
     """
-    pairs = cases_having(settlements).unpivot("amount", list(columns), "column_name", "value").dropna()
+    pairs = cases_having(settlements).unpivot("amount", list(columns), "column_name", "value")
     listed = local_frame(settlements.sparkSession, zip(columns), "column_name string")
-    slope = F.when(_varies("value"), F.regr_slope("amount", "value")).when(F.count("value") > 0, 0.0)
+    flat_slope = F.when(F.count("value") > 0, 0.0)
+    slope = F.when(_varies("value"), F.regr_slope("amount", "value")).otherwise(flat_slope)
     return (
-        pairs.unionByName(listed, allowMissingColumns=True)
+        pairs.dropna()
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.count("value").alias("cases"),
@@ -119,19 +123,13 @@ def single_feature_fits(settlements: DataFrame, columns: Sequence[str] = WIDE_NU
 
 
 def settlement_benchmarks(settlements: DataFrame) -> DataFrame:
-    """The mean and exact typical amounts per model, per make and overall, told apart by `grain`."""
-    grains = F.expr(
-        "stack(3, 'model', make, model, 'make', make, NULL, 'all', NULL, NULL) AS (grain, make, model)"
-    )
-    amounts = cases_having(settlements).select(grains, "amount")
+    """The mean and exact typical amounts at each `grain`: per model, per make and overall."""
+    grains = F.expr("stack(3, 'model', make, model, 'make', make, NULL, 'all', NULL, NULL)")
+    keys = ["grain", "make", "model"]
+    amounts = cases_having(settlements).select(grains.alias(*keys), "amount")
     percents = {"p10_amount": 10, "median_amount": 50, "p90_amount": 90}
-    return exact_quantiles(amounts, ["grain", "make", "model"], "amount", percents).withColumnsRenamed(
-        {"count": "cases", "mean": "mean_amount"}
-    )
-
-
-def _estimated(cases: DataFrame, model: LinearModel | None) -> DataFrame:
-    return CoefficientSets.fitted(cases.sparkSession, {"": model} if model else {}).score(cases)
+    typical = exact_quantiles(amounts, keys, "amount", percents)
+    return typical.withColumnsRenamed({"count": "cases", "mean": "mean_amount"})
 
 
 def _error() -> Column:

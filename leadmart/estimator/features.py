@@ -1,5 +1,7 @@
 """Which cases an estimator learns from, and how their features are named and numbered."""
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +57,9 @@ def with_holdout_split(cases: DataFrame) -> DataFrame:
     )
 
 
-def encoded_names(makes: Iterable[str], models: Iterable[str], numerics: Iterable[str]) -> list[str]:
+def encoded_names(
+    makes: Iterable[str], models: Iterable[str], numerics: Iterable[str]
+) -> list[str]:
     """The names of the features in an encoded coefficient table, in their order."""
     return [
         *(INDICATOR_PREFIX + LEVEL_PREFIXES["make"] + make for make in makes),
@@ -78,15 +82,25 @@ def plain_coefficients(model: LinearModel | None) -> NamedCoefficients:
     if model is None:
         return []
     year, *flags = ((NUMERIC_TITLES[name], slope) for name, slope in model.slopes.items())
-    return [year, *level_coefficients(model), *flags, (INTERCEPT, model.intercept)]
+    makes = ((LEVEL_PREFIXES["make"] + make, effect) for make, effect in model.makes.items())
+    models = ((LEVEL_PREFIXES["model"] + name, effect) for name, effect in model.models.items())
+    return [year, *makes, *models, *flags, (INTERCEPT, model.intercept)]
 
 
-def level_coefficients(model: LinearModel) -> NamedCoefficients:
-    """The effects of the makes and models under their bare names."""
-    return [
-        *((LEVEL_PREFIXES["make"] + make, effect) for make, effect in model.makes.items()),
-        *((LEVEL_PREFIXES["model"] + name, effect) for name, effect in model.models.items()),
-    ]
+def model_from_coefficients(coefficients: NamedCoefficients) -> LinearModel:
+    """The model that coefficients of either naming style describe.
+
+    Features that are no make, model, year, flag or intercept are ignored.
+    """
+    bare: dict[str, float] = defaultdict(float)
+    for feature, value in coefficients:
+        bare[re.sub(f"^({INDICATOR_PREFIX}|{NUMERIC_PREFIX})", "", feature)] += value
+    makes, models = (
+        {name.removeprefix(prefix): bare[name] for name in bare if name.startswith(prefix)}
+        for prefix in LEVEL_PREFIXES.values()
+    )
+    slopes = {column: bare[title] for column, title in NUMERIC_TITLES.items() if title in bare}
+    return LinearModel(bare[INTERCEPT], makes, models, slopes)
 
 
 def coefficient_frame(spark: SparkSession, coefficients: NamedCoefficients) -> DataFrame:
@@ -110,8 +124,8 @@ def encode_cases(
 
     entries, first_no = [], 0
     for column, values in levels.items():
-        numbers = local_frame(spark, enumerate(values, first_no), f"{column}_no int, {column} string")
-        cases = lookup(cases, numbers, [column])
+        schema = f"{column}_no int, {column} string"
+        cases = lookup(cases, local_frame(spark, enumerate(values, first_no), schema), [column])
         entries.append(f"struct({column}_no AS number, 1D AS value)")
         first_no += len(values)
     for number, column in enumerate(numerics, first_no):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadmart.estimator.features import STANDARD_NUMERICS, encoded_coefficients
 from leadmart.estimator.moments import case_moments, collect_moments
-from leadmart.estimator.scoring import CoefficientSets
+from leadmart.estimator.scoring import estimate
 from leadmart.estimator.solver import LinearModel, solve
 from leadmart.operators.lineage import materialize
 from leadmart.operators.sizing import local_frame
@@ -64,18 +64,17 @@ def fit_robust(
     pass gains next to nothing.
     """
     distinct = materialize(cases.groupBy("make", "model", *numerics, "amount").count())
-    error = F.col("error")
-    cost = F.when(error <= threshold, error * error / 2).otherwise(threshold * (error - threshold / 2))
-    weight = f"count * {threshold}D / greatest(error, {threshold}D)"
-    total_cost = F.sum(F.col("count") * cost).alias("cost")
+    error = F.abs(F.col("amount") - F.col("estimate"))
+    capped = F.least(F.col("error"), F.lit(threshold))
+    total_cost = F.sum(F.col("count") * capped * (F.col("error") - capped / 2)).alias("cost")
+    weight = F.col("count") * threshold / F.greatest(F.col("error"), F.lit(threshold))
 
-    moments = collect_moments(case_moments(distinct, numerics, weight="count"))
+    moments = collect_moments(case_moments(distinct, numerics, weight=F.col("count")))
     model, last_objective = solve(moments, numerics, _ROBUST_PENALTY), math.inf
     if model is None:
         return None
     for _ in range(_MAX_PASSES):
-        scored = CoefficientSets.fitted(cases.sparkSession, {"": model}).score(distinct)
-        errors = scored.withColumn("error", F.abs(F.col("amount") - F.col("estimate")))
+        errors = estimate(distinct, model).withColumn("error", error)
         moments = collect_moments(case_moments(errors, numerics, weight=weight, extra=[total_cost]))
         objective = sum(row["cost"] for row in moments if row["term"] == 0) + _shrinkage(model)
         log.info("Robust objective: %.9g", objective)

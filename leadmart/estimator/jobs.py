@@ -15,8 +15,13 @@ from leadmart.estimator.features import (
     plain_coefficients,
     with_holdout_split,
 )
-from leadmart.estimator.publishing import estimate_with_range, export_coefficients, save_estimator
-from leadmart.estimator.scoring import CoefficientSets
+from leadmart.estimator.publishing import (
+    estimate_with_range,
+    export_coefficients,
+    load_estimator,
+    save_estimator,
+)
+from leadmart.estimator.scoring import estimate_by_set, published_models
 from leadmart.operators.lineage import materialize
 from leadmart.sources.warehouse import Warehouse
 from leadmart.vehicles.lookup_table import standardize_vehicles
@@ -35,7 +40,8 @@ def import_settlement_csv(
     imported = warehouse.table("imported_settlements").replace(
         lines.where(is_usable).select("line_id", "line_status", *sheets.FIELDS)
     )
-    return imported.unionByName(malformed.select("line_id", "line_status"), allowMissingColumns=True)
+    verdicts = malformed.select("line_id", "line_status")
+    return imported.unionByName(verdicts, allowMissingColumns=True)
 
 
 def missing_value_report(
@@ -52,9 +58,8 @@ def holdout_split(
     """Store the complete settlements as a training table of about 80% and a test table."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     cases = with_holdout_split(_complete_settlements(warehouse))
-    train, test = (
-        warehouse.table(f"settlements_{side}").replace(_side(cases, side)) for side in ("train", "test")
-    )
+    train = warehouse.table("settlements_train").replace(_side(cases, "train"))
+    test = warehouse.table("settlements_test").replace(_side(cases, "test"))
     return train.union(test).select("row_id", "case_id", "amount", "split_bucket", "split_name")
 
 
@@ -80,7 +85,7 @@ def fit_settlement_estimator(
 def fit_estimator_missing_levels(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Fit and export the estimator with all defect flags and a level for missing makes and models."""
+    """Fit and export the estimator with all defect flags and levels for missing vehicles."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     cases = cases_having(warehouse.read("settlements"), WIDE_NUMERICS)
     model = fitting.fit(cases.fillna(MISSING_LEVEL, ["make", "model"]), WIDE_NUMERICS)
@@ -145,8 +150,7 @@ def backtest_coefficient_sets(
 ) -> DataFrame:
     """Compare the published coefficient sets with the amounts really paid, year by year."""
     read = Warehouse(spark, source_dir, warehouse_dir).read
-    sets = CoefficientSets.published(read("coefficient_sets"))
-    return evaluation.backtest(read("settlements"), sets)
+    return evaluation.backtest(read("settlements"), published_models(read("coefficient_sets")))
 
 
 def settlement_benchmarks(
@@ -163,8 +167,8 @@ def score_open_cases(
 ) -> DataFrame:
     """Store every open case's estimate under each published coefficient set."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    sets = CoefficientSets.published(warehouse.read("coefficient_sets"))
-    estimates = sets.score(warehouse.read("open_cases")).select(
+    published = published_models(warehouse.read("coefficient_sets"))
+    estimates = estimate_by_set(warehouse.read("open_cases"), published).select(
         "case_id", "set_name", "estimate", "known_make", "known_model"
     )
     return warehouse.table("published_estimates").replace(estimates)
@@ -183,7 +187,7 @@ def estimate_open_cases(
         cases = with_holdout_split(_complete_settlements(warehouse))
         model = fitting.fit(_side(cases, "train"))
         save_estimator(saved, model, evaluation.error_margin(_side(cases, "test"), model))
-    estimates = estimate_with_range(warehouse.read("open_cases"), saved.read())
+    estimates = estimate_with_range(warehouse.read("open_cases"), *load_estimator(saved))
     return warehouse.table("case_estimates").replace(estimates)
 
 

@@ -20,12 +20,12 @@ def case_moments(
     cases: DataFrame,
     numerics: Sequence[str],
     by: Sequence[str] = (),
-    weight: str = "1",
+    weight: Column | None = None,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Rows of `make`, `model`, `term` and `sums` for each group of `by`.
 
-    `sums` totals the vector (1, numerics, amount) times a factor and the SQL expression `weight`.
+    `sums` totals the vector (1, numerics, amount) times a factor and the case's `weight`.
     For term 0 the factor is 1 and there is a row per make and model. For term i it is the i-th
     numeric column and the row covers all vehicles. Most flags are 0, and those terms are skipped.
     `extra` aggregates are computed alongside; over term 0 they see every case once.
@@ -38,7 +38,7 @@ def case_moments(
         cases.selectExpr("*", *(f"{value} AS x{place}" for place, value in enumerate(values)))
         .selectExpr("*", f"posexplode(array({', '.join(names[:-1])})) AS (term, factor)")
         .where(F.col("factor") != 0)
-        .withColumn("weighted", F.col("factor") * F.expr(weight))
+        .withColumn("weighted", F.col("factor") * (1 if weight is None else weight))
         .groupBy(
             *by,
             F.when(is_vehicle_row, F.col("make")).alias("make"),

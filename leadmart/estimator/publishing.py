@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmart.estimator.features import NamedCoefficients, coefficient_frame, encoded_coefficients
-from leadmart.estimator.scoring import CoefficientSets
+from leadmart.estimator.features import (
+    NamedCoefficients,
+    coefficient_frame,
+    encoded_coefficients,
+    model_from_coefficients,
+)
+from leadmart.estimator.moments import MAX_VEHICLES
+from leadmart.estimator.scoring import estimate
 from leadmart.estimator.solver import LinearModel
+from leadmart.operators.sizing import collect_at_most
 from leadmart.sources.tables import Table
 from leadmart.sources.warehouse import Warehouse
 
@@ -24,17 +31,21 @@ def save_estimator(table: Table, model: LinearModel | None, margin: float | None
     table.replace(coefficients.withColumn("margin", F.lit(margin).cast("double")).coalesce(1))
 
 
-def estimate_with_range(cases: DataFrame, saved: DataFrame) -> DataFrame:
-    """Each case's estimate under a saved estimator, and the estimate minus and plus its margin.
+def load_estimator(table: Table) -> tuple[LinearModel | None, float | None]:
+    """The model and the margin that `save_estimator` stored."""
+    rows = collect_at_most(table.read(), MAX_VEHICLES, "saved coefficients")
+    if not rows:
+        return None, None
+    return model_from_coefficients([(row.feature, row.coefficient) for row in rows]), rows[0].margin
 
-    A make or model that is null or new adds nothing. An empty estimator gives null estimates.
-    """
-    name, estimate = F.lit("saved"), F.col("estimate")
-    estimator = CoefficientSets.published(saved.withColumn("set_name", name), missing_level=None)
-    margin = saved.agg(F.max("margin")).scalar()
-    return estimator.score(cases.withColumn("set_name", name)).select(
+
+def estimate_with_range(
+    cases: DataFrame, model: LinearModel | None, margin: float | None
+) -> DataFrame:
+    """Each case's estimate, and the estimate minus and plus the margin if there is one."""
+    return estimate(cases, model).select(
         "case_id",
-        estimate,
-        (estimate - margin).alias("estimate_low"),
-        (estimate + margin).alias("estimate_high"),
+        "estimate",
+        (F.col("estimate") - margin).alias("estimate_low"),
+        (F.col("estimate") + margin).alias("estimate_high"),
     )

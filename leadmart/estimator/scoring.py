@@ -1,104 +1,95 @@
-"""Estimating settlements from coefficients, whether published earlier or just fitted."""
+"""Estimating settlements from coefficients, whether published earlier or just fitted.
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+A make or model that an estimator does not know adds nothing. An estimate is null if a year or
+flag that the estimator uses is null.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmart.estimator.features import (
-    INDICATOR_PREFIX,
-    INTERCEPT,
-    LEVEL_PREFIXES,
-    MISSING_LEVEL,
-    NUMERIC_PREFIX,
-    level_coefficients,
-)
+from leadmart.estimator.features import MISSING_LEVEL, model_from_coefficients
+from leadmart.estimator.moments import MAX_VEHICLES
 from leadmart.estimator.solver import LinearModel
 from leadmart.operators.joins import lookup
 from leadmart.operators.sizing import collect_at_most, local_frame
-from leadmart.sources.schemas import NUMERIC_TITLES
 
-_MAX_TERMS = 20_000
-# The SQL for a case's value of each feature that is not a make or a model.
-_TERM_VALUES = {INTERCEPT: "1", **{title: column for column, title in NUMERIC_TITLES.items()}}
 
+def published_models(table: DataFrame, only: str | None = None) -> dict[str, LinearModel]:
+    """The estimators in rows of `set_name`, `feature` and `coefficient`, or `only` one of them."""
+    if only is not None:
+        table = table.where(F.col("set_name") == only)
+    sets = defaultdict(list)
+    for row in collect_at_most(table, MAX_VEHICLES, "published coefficients"):
+        sets[row.set_name].append((row.feature, row.coefficient))
+    if only is not None and not sets:
+        raise LookupError(f"There is no coefficient set named {only!r}.")
+    return {name: model_from_coefficients(sets[name]) for name in sorted(sets)}
 
-@dataclass(frozen=True)
-class CoefficientSets:
-    """Named estimators that can be applied side by side in one pass over the cases.
 
-    `terms` has each set's intercept and slopes by the value that they multiply. The effects of
-    makes and models stay in the frame `levels`. A null make or model reads as `missing_level`.
-    """
+def estimate(cases: DataFrame, model: LinearModel | None) -> DataFrame:
+    """Add `estimate`, `known_make` and `known_model`. Without a model, all estimates are null."""
+    return estimate_with_each(cases, [model], F.lit([0])).drop("model_no")
 
-    terms: Mapping[str, Mapping[str, float]]
-    levels: DataFrame
-    missing_level: str | None = None
-
-    @classmethod
-    def published(
-        cls, table: DataFrame, only: str | None = None, missing_level: str | None = MISSING_LEVEL
-    ) -> "CoefficientSets":
-        """Read rows of `set_name`, `feature` and `coefficient`, named in either style.
-
-        Features that are no make, model, year, flag or intercept are ignored.
-        """
-        if only is not None:
-            table = table.where(F.col("set_name") == only)
-        bare_name = F.regexp_replace("feature", f"^({INDICATOR_PREFIX}|{NUMERIC_PREFIX})", "")
-
-        def summed(feature: Column) -> DataFrame:
-            groups = table.groupBy("set_name", feature.alias("feature"))
-            return groups.agg(F.sum("coefficient").alias("coefficient"))
-
-        terms: dict[str, dict[str, float]] = {}
-        term_rows = summed(F.when(bare_name.isin(*_TERM_VALUES), bare_name))
-        for set_name, feature, coefficient in collect_at_most(term_rows, _MAX_TERMS, "slopes"):
-            own_terms = terms.setdefault(set_name, {})
-            if feature is not None:
-                own_terms[_TERM_VALUES[feature]] = coefficient
-        if only is not None and not terms:
-            raise LookupError(f"There is no coefficient set named {only!r}.")
-        return cls(terms, summed(bare_name), missing_level)
-
-    @classmethod
-    def fitted(cls, spark: SparkSession, models: Mapping[str, LinearModel]) -> "CoefficientSets":
-        """Wrap fitted models under the given names."""
-        terms = {name: {"1": model.intercept, **model.slopes} for name, model in models.items()}
-        levels = [(name, *row) for name, model in models.items() for row in level_coefficients(model)]
-        schema = "set_name string, feature string, coefficient double"
-        return cls(terms, local_frame(spark, levels, schema))
-
-    def score(self, cases: DataFrame) -> DataFrame:
-        """Add `estimate`, `known_make` and `known_model` under each case's `set_name`.
-
-        Cases without that column are repeated for every set. A make or model that a set does not
-        know adds nothing. The estimate is null if a year or flag that the set uses is null.
-        """
-        if "set_name" not in cases.columns:
-            names = F.lit(sorted(self.terms)).cast("array<string>")
-            cases = cases.withColumn("set_name", F.explode(names))
-        scored = cases
-        for column, prefix in LEVEL_PREFIXES.items():
-            feature = F.concat(F.lit(prefix), F.coalesce(column, F.lit(self.missing_level)))
-            effects = self.levels.toDF("set_name", "_feature", f"_{column}")
-            scored = lookup(scored.withColumn("_feature", feature), effects, ["set_name", "_feature"])
-
-        numeric_parts = (
-            F.when(F.col("set_name") == name, _weighted_sum(terms))
-            for name, terms in sorted(self.terms.items())
-        )
-        numeric_part = F.coalesce(*numeric_parts, F.lit(None).cast("double"))
-        return scored.withColumns(
+
+def estimate_by_set(cases: DataFrame, published: Mapping[str, LinearModel]) -> DataFrame:
+    """Estimate every case under each `set_name`; a null make or model reads as "nan" there."""
+    every_set = F.lit(list(range(len(published)))).cast("array<int>")
+    scored = estimate_with_each(cases, list(published.values()), every_set, MISSING_LEVEL)
+    set_name = F.get(F.lit(list(published)).cast("array<string>"), "model_no")
+    return scored.withColumn("set_name", set_name).drop("model_no")
+
+
+def estimate_with_each(
+    cases: DataFrame,
+    models: Sequence[LinearModel | None],
+    model_nos: Column,
+    missing_level: str | None = None,
+) -> DataFrame:
+    """One estimated row per case and per `model_no` in its array `model_nos`.
+
+    However many models there are, a case looks up its make and its model just once.
+    """
+    makes = [model.makes if model else {} for model in models]
+    vehicles = [model.models if model else {} for model in models]
+    scored = _with_effects(cases, "make", makes, missing_level)
+    scored = _with_effects(scored, "model", vehicles, missing_level)
+    make, model = F.get("_make_effects", "model_no"), F.get("_model_effects", "model_no")
+    return (
+        scored.withColumn("model_no", F.explode(model_nos))
+        .withColumns(
             {
-                "estimate": numeric_part + F.zeroifnull("_make") + F.zeroifnull("_model"),
-                "known_make": F.isnotnull("_make"),
-                "known_model": F.isnotnull("_model"),
+                "estimate": _numeric_part(models) + F.zeroifnull(make) + F.zeroifnull(model),
+                "known_make": make.isNotNull(),
+                "known_model": model.isNotNull(),
             }
-        ).drop("_feature", "_make", "_model")
+        )
+        .drop("_make_effects", "_model_effects")
+    )
+
+
+def _with_effects(
+    cases: DataFrame, column: str, effects: Sequence[Mapping[str, float]], missing_level: str | None
+) -> DataFrame:
+    """Add an array with the effect of the case's make or model under each of the models."""
+    rows = [(level, [own.get(level) for own in effects]) for level in set().union(*effects)]
+    table = local_frame(cases.sparkSession, rows, f"_level string, _{column}_effects array<double>")
+    leveled = cases.withColumn("_level", F.coalesce(column, F.lit(missing_level)))
+    return lookup(leveled, table, ["_level"]).drop("_level")
+
+
+def _numeric_part(models: Sequence[LinearModel | None]) -> Column:
+    """The intercept plus the slopes times their values, under the row's `model_no`."""
 
+    def pick(values: Iterable[float | None]) -> str:
+        literals = ("NULL" if value is None else f"{value!r}D" for value in values)
+        return f"get(CAST(array({', '.join(literals)}) AS array<double>), model_no)"
 
-def _weighted_sum(terms: Mapping[str, float]) -> Column:
-    products = (f"{coefficient!r}D * {value}" for value, coefficient in sorted(terms.items()))
-    return F.expr(" + ".join(["0D", *products]))
+    slopes = [model.slopes if model else {} for model in models]
+    terms = [pick(model.intercept if model else None for model in models)]
+    for column in sorted(set().union(*slopes)):
+        slope = pick(own.get(column) for own in slopes)
+        terms.append(f"if({slope} IS NULL, 0D, {slope} * {column})")
+    return F.expr(" + ".join(terms))

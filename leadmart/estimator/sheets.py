@@ -1,10 +1,11 @@
 """Hand-kept settlement sheets: importing their CSV exports and seeing what they lack."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.estimator.features import STANDARD_NUMERICS, is_missing_sql
 from leadmart.functions.numbers import decimal_number, whole_number
+from leadmart.operators.sizing import spread
 from leadmart.sources.schemas import MISSING_MARKERS
 
 HEADER = "Make,Model,Year,Transmission,Engine,Electrical,Brakes,Structural,HVAC,Amount"
@@ -21,6 +22,8 @@ USABLE_STATUSES = ("ok", "incomplete")
 # A field is wrapped in quotes, with inner ones doubled, or it has no quotes at all.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
+_STORED_BYTES_PER_TASK = 64 << 10
+
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add the typed `FIELDS` and a `line_status` to every line that is not empty or the header.
@@ -31,24 +34,23 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     the lines are matched against the grammar instead.
     """
     line = F.col("line_text")
-    well_shaped = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z")
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    unquoted = F.transform(written, lambda field: F.regexp_replace(field, r'\A"|"("|\z)', "$1"))
-    texts = F.transform(unquoted, lambda text: F.when(~text.isin(*MISSING_MARKERS), text))
+    texts = {name: _unless_missing(F.get("fields", place)) for place, name in enumerate(FIELDS)}
+    present = sum(F.isnotnull(name).cast("int") for name in FIELDS)
     status = (
-        F.when(F.isnull("texts"), "bad_shape")
-        .when(F.col("readable") < F.size(F.array_compact("texts")), "bad_number")
+        F.when(~F.array_size("fields").eqNullSafe(len(FIELDS)), "bad_shape")
+        .when(F.col("readable") < F.col("written"), "bad_number")
         .when(F.col("readable") < len(FIELDS), "incomplete")
         .otherwise("ok")
     )
     is_usable = F.col("line_status").isin(*USABLE_STATUSES)
     return (
-        lines.where(~line.isin("", HEADER))
+        spread(lines.where(~line.isin("", HEADER)), "line_id", _STORED_BYTES_PER_TASK)
         # A generator keeps the optimizer from copying the parse into later filters.
-        .withColumn("texts", F.explode(F.array(F.when(well_shaped, texts))))
-        .withColumns({name: F.get("texts", place) for place, name in enumerate(FIELDS)})
+        .withColumn("fields", F.explode(F.array(_split_fields(line))))
+        .withColumns(texts)
+        .withColumn("written", present)
         .withColumns({name: read(name) for name, read in FIELDS.items()})
-        .withColumn("readable", sum(F.isnotnull(name).cast("int") for name in FIELDS))
+        .withColumn("readable", present)
         .withColumn("line_status", status)
         .select(
             *lines.columns,
@@ -83,3 +85,15 @@ def missing_values(settlements: DataFrame) -> DataFrame:
         "total_rows",
         "complete_rows",
     )
+
+
+def _split_fields(line: Column) -> Column:
+    """A line's fields without their quoting; null if it uses quotes in any other way."""
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    unquoted = F.transform(written, lambda field: F.regexp_replace(field, r'\A"|"("|\z)', "$1"))
+    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, unquoted)
+
+
+def _unless_missing(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_MARKERS), text)

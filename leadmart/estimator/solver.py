@@ -42,7 +42,7 @@ def solve(moments: Sequence, numerics: Sequence[str], penalty: float = 0) -> Lin
     makes, make_of = _levels([row["make"] for row in vehicles])
     models, model_of = _levels([row["model"] for row in vehicles])
     if len(makes) * max(len(makes), len(models)) > MAX_MATRIX_ENTRIES:
-        raise ValueError(f"{len(makes):,} makes are too many to fit; standardize the vehicles first.")
+        raise ValueError(f"{len(makes):,} makes are too many to fit; standardize them first.")
     sums = np.array([row["sums"] for row in vehicles])
     products = np.zeros((len(numerics), len(numerics) + 1))
     for row in moments:

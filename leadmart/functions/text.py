@@ -1,4 +1,6 @@
-"""Small expressions over text and column names."""
+"""Small helpers for text, column names and paths."""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +13,21 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def struct_of(**fields: ColumnOrName) -> Column:
+    """A struct with the given field names."""
+    return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))
+
+
 def quoted(name: str) -> str:
     """Quote a column name so that its dots, spaces and backticks mean nothing to Spark."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def escape_glob(path: str) -> str:
+    """The pattern that makes Spark read exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def is_filled(text: ColumnOrName) -> Column:
     """Whether the text is neither null nor empty; never null itself."""
     return F.coalesce(as_column(text) != "", F.lit(False))

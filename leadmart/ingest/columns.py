@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from leadmart.functions.text import quoted
 
@@ -21,8 +21,9 @@ LONG_NAME_CAP = 300
 MAX_COLUMNS = 10_000
 
 CORE_COLUMNS = ("id", "createdat", "updatedat")
-RECORD_COLUMNS = ("page_id", "record_no", *CORE_COLUMNS)
-STAMP_COLUMNS = ("load_seq", "loaded_at", "page_id", "record_no", "slice_no")
+PLACE_COLUMNS = ("page_id", "record_no")
+RECORD_COLUMNS = (*PLACE_COLUMNS, *CORE_COLUMNS)
+STAMP_COLUMNS = ("load_seq", "loaded_at", *PLACE_COLUMNS, "slice_no")
 
 _HASH_DIGITS = 16
 
@@ -37,9 +38,8 @@ class PropertyColumns(dict[str, str]):
 
     def filled(self) -> Column:
         """How many of the properties a row has a value for."""
-        present = [f"{quoted(column)} IS NOT NULL" for column in self.values()]
-        flags = ", ".join(["false", *present])
-        return F.expr(f"size(array_remove(array({flags}), false)) AS filled")
+        texts = ", ".join(f"string({quoted(column)})" for column in self.values())
+        return F.expr(f"size(array_compact(array({texts}))) AS filled")
 
     def filled_chars(self) -> Column:
         """The total length of those values."""
@@ -57,9 +57,9 @@ def assign_columns(names: Iterable[str], cap: int, taken: Iterable[str] = ()) ->
     return columns
 
 
-def property_field(name: str, column: str, data_type: DataType | None = None) -> StructField:
-    """The column that stores a property, as text unless a type is given."""
-    return StructField(column, data_type or StringType(), metadata={"property": name})
+def property_metadata(name: str) -> dict[str, str]:
+    """The metadata by which a column remembers the full name of its property."""
+    return {"property": name}
 
 
 def property_of(field: StructField) -> str:

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from leadmart.functions.times import utc_now
+from leadmart.ingest.pages import MODIFIED_PROPERTY
 from leadmart.ingest.quarantine import QUARANTINE_TABLE
 from leadmart.ingest.raw_table import RAW_TABLE, Load, listed_properties, load_pages
 from leadmart.ingest.slices import EXTRACTION_START, SlicePlan
@@ -10,11 +11,18 @@ from leadmart.ingest.state import SLICED_LOAD, PullState
 from leadmart.sources.warehouse import Warehouse
 
 
-def load_since_mark(warehouse: Warehouse, until: datetime | None = None) -> Load:
-    """Append the records modified from the stored mark up to `until`, which is now by default.
+def pending_slices(state: PullState, until: datetime | None = None) -> SlicePlan:
+    """The slices that the next load covers: from its mark up to `until`, now by default."""
+    return SlicePlan(state.mark or EXTRACTION_START, until or utc_now())
+
+
+def load_since_mark(
+    warehouse: Warehouse, until: datetime | None = None
+) -> tuple[Load, datetime | None]:
+    """Append the records modified in the pending slices; return the load and the new mark.
 
     All slices go into the raw table in one commit, and only then does the mark advance. A run
-    that stops in between is simply repeated: it finds its records stored and appends nothing.
+    that stops in between is simply repeated: it finds its records stored and moves the mark.
     """
     state = PullState(warehouse, SLICED_LOAD)
     load = load_pages(
@@ -22,8 +30,8 @@ def load_since_mark(warehouse: Warehouse, until: datetime | None = None) -> Load
         listed_properties(warehouse.read("contact_properties")),
         warehouse.continued_table(RAW_TABLE),
         warehouse.table(QUARANTINE_TABLE),
-        slices=SlicePlan(state.mark or EXTRACTION_START, until or utc_now()),
+        slices=pending_slices(state, until),
     )
-    if load.inserted:
-        state.advance(load.latest)
-    return load
+    if latest := load.latest(MODIFIED_PROPERTY):
+        state.advance(latest)
+    return load, state.mark

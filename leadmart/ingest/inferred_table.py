@@ -1,118 +1,113 @@
-"""Loading records into a table whose columns and types were taken from one sample record."""
-
-from datetime import datetime
+"""The cursor load, into a table whose columns and types were taken from one sample record."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField
 
 from leadmart.functions.numbers import decimal_number, whole_number
 from leadmart.functions.text import is_filled
-from leadmart.functions.times import instant, iso_time
+from leadmart.functions.times import instant
 from leadmart.ingest.columns import (
     CORE_COLUMNS,
     MAX_COLUMNS,
+    PLACE_COLUMNS,
+    RECORD_COLUMNS,
     SHORT_NAME_CAP,
-    STAMP_COLUMNS,
     PropertyColumns,
     assign_columns,
-    property_field,
+    property_metadata,
     property_of,
 )
-from leadmart.ingest.pages import (
-    ALL_PROPERTIES,
-    fault,
-    landed_records,
-    named_properties,
-    parse_pages,
-    value_kind,
-    value_text,
-)
-from leadmart.ingest.quarantine import quarantine, rejects
+from leadmart.ingest.pages import ALL_PROPERTIES, fault, parse_pages, value_kind, value_text
+from leadmart.ingest.quarantine import accepted, quarantine, screen_pages
 from leadmart.ingest.raw_table import Load, not_yet_stored
+from leadmart.ingest.state import PullState
+from leadmart.operators.lineage import materialize
 from leadmart.operators.sizing import collect_at_most
 from leadmart.sources.tables import Table
 
 INFERRED_TABLE = "inferred_contacts"
 INFERRED_QUARANTINE_TABLE = "inferred_contact_quarantine"
 
-_TYPES_OF_KINDS = {"integer": LongType(), "boolean": LongType(), "float": DoubleType()}
+_NUMERIC_KINDS = {"integer": LongType(), "boolean": LongType(), "float": DoubleType()}
 _PAGES_TRIED_FIRST = 16
 
 
 def load_inferred(
-    pages: DataFrame, mark: datetime | None, table: Table, quarantine_table: Table
+    pages: DataFrame, state: PullState, table: Table, quarantine_table: Table
 ) -> Load:
-    """Append the records updated at or after the mark, or all of them if there is none.
+    """Append the records updated at or after the mark, if any, and then advance the state.
 
     A new table takes its columns from `sample_columns`; an existing one is never altered.
     Records without an id, or with a value that does not fit its column, are quarantined.
     """
     if table.exists:
-        fields = [field for field in table.schema if "property" in field.metadata]
+        fields = [field for field in table.schema if field.name not in RECORD_COLUMNS]
     else:
         fields = sample_columns(pages)
-    wanted = named_properties(map(property_of, fields))
-    by_column = named_properties(field.name for field in fields)
+    columns = PropertyColumns({property_of(field): field.name for field in fields})
 
     def is_due(updated: Column) -> Column:
-        return updated >= instant(mark) if mark else F.lit(True)
+        return updated >= instant(state.mark) if state.mark else F.lit(True)
 
     def find_fault(record: Column) -> Column:
-        misfit = _first_misfit(record["properties"].cast(by_column), fields)
-        return F.when(~is_filled(record["id"]), fault("missing_id")).when(
-            misfit.isNotNull() & is_due(iso_time(record["updatedAt"])), fault("misfit_value", misfit)
-        )
+        misfit = _first_misfit(record["properties"], fields)
+        missing_id = F.when(~is_filled(record["id"]), fault("missing_id"))
+        return missing_id.when(is_due(record["updatedat"]), misfit)
 
-    quarantine(quarantine_table, rejects(parse_pages(pages, wanted, True), find_fault))
+    screened = materialize(screen_pages(pages, columns, find_fault, mark_bare_values=True))
+    quarantine(quarantine_table, screened)
 
-    values, due = F.col("properties"), is_due(F.col("updatedat"))
-    typed = (_typed(values[f.name], f).alias(f.name, metadata=f.metadata) for f in fields)
-    rows = (
-        landed_records(pages, wanted, mark_bare_values=True)
-        .withColumn("properties", values.cast(by_column))
-        .where(is_filled("id") & due & _first_misfit(values, fields).isNull())
-        .select(*CORE_COLUMNS, *typed, "page_id", "record_no")
+    scope = is_due(F.col("updatedat"))
+    typed = (
+        _typed(F.col("properties")[field.name], field).alias(field.name, metadata=field.metadata)
+        for field in fields
     )
-    appended = table.append(not_yet_stored(rows, table, due))
-    columns = PropertyColumns({property_of(field): field.name for field in fields})
-    return Load.of(appended, columns, clock="updatedat")
+    due = accepted(screened).where(scope).select(*CORE_COLUMNS, *typed, *PLACE_COLUMNS)
+    load = Load.report(table.append(not_yet_stored(due, table, scope)), columns, due)
+    state.advance(load.latest("updatedat"), _last_cursor(screened))
+    return load
 
 
 def sample_columns(pages: DataFrame) -> list[StructField]:
     """One column per property of the first record that landed.
 
     JSON integers and booleans make a bigint, other numbers a double, and all else a string.
+    The pages after the first few are parsed only if none of these has a record.
     """
-    for candidates in (pages.orderBy("page_id").limit(_PAGES_TRIED_FIRST), pages):
-        first_page = (
-            parse_pages(candidates, ALL_PROPERTIES, mark_bare_values=True)
-            .where(F.size("results") > 0)
-            .select("page_id", F.col("results")[0]["properties"].alias("properties"))
-            .orderBy("page_id")
-            .limit(1)
-        )
-        kinds = first_page.select(F.explode_outer("properties")).select(
-            "key", value_kind(F.col("value"))
-        )
-        if sample := dict(collect_at_most(kinds, MAX_COLUMNS, "properties in the sample record")):
-            break
-    sample.pop(None, None)
-    columns = assign_columns(sample, SHORT_NAME_CAP, STAMP_COLUMNS)
+    lowest = pages.select("page_id").orderBy("page_id").take(_PAGES_TRIED_FIRST)
+    kinds = _kinds_in_first_record(pages.where(F.col("page_id").isin([row[0] for row in lowest])))
+    if kinds is None:
+        kinds = _kinds_in_first_record(pages) or {}
+    columns = assign_columns(kinds, SHORT_NAME_CAP, PLACE_COLUMNS)
     return [
-        property_field(name, columns[name], _TYPES_OF_KINDS.get(kind))
-        for name, kind in sample.items()
+        StructField(
+            columns[name], _NUMERIC_KINDS.get(kind, StringType()), metadata=property_metadata(name)
+        )
+        for name, kind in kinds.items()
     ]
 
 
-def last_cursor(pages: DataFrame) -> str | None:
+def _kinds_in_first_record(pages: DataFrame) -> dict[str, str] | None:
+    """The JSON kind of each property of the first record; None if no page has a record."""
+    kinds = (
+        parse_pages(pages, ALL_PROPERTIES, mark_bare_values=True)
+        .where(F.size("results") > 0)
+        .select("page_id", F.col("results")[0]["properties"].alias("properties"))
+        .orderBy("page_id")
+        .limit(1)
+        .select(F.explode_outer("properties"))
+        .select("key", value_kind(F.col("value")))
+    )
+    rows = collect_at_most(kinds, MAX_COLUMNS, "properties in the sample record")
+    return {name: kind for name, kind in rows if name is not None} if rows else None
+
+
+def _last_cursor(screened: DataFrame) -> str | None:
     """The next cursor of the readable page that landed last; None if its pull is complete."""
-    newest_first = F.desc("page_id")
-    for candidates in (pages.orderBy(newest_first).limit(_PAGES_TRIED_FIRST), pages):
-        readable = parse_pages(candidates).where(F.col("results").isNotNull())
-        if page := readable.select("page_id", "next_after").orderBy(newest_first).first():
-            return page.next_after
-    return None
+    last = screened.where("readable").select("page_id", "next_after").orderBy(F.desc("page_id"))
+    page = last.first()
+    return page.next_after if page else None
 
 
 def _typed(marked: Column, field: StructField) -> Column:
@@ -125,10 +120,12 @@ def _typed(marked: Column, field: StructField) -> Column:
 
 
 def _first_misfit(values: Column, fields: list[StructField]) -> Column:
-    """The text of the first value that its numeric column cannot take; null if all fit."""
-    misfits = [
-        F.when(_typed(values[field.name], field).isNull(), value_text(values[field.name]))
-        for field in fields
-        if field.dataType in _TYPES_OF_KINDS.values()
-    ]
-    return F.coalesce(*misfits, F.lit(None).cast("string"))
+    """The fault of the first value that its numeric column cannot take; null if all fit."""
+
+    def misfit(field: StructField) -> Column:
+        value = values[field.name]
+        is_lost = value.isNotNull() & _typed(value, field).isNull()
+        return F.when(is_lost, fault("misfit_value", value_text(value)))
+
+    numeric = [field for field in fields if field.dataType in _NUMERIC_KINDS.values()]
+    return F.coalesce(*map(misfit, numeric), F.lit(None))

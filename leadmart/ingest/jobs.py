@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from leadmart.functions.times import instant, utc_now
 from leadmart.ingest import properties, pulls, slices
 from leadmart.ingest.columns import RECORD_COLUMNS, capped_column_names
+from leadmart.ingest.evolution import column_report
 from leadmart.ingest.incremental import load_since_mark
-from leadmart.ingest.inferred_table import (
-    INFERRED_QUARANTINE_TABLE,
-    INFERRED_TABLE,
-    last_cursor,
-    load_inferred,
-)
-from leadmart.ingest.pages import MODIFIED_PROPERTY, parse_pages
-from leadmart.ingest.quarantine import QUARANTINE_TABLE, quarantine, rejects
-from leadmart.ingest.raw_table import RAW_TABLE, column_report, listed_properties, load_pages
+from leadmart.ingest.inferred_table import INFERRED_QUARANTINE_TABLE, INFERRED_TABLE, load_inferred
+from leadmart.ingest.pages import MODIFIED_PROPERTY
+from leadmart.ingest.quarantine import QUARANTINE_TABLE, quarantine, screen_pages
+from leadmart.ingest.raw_table import RAW_TABLE, listed_properties, load_pages
 from leadmart.ingest.slices import SlicePlan
 from leadmart.ingest.state import CURSOR_LOAD, PullState
 from leadmart.sources.warehouse import Warehouse
@@ -30,8 +26,7 @@ def load_contacts_inferred(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     pages, state = warehouse.read("contact_pages"), PullState(warehouse, CURSOR_LOAD)
     tables = warehouse.table(INFERRED_TABLE), warehouse.table(INFERRED_QUARANTINE_TABLE)
-    load = load_inferred(pages, state.mark, *tables)
-    state.advance(load.latest, last_cursor(pages))
+    load = load_inferred(pages, state, *tables)
     new_mark = instant(state.mark).alias("new_mark")
     return load.rows.select(*RECORD_COLUMNS, load.columns.filled(), new_mark)
 
@@ -68,13 +63,13 @@ def load_contacts_incremental(
     until: datetime | None = None,
 ) -> DataFrame:
     """Append the records modified from the stored mark until now, then advance the mark."""
-    load = load_since_mark(Warehouse(spark, source_dir, warehouse_dir), until)
+    load, mark = load_since_mark(Warehouse(spark, source_dir, warehouse_dir), until)
     return load.rows.select(
         *RECORD_COLUMNS,
         MODIFIED_PROPERTY,
         "slice_no",
         load.columns.value("hs_lead_status"),
-        instant(load.latest).alias("new_mark"),
+        instant(mark).alias("new_mark"),
     )
 
 
@@ -86,8 +81,8 @@ def evolve_raw_schema(
     table = warehouse.continued_table(RAW_TABLE)
     old_rows = warehouse.read(RAW_TABLE)
     listed = listed_properties(warehouse.read("contact_properties"))
-    pages = warehouse.read("contact_pages")
-    return column_report(old_rows, load_pages(pages, listed, table, warehouse.table(QUARANTINE_TABLE)))
+    pages, quarantine_table = warehouse.read("contact_pages"), warehouse.table(QUARANTINE_TABLE)
+    return column_report(old_rows, load_pages(pages, listed, table, quarantine_table))
 
 
 def quarantined_records(
@@ -96,7 +91,7 @@ def quarantined_records(
     """Quarantine the landed pages and records that cannot be loaded, and list the quarantine."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     table = warehouse.table(QUARANTINE_TABLE)
-    quarantine(table, rejects(parse_pages(warehouse.read("contact_pages"))))
+    quarantine(table, screen_pages(warehouse.read("contact_pages")))
     return table.read().drop("raw")
 
 

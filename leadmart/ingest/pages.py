@@ -5,15 +5,16 @@ array. The array's elements are the page's records. A record is valid if it has
 two times are each missing or an ISO time.
 """
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from leadmart.functions.text import is_filled
+from leadmart.functions.text import is_filled, struct_of
 from leadmart.functions.times import iso_time
-from leadmart.operators.sizing import estimated_bytes
+from leadmart.operators.sizing import spread
 
 MODIFIED_PROPERTY = "hs_lastmodifieddate"
 ALL_PROPERTIES = MapType(StringType(), StringType())
@@ -24,15 +25,22 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# Built from a Unicode noncharacter, which is reserved for a program's own use.
-_MARKER = "\ufdd0leadmart\ufdd0"
+# Unicode noncharacters, which are reserved for a program's own use.
+_MARKER = "\ufdd0\ufdef"
+_MARKER_IN_JSON = json.dumps(_MARKER).strip('"')
+
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_VALUE_END = r"\s*+[,}\]]"
 
 # From the end of the last match: everything up to the next value that is a number or a boolean,
 # then that value. Strings are consumed whole, so digits inside them never match.
-_UP_TO_BARE_VALUE = (
-    r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\-0-9tf]++)*+)'
-    r"(true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
-)
+_STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*+)*+"'
+_UP_TO_BARE_VALUE = rf'\G((?:{_STRING}|[^"\-0-9tf]++)*+)(true|false|{_NUMBER})(?={_VALUE_END})'
+
+# Spark returns integers and short decimals as they are written, but reads 1.50 as "1.5" and
+# 12345678.5 as "1.23456785E7".
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}\.\d[1-9]?)"
+_UNSTABLE_VALUE = rf":\s*+(?={_NUMBER}{_VALUE_END})(?!{_STABLE_NUMBER}{_VALUE_END})"
 
 _STORED_BYTES_PER_TASK = 256 << 10
 
@@ -52,43 +60,64 @@ def parse_pages(
     `mark_bare_values`, use `value_text` and `value_kind` to take the two apart.
     """
     body = F.col("body")
-    if properties is not None:
-        # Spark would rewrite 1.50 as 1.5 and 12345678.5 as 1.23456785E7, but leaves strings alone.
-        mark = _MARKER if mark_bare_values else ""
-        body = F.regexp_replace(body, _UP_TO_BARE_VALUE, f'$1"{mark}$2"')
+    if mark_bare_values:
+        body = _quote_bare_values(body, _MARKER_IN_JSON)
+    elif properties is not None:
+        body = F.when(body.rlike(_UNSTABLE_VALUE), _quote_bare_values(body)).otherwise(body)
     # Spark ignores whatever follows the first JSON value. So the body goes into an array, and it
     # is one whole value exactly if the element after it turns out to be the end marker.
-    framed = F.concat(F.lit('{"frame":['), body, F.lit(f',{{"{_MARKER}":"end"}}]}}'))
+    framed = F.concat(F.lit('{"frame":['), body, F.lit(f',{{"{_MARKER_IN_JSON}":"end"}}]}}'))
     parsed = F.when(
         F.col("http_status") == 200, F.from_json(framed, _frame_schema(properties), _STRICT_JSON)
     )
     page, end = F.get("_parsed.frame", 0), F.get("_parsed.frame", 1)
     readable = F.isnull("_parsed.corrupt") & end[_MARKER].isNotNull() & page["results"].isNotNull()
-    content = F.struct(
-        page["results"].alias("results"), page["paging"]["next"]["after"].alias("next_after")
-    )
+    content = struct_of(results=page["results"], next_after=page["paging"]["next"]["after"])
     # A generator keeps the optimizer from copying the parse into later filters.
     return (
-        _use_all_cores(pages)
+        spread(pages, "page_id", _STORED_BYTES_PER_TASK)
         .withColumn("_parsed", parsed)
         .select(*pages.columns, F.inline_outer(F.when(readable, F.array(content))))
     )
 
 
+def record_header(sent: Column) -> dict[str, Column]:
+    """The id of an element of `results`, and its two times both as sent and as instants."""
+    return {
+        "id": sent["id"],
+        "created_text": sent["createdAt"],
+        "updated_text": sent["updatedAt"],
+        "createdat": iso_time(sent["createdAt"]),
+        "updatedat": iso_time(sent["updatedAt"]),
+    }
+
+
+def record_fault(header: Column) -> Column:
+    """The first `fault` in a struct with the fields of `record_header`; null if it is valid."""
+
+    def bad_time(reason: str, text: Column, time: Column) -> Column:
+        return F.when(text.isNotNull() & time.isNull(), fault(reason, text))
+
+    return F.coalesce(
+        F.when(~is_filled(header["id"]), fault("missing_id")),
+        bad_time("bad_created_at", header["created_text"], header["createdat"]),
+        bad_time("bad_updated_at", header["updated_text"], header["updatedat"]),
+    )
+
+
+def fault(reason: str, bad_value: Column | None = None) -> Column:
+    """Why a record is rejected, and the offending text if there is one."""
+    return struct_of(reason=F.lit(reason), bad_value=F.lit(bad_value).cast("string"))
+
+
 def explode_records(parsed_pages: DataFrame) -> DataFrame:
     """One row per record, with its page's columns; a page without any keeps one empty row."""
-    record = F.col("record")
+    header = record_header(F.col("record"))
     return (
         parsed_pages.select("*", F.posexplode_outer("results").alias("record_no", "record"))
-        .withColumns(
-            {
-                "id": record["id"],
-                "createdat": iso_time(record["createdAt"]),
-                "updatedat": iso_time(record["updatedAt"]),
-            }
-        )
-        .withColumn("is_valid", record_fault(record, F.col("createdat"), F.col("updatedat")).isNull())
-        .drop("body", "results")
+        .withColumns(header)
+        .withColumn("is_valid", record_fault(F.struct(*header)).isNull())
+        .drop("body", "results", "created_text", "updated_text")
     )
 
 
@@ -106,30 +135,6 @@ def landed_records(
     return records.where(F.col("record_no").isNotNull()).drop("record")
 
 
-def valid_records(pages: DataFrame, properties: DataType | None = None) -> DataFrame:
-    """The landed records that may be loaded."""
-    return landed_records(pages, properties).where(F.col("is_valid"))
-
-
-def record_fault(
-    record: Column, created: Column | None = None, updated: Column | None = None
-) -> Column:
-    """The first `fault` of an invalid record, else null. Pass its times if already parsed."""
-    created_text, updated_text = record["createdAt"], record["updatedAt"]
-    created = iso_time(created_text) if created is None else created
-    updated = iso_time(updated_text) if updated is None else updated
-    return (
-        F.when(~is_filled(record["id"]), fault("missing_id"))
-        .when(created_text.isNotNull() & created.isNull(), fault("bad_created_at", created_text))
-        .when(updated_text.isNotNull() & updated.isNull(), fault("bad_updated_at", updated_text))
-    )
-
-
-def fault(reason: str, bad_value: Column | None = None) -> Column:
-    """Why a record is rejected, and the offending text if there is one."""
-    return F.struct(F.lit(reason).alias("reason"), F.lit(bad_value).cast("string").alias("bad_value"))
-
-
 def value_text(marked: Column) -> Column:
     """The text of a property that was read with `mark_bare_values`."""
     return F.replace(marked, F.lit(_MARKER))
@@ -137,16 +142,21 @@ def value_text(marked: Column) -> Column:
 
 def value_kind(marked: Column) -> Column:
     """The JSON kind of such a property: "null", "string", "boolean", "float" or "integer"."""
-    text = value_text(marked)
     return (
         F.when(marked.isNull(), "null")
         .when(~marked.startswith(_MARKER), "string")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.rlike("[.eE]"), "float")
+        .when(marked.isin(_MARKER + "true", _MARKER + "false"), "boolean")
+        .when(marked.rlike("[.eE]"), "float")
         .otherwise("integer")
     )
 
 
+def _quote_bare_values(body: Column, prefix: str = "") -> Column:
+    """Turn every number and boolean of a JSON text into a string, which Spark leaves alone."""
+    escaped_prefix = prefix.replace("\\", "\\\\")
+    return F.regexp_replace(body, _UP_TO_BARE_VALUE, f'$1"{escaped_prefix}$2"')
+
+
 def _frame_schema(properties: DataType | None) -> StructType:
     record = named_properties(["id", "createdAt", "updatedAt"])
     if properties is not None:
@@ -154,13 +164,3 @@ def _frame_schema(properties: DataType | None) -> StructType:
     paging = StructType().add("next", named_properties(["after"]))
     page = named_properties([_MARKER]).add("results", ArrayType(record)).add("paging", paging)
     return named_properties(["corrupt"]).add("frame", ArrayType(page))
-
-
-def _use_all_cores(pages: DataFrame) -> DataFrame:
-    """Spread a landing that is too small to be split by size, as pages compress very well.
-
-    A large landing already has a task for every core and is parsed where it is read.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    tasks = estimated_bytes(pages) // _STORED_BYTES_PER_TASK
-    return pages.repartition(min(tasks, cores), "page_id") if 1 < tasks < 64 * cores else pages

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.functions.times import instant, iso_time
-from leadmart.ingest.pages import explode_records, parse_pages, valid_records
+from leadmart.ingest.pages import explode_records, landed_records, parse_pages
 from leadmart.operators.joins import flag_known, lookup
 from leadmart.operators.lineage import materialize
 from leadmart.operators.ranking import first_per_key
@@ -120,12 +120,13 @@ def missed_versions(pages: DataFrame, versions: DataFrame, mark: datetime | None
     is_behind = F.col("updatedat") < instant(mark) if mark else F.lit(False)
     version = ["id", "updatedat"]
     landed = (
-        valid_records(pages)
-        .where(is_behind)
+        landed_records(pages)
+        .where(is_behind & F.col("is_valid"))
         .groupBy(*version)
         .agg(F.count("*").alias("copies"), F.min("page_id").alias("first_page_id"))
     )
-    missed = landed.join(versions.where(is_behind).select(*version).distinct(), version, "left_anti")
+    stored = versions.where(is_behind).select(*version).distinct()
+    missed = landed.join(stored, version, "left_anti")
     contacts = versions.groupBy("id").agg(
         F.max("updatedat").alias("latest_stored"), F.lit(True).alias("stored")
     )

@@ -1,65 +1,87 @@
-"""Setting aside the pages and records that cannot be loaded, so that they never stop a load."""
+"""Telling what can be loaded from what cannot, so that bad input never stops a load."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmart.ingest.pages import record_fault
+from leadmart.functions.text import struct_of
+from leadmart.ingest.pages import named_properties, parse_pages, record_fault, record_header
 from leadmart.sources.tables import Batch, Table
 
 QUARANTINE_TABLE = "contact_quarantine"
 
 
-def rejects(
-    parsed_pages: DataFrame, find_fault: Callable[[Column], Column] = record_fault
+def screen_pages(
+    pages: DataFrame,
+    columns: Mapping[str, str] | None = None,
+    find_fault: Callable[[Column], Column] = record_fault,
+    mark_bare_values: bool = False,
 ) -> DataFrame:
-    """One row per unreadable page and per record in which `find_fault` finds one.
+    """Parse the pages once into rows that are either `accepted` or `rejected`.
 
-    Each has `page_id`, `record_no`, `id`, `reason`, `bad_value` and `raw`, which holds the page's
-    body or the record's JSON. Only pages with a rejected record are parsed a second time for that.
+    There is a row per record, and one for each page without records. The struct `properties`
+    holds each property in `columns` under the name given there. `find_fault` judges a struct of
+    these properties and the record's header. Only a page with a rejected record is parsed a
+    second time, to get at that record's JSON.
     """
 
-    def verdict(record: Column, record_no: Column) -> Column:
-        return F.struct(
-            record_no.alias("record_no"), record["id"].alias("id"), find_fault(record).alias("fault")
-        )
+    def read(sent: Column, record_no: Column) -> Column:
+        fields = {"record_no": record_no, **record_header(sent)}
+        if columns:
+            fields["properties"] = sent["properties"].cast(named_properties(columns.values()))
+        return struct_of(**fields)
 
-    faulty = F.filter(F.transform("results", verdict), lambda record: record["fault"].isNotNull())
-    raw_records = F.from_json("body", "results array<string>")["results"]
-    with_raw = F.transform(
-        "faulty", lambda record: record.withField("raw", F.get("raw_records", record["record_no"]))
-    )
+    def judge(record: Column) -> Column:
+        return struct_of(record=record, fault=find_fault(record))
+
+    has_faults = F.exists("judged", lambda judged: judged["fault"].isNotNull())
+    as_json = F.from_json("body", "results array<string>")["results"]
     unreadable = F.col("results").isNull()
     page_reason = F.when(F.col("http_status") == 200, "bad_body").otherwise("http_error")
+    raw = F.when(F.isnull("judged.fault"), F.col("raw_page")).otherwise(F.col("raw_record"))
     return (
-        parsed_pages.withColumn("faulty", faulty)
-        .withColumn("raw_records", F.explode(F.array(F.when(F.size("faulty") > 0, raw_records))))
+        parse_pages(pages, named_properties(columns) if columns else None, mark_bare_values)
+        .withColumn("judged", F.transform(F.transform("results", read), judge))
+        .withColumn("raw_record", F.when(has_faults, as_json).otherwise(F.array()))
         .select(
             "page_id",
+            "next_after",
             F.when(unreadable, page_reason).alias("page_reason"),
             F.when(unreadable, F.col("body")).alias("raw_page"),
-            with_raw.alias("rejected"),
+            F.arrays_zip("judged", "raw_record").alias("records"),
         )
-        .select("*", F.inline_outer("rejected"))
+        .select("*", F.inline_outer("records"))
         .select(
             "page_id",
-            "record_no",
-            "id",
-            F.coalesce("fault.reason", "page_reason").alias("reason"),
-            "fault.bad_value",
-            F.coalesce("raw", "raw_page").alias("raw"),
+            F.isnull("page_reason").alias("readable"),
+            "next_after",
+            "judged.record.*",
+            F.coalesce("judged.fault.reason", "page_reason").alias("reason"),
+            "judged.fault.bad_value",
+            raw.alias("raw"),
         )
-        .where(F.col("reason").isNotNull())
     )
 
 
-def quarantine(table: Table, rejected: DataFrame, batch: Batch | None = None) -> None:
-    """Append rejects to a quarantine table; those from an earlier run are not added again."""
+def accepted(screened: DataFrame) -> DataFrame:
+    """The records that have no fault."""
+    return screened.where(F.isnotnull("record_no") & F.isnull("reason"))
+
+
+def rejected(screened: DataFrame) -> DataFrame:
+    """The unreadable pages and faulty records; `raw` is the page's body or the record's JSON."""
+    faulty = screened.where(F.isnotnull("reason"))
+    return faulty.select("page_id", "record_no", "id", "reason", "bad_value", "raw")
+
+
+def quarantine(table: Table, screened: DataFrame, batch: Batch | None = None) -> None:
+    """Append what was rejected to a quarantine table, unless an earlier run already did."""
     if table.has_taken(batch):
         return
+    rows = rejected(screened)
     if table.exists and batch is None:
         stored = table.read().selectExpr("page_id AS stored_page", "record_no AS stored_record")
         is_same = F.expr("page_id = stored_page AND record_no <=> stored_record")
-        rejected = rejected.join(stored, is_same, "left_anti")
-    table.append(rejected, batch)
+        rows = rows.join(stored, is_same, "left_anti")
+    table.append(rows, batch)

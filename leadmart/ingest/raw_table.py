@@ -1,7 +1,7 @@
 """Appending landed records to the raw contact table, one text column per listed property."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,48 +10,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmart.functions.text import quoted
-from leadmart.functions.times import epoch_or_iso_time, from_micros, instant, utc_now
+from leadmart.functions.times import epoch_or_iso_time, from_micros
 from leadmart.ingest.columns import (
     CORE_COLUMNS,
     LONG_NAME_CAP,
     MAX_COLUMNS,
+    PLACE_COLUMNS,
     STAMP_COLUMNS,
     PropertyColumns,
     assign_columns,
-    property_field,
-    property_of,
+    property_metadata,
     text_columns,
 )
-from leadmart.ingest.pages import MODIFIED_PROPERTY, named_properties, parse_pages, valid_records
-from leadmart.ingest.quarantine import quarantine, rejects
+from leadmart.ingest.pages import MODIFIED_PROPERTY
+from leadmart.ingest.quarantine import accepted, quarantine, screen_pages
 from leadmart.ingest.slices import SlicePlan
-from leadmart.operators.sizing import collect_at_most, local_frame
+from leadmart.ingest.stamps import LAST_STAMP, with_load_stamps
+from leadmart.operators.lineage import materialize
+from leadmart.operators.sizing import collect_at_most
 from leadmart.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "contact_versions"
 
-# The API sends at most 100 records a page.
-_STAMPS_PER_PAGE = 1 << 20
-_STAMPS_PER_LOAD = 1 << 50
-
 
 @dataclass(frozen=True)
 class Load:
-    """What one load appended: the rows as stored, and the column of each of its properties."""
+    """The `rows` that one load appended, as stored, and the column of each of its properties.
+
+    `due` also has the records that it skipped because an earlier run had stored them.
+    """
 
     rows: DataFrame
     columns: PropertyColumns
     inserted: int
-    latest: datetime | None
+    due: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: PropertyColumns, clock: str) -> "Load":
-        """Count and report the appended rows; `latest` is their greatest value of `clock`."""
-        inserted, latest = rows.agg(F.count("*"), F.unix_micros(F.max(clock))).first()
+    def report(cls, rows: DataFrame, columns: PropertyColumns, due: DataFrame) -> "Load":
+        """Count the appended rows in their files, and log their number."""
+        inserted = rows.count()
         log.info("Inserted %d records", inserted)
-        return cls(rows, columns, inserted, from_micros(latest))
+        return cls(rows, columns, inserted, due)
+
+    def latest(self, clock: str) -> datetime | None:
+        """How far the table is loaded now, by the time in the column `clock`."""
+        return from_micros(self.due.agg(F.unix_micros(F.max(clock))).first()[0])
 
 
 def listed_properties(catalogue: DataFrame) -> list[str]:
@@ -68,50 +73,27 @@ def columns_for(names: Iterable[str], stored: StructType) -> PropertyColumns:
     return PropertyColumns({name: columns[name] for name in names})
 
 
-def raw_rows(pages: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """The valid records of the pages, with the properties in `columns` flattened to those columns.
+def screen_for_raw_table(pages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Screen pages for the properties in `columns` and, listed or not, the modified time."""
+    return screen_pages(pages, {MODIFIED_PROPERTY: MODIFIED_PROPERTY, **columns})
 
-    The properties are parsed straight into one struct, so the cost of a record does not grow
-    with the number of columns that it lacks.
-    """
-    wanted = {MODIFIED_PROPERTY: MODIFIED_PROPERTY} | columns
-    renamed = StructType([property_field(name, column) for name, column in wanted.items()])
-    modified_text = F.col("properties")[wanted[MODIFIED_PROPERTY]]
-    return (
-        valid_records(pages, named_properties(wanted))
-        .withColumn("properties", F.col("properties").cast(renamed))
-        .withColumn(MODIFIED_PROPERTY, epoch_or_iso_time(modified_text))
-        .selectExpr(
-            *CORE_COLUMNS,
-            MODIFIED_PROPERTY,
-            *(f"properties.{quoted(column)}" for column in columns.values()),
-            "page_id",
-            "record_no",
-        )
-    )
 
+def raw_rows(screened: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The accepted records of `screen_for_raw_table`, flattened to a column per property."""
+    modified_text = F.col("properties")[columns.get(MODIFIED_PROPERTY, MODIFIED_PROPERTY)]
 
-def with_load_stamps(rows: DataFrame, pages: DataFrame, table: Table) -> DataFrame:
-    """Add `loaded_at` and a `load_seq` that tops the table's and rises in the order of landing.
+    def flattened(name: str, column: str) -> Column | str:
+        field = f"properties.{quoted(column)}"
+        if name == column:
+            return field
+        return F.col(field).alias(column, metadata=property_metadata(name))
 
-    The stamp is computed from the page id and the record number, which needs no shuffle. Page
-    ids too far apart for that are sorted instead.
-    """
-    ends = pages.select("page_id", F.lit(0).cast("bigint").alias("load_seq"))
-    if table.exists:
-        ends = ends.unionByName(table.read().select("load_seq"), allowMissingColumns=True)
-    first_page, last_page, last_stamp = (
-        value or 0
-        for value in ends.agg(F.min("page_id"), F.max("page_id"), F.max("load_seq")).first()
+    return accepted(screened).select(
+        *CORE_COLUMNS,
+        epoch_or_iso_time(modified_text).alias(MODIFIED_PROPERTY),
+        *(flattened(name, column) for name, column in columns.items()),
+        *PLACE_COLUMNS,
     )
-    if (last_page - first_page + 1) * _STAMPS_PER_PAGE <= _STAMPS_PER_LOAD:
-        record_no = F.when(F.col("record_no") < _STAMPS_PER_PAGE, F.col("record_no")).otherwise(
-            F.raise_error(f"A page holds more than {_STAMPS_PER_PAGE:,} records.")
-        )
-        offset = (F.col("page_id") - first_page) * _STAMPS_PER_PAGE + record_no
-    else:
-        rows, offset = rows.orderBy("page_id", "record_no"), F.monotonically_increasing_id()
-    return rows.withColumns({"load_seq": offset + last_stamp + 1, "loaded_at": instant(utc_now())})
 
 
 def not_yet_stored(rows: DataFrame, table: Table, scope: Column | None = None) -> DataFrame:
@@ -119,8 +101,8 @@ def not_yet_stored(rows: DataFrame, table: Table, scope: Column | None = None) -
     if "record_no" not in table.schema.names:
         return rows
     stored = table.read() if scope is None else table.read().where(scope)
-    place = ["page_id", "record_no"]
-    return rows.join(stored.select(*place), place, "left_anti").select(*map(quoted, rows.columns))
+    fresh = rows.join(stored.select(*PLACE_COLUMNS), list(PLACE_COLUMNS), "left_anti")
+    return fresh.select(*map(quoted, rows.columns))
 
 
 def load_pages(
@@ -139,52 +121,17 @@ def load_pages(
     `slices`, only records modified within them are loaded. A version that landed twice is stored
     twice, but no landed record is: a second run over the same pages appends nothing.
     """
-    quarantine(quarantine_table, rejects(parse_pages(pages)), batch)
-
     columns = columns_for(properties, table.schema)
-    rows, scope = raw_rows(pages, columns), None
+    screened = materialize(screen_for_raw_table(pages, columns))
+    quarantine(quarantine_table, screened, batch)
+
+    due, scope = raw_rows(screened, columns), None
     if slices:
         scope = slices.covers(MODIFIED_PROPERTY)
-        rows = rows.where(scope).withColumn("slice_no", slices.number_of(MODIFIED_PROPERTY))
+        due = due.where(scope).withColumn("slice_no", slices.number_of(MODIFIED_PROPERTY))
     if not keep_modified_time:
-        rows = rows.withColumn(MODIFIED_PROPERTY, F.lit(None).cast("timestamp"))
+        due = due.withColumn(MODIFIED_PROPERTY, F.lit(None).cast("timestamp"))
+    rows, last_stamp = with_load_stamps(due, table)
     if batch is None:
         rows = not_yet_stored(rows, table, scope)
-    appended = table.append(with_load_stamps(rows, pages, table), batch)
-    return Load.of(appended, columns, clock=MODIFIED_PROPERTY)
-
-
-def column_report(old_rows: DataFrame, load: Load) -> DataFrame:
-    """For each column of a widened table: its origin, and its values in old and in new rows.
-
-    A column is "added" by the load, "kept" if the load still fills it, and else "retired".
-    """
-    filled_by_load = {*CORE_COLUMNS, MODIFIED_PROPERTY, *load.columns.values()}
-    old_columns = set(old_rows.columns)
-    # A property named like a typed column, such as createdat, is reported as that column.
-    by_name = {property_of(field): field for field in reversed(load.rows.schema.fields)}
-    fields = [field for name, field in reversed(by_name.items()) if name not in STAMP_COLUMNS]
-
-    def origin(column: str) -> str:
-        if column not in old_columns:
-            return "added"
-        return "kept" if column in filled_by_load else "retired"
-
-    def filled(rows: DataFrame, side: str) -> DataFrame:
-        present = set(rows.columns)
-        counts = (f"count({quoted(f.name)})" if f.name in present else "0L" for f in fields)
-        return rows.selectExpr(f"posexplode(array({', '.join(counts)})) AS (position, {side})")
-
-    described = local_frame(
-        old_rows.sparkSession,
-        [
-            (position, property_of(field), field.dataType.simpleString(), origin(field.name))
-            for position, field in enumerate(fields)
-        ],
-        "position int, source_name string, column_type string, origin string",
-    )
-    return (
-        described.join(filled(old_rows, "old_filled"), "position")
-        .join(filled(load.rows, "new_filled"), "position")
-        .drop("position")
-    )
+    return Load.report(table.append(rows, batch, notes={LAST_STAMP: last_stamp}), columns, due)

@@ -87,23 +87,22 @@ def split_crowded_slices(
     Only the rows of cells that are still crowded take part in the next pass.
     """
     number = plan.number_of(F.timestamp_millis("millis"))
+    start, end = F.unix_millis(plan.start_of(number)), F.unix_millis(plan.end_of(number))
     moments = (
         versions.where(plan.covers(MODIFIED_PROPERTY))
         .groupBy(F.unix_millis(MODIFIED_PROPERTY).alias("millis"))
         .agg(F.count("*").alias("rows"))
-        .withColumn(
-            "span", _span(F.unix_millis(plan.start_of(number)), F.unix_millis(plan.end_of(number)))
-        )
+        .withColumns({"start0": start, "length0": end - start})
     )
+    cell_start, cell_length = f"start{_HALVINGS_PER_PASS}", f"length{_HALVINGS_PER_PASS}"
     candidates = []
     for depth in range(0, (SLICE_MICROS // 1000).bit_length(), _HALVINGS_PER_PASS):
-        cell = _narrow(F.col("span"), F.col("millis"), F.lit(_HALVINGS_PER_PASS))
-        moments = materialize(moments.withColumn("cell", cell))
-        cells = moments.groupBy("span", "cell").agg(F.sum("rows").alias("rows"))
-        candidates.append(_halves_above(cells, depth))
-        crowded = cells.where(F.col("rows") > min(row_caps)).select("cell")
-        moments = lookup(moments, crowded, ["cell"], "left_semi").select(
-            "millis", "rows", F.col("cell").alias("span")
+        placed = materialize(_halve(moments).select(*moments.columns, cell_start, cell_length))
+        cells = placed.groupBy("start0", "length0", cell_start).agg(F.sum("rows").alias("rows"))
+        candidates.append(_spans_above(cells.withColumnRenamed(cell_start, "millis"), depth))
+        crowded = cells.where(F.col("rows") > min(row_caps)).select(cell_start)
+        moments = lookup(placed, crowded, [cell_start], "left_semi").selectExpr(
+            "millis", "rows", f"{cell_start} AS start0", f"{cell_length} AS length0"
         )
 
     row_cap, rows = F.col("row_cap"), F.col("rows")
@@ -111,11 +110,11 @@ def split_crowded_slices(
     return (
         reduce(DataFrame.unionByName, candidates)
         .withColumn("row_cap", F.explode(F.lit(list(row_caps))))
-        .where(was_cut_out & (rows > 0) & ((rows <= row_cap) | (_length(F.col("span")) == 1)))
+        .where(was_cut_out & (rows > 0) & ((rows <= row_cap) | (F.col("length") == 1)))
         .select(
             row_cap,
-            F.timestamp_millis("span.start").alias("slice_start"),
-            F.timestamp_millis("span.end").alias("slice_end"),
+            F.timestamp_millis("start").alias("slice_start"),
+            F.timestamp_millis(F.col("start") + F.col("length")).alias("slice_end"),
             "halvings",
             rows.alias("row_count"),
             (rows > row_cap).alias("over_cap"),
@@ -123,59 +122,40 @@ def split_crowded_slices(
     )
 
 
-def _halves_above(cells: DataFrame, depth: int) -> DataFrame:
-    """Every span from below `span` down to the cells, with its own rows and its parent's.
+def _halve(spans: DataFrame) -> DataFrame:
+    """From `start0` and `length0`, add the start and length of each half that holds `millis`."""
+    steps = []
+    for level in range(_HALVINGS_PER_PASS):
+        start, length = f"start{level}", f"length{level}"
+        half = f"shiftright({length}, 1)"
+        is_early = f"millis < {start} + {half}"
+        steps.append(f"if({is_early}, {start}, {start} + {half}) AS start{level + 1}")
+        steps.append(f"if({is_early}, {half}, {length} - {half}) AS length{level + 1}")
+    return spans.selectExpr("*", *steps)
+
+
+def _spans_above(cells: DataFrame, depth: int) -> DataFrame:
+    """Every half on the way down to the cells of one pass, with its own rows and its parent's.
 
     At depth 0 the uncut slices are added, which have no parent.
     """
-    parent, level, total = F.col("parent"), F.col("level"), F.col("total")
-    is_early = F.col("cell.start") < _middle(parent)
-    parents = (
-        cells.withColumn("level", F.explode(F.lit(list(range(_HALVINGS_PER_PASS)))))
-        .withColumn("parent", _narrow(F.col("span"), F.col("cell.start"), level))
-        .groupBy(level, parent)
-        .agg(F.sum("rows").alias("total"), F.sum(is_early.cast("int") * F.col("rows")).alias("early"))
+    ancestors = ", ".join(
+        f"({depth + level} AS cuts, start{level} AS start, length{level} AS length)"
+        for level in range(_HALVINGS_PER_PASS)
     )
-
-    def candidate(span: Column, halvings: Column, rows: Column, parent_rows: Column) -> Column:
-        fields = {"span": span, "halvings": halvings, "rows": rows, "parent_rows": parent_rows}
-        return F.struct(*(column.alias(name) for name, column in fields.items()))
-
-    early, late = _halves(parent)
-    is_cut, halvings = _length(parent) > 1, level + depth + 1
-    return parents.select(
-        F.inline(
-            F.array(
-                F.when(level + depth == 0, candidate(parent, level, total, F.lit(None))),
-                F.when(is_cut, candidate(early, halvings, F.col("early"), total)),
-                F.when(is_cut, candidate(late, halvings, total - F.col("early"), total)),
-            )
+    parents = (
+        _halve(cells)
+        .selectExpr("millis", "rows", f"inline(array({ancestors}))")
+        .withColumn("half", F.shiftright("length", 1))
+        .groupBy("cuts", "start", "length", "half")
+        .agg(
+            F.sum("rows").alias("total"),
+            F.expr("sum(if(millis < start + half, rows, 0))").alias("early"),
         )
     )
-
-
-def _narrow(span: Column, millis: Column, halvings: Column) -> Column:
-    """The part of a span that holds a moment after so many halvings."""
-
-    def halve(current: Column, _: Column) -> Column:
-        early, late = _halves(current)
-        return F.when(millis < _middle(current), early).otherwise(late)
-
-    return F.aggregate(F.array_repeat(F.lit(0), halvings), span, halve)
-
-
-def _halves(span: Column) -> tuple[Column, Column]:
-    middle = _middle(span)
-    return _span(span["start"], middle), _span(middle, span["end"])
-
-
-def _span(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))
-
-
-def _length(span: Column) -> Column:
-    return span["end"] - span["start"]
-
-
-def _middle(span: Column) -> Column:
-    return span["start"] + F.shiftright(_length(span), 1)
+    itself_and_halves = """stack(3,
+        cuts = 0,   start,        length,        cuts,     total,         NULL,
+        length > 1, start,        half,          cuts + 1, early,         total,
+        length > 1, start + half, length - half, cuts + 1, total - early, total
+    ) AS (is_candidate, start, length, halvings, rows, parent_rows)"""
+    return parents.selectExpr(itself_and_halves).where("is_candidate")

@@ -5,52 +5,50 @@ from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from leadmart.functions.times import from_micros, iso_time
-from leadmart.operators.sizing import collect_at_most, local_frame
+from leadmart.operators.sizing import local_frame
 from leadmart.sources.declared import SourceError
 from leadmart.sources.schemas import SCHEMAS
 from leadmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STATE_TABLE = "pull_state"
+STATE_SOURCE = "pull_state"
 CURSOR_LOAD = "contacts"
 SLICED_LOAD = "contacts_search"
 
-_MAX_STATES = 10_000
-
 
 class PullState:
     """The high-water mark of one load. If the state is missing or unreadable, there is none.
 
     Having no mark is safe: the load then starts over and skips the records it already stored.
+    A load begins at its row of the state source and from then on keeps a table of its own, so
+    that two loads never overwrite each other's state.
     """
 
     def __init__(self, warehouse: Warehouse, key: str):
         self._warehouse = warehouse
         self._key = key
-        marks = {row.state_key: row.mark_micros for row in self._read_all()}
-        self.mark: datetime | None = from_micros(marks.get(key))
+        self._table_name = f"{STATE_SOURCE}_{key}"
+        self.mark = self._read_mark()
 
     def advance(self, loaded_up_to: datetime | None, cursor: str | None = None) -> None:
         """Save the state. Call this after the load is committed; the mark never moves back."""
         self.mark = max(filter(None, [self.mark, loaded_up_to]), default=None)
         text = self.mark and self.mark.isoformat(timespec="microseconds").replace("+00:00", "Z")
-        others = [row[:3] for row in self._read_all() if row.state_key != self._key]
-        rows = local_frame(
-            self._warehouse.spark, [*others, (self._key, cursor, text)], SCHEMAS[STATE_TABLE]
-        )
-        self._warehouse.table(STATE_TABLE).replace(rows.coalesce(1))
+        row = local_frame(self._warehouse.spark, [(self._key, cursor, text)], SCHEMAS[STATE_SOURCE])
+        self._warehouse.table(self._table_name).replace(row)
         log.info("The mark of %s is now %s", self._key, text)
 
-    def _read_all(self) -> list[Row]:
-        mark = F.unix_micros(iso_time("high_water")).alias("mark_micros")
+    def _read_mark(self) -> datetime | None:
         try:
-            states = self._warehouse.read(STATE_TABLE).select("*", mark)
-            return collect_at_most(states, _MAX_STATES, "pull states")
+            own = self._warehouse.stored(self._table_name)
+            states = own.read() if own else self._warehouse.sources.read(STATE_SOURCE)
+            state = states.where(F.col("state_key") == self._key)
+            found = state.select(F.unix_micros(iso_time("high_water"))).first()
         except (SourceError, PySparkException, Py4JJavaError) as error:
-            log.warning("Going on without stored marks: %s", str(error).partition("\n")[0])
-            return []
+            log.warning("Going on without a stored mark: %s", str(error).partition("\n")[0])
+            return None
+        return from_micros(found[0]) if found else None

@@ -1,14 +1,18 @@
 """Jobs that return one row per lead, or per fault in a lead."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmart.contacts.current import latest_versions
 from leadmart.ingest.raw_table import RAW_TABLE
-from leadmart.leads import duplicates, scoring, staging
+from leadmart.leads import checks, duplicates, scoring, staging
+from leadmart.operators.lineage import materialize
 from leadmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def staged_leads(
     spark: SparkSession,
@@ -20,13 +24,20 @@ def staged_leads(
 ) -> DataFrame:
     """Turn the latest contact versions into typed leads with counts, age and traffic channel.
 
-    A malformed count fails a strict run. Otherwise it becomes null and is tallied in the
-    observed metric "malformed_counts"; the job malformed_lead_values lists them one by one.
+    Malformed counts are listed in the table malformed_lead_counts. They fail a strict run, and
+    otherwise become null.
     """
-    contacts = latest_versions(Warehouse(spark, source_dir, warehouse_dir).read(RAW_TABLE))
-    if not strict:
-        contacts = staging.observe_malformed_counts(contacts)
-    return staging.stage_leads(contacts, as_of, strict)
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    latest = latest_versions(warehouse.read(RAW_TABLE))
+    contacts = materialize(latest.select(*staging.STAGING_INPUTS))
+    faults = warehouse.table("malformed_lead_counts").replace(
+        checks.malformed_values(contacts, staging.COUNT_COLUMNS)
+    )
+    if strict:
+        checks.require_none(faults)
+    elif count := faults.count():
+        log.warning("%d malformed counts became null; see the table malformed_lead_counts", count)
+    return staging.stage_leads(contacts, as_of)
 
 
 def malformed_lead_values(
@@ -34,7 +45,7 @@ def malformed_lead_values(
 ) -> DataFrame:
     """Quarantine the counts and times that would fail a strict build of the lead models."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    faults = staging.malformed_values(latest_versions(warehouse.read(RAW_TABLE)))
+    faults = checks.malformed_values(latest_versions(warehouse.read(RAW_TABLE)))
     return warehouse.table("lead_value_quarantine").replace(faults)
 
 

@@ -1,7 +1,7 @@
 """How likely a lead is to be retained, learned from the leads that are already closed."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +67,6 @@ def _labelled_inputs(contacts: DataFrame) -> DataFrame:
 
 
 def _with_features(leads: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=["channel", *CATEGORIES], outputCol="hashed", numFeatures=_HASHED_FEATURES
-    )
-    assembler = VectorAssembler(inputCols=["score", "hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(leads))
+    inputs = ["score", "channel", *CATEGORIES]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(leads)

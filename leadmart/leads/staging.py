@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.contacts.current import latest_versions
@@ -17,7 +17,6 @@ RETAINED_STATUS = "Retained"
 LOST_STATUS = "Lost"
 
 COUNT_COLUMNS = ("num_notes", "hs_email_open", "hs_email_click", "num_contacted_notes")
-ACTIVITY_COLUMN = "hs_last_sales_activity_date"
 
 # The raw columns that a staged lead has, with its names for them.
 STAGED_NAMES = {
@@ -46,6 +45,7 @@ STAGED_NAMES = {
     "crm_owner_id": "contact_owner_id",
     "crm_team_id": "team_id",
 }
+STAGING_INPUTS = (*STAGED_NAMES, "source_traffic")
 
 
 def current_leads(raw: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -54,17 +54,16 @@ def current_leads(raw: DataFrame, as_of: date | None = None) -> DataFrame:
 
 
 def stage_leads(
-    contacts: DataFrame, as_of: date | None = None, strict: bool = False, keep: Sequence[str] = ()
+    contacts: DataFrame, as_of: date | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Give contacts the reports' column names, numeric counts, an age and a traffic channel.
 
-    Age is counted up to `as_of`, today by default. A count that is no whole number becomes null,
-    or fails the run if `strict`. Further raw columns to pass through go in `keep`.
+    Age is counted up to `as_of`, today by default. A count that is no whole number becomes null;
+    `leadmart.leads.checks` finds those. Further raw columns to pass through go in `keep`.
     """
-    count = _required_count if strict else whole_number
     return contacts.select(
         *(
-            (count(raw_name) if raw_name in COUNT_COLUMNS else F.col(raw_name)).alias(name)
+            (whole_number(raw_name) if raw_name in COUNT_COLUMNS else F.col(raw_name)).alias(name)
             for raw_name, name in STAGED_NAMES.items()
         ),
         age_in_days("createdat", as_of).alias("lead_age_in_days"),
@@ -73,17 +72,6 @@ def stage_leads(
     )
 
 
-def observe_malformed_counts(
-    contacts: DataFrame, observation: Observation | str = "malformed_counts"
-) -> DataFrame:
-    """Tally per column the counts that staging will turn into null, without a pass of its own."""
-    tallies = (
-        F.count_if(F.isnotnull(name) & whole_number(name).isNull()).alias(name)
-        for name in COUNT_COLUMNS
-    )
-    return contacts.select(*STAGED_NAMES, "source_traffic").observe(observation, *tallies)
-
-
 def is_customer(stage: str = "lifecycle_stage") -> Column:
     """Whether marketing counts the lead as converted."""
     return F.col(stage).eqNullSafe(CUSTOMER_STAGE)
@@ -104,25 +92,6 @@ def is_open(status: str = "lead_status") -> Column:
     return ~is_retained(status) & ~is_lost(status)
 
 
-def malformed_values(contacts: DataFrame) -> DataFrame:
-    """One row per contact and count or activity time whose text cannot be read as such."""
-    expectations = {name: ("integer", whole_number) for name in COUNT_COLUMNS}
-    expectations[ACTIVITY_COLUMN] = ("timestamp", iso_time)
-    faults = [
-        F.when(
-            F.isnotnull(name) & parse(name).isNull(),
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(name).alias("raw_value"),
-                F.lit(expected).alias("expected"),
-            ),
-        )
-        for name, (expected, parse) in expectations.items()
-    ]
-    checked = contacts.select(F.col("id").alias("contact_id"), F.inline(F.array(*faults)))
-    return checked.where(F.col("column_name").isNotNull())
-
-
 def lead_durations(leads: DataFrame) -> DataFrame:
     """Each lead's time from creation to its last update and to its last sales activity.
 
@@ -135,8 +104,3 @@ def lead_durations(leads: DataFrame) -> DataFrame:
         elapsed_days("created_at", "activity_at").alias("activity_elapsed_days"),
         calendar_days("created_at", "activity_at").alias("activity_calendar_days"),
     )
-
-
-def _required_count(name: str) -> Column:
-    complaint = F.format_string(f"Contact %s has '%s' in {name}, not a whole number.", "id", name)
-    return F.when(F.isnotnull(name), F.coalesce(whole_number(name), F.raise_error(complaint)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmart.contacts.current import latest_versions
-from leadmart.estimator.scoring import CoefficientSets
+from leadmart.estimator.scoring import estimate_by_set, published_models
 from leadmart.ingest.raw_table import RAW_TABLE
 from leadmart.leads.staging import current_leads
 from leadmart.marketing import attribution, campaigns
@@ -61,8 +61,8 @@ def campaign_case_value(
 ) -> DataFrame:
     """Value each campaign by the estimated settlements of the open cases that its leads brought."""
     read = Warehouse(spark, source_dir, warehouse_dir).read
-    estimator = CoefficientSets.published(read("coefficient_sets"), only=set_name)
-    cases = estimator.score(read("open_cases"))
+    published = published_models(read("coefficient_sets"), only=set_name)
+    cases = estimate_by_set(read("open_cases"), published)
     return campaigns.campaign_case_value(current_leads(read(RAW_TABLE)), cases)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.operators.joins import lookup
-from leadmart.operators.lineage import materialize
+from leadmart.operators.lineage import materialize, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,11 +15,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A fresh hash per pass shrinks even a long path by a constant share, and finished components
     leave the work. Which member names a component is arbitrary, but the same in every run.
     """
-    edges = materialize(edges.select("a", "b").distinct())
+    edges = scratch_table(edges.select("a", "b"))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = scratch_table(_contract(edges, merges[-1]))
 
     labels = merges.pop()
     while merges:

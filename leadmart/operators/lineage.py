@@ -1,7 +1,10 @@
 """Intermediate results that survive the loss of any executor."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from leadmart.functions.text import escape_glob
 from leadmart.session import shared_folder
 
 
@@ -11,3 +14,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet files, so that Spark knows the result's true size.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, and every join multiplies
+    estimates, so that after a dozen passes merely computing one stalls the job.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/leadmart-scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))

@@ -1,5 +1,6 @@
-"""Size checks for everything that is broadcast or brought into the Python process."""
+"""Size checks for everything that is broadcast, spread or brought into the Python process."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 8 << 20
 
+# By default Spark cuts files into splits of no less than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 class TooManyRowsError(ValueError):
     """Something that has to be small, such as a list of columns, is not."""
@@ -24,6 +28,18 @@ def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     return estimated_bytes(rows) * growth <= BROADCAST_BYTES
 
 
+def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
+    """Share an input among the cores if it is too small to be split but costly to parse.
+
+    Text compresses so well that a few stored megabytes keep one core busy for long. A large
+    input has a task for every core anyway, and stays where it is read.
+    """
+    size = estimated_bytes(rows)
+    tasks = min(size // bytes_per_task, rows.sparkSession.sparkContext.defaultParallelism)
+    splits = max(1, math.ceil(size / _SMALLEST_SPLIT_BYTES))
+    return rows.repartition(tasks, key) if tasks >= 2 * splits else rows
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all rows, or fail rather than truncate if there are more than `limit` of `what`."""
     collected = rows.limit(limit + 1).collect()

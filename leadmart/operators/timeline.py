@@ -26,70 +26,78 @@ RANGE = "_range"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows strictly before a row, or strictly after it if `backwards`.
+    """An aggregate of `value` over the rows strictly before a row, or strictly after it.
 
-    `scan` is its window function, `summarize` reduces a range given the value and the position,
-    and `merge` joins the result within a range with the one carried in from other ranges.
+    `scan` computes it over an ordered window, `summarize` reduces a range given the value and the
+    position, and `merge` joins the result within a range with the one carried in from the others.
     """
 
     value: Column
-    scan: Callable[[Column], Column]
+    scan: Callable[[Column, WindowSpec], Column]
     summarize: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
-    backwards: bool = False
-
-    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        """The frame of the rows that this aggregate has passed on reaching a row."""
-        direction = F.desc if self.backwards else F.asc
-        ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def previous(value: ColumnOrName) -> Running:
     """The nearest earlier value that is not null."""
-    return _nearest(as_column(value), F.max_by, backwards=False)
+    return Running(
+        as_column(value),
+        scan=lambda values, rows: F.last(values, ignorenulls=True).over(_earlier(rows)),
+        summarize=lambda values, position: F.max_by(values, F.when(values.isNotNull(), position)),
+        merge=F.coalesce,
+    )
 
 
 def following(value: ColumnOrName) -> Running:
-    """The nearest later value that is not null."""
-    return _nearest(as_column(value), F.min_by, backwards=True)
+    """The next row's value, which must never be null; wrap it in a struct if it can be."""
+    return Running(
+        as_column(value),
+        scan=lambda values, rows: F.lead(values).over(rows),
+        summarize=F.min_by,
+        merge=F.coalesce,
+    )
 
 
 def max_before(value: ColumnOrName) -> Running:
     """The greatest earlier value."""
-    return Running(as_column(value), F.max, lambda values, _: F.max(values), F.greatest)
+    return Running(
+        as_column(value),
+        scan=lambda values, rows: F.max(values).over(_earlier(rows)),
+        summarize=lambda values, _: F.max(values),
+        merge=F.greatest,
+    )
 
 
 def rows_before() -> Running:
     """How many rows of the key come earlier."""
-    return _row_count(backwards=False)
+    return _row_count(lambda counts, rows: F.sum(counts).over(_earlier(rows)))
 
 
 def rows_after() -> Running:
     """How many rows of the key come later."""
-    return _row_count(backwards=True)
 
+    # Spark would recompute a frame of later rows for every row, so subtract from the total.
+    def scan(counts: Column, rows: WindowSpec) -> Column:
+        whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(counts).over(whole) - F.sum(counts).over(so_far)
 
-def _nearest(value: Column, pick: Callable[[Column, Column], Column], backwards: bool) -> Running:
-    return Running(
-        value,
-        scan=lambda values: F.last(values, ignorenulls=True),
-        summarize=lambda values, position: pick(values, F.when(values.isNotNull(), position)),
-        merge=F.coalesce,
-        backwards=backwards,
-    )
+    return _row_count(scan)
 
 
-def _row_count(backwards: bool) -> Running:
+def _row_count(scan: Callable[[Column, WindowSpec], Column]) -> Running:
     return Running(
         F.lit(1),
-        scan=F.sum,
+        scan,
         summarize=lambda ones, _: F.sum(ones),
         merge=lambda within, carried: F.zeroifnull(within) + F.zeroifnull(carried),
-        backwards=backwards,
     )
 
 
+def _earlier(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, -1)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows ordered by a numeric or timestamp `position` within each `key`; neither is null."""
@@ -117,7 +125,6 @@ class Timeline:
 
         The result may keep a helper column, which lets a further scan reuse the shuffle.
         """
-        order = [self.position, *tie_breakers]
         if self.hot_keys:
             partition = [self.key, RANGE]
             rows = rows if RANGE in rows.columns else self._with_ranges(rows)
@@ -126,10 +133,9 @@ class Timeline:
         else:
             partition = [self.key]
             carried = dict.fromkeys(aggregates, F.lit(None))
+        ordered = Window.partitionBy(*partition).orderBy(self.position, *tie_breakers)
         results = {
-            name: running.merge(
-                running.scan(running.value).over(running.window(partition, order)), carried[name]
-            )
+            name: running.merge(running.scan(running.value, ordered), carried[name])
             for name, running in aggregates.items()
         }
         return rows.withColumns(results).drop("_carried")
@@ -144,15 +150,15 @@ class Timeline:
         )
 
     def _carried(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-        """For each range of a hot key, the aggregates over all the ranges they have passed."""
+        """For each range of a hot key, the aggregates over the ranges before or after it."""
         position = F.col(self.position)
         summaries = [
             running.summarize(running.value, position).alias(name)
             for name, running in aggregates.items()
         ]
+        ranges = Window.partitionBy(self.key).orderBy(RANGE)
         across_ranges = [
-            running.scan(F.col(name)).over(running.window([self.key], [RANGE])).alias(name)
-            for name, running in aggregates.items()
+            running.scan(F.col(name), ranges).alias(name) for name, running in aggregates.items()
         ]
         return (
             rows.where(self._is_hot())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.operators.joins import lookup
-from leadmart.operators.lineage import materialize
+from leadmart.operators.lineage import materialize, scratch_table
 
 SMALL_GROUP = 512
 
@@ -45,7 +45,7 @@ def _walk_by_doubling(links: DataFrame, longest: int) -> DataFrame:
     """Every pass doubles both the stretch known to be walked and how far the pointers jump."""
     state = links.select("node", "next", F.col("is_start").alias("walked"))
     for _ in range((longest - 1).bit_length()):
-        state = materialize(state)
+        state = scratch_table(state)
         pointing = state.where(F.col("next").isNotNull())
         arrivals = pointing.where(F.col("walked")).select(F.col("next").alias("node"), "walked")
         onward = pointing.select(F.col("node").alias("next"), F.col("next").alias("beyond"))

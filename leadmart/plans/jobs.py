@@ -22,7 +22,7 @@ def build_all_models(
     """Build all models from the declared sources and summarize the two stored tables.
 
     With `select`, only that model is built, and its own rows are returned. A strict build fails
-    on a malformed count that a model needs, and then replaces no table.
+    on a malformed count or activity time, and then replaces no table.
     """
     build = ModelBuild(Warehouse(spark, source_dir, warehouse_dir), strict)
     if select is not None:

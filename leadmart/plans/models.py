@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from leadmart.contacts.current import latest_versions
 from leadmart.contacts.health import created_dates, traffic_sources
 from leadmart.ingest.raw_table import RAW_TABLE
+from leadmart.leads.checks import malformed_values, require_none
 from leadmart.leads.staging import stage_leads
 from leadmart.marketing.campaigns import CAMPAIGN_INPUTS, marketing_performance
 from leadmart.operators.lineage import materialize
@@ -59,7 +60,10 @@ class ModelBuild:
             case "clean_contacts":
                 return latest_versions(self.raw)
             case "staged_leads":
-                return stage_leads(self.build("clean_contacts"), strict=self.strict)
+                contacts = self.build("clean_contacts")
+                if self.strict:
+                    require_none(malformed_values(contacts))
+                return stage_leads(contacts)
             case "distinct_traffic_sources":
                 return traffic_sources(self.raw)
             case "distinct_created_dates":
@@ -86,6 +90,14 @@ class ModelBuild:
         }
         return {name: publish() for name, publish in written.items()}
 
+    def register_views(self) -> None:
+        """Let `spark.sql` query every view, and every table that was built, by its model's name."""
+        for name in VIEWS:
+            self.build(name).createOrReplaceTempView(name)
+        for name in TABLES:
+            if table := self.warehouse.stored(name):
+                table.read().createOrReplaceTempView(name)
+
 
 def table_summary(name: str, rows: DataFrame) -> DataFrame:
     """One row with a stored model's number of rows and its totals of leads and outcomes."""

@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from leadmart.functions.text import escape_glob
 from leadmart.sources import text_formats
-from leadmart.sources.files import Folder, escape_glob
+from leadmart.sources.files import Folder
 from leadmart.sources.schemas import SCHEMAS
 
-FORMATS = ("parquet", "json", "csv")
+# Any source can come in these formats, holding its declared columns.
+_TABULAR_FORMATS = {
+    "parquet": {"format": "parquet"},
+    "jsonl": {"format": "json", "mode": "FAILFAST", "timeZone": "UTC"},
+}
 
-# Sources that have a layout of their own in some format. All others hold their declared columns.
-_SPECIAL_READERS = {
+# Some can also come just as the CRM or the office hands them over.
+_NATIVE_READERS = {
+    ("contact_pages", "json"): text_formats.read_page_files,
     ("contact_properties", "json"): text_formats.read_catalogue_json,
     ("pull_state", "json"): text_formats.read_state_json,
     ("settlements", "csv"): text_formats.read_settlements_csv,
@@ -19,20 +25,13 @@ _SPECIAL_READERS = {
     ("coefficient_sets", "csv"): text_formats.read_coefficients_csv,
 }
 
-_TEXT_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
-_OPTIONS = {
-    "parquet": {},
-    "json": _TEXT_OPTIONS,
-    "csv": _TEXT_OPTIONS | text_formats.CSV_OPTIONS | {"multiLine": "true", "enforceSchema": "false"},
-}
-
 
 class SourceError(LookupError):
     """A source is not declared, cannot be found or does not match its declaration."""
 
 
 class Sources:
-    """A folder with each source as a file or subfolder `<name>.parquet`, `.json` or `.csv`."""
+    """A folder that has each source as a file or a subfolder called `<name>.<format>`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -40,13 +39,13 @@ class Sources:
 
     def has(self, name: str) -> bool:
         """Whether the source is present in any format."""
-        return any(self.folder.has(f"{name}.{form}") for form in FORMATS)
+        return any(self.folder.has(f"{name}.{form}") for form in _formats_of(name))
 
     def locate(self, name: str) -> tuple[str, str]:
         """The path and format of a source."""
         if name not in SCHEMAS:
             raise SourceError(f"{name!r} is not a declared source; these are {', '.join(SCHEMAS)}.")
-        for form in FORMATS:
+        for form in _formats_of(name):
             if self.folder.has(f"{name}.{form}"):
                 return self.folder.child(f"{name}.{form}"), form
         raise SourceError(f"Source {name!r} is missing from {self.folder.path}.")
@@ -57,22 +56,25 @@ class Sources:
         With `all_columns`, columns that Parquet files have gained since are read too.
         """
         path, form = self.locate(name)
-        if special := _SPECIAL_READERS.get((name, form)):
-            return special(self.spark, escape_glob(path))
+        if form not in _TABULAR_FORMATS:
+            return _NATIVE_READERS[name, form](self.spark.read, escape_glob(path))
         schema = self.stored_schema(name) if all_columns else SCHEMAS[name]
-        return self.spark.read.load(escape_glob(path), form, schema, **_OPTIONS[form])
+        return self.spark.read.load(escape_glob(path), schema=schema, **_TABULAR_FORMATS[form])
 
     def stream(self, name: str, files_per_batch: int, all_columns: bool = False) -> DataFrame:
         """Read a source as a stream of the files that arrive in it."""
         path, form = self.locate(name)
-        if (name, form) in _SPECIAL_READERS:
-            raise SourceError(f"Source {name!r} cannot be streamed as {form}; land it as Parquet.")
-        schema = self.stored_schema(name) if all_columns else SCHEMAS[name]
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        # Spark would skip files a week older than the newest it has seen, such as restored ones.
+        reader = reader.option("maxFileAge", "36500d")
         # Spark streams a lone file only through a pattern; this one matches just the source.
         pattern = f"{escape_glob(path[:-1])}[{path[-1]}]"
-        return self.spark.readStream.load(
-            pattern, form, schema, maxFilesPerTrigger=files_per_batch, **_OPTIONS[form]
-        )
+        if (name, form) == ("contact_pages", "json"):
+            return text_formats.read_page_files(reader, pattern)
+        if form not in _TABULAR_FORMATS:
+            raise SourceError(f"Source {name!r} cannot be streamed as {form}; land it as Parquet.")
+        schema = self.stored_schema(name) if all_columns else SCHEMAS[name]
+        return reader.load(pattern, schema=schema, **_TABULAR_FORMATS[form])
 
     def stored_schema(self, name: str) -> StructType:
         """All columns in the source's files, after checking that the declared ones are there."""
@@ -81,8 +83,12 @@ class Sources:
         if form != "parquet":
             return declared
         stored = self.spark.read.parquet(escape_glob(path), mergeSchema=True).schema
-        present = {column.simpleString().lower() for column in stored}
-        lacking = [text for column in declared if (text := column.simpleString()) not in present]
-        if lacking:
+        present = {column.name.lower() for column in stored}
+        if lacking := [column for column in declared.names if column not in present]:
             raise SourceError(f"Source {name!r} lacks the columns {', '.join(lacking)}.")
-        return stored
+        gained = [column for column in stored if column.name.lower() not in declared.names]
+        return StructType([*declared, *gained])
+
+
+def _formats_of(name: str) -> list[str]:
+    return [*_TABULAR_FORMATS, *(form for source, form in _NATIVE_READERS if source == name)]

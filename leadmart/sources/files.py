@@ -1,10 +1,10 @@
 """The few file operations that Spark has no API for, on any Hadoop file system."""
 
-import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+from leadmart.functions.text import escape_glob
 from leadmart.functions.times import utc_now
 
 
@@ -13,11 +13,6 @@ def unique_name() -> str:
     return f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def escape_glob(path: str) -> str:
-    """The pattern that matches exactly this path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 

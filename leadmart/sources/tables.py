@@ -14,9 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from leadmart.functions.text import escape_glob
 from leadmart.operators.joins import lookup
 from leadmart.operators.ranking import first_per_key
-from leadmart.sources.files import Folder, escape_glob, unique_name
+from leadmart.sources.files import Folder, unique_name
 
 
 class Batch(NamedTuple):
@@ -28,13 +29,17 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. Number 0 stands for a table that does not exist yet."""
+    """One state of a table. Number 0 stands for a table that does not exist yet.
+
+    `notes` are facts that a writer leaves for the next one; any further write clears them.
+    """
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     parts: Sequence[str] = ()
     attached: str | None = None
     batches: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -75,11 +80,13 @@ class Table:
             raise FileExistsError(f"There already is a table in {self.folder.path}.")
         self._publish(None, schema=schema, attached=path)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, notes: dict[str, int] | None = None
+    ) -> DataFrame:
         """Add rows, and any columns that the table lacks; return the added rows as stored."""
         schema = _widen(self.schema, rows.schema)
         part = self._write(rows)
-        self._publish(batch, schema=schema, parts=[*self.commit.parts, part])
+        self._publish(batch, schema=schema, parts=[*self.commit.parts, part], notes=notes or {})
         return self._scan(schema, [self.folder.child(part)])
 
     def replace(
@@ -102,7 +109,7 @@ class Table:
         schema = StructType([column for column in rows.schema if column.name not in hidden])
 
         def publish() -> DataFrame:
-            self._publish(batch, schema=schema, parts=[part], attached=None)
+            self._publish(batch, schema=schema, parts=[part], attached=None, notes={})
             return self._scan(rows.schema, [self.folder.child(part)])
 
         return publish

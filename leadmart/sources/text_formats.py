@@ -1,7 +1,8 @@
 """Readers for sources in the JSON and CSV forms in which the CRM and the office hand them over."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from leadmart.functions.text import quoted
@@ -15,66 +16,92 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_PAGE_FILE_NAME = r"\A(\d+)-(\d+)(?:-(.+))?\.json\z"
 
-def read_catalogue_json(spark: SparkSession, path: str) -> DataFrame:
+
+def read_page_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Successful API responses, each saved as a file `<pull id>-<page id>[-<cursor sent>].json`."""
+    name = F.col("_metadata.file_name")
+    complaint = F.format_string("Cannot tell the pull and the page from the file name %s.", name)
+    checked_name = F.when(name.rlike(_PAGE_FILE_NAME), name).otherwise(F.raise_error(complaint))
+    pull_id, page_id, cursor = (
+        F.regexp_extract(checked_name, _PAGE_FILE_NAME, group) for group in (1, 2, 3)
+    )
+    return reader.text(path, wholetext=True).select(
+        page_id.cast("bigint").alias("page_id"),
+        pull_id.cast("bigint").alias("pull_id"),
+        F.lit("list").alias("endpoint"),
+        F.when(cursor != "", cursor).alias("request_after"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
+def read_catalogue_json(reader: DataFrameReader, path: str) -> DataFrame:
     """The property catalogue as the CRM sends it: an array of objects with a name and a label."""
-    listed = spark.read.json(path, "name string, label string", multiLine=True, mode="FAILFAST")
+    listed = reader.json(path, "name string, label string", multiLine=True, mode="FAILFAST")
     return listed.toDF("property_name", "property_label")
 
 
-def read_state_json(spark: SparkSession, path: str) -> DataFrame:
+def read_state_json(reader: DataFrameReader, path: str) -> DataFrame:
     """A state file like {"contacts": {"after": ..., "timestamp": ...}}; no rows if unreadable."""
     states = F.from_json("value", "map<string, struct<after: string, timestamp: string>>")
     return (
-        spark.read.text(path, wholetext=True)
+        reader.text(path, wholetext=True)
         .select(F.explode(states).alias("state_key", "state"))
         .selectExpr("state_key", "state.after AS after_cursor", "state.timestamp AS high_water")
     )
 
 
-def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_lookup_csv(reader: DataFrameReader, path: str) -> DataFrame:
     """The vehicle lookup from one file with the header Original Entry,Make,Model."""
-    entries = _read_exact_csv(spark, path, "`Original Entry` string, Make string, Model string")
+    entries = _read_exact_csv(reader, path, "`Original Entry` string, Make string, Model string")
     first_data_line = 2
     return entries.select(F.monotonically_increasing_id() + first_data_line, "*").toDF(
         "line_no", "original_entry", "make", "model"
     )
 
 
-def read_coefficients_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_coefficients_csv(reader: DataFrameReader, path: str) -> DataFrame:
     """Files with the header Feature,Coefficient; each is one set, named like the file."""
-    return _read_exact_csv(spark, path, "Feature string, Coefficient double").select(
+    return _read_exact_csv(reader, path, "Feature string, Coefficient double").select(
         F.regexp_replace("_metadata.file_name", r"\.csv$", "").alias("set_name"),
         F.col("Feature").alias("feature"),
         F.col("Coefficient").alias("coefficient"),
     )
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_lines(reader: DataFrameReader, path: str) -> DataFrame:
     """The unparsed lines of CSV files, numbered in ascending order within each file."""
-    return spark.read.text(path).select(
+    return reader.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         "_metadata.file_name",
         F.col("value").alias("line_text"),
     )
 
 
-def read_settlements_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_settlements_csv(reader: DataFrameReader, path: str) -> DataFrame:
     """A settlement sheet whose header holds column names or titles, such as Make or Year.
 
     The sheet may have fewer or more columns than are declared. Declared ones get their type;
     markers like NA and values that do not fit are missing. A sheet without ids is numbered by
     line, and its case_id is a hash of the row, so that reordering it keeps the holdout split.
+    No field may span lines, which lets Spark split a large file.
     """
     types = {column.name: column.dataType for column in StructType.fromDDL(SCHEMAS["settlements"])}
     names = {name: name for name in types}
     names |= {title.lower(): name for name, title in NUMERIC_TITLES.items()}
-    sheet = spark.read.options(**CSV_OPTIONS, multiLine="true", enforceSchema="false").csv(path)
+    sheet = reader.options(**CSV_OPTIONS, enforceSchema="false").csv(path)
 
     columns = {}
     for title in sheet.columns:
         name, text = names.get(title.lower(), title), F.col(quoted(title))
-        columns[name] = F.when(~text.isin(*MISSING_MARKERS), text).try_cast(types.get(name, "string"))
+        if name in NUMERIC_TITLES:
+            # Tools write a column of whole numbers as 1.0 as soon as it has a gap.
+            text = F.regexp_replace(text, r"\.0+\z", "")
+        present = F.when(~text.isin(*MISSING_MARKERS), text)
+        columns[name] = present.try_cast(types.get(name, "string"))
     ids = {
         "row_id": F.monotonically_increasing_id(),
         "case_id": F.xxhash64(*(columns[name] for name in sorted(columns))),
@@ -82,7 +109,7 @@ def read_settlements_csv(spark: SparkSession, path: str) -> DataFrame:
     return sheet.select(*(column.alias(name) for name, column in (ids | columns).items()))
 
 
-def _read_exact_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_exact_csv(reader: DataFrameReader, path: str, schema: str) -> DataFrame:
     """Read CSV that must have exactly the declared header and types."""
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    reader = reader.schema(schema).options(**CSV_OPTIONS)
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")

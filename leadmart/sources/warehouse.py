@@ -32,19 +32,22 @@ class Warehouse:
             log.info("No warehouse folder was given; writing to %s", self._root)
         return "/".join([str(self._root).rstrip("/"), *names])
 
-    def has(self, name: str) -> bool:
-        """Whether `read` would find the name."""
-        return self._stored(name) is not None or self.sources.has(name)
-
     def read(self, name: str, all_columns: bool = False) -> DataFrame:
         """The stored table of that name if a job has written one, else the declared source."""
-        table = self._stored(name)
+        table = self.stored(name)
         return table.read() if table else self.sources.read(name, all_columns)
 
     def table(self, name: str) -> Table:
         """Open a table, which need not exist yet."""
         return Table(self.spark, self.path("tables", name))
 
+    def stored(self, name: str) -> Table | None:
+        """The table of that name, if a job has written one."""
+        if self._root is None:
+            return None
+        table = self.table(name)
+        return table if table.exists else None
+
     def continued_table(self, name: str) -> Table:
         """Open a table that, if new, starts with the rows of the source of the same name."""
         table = self.table(name)
@@ -63,9 +66,3 @@ class Warehouse:
         writer.csv(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         log.info("Exported %s to %s", name, folder)
         return folder
-
-    def _stored(self, name: str) -> Table | None:
-        if self._root is None:
-            return None
-        table = self.table(name)
-        return table if table.exists else None

@@ -10,7 +10,7 @@ from leadmart.estimator.features import (
     encoded_coefficients,
 )
 from leadmart.estimator.moments import add_moments, case_moments, collect_moments
-from leadmart.estimator.scoring import CoefficientSets
+from leadmart.estimator.scoring import estimate_by_set, published_models
 from leadmart.estimator.solver import solve
 from leadmart.ingest.columns import CORE_COLUMNS, RECORD_COLUMNS
 from leadmart.ingest.pages import MODIFIED_PROPERTY
@@ -68,8 +68,9 @@ def stream_marketing_performance(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
 
     def write(leads: DataFrame, table: Table, batch: Batch | None) -> None:
+        lead_table = warehouse.table("live_campaign_leads")
         totals = warehouse.table("live_campaign_totals")
-        contacts.update_campaign_totals(leads, warehouse.table("live_campaign_leads"), totals, batch)
+        contacts.update_campaign_totals(leads, lead_table, totals, batch)
         table.replace(campaign_rates(totals.read()), batch)
 
     leads = contacts.campaign_leads(warehouse.sources.stream(RAW_TABLE, pace.files_per_batch))
@@ -85,7 +86,8 @@ def stream_slice_volumes(
     def write(volumes: DataFrame, table: Table, batch: Batch | None) -> None:
         table.replace(volumes, batch)
 
-    volumes = contacts.slice_modifications(warehouse.sources.stream(RAW_TABLE, pace.files_per_batch))
+    versions = warehouse.sources.stream(RAW_TABLE, pace.files_per_batch)
+    volumes = contacts.slice_modifications(versions)
     return run_stream(warehouse, "live_slice_volumes", volumes, write, pace, "complete").read()
 
 
@@ -114,10 +116,11 @@ def stream_score_cases(
 ) -> DataFrame:
     """Standardize the vehicle of each arriving case and estimate it from a published set."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    estimator = CoefficientSets.published(warehouse.read("coefficient_sets"), only=set_name)
+    published = published_models(warehouse.read("coefficient_sets"), only=set_name)
 
     def write(cases: DataFrame, table: Table, batch: Batch | None) -> None:
-        scored = estimator.score(standardize_vehicles(cases, warehouse.read("vehicle_lookup")))
+        standardized = standardize_vehicles(cases, warehouse.read("vehicle_lookup"))
+        scored = estimate_by_set(standardized, published)
         table.append(scored.select("case_id", "matched", "make", "model", "estimate"), batch)
 
     cases = warehouse.sources.stream("open_cases", pace.files_per_batch)
