@@ -111,21 +111,27 @@ SELECT id, valid_from, lead(valid_from) OVER in_time AS valid_to,
 FROM periods WINDOW in_time AS (PARTITION BY id ORDER BY valid_from)
 """
 
-STATUS_TRANSITIONS = f"""
+
+def _transitions(column: str, label: str) -> str:
+    return f"""
 WITH {VERSIONS}, stays AS (
-    SELECT id, updatedat, hs_lead_status FROM versions
-    QUALIFY [hs_lead_status] IS DISTINCT FROM
-        lag([hs_lead_status]) OVER (PARTITION BY id ORDER BY updatedat)
+    SELECT id, updatedat, {column} FROM versions
+    QUALIFY [{column}] IS DISTINCT FROM lag([{column}]) OVER (PARTITION BY id ORDER BY updatedat)
 ), steps AS (
-    SELECT id, lag(hs_lead_status) OVER in_time AS from_status, hs_lead_status AS to_status,
+    SELECT id, lag({column}) OVER in_time AS from_{label}, {column} AS to_{label},
         (epoch_us(updatedat) - epoch_us(lag(updatedat) OVER in_time)) / 3600000000 AS hours
     FROM stays WINDOW in_time AS (PARTITION BY id ORDER BY updatedat)
 )
-SELECT from_status, to_status, count(*) AS moves, count(DISTINCT id) AS contacts,
-    count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS move_share, avg(hours) AS avg_hours
-FROM steps WHERE hours IS NOT NULL GROUP BY from_status, to_status
+SELECT from_{label}, to_{label}, count(*) AS moves, count(DISTINCT id) AS contacts,
+    count(*) / sum(count(*)) OVER (PARTITION BY from_{label}) AS move_share, avg(hours) AS avg_hours
+FROM steps WHERE hours IS NOT NULL GROUP BY from_{label}, to_{label}
 """
 
+
+STATUS_TRANSITIONS = _transitions("hs_lead_status", "status")
+
+OWNER_HANDOVERS = _transitions("crm_owner_id", "owner")
+
 CASE_LEAD_AT_OPENING = f"""
 WITH {VERSIONS}
 SELECT case_id, contact_id, opened_at, updatedat AS version_at,

@@ -118,17 +118,15 @@ def busiest_contacts(raw: DataFrame, min_share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(id, {tracked})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = sketches.agg(
+    # Spark cannot merge no sketches at all; with a grouping key it is never asked to.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {reported})) AS (id, approx_rows)", "total_rows"
-        )
-        .where(F.col("approx_rows") >= F.col("total_rows") * min_share * 0.75)
+    frequent = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {reported})) AS (id, approx_rows)", "total_rows"
     )
+    return frequent.where(F.col("approx_rows") >= F.col("total_rows") * min_share * 0.75)
 
 
 def _checks(units: DataFrame, **violations: Column) -> DataFrame:

@@ -58,7 +58,8 @@ def contacts_as_of(
         closing_versions.withColumn("replaced_at", replaced_at)
         .withColumn("as_of", F.explode(F.array(*moments)))
         .where((F.col("updatedat") < as_of) & (~changed_later | (as_of <= F.col("replaced_at"))))
-        .select(as_of, "id", "createdat", "updatedat", *columns, changed_later.alias("changed_later"))
+        .withColumn("changed_later", changed_later)
+        .select("as_of", "id", "createdat", "updatedat", *columns, "changed_later")
     )
 
 
@@ -86,33 +87,29 @@ def status_periods(raw: DataFrame, tracked: Sequence[str] = PERIOD_COLUMNS) -> D
     )
 
 
-def status_transitions(raw: DataFrame) -> DataFrame:
-    """How often leads move from one status to another, and the mean hours they stayed before.
+def transitions(raw: DataFrame, column: str, label: str) -> DataFrame:
+    """How often leads move between the values of a column, and the mean hours they stayed before.
 
-    Null is a status like any other.
+    The values are called `from_<label>` and `to_<label>`. Null is a value like any other.
     """
     timeline = version_timeline(raw)
-    states = dated_versions(raw).select("id", "updatedat", F.struct("hs_lead_status").alias("state"))
+    states = dated_versions(raw).select("id", "updatedat", F.struct(column).alias("state"))
     stays = timeline.scan(states, before=previous("state")).where(
         ~F.col("state").eqNullSafe(F.col("before"))
     )
+    origin, target = f"from_{label}", f"to_{label}"
     moves = (
         timeline.scan(stays, stayed_since=previous("updatedat"))
         .where(F.col("before").isNotNull())
-        .groupBy(
-            F.col("before.hs_lead_status").alias("from_status"),
-            F.col("state.hs_lead_status").alias("to_status"),
-        )
+        .groupBy(F.col("before")[column].alias(origin), F.col("state")[column].alias(target))
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct("id").alias("contacts"),
             F.avg(hours_between("stayed_since", "updatedat")).alias("avg_hours"),
         )
     )
-    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status"))
-    return moves.select(
-        "from_status", "to_status", "moves", "contacts", share.alias("move_share"), "avg_hours"
-    )
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy(origin))
+    return moves.select(origin, target, "moves", "contacts", share.alias("move_share"), "avg_hours")
 
 
 def lead_at_case_opening(

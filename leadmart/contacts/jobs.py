@@ -120,7 +120,16 @@ def status_transitions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count how leads move between statuses and how long they stay before each move."""
-    return history.status_transitions(Warehouse(spark, source_dir, warehouse_dir).read(RAW_TABLE))
+    raw = Warehouse(spark, source_dir, warehouse_dir).read(RAW_TABLE)
+    return history.transitions(raw, "hs_lead_status", "status")
+
+
+def owner_handovers(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count how leads pass between owners, since the team table credits only the last one."""
+    raw = Warehouse(spark, source_dir, warehouse_dir).read(RAW_TABLE)
+    return history.transitions(raw, "crm_owner_id", "owner")
 
 
 def case_lead_at_opening(

@@ -5,7 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmart.estimator.features import STANDARD_NUMERICS, WIDE_NUMERICS, cases_having
+from leadmart.estimator.features import (
+    STANDARD_NUMERICS,
+    WIDE_NUMERICS,
+    cases_having,
+    plain_coefficients,
+)
+from leadmart.estimator.fitting import fit_with_missing_levels
 from leadmart.estimator.moments import case_moments, collect_moments
 from leadmart.estimator.scoring import estimate, estimate_by_set, estimate_with_each
 from leadmart.estimator.solver import LinearModel, solve
@@ -97,6 +103,22 @@ def backtest(settlements: DataFrame, published: Mapping[str, LinearModel]) -> Da
     )
 
 
+def coefficient_drift(settlements: DataFrame, published: Mapping[str, LinearModel]) -> DataFrame:
+    """Refit every set with its own year and flags, and compare the two feature by feature.
+
+    A make or model that only one side has is null on the other, and so is its `change`. Published
+    features that name nothing about a case have no effect on estimates and are not listed.
+    """
+    rows = []
+    for set_name, model in published.items():
+        old = dict(plain_coefficients(model))
+        new = dict(plain_coefficients(fit_with_missing_levels(settlements, list(model.slopes))))
+        rows += [(set_name, feature, old.get(feature), new.get(feature)) for feature in old | new]
+    schema = "set_name string, feature string, published double, refitted double"
+    compared = local_frame(settlements.sparkSession, rows, schema)
+    return compared.withColumn("change", F.col("refitted") - F.col("published"))
+
+
 def single_feature_fits(
     settlements: DataFrame, columns: Sequence[str] = WIDE_NUMERICS
 ) -> DataFrame:

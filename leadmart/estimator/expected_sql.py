@@ -17,12 +17,12 @@ _GAPS = {
 }
 _COMPLETE = f"complete AS (FROM settlements WHERE NOT ({' OR '.join(_GAPS.values())}))"
 
-COMPLETE_CASES = f"WITH {_COMPLETE} FROM complete"
-
 
 def scored(cases: str) -> str:
     """The table expression `scored`: every case with its estimate under every set."""
-    numeric_values = " ".join(f"WHEN '{title}' THEN {name}" for name, title in NUMERIC_TITLES.items())
+    numeric_values = " ".join(
+        f"WHEN '{title}' THEN {name}" for name, title in NUMERIC_TITLES.items()
+    )
     return f"""products AS (
     SELECT c AS item, set_name, regexp_replace(feature, '^(cat__|remainder__)', '') AS bare,
         bare = 'Make_' || coalesce(make, 'nan') AS is_make,
@@ -32,7 +32,8 @@ def scored(cases: str) -> str:
     FROM {cases} AS c, coefficient_sets
 ), scored AS (
     SELECT item.*, * EXCLUDE (item) FROM (
-        SELECT item, set_name, CASE WHEN count(product) = count(*) THEN sum(product) END AS estimate,
+        SELECT item, set_name,
+            CASE WHEN count(product) = count(*) THEN sum(product) END AS estimate,
             bool_or(is_make) AS known_make, bool_or(is_model) AS known_model
         FROM products GROUP BY ALL
     )
@@ -103,7 +104,8 @@ WITH {_COMPLETE}, numbered AS (
         [dense_rank() OVER (ORDER BY make) - 1, makes + dense_rank() OVER (ORDER BY model) - 1]
             || range(levels, levels + 7) AS numbers,
         [1, 1, {", ".join(_STANDARD_NUMERICS)}] AS amounts
-    FROM complete, (SELECT count(DISTINCT make) AS makes, count(DISTINCT model) AS models FROM complete)
+    FROM complete,
+        (SELECT count(DISTINCT make) AS makes, count(DISTINCT model) AS models FROM complete)
 )
 SELECT row_id, CAST(levels + 7 AS INTEGER) AS feature_count,
     CAST(list_where(numbers, [value <> 0 FOR value IN amounts]) AS INTEGER[]) AS feature_nos,
@@ -139,7 +141,8 @@ SINGLE_FEATURE_FITS = "UNION ALL".join(
 SELECT '{name}' AS column_name, count(*) AS cases,
     CASE WHEN min({name}) = max({name}) THEN 0 ELSE regr_slope(amount, {name}) END AS slope,
     if(min({name}) = max({name}), avg(amount), regr_intercept(amount, {name})) AS intercept,
-    if(min({name}) < max({name}) AND min(amount) < max(amount), corr(amount, {name}) ** 2, NULL) AS r2
+    if(min({name}) < max({name}) AND min(amount) < max(amount),
+        corr(amount, {name}) ** 2, NULL) AS r2
 FROM settlements WHERE {name} IS NOT NULL AND isfinite(amount)
 """
     for name in NUMERIC_TITLES

@@ -81,10 +81,10 @@ def plain_coefficients(model: LinearModel | None) -> NamedCoefficients:
     """The year, then makes, models and flags under their bare names, and the intercept last."""
     if model is None:
         return []
-    year, *flags = ((NUMERIC_TITLES[name], slope) for name, slope in model.slopes.items())
+    slopes = [(NUMERIC_TITLES[name], slope) for name, slope in model.slopes.items()]
     makes = ((LEVEL_PREFIXES["make"] + make, effect) for make, effect in model.makes.items())
     models = ((LEVEL_PREFIXES["model"] + name, effect) for name, effect in model.models.items())
-    return [year, *makes, *models, *flags, (INTERCEPT, model.intercept)]
+    return [*slopes[:1], *makes, *models, *slopes[1:], (INTERCEPT, model.intercept)]
 
 
 def model_from_coefficients(coefficients: NamedCoefficients) -> LinearModel:

@@ -1,7 +1,7 @@
 """Fitting the estimator: plainly, for each make, and so that outliers cannot drag it.
 
 All fits predict the amount from an intercept, one indicator per make and per model, and some
-numeric columns. The cases given must have a value in each of these.
+numeric columns. Unless a fit says otherwise, its cases must have a value in each of these.
 """
 
 import logging
@@ -13,7 +13,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmart.estimator.features import STANDARD_NUMERICS, encoded_coefficients
+from leadmart.estimator.features import (
+    MISSING_LEVEL,
+    STANDARD_NUMERICS,
+    cases_having,
+    encoded_coefficients,
+)
 from leadmart.estimator.moments import case_moments, collect_moments
 from leadmart.estimator.scoring import estimate
 from leadmart.estimator.solver import LinearModel, solve
@@ -37,6 +42,12 @@ def fit(cases: DataFrame, numerics: Sequence[str] = STANDARD_NUMERICS) -> Linear
     return solve(collect_moments(case_moments(cases, numerics)), numerics)
 
 
+def fit_with_missing_levels(settlements: DataFrame, numerics: Sequence[str]) -> LinearModel | None:
+    """Fit all rows that have the amount and the numerics; a null make or model is a level too."""
+    cases = cases_having(settlements, numerics)
+    return fit(cases.fillna(MISSING_LEVEL, ["make", "model"]), numerics)
+
+
 def fit_per_make(cases: DataFrame, numerics: Sequence[str] = STANDARD_NUMERICS) -> DataFrame:
     """A separate fit for every make, as rows of `make`, `feature`, `coefficient` and `cases`."""
     moments = case_moments(cases.withColumn("fit_of", F.col("make")), numerics, by=["fit_of"])

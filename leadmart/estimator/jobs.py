@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from leadmart.estimator import evaluation, fitting, sheets
 from leadmart.estimator.features import (
-    MISSING_LEVEL,
     STANDARD_NUMERICS,
     WIDE_NUMERICS,
     cases_having,
@@ -22,6 +21,7 @@ from leadmart.estimator.publishing import (
     save_estimator,
 )
 from leadmart.estimator.scoring import estimate_by_set, published_models
+from leadmart.functions.holdout import split_name
 from leadmart.operators.lineage import materialize
 from leadmart.sources.warehouse import Warehouse
 from leadmart.vehicles.lookup_table import standardize_vehicles
@@ -82,13 +82,25 @@ def fit_settlement_estimator(
     return export_coefficients(warehouse, "settlement_estimator", encoded_coefficients(model))
 
 
+def fit_estimator_from_exports(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fit and export the estimator straight from the complete lines of the CSV exports.
+
+    Lines have no case id, so their text decides which fifth is held out.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    lines = warehouse.read("settlement_csv").where(split_name("line_text") == "train")
+    model = fitting.fit(sheets.parse_export_lines(lines).where(F.col("line_status") == "ok"))
+    return export_coefficients(warehouse, "export_estimator", encoded_coefficients(model))
+
+
 def fit_estimator_missing_levels(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Fit and export the estimator with all defect flags and levels for missing vehicles."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    cases = cases_having(warehouse.read("settlements"), WIDE_NUMERICS)
-    model = fitting.fit(cases.fillna(MISSING_LEVEL, ["make", "model"]), WIDE_NUMERICS)
+    model = fitting.fit_with_missing_levels(warehouse.read("settlements"), WIDE_NUMERICS)
     exported = export_coefficients(warehouse, "wide_estimator", plain_coefficients(model))
     return exported.drop("feature_no")
 
@@ -153,6 +165,15 @@ def backtest_coefficient_sets(
     return evaluation.backtest(read("settlements"), published_models(read("coefficient_sets")))
 
 
+def coefficient_drift(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show how each published coefficient would change if its set were refitted today."""
+    read = Warehouse(spark, source_dir, warehouse_dir).read
+    published = published_models(read("coefficient_sets"))
+    return evaluation.coefficient_drift(read("settlements"), published)
+
+
 def settlement_benchmarks(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -195,5 +216,5 @@ def _complete_settlements(warehouse: Warehouse) -> DataFrame:
     return complete_cases(warehouse.read("settlements", all_columns=True))
 
 
-def _side(cases: DataFrame, split_name: str) -> DataFrame:
-    return cases.where(F.col("split_name") == split_name)
+def _side(cases: DataFrame, side: str) -> DataFrame:
+    return cases.where(F.col("split_name") == side)

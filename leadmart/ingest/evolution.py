@@ -1,7 +1,6 @@
 """What widening the raw table to a new catalogue did to each of its columns."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from leadmart.functions.text import quoted

@@ -43,7 +43,8 @@ WITH {LANDED}, sample_columns AS (
 )
 SELECT page_id, record_no, id, createdat, updatedat, CAST(coalesce(n, 0) AS INTEGER) AS filled,
     greatest(mark, max(updatedat) OVER ()) AS new_mark
-FROM records LEFT JOIN checked USING (page_id, record_no), (SELECT {stored_mark("contacts")} AS mark)
+FROM records LEFT JOIN checked USING (page_id, record_no),
+    (SELECT {stored_mark("contacts")} AS mark)
 WHERE id <> '' AND (mark IS NULL OR updatedat >= mark) AND coalesce(fits, true)
 """
 
@@ -117,11 +118,13 @@ WITH {LANDED}, by_page AS (
         min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
     FROM landed GROUP BY ALL
 ), by_record AS (
-    SELECT pull_id, count(*) AS n, count(DISTINCT id) AS ids, count(DISTINCT (id, updatedat)) AS pairs
+    SELECT pull_id, count(*) AS n, count(DISTINCT id) AS ids,
+        count(DISTINCT (id, updatedat)) AS pairs
     FROM records WHERE fault IS NULL GROUP BY ALL
 )
 SELECT pull_id, pages, unreadable_pages, received, coalesce(n, 0) AS accepted,
-    received - accepted AS rejected, coalesce(ids, 0) AS contacts, coalesce(n - pairs, 0) AS repeats,
+    received - accepted AS rejected, coalesce(ids, 0) AS contacts,
+    coalesce(n - pairs, 0) AS repeats,
     first_fetched_at, last_fetched_at
 FROM by_page LEFT JOIN by_record USING (pull_id)
 """
@@ -165,6 +168,25 @@ SELECT *, EXISTS (FROM contact_versions AS v WHERE v.id = missed.id) AS known_co
 FROM missed
 """
 
+PREVIEW_INCREMENTAL_LOAD = f"""
+WITH {LANDED}, fates AS (
+    SELECT (id, updatedat) AS version, CASE
+        WHEN fault IS NOT NULL THEN 'rejected'
+        WHEN modified_at IS NULL THEN 'no_modified_time'
+        WHEN modified_at < {SLICED_LOAD_START} THEN 'behind_mark'
+        WHEN modified_at >= {QUARTER_END} THEN 'after_end'
+        ELSE 'due' END AS fate,
+        EXISTS (
+            FROM contact_versions AS v
+            WHERE v.id = records.id AND v.updatedat IS NOT DISTINCT FROM records.updatedat
+        ) AS is_stored
+    FROM records
+)
+SELECT fate, count(*) AS records, count(DISTINCT version) AS versions,
+    count(DISTINCT version) FILTER (NOT is_stored) AS unstored_versions
+FROM fates GROUP BY fate
+"""
+
 LANDED_PROPERTY_VALUES = f"""
 WITH {LANDED}
 SELECT page_id, record_no, property_name, id, property_value, listed
@@ -233,7 +255,8 @@ WITH RECURSIVE {_SLICES}, moments AS (
     SELECT epoch_us(hs_lastmodifieddate) AS moment FROM contact_versions
 ), tree AS (
     SELECT row_cap, low, high, 0 AS halvings, count(*) AS n
-    FROM slices JOIN moments ON moment >= low AND moment < high, (VALUES (10000), (100)) caps(row_cap)
+    FROM slices JOIN moments ON moment >= low AND moment < high,
+        (VALUES (10000), (100)) caps(row_cap)
     GROUP BY ALL
     UNION ALL
     SELECT row_cap, half[1], half[2], halvings + 1, count(*)

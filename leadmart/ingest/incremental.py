@@ -2,8 +2,11 @@
 
 from datetime import datetime
 
-from leadmart.functions.times import utc_now
-from leadmart.ingest.pages import MODIFIED_PROPERTY
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leadmart.functions.times import epoch_or_iso_time, instant, utc_now
+from leadmart.ingest.pages import MODIFIED_PROPERTY, landed_records, named_properties
 from leadmart.ingest.quarantine import QUARANTINE_TABLE
 from leadmart.ingest.raw_table import RAW_TABLE, Load, listed_properties, load_pages
 from leadmart.ingest.slices import EXTRACTION_START, SlicePlan
@@ -35,3 +38,36 @@ def load_since_mark(
     if latest := load.latest(MODIFIED_PROPERTY):
         state.advance(latest)
     return load, state.mark
+
+
+def record_fates(pages: DataFrame, raw: DataFrame, slices: SlicePlan) -> DataFrame:
+    """Count the landed records by what a load of these slices would do with them.
+
+    The load takes the "due" ones and quarantines the "rejected" ones, but passes over the others
+    without a word. `versions` are distinct pairs of id and update time, and `unstored_versions`
+    those that the raw table lacks.
+    """
+    modified = F.col("modified")
+    fate = (
+        F.when(~F.col("is_valid"), "rejected")
+        .when(modified.isNull(), "no_modified_time")
+        .when(slices.covers(modified), "due")
+        .when(modified < instant(slices.start), "behind_mark")
+        .otherwise("after_end")
+    )
+    # Inside a struct, a missing update time matches another.
+    version = F.struct("id", "updatedat").alias("version")
+    stored = raw.select("id", "updatedat").distinct().select(version, F.lit(True).alias("stored"))
+    return (
+        landed_records(pages, named_properties([MODIFIED_PROPERTY]))
+        .withColumn("modified", epoch_or_iso_time(F.col("properties")[MODIFIED_PROPERTY]))
+        .groupBy(fate.alias("fate"), version)
+        .count()
+        .join(stored, "version", "left")
+        .groupBy("fate")
+        .agg(
+            F.sum("count").alias("records"),
+            F.count("*").alias("versions"),
+            F.count_if(F.isnull("stored")).alias("unstored_versions"),
+        )
+    )

@@ -9,13 +9,13 @@ from leadmart.functions.times import instant, utc_now
 from leadmart.ingest import properties, pulls, slices
 from leadmart.ingest.columns import RECORD_COLUMNS, capped_column_names
 from leadmart.ingest.evolution import column_report
-from leadmart.ingest.incremental import load_since_mark
+from leadmart.ingest.incremental import load_since_mark, pending_slices, record_fates
 from leadmart.ingest.inferred_table import INFERRED_QUARANTINE_TABLE, INFERRED_TABLE, load_inferred
 from leadmart.ingest.pages import MODIFIED_PROPERTY
 from leadmart.ingest.quarantine import QUARANTINE_TABLE, quarantine, screen_pages
 from leadmart.ingest.raw_table import RAW_TABLE, listed_properties, load_pages
 from leadmart.ingest.slices import SlicePlan
-from leadmart.ingest.state import CURSOR_LOAD, PullState
+from leadmart.ingest.state import CURSOR_LOAD, SLICED_LOAD, PullState
 from leadmart.sources.warehouse import Warehouse
 
 
@@ -73,6 +73,19 @@ def load_contacts_incremental(
     )
 
 
+def preview_incremental_load(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    until: datetime | None = None,
+) -> DataFrame:
+    """Show what the next incremental load would take, reject and pass over, without loading."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    pending = pending_slices(PullState(warehouse, SLICED_LOAD), until)
+    return record_fates(warehouse.read("contact_pages"), warehouse.read(RAW_TABLE), pending)
+
+
 def evolve_raw_schema(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

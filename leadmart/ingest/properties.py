@@ -3,7 +3,7 @@
 All records count here, repeated ones and those without an id too.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.functions.sketches import distinct_sketch
@@ -47,7 +47,7 @@ def property_values(pages: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def property_usage(pages: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """How often each listed or landed property is sent and filled, to find unused and unlisted ones."""
+    """How often each property is sent and filled, to find the unused and the unlisted ones."""
     listed = catalogue.select("property_name", F.lit(True).alias("listed"))
     opens_record = F.col("page_id").isNotNull() & (F.zeroifnull("entry_no") == 0)
     usage = materialize(
@@ -81,6 +81,7 @@ def page_schemas(pages: DataFrame) -> DataFrame:
     kind = F.col("kind")
     type_no = F.when(kind.isin("boolean", "integer"), 1).when(kind == "float", 2).otherwise(0)
     counts = (F.count_if((kind != "null") & (type_no == number)) for number in range(3))
+    agreeing = F.get("values_by_type", "first_type")
     return (
         _property_kinds(pages)
         .groupBy("page_id", "property_name")
@@ -94,7 +95,7 @@ def page_schemas(pages: DataFrame) -> DataFrame:
             "page_id",
             "property_name",
             F.get(types, "first_type").alias("column_type"),
-            (F.col("values") - F.get("values_by_type", "first_type")).cast("int").alias("disagreeing"),
+            (F.col("values") - agreeing).cast("int").alias("disagreeing"),
         )
     )
 
@@ -128,7 +129,7 @@ def property_cardinality(pages: DataFrame) -> DataFrame:
 
 def normalized_times(pages: DataFrame) -> DataFrame:
     """Each record's times as instants, and its modified time in milliseconds and standard text."""
-    text: Column = F.col("properties")[MODIFIED_PROPERTY]
+    text = F.col("properties")[MODIFIED_PROPERTY]
     form = (
         F.when(~is_filled(text), "none")
         .when(F.col("from_epoch").isNotNull(), "epoch")

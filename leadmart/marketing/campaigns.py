@@ -29,7 +29,7 @@ def marketing_performance(leads: DataFrame) -> DataFrame:
 
 
 def campaign_contributions(leads: DataFrame, sign: int = 1) -> DataFrame:
-    """What each lead with a campaign adds to its group's totals, or takes from them if `sign` is -1.
+    """What each lead with a campaign adds to its group's totals, or takes away if `sign` is -1.
 
     Email counts are decimals, whose sums neither overflow nor drift when leads are taken out.
     """

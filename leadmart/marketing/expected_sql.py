@@ -37,10 +37,12 @@ WITH {LEADS}, patterns(pattern) AS (
         ('snapchat'), ('instagram')
 )
 SELECT *, (
-    SELECT CAST(count(*) AS INTEGER) FROM patterns WHERE regexp_matches(lower(source_traffic), pattern)
+    SELECT CAST(count(*) AS INTEGER) FROM patterns
+    WHERE regexp_matches(lower(source_traffic), pattern)
 ) AS channels_matched
 FROM (
-    SELECT source_traffic, traffic, count(*) AS leads, count(*) / sum(count(*)) OVER () AS lead_share
+    SELECT source_traffic, traffic, count(*) AS leads,
+        count(*) / sum(count(*)) OVER () AS lead_share
     FROM leads GROUP BY source_traffic, traffic
 )
 """
@@ -64,7 +66,8 @@ GROUP BY ALL
 
 TOP_CAMPAIGN_KEYWORDS = f"""
 WITH {LEADS}, terms AS (
-    SELECT utm_campaign, lower(trim(utm_term, ' ')) AS term, count(*) AS n, {_CUSTOMERS} AS customers
+    SELECT utm_campaign, lower(trim(utm_term, ' ')) AS term, count(*) AS n,
+        {_CUSTOMERS} AS customers
     FROM leads WHERE utm_campaign IS NOT NULL AND trim(utm_term, ' ') <> '' GROUP BY ALL
 )
 SELECT utm_campaign, term, CAST(row_number() OVER (

@@ -45,7 +45,8 @@ def exact_quantiles(
     cuts = cut_points((point for (point,) in sample), per_range)
     counts = with_range_number(counts, value, cuts, "_range")
 
-    wanted = lookup(counts, _deciding_ranges(counts, value, percents), ["_group", "_range"], "inner")
+    deciding = _deciding_ranges(counts, value, percents)
+    wanted = lookup(counts, deciding, ["_group", "_range"], "inner")
     within_range = F.sum("_rows").over(Window.partitionBy("_group", "_range").orderBy(value))
     return (
         wanted.withColumn("_at_or_below", F.col("_below") + within_range)

@@ -2,12 +2,11 @@
 
 from datetime import datetime
 from functools import reduce
-from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmart.ingest.incremental import load_since_mark
-from leadmart.plans.models import ModelBuild, table_summary
+from leadmart.plans.models import build_model, build_tables, table_summary
 from leadmart.sources.warehouse import Warehouse
 
 
@@ -24,10 +23,11 @@ def build_all_models(
     With `select`, only that model is built, and its own rows are returned. A strict build fails
     on a malformed count or activity time, and then replaces no table.
     """
-    build = ModelBuild(Warehouse(spark, source_dir, warehouse_dir), strict)
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
     if select is not None:
-        return build.build(select)
-    return reduce(DataFrame.union, starmap(table_summary, build.store().items()))
+        return build_model(warehouse, select, strict)
+    tables = build_tables(warehouse, strict=strict)
+    return reduce(DataFrame.union, (table_summary(name, rows) for name, rows in tables.items()))
 
 
 def daily_refresh(
@@ -43,4 +43,4 @@ def daily_refresh(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     load_since_mark(warehouse, until)
-    return ModelBuild(warehouse).store()["marketing_performance"]
+    return build_tables(warehouse)["marketing_performance"]

@@ -9,7 +9,6 @@ Only the marketing and team models are stored. The others are views that Spark i
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,63 +39,57 @@ TABLES = {
 }
 
 
-class ModelBuild:
-    """One build of the models. Each source is resolved once, so all see it in the same state."""
-
-    def __init__(self, warehouse: Warehouse, strict: bool = False):
-        self.warehouse = warehouse
-        self.strict = strict
-
-    @cached_property
-    def raw(self) -> DataFrame:
-        """The raw contact log as of the first time that it is needed."""
-        return self.warehouse.read(RAW_TABLE, all_columns=True)
-
-    def build(self, name: str) -> DataFrame:
-        """The rows of one model, after replacing its table if it is a stored one."""
-        if name in TABLES:
-            return self.store([name])[name]
-        match name:
-            case "clean_contacts":
-                return latest_versions(self.raw)
-            case "staged_leads":
-                contacts = self.build("clean_contacts")
-                if self.strict:
-                    require_none(malformed_values(contacts))
-                return stage_leads(contacts)
-            case "distinct_traffic_sources":
-                return traffic_sources(self.raw)
-            case "distinct_created_dates":
-                return created_dates(self.raw)
-            case "placeholder_owner":
-                return placeholder_owner(self.warehouse.spark)
-        raise LookupError(f"{name!r} is not a model; these are {', '.join([*VIEWS, *TABLES])}.")
-
-    def store(self, names: Sequence[str] = tuple(TABLES)) -> dict[str, DataFrame]:
-        """Replace the tables of stored models, and return them as stored.
-
-        The log is cleaned once for all of them, and none is switched until all are written.
-        """
-        owners = self.warehouse.read("owners") if "team_performance" in names else None
-        leads = self.build("staged_leads")
-        if len(names) > 1:
-            leads = materialize(leads.select(*dict.fromkeys([*CAMPAIGN_INPUTS, *TEAM_INPUTS])))
-        builders = {
-            "marketing_performance": lambda: marketing_performance(leads),
-            "team_performance": lambda: team_performance(leads, owners),
-        }
-        written = {
-            name: self.warehouse.table(name).prepare_replacement(builders[name]()) for name in names
-        }
-        return {name: publish() for name, publish in written.items()}
-
-    def register_views(self) -> None:
-        """Let `spark.sql` query every view, and every table that was built, by its model's name."""
-        for name in VIEWS:
-            self.build(name).createOrReplaceTempView(name)
-        for name in TABLES:
-            if table := self.warehouse.stored(name):
-                table.read().createOrReplaceTempView(name)
+def build_model(warehouse: Warehouse, name: str, strict: bool = False) -> DataFrame:
+    """The rows of one model, after replacing its table if it is a stored one.
+
+    If `strict`, staging fails on a malformed count or activity time instead of making it null.
+    """
+    if name in TABLES:
+        return build_tables(warehouse, [name], strict)[name]
+    match name:
+        case "clean_contacts":
+            return latest_versions(warehouse.read(RAW_TABLE, all_columns=True))
+        case "staged_leads":
+            contacts = latest_versions(warehouse.read(RAW_TABLE))
+            if strict:
+                require_none(malformed_values(contacts))
+            return stage_leads(contacts)
+        case "distinct_traffic_sources":
+            return traffic_sources(warehouse.read(RAW_TABLE))
+        case "distinct_created_dates":
+            return created_dates(warehouse.read(RAW_TABLE))
+        case "placeholder_owner":
+            return placeholder_owner(warehouse.spark)
+    raise LookupError(f"{name!r} is not a model; these are {', '.join([*VIEWS, *TABLES])}.")
+
+
+def build_tables(
+    warehouse: Warehouse, names: Sequence[str] = tuple(TABLES), strict: bool = False
+) -> dict[str, DataFrame]:
+    """Replace the tables of stored models, and return them as stored.
+
+    The log is cleaned once, so all see it in the same state. No table is switched until all are
+    written.
+    """
+    owners = warehouse.read("owners") if "team_performance" in names else None
+    leads = build_model(warehouse, "staged_leads", strict)
+    if len(names) > 1:
+        leads = materialize(leads.select(*dict.fromkeys([*CAMPAIGN_INPUTS, *TEAM_INPUTS])))
+    builders = {
+        "marketing_performance": lambda: marketing_performance(leads),
+        "team_performance": lambda: team_performance(leads, owners),
+    }
+    written = {name: warehouse.table(name).prepare_replacement(builders[name]()) for name in names}
+    return {name: publish() for name, publish in written.items()}
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Let `spark.sql` query every view, and every table that was built, by its model's name."""
+    for name in VIEWS:
+        build_model(warehouse, name).createOrReplaceTempView(name)
+    for name in TABLES:
+        if table := warehouse.stored(name):
+            table.read().createOrReplaceTempView(name)
 
 
 def table_summary(name: str, rows: DataFrame) -> DataFrame:

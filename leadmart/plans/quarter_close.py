@@ -24,6 +24,11 @@ def load_contacts_incremental(spark: SparkSession, source_dir: str) -> DataFrame
     return ingest.load_contacts_incremental(spark, source_dir, until=QUARTER_END)
 
 
+def preview_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show what a load until the end of the quarter would take, reject and pass over."""
+    return ingest.preview_incremental_load(spark, source_dir, until=QUARTER_END)
+
+
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load until the end of the quarter, rebuild both tables and return the marketing table."""
     return plans.daily_refresh(spark, source_dir, until=QUARTER_END)

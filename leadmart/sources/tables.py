@@ -19,6 +19,9 @@ from leadmart.operators.joins import lookup
 from leadmart.operators.ranking import first_per_key
 from leadmart.sources.files import Folder, unique_name
 
+# Beyond this many folders, an append first merges the smaller half of them.
+MAX_PARTS = 128
+
 
 class Batch(NamedTuple):
     """One micro-batch of one stream; a table remembers the last it took from each stream."""
@@ -74,19 +77,19 @@ class Table:
         attached = self._scan(self.schema, [self.commit.attached]).to(self.schema)
         return attached.union(self._scan(self.schema, parts)) if parts else attached
 
-    def attach(self, path: str, schema: StructType) -> None:
-        """Create the table from existing Parquet data, which is neither copied nor changed."""
+    def create(self, schema: StructType, attached: str | None = None) -> None:
+        """Create the table, empty or on `attached` Parquet data that is never copied or changed."""
         if self.exists:
             raise FileExistsError(f"There already is a table in {self.folder.path}.")
-        self._publish(None, schema=schema, attached=path)
+        self._publish(None, schema=schema, attached=attached)
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, notes: dict[str, int] | None = None
     ) -> DataFrame:
         """Add rows, and any columns that the table lacks; return the added rows as stored."""
         schema = _widen(self.schema, rows.schema)
-        part = self._write(rows)
-        self._publish(batch, schema=schema, parts=[*self.commit.parts, part], notes=notes or {})
+        earlier, part = self._consolidated_parts(), self._write(rows)
+        self._publish(batch, schema=schema, parts=[*earlier, part], notes=notes or {})
         return self._scan(schema, [self.folder.child(part)])
 
     def replace(
@@ -114,6 +117,19 @@ class Table:
 
         return publish
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced rows and of failed runs, which can go once no job is running."""
+        parts = (f"data/{name}" for name in self.folder.matches("data/*"))
+        return [self.folder.child(part) for part in parts if part not in self.commit.parts]
+
+    def _consolidated_parts(self) -> Sequence[str]:
+        if len(self.commit.parts) < MAX_PARTS:
+            return self.commit.parts
+        by_size = sorted(self.commit.parts, key=self.folder.size_of)
+        small, large = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
+        merged = self._scan(self.schema, [self.folder.child(part) for part in small])
+        return [*large, self._write(merged)]
+
     def _write(self, rows: DataFrame) -> str:
         part = f"data/{unique_name()}"
         rows.write.parquet(self.folder.child(part))
@@ -160,14 +176,13 @@ class KeyedTable:
     """A table that shows one row per key: the first in `order` of all it was ever given.
 
     An upsert only appends its own rows, so its cost follows the change, not the table. Readers
-    pick the winners. Once the appended rows outweigh the rest, or lie in `max_parts` folders,
-    the next upsert rewrites the table without the losers.
+    pick the winners. Once the appended rows outweigh the rest, the next upsert rewrites the table
+    without the losers.
     """
 
     table: Table
     keys: Sequence[str]
     order: Sequence[Column]
-    max_parts: int = 64
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or just of the keys in `only`."""
@@ -191,8 +206,5 @@ class KeyedTable:
             self.table.append(self.winners(rows), batch)
 
     def _needs_rewrite(self) -> bool:
-        parts = self.table.commit.parts
-        if len(parts) < 2:
-            return False
-        base, *appended = map(self.table.folder.size_of, parts)
-        return len(parts) >= self.max_parts or sum(appended) > base
+        sizes = [self.table.folder.size_of(part) for part in self.table.commit.parts]
+        return sum(sizes) > 2 * max(sizes, default=0)

@@ -87,12 +87,12 @@ def read_settlements_csv(reader: DataFrameReader, path: str) -> DataFrame:
     The sheet may have fewer or more columns than are declared. Declared ones get their type;
     markers like NA and values that do not fit are missing. A sheet without ids is numbered by
     line, and its case_id is a hash of the row, so that reordering it keeps the holdout split.
-    No field may span lines, which lets Spark split a large file.
+    Notes may span lines, so each file is read by one task; keep a large sheet as many files.
     """
     types = {column.name: column.dataType for column in StructType.fromDDL(SCHEMAS["settlements"])}
     names = {name: name for name in types}
     names |= {title.lower(): name for name, title in NUMERIC_TITLES.items()}
-    sheet = reader.options(**CSV_OPTIONS, enforceSchema="false").csv(path)
+    sheet = reader.options(**CSV_OPTIONS, multiLine="true", enforceSchema="false").csv(path)
 
     columns = {}
     for title in sheet.columns:

@@ -3,10 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from leadmart.session import shared_folder
 from leadmart.sources.declared import Sources
 from leadmart.sources.files import unique_name
+from leadmart.sources.schemas import SCHEMAS
 from leadmart.sources.tables import Table
 from leadmart.sources.text_formats import CSV_OPTIONS
 
@@ -49,14 +51,17 @@ class Warehouse:
         return table if table.exists else None
 
     def continued_table(self, name: str) -> Table:
-        """Open a table that, if new, starts with the rows of the source of the same name."""
+        """Open the table that continues a declared source; if new, it starts with its rows."""
         table = self.table(name)
-        if not table.exists and self.sources.has(name):
-            path, form = self.sources.locate(name)
-            if form == "parquet":
-                table.attach(path, self.sources.stored_schema(name))
-            else:
-                table.append(self.sources.read(name))
+        if table.exists:
+            return table
+        path, form = self.sources.locate(name) if self.sources.has(name) else (None, None)
+        if form is None:
+            table.create(StructType.fromDDL(SCHEMAS[name]))
+        elif form == "parquet":
+            table.create(self.sources.stored_schema(name), attached=path)
+        else:
+            table.append(self.sources.read(name))
         return table
 
     def export_csv(self, name: str, rows: DataFrame) -> str:

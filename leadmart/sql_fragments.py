@@ -84,7 +84,9 @@ def leads_of(log: str, later_first: str = "load_seq DESC") -> str:
         ELSE source_traffic END AS traffic
     FROM {log}
     WHERE createdat IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updatedat DESC NULLS LAST, {later_first}) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY updatedat DESC NULLS LAST, {later_first}
+    ) = 1
 )"""
 
 
@@ -104,7 +106,7 @@ LANDED = f"""bodies AS (
     SELECT * EXCLUDE (body, document),
         coalesce(json_type(document, '$.results') = 'ARRAY', false) AS readable,
         CASE WHEN readable THEN json_extract(document, '$.results[*]') ELSE [] END AS results,
-        CASE WHEN readable THEN json_extract_string(document, '$.paging.next.after') END AS next_after
+        if(readable, json_extract_string(document, '$.paging.next.after'), NULL) AS next_after
     FROM bodies
 ), sent AS (
     SELECT page_id, pull_id, CAST(place - 1 AS INTEGER) AS record_no,

@@ -47,7 +47,10 @@ def run_stream(
     def write_once(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         table, batch = warehouse.table(name), Batch(stream_id, number)
-        if not table.has_taken(batch):
+        if table.has_taken(batch):
+            # Nothing is written, but Spark only updates a stream's state if its batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             write(rows, table, batch)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

@@ -19,7 +19,8 @@ _CONVERSION_RATE = "leads_converted / nullif(total_leads, 0) AS conversion_rate"
 TEAM_PERFORMANCE = f"""
 WITH {LEADS}, totals AS (
     SELECT createdat AS created_at, CAST(hour({utc("createdat")}) AS INTEGER) AS hour,
-        dayname({utc("createdat")}) AS day, crm_team_id AS team_id, crm_owner_id AS contact_owner_id,
+        dayname({utc("createdat")}) AS day,
+        crm_team_id AS team_id, crm_owner_id AS contact_owner_id,
         traffic, {_OUTCOMES}, {_CONVERSION_RATE}, leads_lost / total_leads AS loss_rate,
         avg({elapsed_days("createdat", "updatedat")}) AS avg_lead_conversion_time,
         avg({elapsed_days("createdat", _ACTIVITY)}) AS avg_lead_response_time
@@ -34,7 +35,9 @@ WITH {LEADS}, directory AS (
     SELECT id AS known_id, coalesce(firstname || ' ' || lastname, firstname, lastname) AS full_name,
         teams[1] AS main_team
     FROM owners
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY full_name NULLS LAST, main_team NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY full_name NULLS LAST, main_team NULLS LAST
+    ) = 1
 )
 SELECT id AS contact_id, crm_owner_id, coalesce(known_id, 'dummy_owner_id') AS owner_id,
     if(known_id IS NULL, 'dummy_owner_name', full_name) AS owner_name,
@@ -45,7 +48,8 @@ FROM leads LEFT JOIN directory ON known_id = crm_owner_id
 
 OWNER_SCORECARD = f"""
 WITH {LEADS}, totals AS (
-    SELECT crm_team_id AS team_id, crm_owner_id AS contact_owner_id, {_OUTCOMES}, {_CONVERSION_RATE},
+    SELECT crm_team_id AS team_id, crm_owner_id AS contact_owner_id,
+        {_OUTCOMES}, {_CONVERSION_RATE},
         leads_lost / total_leads AS loss_rate,
         avg({elapsed_days("createdat", _ACTIVITY)}) AS avg_response_days
     FROM leads WHERE crm_team_id IS NOT NULL GROUP BY crm_team_id, crm_owner_id
@@ -77,7 +81,8 @@ WITH {LEADS}, grid AS (
 )
 SELECT team_id, day, hour, {_OUTCOMES}, {_CONVERSION_RATE}, total_leads / team_leads AS lead_share
 FROM grid LEFT JOIN leads
-    ON crm_team_id = team_id AND dayname({utc("createdat")}) = day AND hour({utc("createdat")}) = hour
+    ON crm_team_id = team_id
+    AND dayname({utc("createdat")}) = day AND hour({utc("createdat")}) = hour
 GROUP BY team_id, day, hour, team_leads
 """
 
@@ -103,7 +108,8 @@ TIME_TO_RETENTION = f"""
 WITH {VERSIONS}, retentions AS (
     SELECT crm_team_id, {elapsed_days("createdat", "updatedat")} AS span, EXISTS (
         FROM versions AS later
-        WHERE later.id = own.id AND later.updatedat > own.updatedat AND later.hs_lead_status = 'Lost'
+        WHERE later.id = own.id AND later.updatedat > own.updatedat
+            AND later.hs_lead_status = 'Lost'
     ) AS was_lost
     FROM versions AS own WHERE hs_lead_status = 'Retained'
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY updatedat) = 1

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmart.contacts.history import dated_versions, version_timeline
+from leadmart.functions.text import struct_of
 from leadmart.functions.times import elapsed_days, utc_date
 from leadmart.leads.staging import is_lost, is_open, is_retained
 from leadmart.operators.quantiles import quantile_columns
@@ -60,19 +61,11 @@ def daily_backlog(raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
     now. Those changes are summed per team and day and then accumulated, so the work follows the
     number of versions and not contacts times days.
     """
-    versions = dated_versions(raw).select(
-        "id",
-        "updatedat",
-        F.struct(F.col("crm_team_id").alias("team"), is_open("hs_lead_status").alias("open")).alias(
-            "state"
-        ),
-    )
+    standing = struct_of(team="crm_team_id", open=is_open("hs_lead_status").cast("int"))
+    versions = dated_versions(raw).select("id", "updatedat", standing.alias("state"))
 
     def change(state: str, sign: int) -> Column:
-        return F.struct(
-            F.col(f"{state}.team").alias("team_id"),
-            (F.col(f"{state}.open").cast("int") * sign).alias("change"),
-        )
+        return struct_of(team_id=f"{state}.team", change=F.col(f"{state}.open") * sign)
 
     # Earlier changes pile up on the eve of the report. Later ones count for nothing, but a team
     # that has only those still gets its rows.

@@ -109,7 +109,7 @@ def named_team_performance(leads: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def arrivals_by_hour(leads: DataFrame) -> DataFrame:
-    """For each team and each of the week's 168 UTC hours, the leads that came and their outcomes."""
+    """For each team and each of the week's 168 UTC hours, the new leads and their outcomes."""
     hour_of_week = F.weekday(utc_date("created_at")) * 24 + utc_hour("created_at")
     slot = F.col("slot")
     weeks = (

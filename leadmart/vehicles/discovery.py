@@ -144,16 +144,17 @@ def _drop_misspelt(proposals: DataFrame, known_names: DataFrame) -> DataFrame:
     make. So "K89" can be new beside a known "K69".
     """
     proposals = materialize(proposals)
+    standing = F.struct("cases", "named_core")
     rivals = known_names.select("name", F.col("model").alias("rival_model")).unionByName(
         proposals.select(
             F.col("named_core").alias("name"),
             F.col("model").alias("rival_model"),
-            F.struct("cases", "named_core").alias("rival_standing"),
+            standing.alias("rival_standing"),
         ),
         allowMissingColumns=True,
     )
     spellings = proposals.withColumn("spelling", F.explode(F.array("core", "named_core")))
-    outranks = F.isnull("rival_standing") | (F.col("rival_standing") > F.struct("cases", "named_core"))
+    outranks = F.isnull("rival_standing") | (F.col("rival_standing") > standing)
     is_same = (F.col("edit_distance") == 0) | (_core("model") == _core("rival_model"))
     beaten = join_similar(spellings, "spelling", rivals, "name", MAX_TYPO_DISTANCE).where(
         outranks & (is_same | (~F.col("is_confirmed") & _is_plausible_slip()))
@@ -181,7 +182,8 @@ def _nearest_vehicles(sightings: DataFrame, names: DataFrame) -> DataFrame:
 def _names(vehicles: DataFrame, other_names: Column) -> DataFrame:
     """Each vehicle under the cores of its full name, its bare model and its other names."""
     own = F.array(_core(F.concat("make", "model")), _core("model"))
-    return vehicles.select("make", "model", F.explode(F.array_union(own, other_names)).alias("name"))
+    name = F.explode(F.array_union(own, other_names))
+    return vehicles.select("make", "model", name.alias("name"))
 
 
 def _without_extras(entry: ColumnOrName) -> Column:

@@ -36,7 +36,8 @@ WITH {_KNOWN}, missed AS (
     ), '') AS wide
     FROM missed, known WHERE abs(length(entry) - length(known_entry)) <= 3
 ), nearest AS (
-    SELECT *, levenshtein(translate(entry, wide, spare), translate(known_entry, wide, spare)) AS edits
+    SELECT *,
+        levenshtein(translate(entry, wide, spare), translate(known_entry, wide, spare)) AS edits
     FROM pairs WHERE edits <= 3
     QUALIFY row_number() OVER (PARTITION BY entry ORDER BY edits, line_no) = 1
 )

@@ -31,8 +31,8 @@ def discover_new_vehicles(
     """Find vehicles that the lookup lacks altogether, and export the lines that add them."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     lines = discover_vehicles(_vehicles_of_all_cases(warehouse), warehouse.read("vehicle_lookup"))
-    as_lookup = lines.select("original_entry", "make", "model").toDF("Original Entry", "Make", "Model")
-    warehouse.export_csv("vehicle_lookup_additions", as_lookup)
+    as_lookup = lines.select("original_entry", "make", "model")
+    warehouse.export_csv("lookup_additions", as_lookup.toDF("Original Entry", "Make", "Model"))
     return lines
 
 

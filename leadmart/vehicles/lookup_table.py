@@ -17,7 +17,8 @@ def known_entries(vehicle_lookup: DataFrame) -> DataFrame:
 
     Lines with a blank entry, or without a make or a model, are ignored.
     """
-    lines = vehicle_lookup.select(folded("original_entry").alias("entry"), "line_no", "make", "model")
+    entry = folded("original_entry").alias("entry")
+    lines = vehicle_lookup.select(entry, "line_no", "make", "model")
     return first_per_key(lines.dropna().where(F.col("entry") != ""), ["entry"], [F.col("line_no")])
 
 
