@@ -56,7 +56,8 @@ _TEXTS = {
 }
 _MAKES = ["Arvo", "Arvo", "Arvo", "Arvo ", "Belk", "Belk", "Éon", "nan", "", None]
 _MODELS = ["One", "One", "Two", "two", "Three", 'Four, 19"', "\U0001f697", "", None]
-_ENTRIES = [None, "", " ", "Arvo One", " arvo one", "Arvo  One", "Belk Two", "Blek Two", "Éon", "Eo"]
+_ENTRIES = [None, "", " ", "Arvo One", " arvo one", "Arvo  One", "Belk Two", "Blek Two"]
+_ENTRIES += ["Éon", "Eo"]
 _CSV_FIELDS = ["1", "0", "1", "0", '"1"', " 7 ", "2020"] * 8
 _CSV_FIELDS += ["", '""', "NA", '"N/A"', "1.5", "1e3", "x", '"a,b"', '"a ""b"""', 'a"b', '"open']
 
@@ -141,16 +142,20 @@ def _page(draw, contacts, page_id):
         http_status=draw.choice([200] * 12 + [None, 429]),
     )
     body = landed["body"]
-    broken = [None, "", "<html>", "{}", '{"results": {}}', body[:-1], body + "}", f"[{body}]", body * 2]
-    return landed | {"body": draw.choice([body, json.dumps(json.loads(body), indent=1)] * 20 + broken)}
+    readable = [body, json.dumps(json.loads(body), indent=1)]
+    broken = [None, "", "<html>", "{}", '{"results": {}}']
+    broken += [body[:-1], body + "}", f"[{body}]", body * 2]
+    return landed | {"body": draw.choice(readable * 20 + broken)}
 
 
 def _record(draw, contacts):
     properties = {name: draw.choice(texts) for name, texts in _TEXTS.items()}
     properties["hs_lastmodifieddate"] = draw.choice([*_TIME_TEXTS, "1745000000123", 1746000000000])
-    for name in ("Email", "utm.extra", "a `b`", "page_id", "año", LONG_NAME + "1", LONG_NAME + "2"):
+    values = [None, 12, 12, -3, 4.5, True, "3", " 7 ", 'say ": 1,', ""]
+    names = ["Email", "utm.extra", "a `b`", "page_id", "año", LONG_NAME + "1", LONG_NAME + "2"]
+    for name in names:
         if draw.random() < 0.7:
-            properties[name] = draw.choice([None, 12, 12, -3, 4.5, True, "3", " 7 ", 'say ": 1,', ""])
+            properties[name] = draw.choice(values)
     sent = {
         "id": draw.choice([None, "new", "newer", *contacts]),
         "createdAt": draw.choice(_TIME_TEXTS[:-5]),
@@ -187,8 +192,8 @@ def _csv_line(draw):
 def _coefficients(draw):
     features = {
         "encoded": [
-            *("Intercept", "cat__Make_Arvo", "cat__Make_Arvo ", "cat__Model_Two", "remainder__Year"),
-            *(f"remainder__{title}" for title in MAIN_FLAGS.values()),
+            *("Intercept", "cat__Make_Arvo", "cat__Make_Arvo ", "cat__Model_Two"),
+            *(f"remainder__{title}" for title in ["Year", *MAIN_FLAGS.values()]),
         ],
         "plain": [
             *("Year", "Make_Belk", "cat__Make_Belk", "Make_nan", "Model_nan", "Model_", "Colour"),

@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from leadmart.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_sources import write_awkward_sources
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
+        # The tests' tables are too small for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -33,6 +34,20 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_dir):
+    """The sample tables at the scale that most tests use."""
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    """Small made-up tables full of ties, nulls, repeats and junk."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_sources(folder, seed=1)
+    return str(folder)
+
+
 @pytest.fixture
 def source_dir(tmp_path):
     """An empty folder for sources that a test writes itself."""

@@ -1,23 +1,28 @@
 """Building small sources, and comparing results without regard to row order."""
 
+import csv
 import importlib
+import io
 import itertools
 import json
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadmart.catalog import PACKAGES, all_jobs, jobs_of
 from leadmart.plans import quarter_close
+from leadmart.sources.files import Folder
 from leadmart.sources.schemas import SCHEMAS
+from leadmart.sources.tables import Table
 
 # Every job, with the clock pinned for those that read it.
 JOBS = {name: getattr(quarter_close, name, job) for name, job in all_jobs().items()}
@@ -40,7 +45,8 @@ def at(text):
 def version(contact, updated, load_seq, **values):
     """A row of the raw log; the contact was created at the start of 2024 unless told otherwise."""
     defaults = {"createdat": at("2024-01-01"), "loaded_at": at("2025-01-01")}
-    return defaults | {"id": contact, "updatedat": updated and at(updated), "load_seq": load_seq} | values
+    own = {"id": contact, "updatedat": updated and at(updated), "load_seq": load_seq}
+    return defaults | own | values
 
 
 def record(contact, updated="2025-05-01T00:00:00Z", created="2024-01-01T00:00:00Z", **properties):
@@ -54,8 +60,8 @@ def page(page_id, *records, after=None, **values):
     body = {"results": list(records)}
     if after is not None:
         body["paging"] = {"next": {"after": after}}
-    defaults = {"pull_id": 1, "endpoint": "list", "fetched_at": at("2025-05-02"), "http_status": 200}
-    return defaults | {"page_id": page_id, "body": json.dumps(body)} | values
+    defaults = {"pull_id": 1, "endpoint": "list", "fetched_at": at("2025-05-02")}
+    return defaults | {"page_id": page_id, "http_status": 200, "body": json.dumps(body)} | values
 
 
 def catalogue(*names):
@@ -82,6 +88,22 @@ def land(source_dir, **sources):
         pq.write_table(table, folder / f"part-{next(_file_numbers):05d}.parquet")
 
 
+def source_rows(source_dir, name):
+    """A Parquet source as an Arrow table."""
+    return pq.read_table(Path(source_dir, f"{name}.parquet"))
+
+
+def stored(spark, warehouse_dir, name):
+    """The rows of a table in a warehouse."""
+    return Table(spark, f"{warehouse_dir}/tables/{name}").read()
+
+
+def exported(warehouse_dir, name):
+    """The parsed lines of each CSV file of an export."""
+    files = sorted(Path(warehouse_dir, "exports", name).glob("*/*.csv"))
+    return [list(csv.reader(io.StringIO(file.read_text("utf-8")))) for file in files]
+
+
 def dicts(rows):
     """A DataFrame's rows as dicts, with instants in UTC."""
     return rows.toArrow().to_pylist()
@@ -93,6 +115,14 @@ def tuples(rows, *columns):
     return sorted((tuple(row.values()) for row in selected), key=_sort_key)
 
 
+def executed_plan(rows):
+    """Run a DataFrame and return the physical plan that Spark settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(source_dir, sql):
     """Run DuckDB SQL over the sources in a folder, giving an Arrow table."""
     with duckdb.connect() as connection:
@@ -106,10 +136,10 @@ def run_sql(source_dir, sql):
 
 
 def assert_matches_sql(actual, source_dir, sql):
-    """Check that a DataFrame has the columns and the rows of a DuckDB statement."""
+    """Check that an Arrow table has the columns and the rows of a DuckDB statement."""
     expected = run_sql(source_dir, sql)
-    assert actual.columns == expected.column_names
-    assert_same_rows(dicts(actual), expected.to_pylist())
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
 def assert_same_rows(actual, expected, tolerance=1e-7):
@@ -136,6 +166,22 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_before_commit(table_name):
+    """Expect the job in the block to stop just when it is about to commit to the named table."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder, name, text):
+        if folder.path.endswith(f"/{table_name}") and json.loads(text)["parts"]:
+            raise OSError("Stopped by the test.")
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        with pytest.raises(Exception, match="Stopped by the test"):
+            yield
+
+
 def _plain(values):
     def plain(value):
         if isinstance(value, datetime):

@@ -1,45 +1,67 @@
 """Every job whose result SQL can state is compared with that SQL, row for row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from leadmart.sources.schemas import SCHEMAS
-from tests.awkward_sources import write_awkward_sources
-from tests.support import EXPECTED_SQL, JOBS, assert_matches_sql, land, run_sql
-
+from tests.support import EXPECTED_SQL, JOBS, assert_matches_sql, land
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_sources(folder, seed=1)
-    return str(folder)
+# Without any settlements these still list their penalties and their published intercepts.
+ROWS_WITHOUT_INPUT = {"cross_validate_estimator": 5, "coefficient_drift": 2}
 
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    sets = [
-        {"set_name": name, "feature": "Intercept", "coefficient": 1.0} for name in ("encoded", "plain")
-    ]
+    intercept = {"feature": "Intercept", "coefficient": 1.0}
+    sets = [intercept | {"set_name": name} for name in ("encoded", "plain")]
     land(folder, **{name: [] for name in SCHEMAS} | {"coefficient_sets": sets})
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def runs():
+    """A pool for jobs and the results it has promised. One small job leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run_on(spark, runs, request, name):
+    """Run the test's job on a folder, and start those of its selected sibling tests alongside."""
+    pool, results = runs
+    siblings = [item for item in request.session.items if item.function is request.function]
+
+    def compute(job, folder):
+        return JOBS[job](spark, folder).toArrow()
+
+    def run(folder):
+        for job in (item.callspec.params["name"] for item in siblings):
+            if (job, folder) not in results:
+                results[job, folder] = pool.submit(compute, job, folder)
+        return results[name, folder].result()
+
+    return run
+
+
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_on_the_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    assert run_sql(folder, EXPECTED_SQL[name]).num_rows > 0
-    assert_matches_sql(JOBS[name](spark, folder), folder, EXPECTED_SQL[name])
+def test_on_the_sample_tables(run_on, sample_dir, name):
+    result = run_on(sample_dir)
+    assert result.num_rows > 0
+    assert_matches_sql(result, sample_dir, EXPECTED_SQL[name])
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, EXPECTED_SQL[name])
+def test_on_awkward_tables(run_on, awkward_dir, name):
+    assert_matches_sql(run_on(awkward_dir), awkward_dir, EXPECTED_SQL[name])
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_on_empty_tables(run_on, empty_dir, name):
+    result = run_on(empty_dir)
     if name in EXPECTED_SQL:
         assert_matches_sql(result, empty_dir, EXPECTED_SQL[name])
     else:
-        assert len(result.collect()) == (5 if name == "cross_validate_estimator" else 0)
+        assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
