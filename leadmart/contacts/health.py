@@ -1,6 +1,6 @@
 """Checks and upkeep of the raw log: replays, late rows, broken assumptions and flooding."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmart.functions.text import quoted, struct_of
@@ -50,30 +50,21 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     A row is replayed if its contact and update time were loaded before. It is out of order if it
     is not replayed and a later version of its contact was loaded before.
     """
-    arrivals = raw.select("load_seq", "id", "updatedat", "loaded_at")
-    volumes = arrivals.groupBy(utc_date("loaded_at").alias("load_date"), "load_seq").agg(
-        F.lit(1).alias("loaded"), F.max(F.isnull("updatedat")).alias("undated")
-    )
-    first_arrivals = (
-        arrivals.where(F.col("updatedat").isNotNull())
-        .groupBy("id", "updatedat")
-        .agg(F.min("load_seq").alias("load_seq"), F.min_by("loaded_at", "load_seq").alias("at"))
-    )
-    timeline = Timeline.balanced_for(raw, "id", "load_seq")
-    delays = timeline.scan(first_arrivals, newest=max_before("updatedat")).select(
-        utc_date("at").alias("load_date"),
-        (F.col("newest") > F.col("updatedat")).alias("out_of_order"),
-        elapsed_hours("updatedat", "at").alias("delay"),
-    )
+    stamped = raw.select("id", "load_seq", "updatedat", "loaded_at")
+    is_debut = F.col("is_debut")
+    dated = F.sum(F.when(F.isnotnull("updatedat"), F.col("rows")).otherwise(0))
     return (
-        volumes.unionByName(delays, allowMissingColumns=True)
+        Timeline.of(stamped, "id", ["load_seq"], keep_highest="loaded_at")
+        .scan(newest=max_before("updatedat"))
+        .transform(_versions_by_load_day)
+        .rows()
         .groupBy("load_date")
         .agg(
-            F.count("loaded").alias("loaded"),
-            F.count_if("undated").alias("undated"),
-            (F.count_if(~F.col("undated")) - F.count("delay")).alias("replayed"),
-            F.count_if("out_of_order").alias("out_of_order"),
-            F.max("delay").alias("max_delay_hours"),
+            F.sum("rows").alias("loaded"),
+            (F.sum("rows") - dated).alias("undated"),
+            (dated - F.count_if(is_debut)).alias("replayed"),
+            F.count_if(is_debut & F.col("came_behind")).alias("out_of_order"),
+            F.max(F.when(is_debut, F.col("delay"))).alias("max_delay_hours"),
         )
     )
 
@@ -129,6 +120,21 @@ def busiest_contacts(raw: DataFrame, min_share: float = 0.002) -> DataFrame:
     return frequent.where(F.col("approx_rows") >= F.col("total_rows") * min_share * 0.75)
 
 
+def _versions_by_load_day(arrivals: DataFrame) -> DataFrame:
+    """Each version's rows per load day; `is_debut` marks the day when a dated one first came."""
+    day_no = F.row_number().over(Window.partitionBy("id", "updatedat").orderBy("first_seq"))
+    return (
+        arrivals.groupBy("id", "updatedat", utc_date("loaded_at").alias("load_date"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("load_seq").alias("first_seq"),
+            F.min_by(F.col("newest") > F.col("updatedat"), "load_seq").alias("came_behind"),
+            F.min_by(elapsed_hours("updatedat", "loaded_at"), "load_seq").alias("delay"),
+        )
+        .withColumn("is_debut", F.isnotnull("updatedat") & (day_no == 1))
+    )
+
+
 def _checks(units: DataFrame, **violations: Column) -> DataFrame:
     """A row per check. A unit fails it if its violation is true, and is skipped if that is null."""
     results = (

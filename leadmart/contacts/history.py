@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmart.functions.times import hours_between, instant, to_micros
@@ -32,9 +32,10 @@ def dated_versions(raw: DataFrame) -> DataFrame:
     return first_per_key(with_both_times(raw), ["id", "updatedat"], [F.desc("load_seq")])
 
 
-def version_timeline(raw: DataFrame) -> Timeline:
-    """Each contact's versions in order of update, with the busiest contacts split over tasks."""
-    return Timeline.balanced_for(raw, "id", "updatedat")
+def state_timeline(raw: DataFrame, state: Column) -> Timeline:
+    """The same versions in each contact's order of update, cut down to the struct `state`."""
+    rows = with_both_times(raw).select("id", "updatedat", "load_seq", state.alias("state"))
+    return Timeline.of(rows, "id", ["updatedat"], keep_highest="load_seq", sample_from=raw)
 
 
 def contacts_as_of(
@@ -68,13 +69,12 @@ def status_periods(raw: DataFrame, tracked: Sequence[str] = PERIOD_COLUMNS) -> D
 
     A return to earlier values starts a new period. The current one has no `valid_to`.
     """
-    timeline = version_timeline(raw)
-    states = dated_versions(raw).select("id", "updatedat", F.struct(*tracked).alias("state"))
-    starts = timeline.scan(states, before=previous("state"), remaining=rows_after()).where(
-        ~F.col("state").eqNullSafe(F.col("before"))
-    )
-    periods = timeline.scan(
-        starts, earlier=rows_before(), next=following(F.struct("updatedat", "remaining"))
+    periods = (
+        state_timeline(raw, F.struct(*tracked))
+        .scan(before=previous("state"), remaining=rows_after())
+        .where(~F.col("state").eqNullSafe(F.col("before")))
+        .scan(earlier=rows_before(), next=following(F.struct("updatedat", "remaining")))
+        .rows()
     )
     return periods.select(
         "id",
@@ -92,14 +92,13 @@ def transitions(raw: DataFrame, column: str, label: str) -> DataFrame:
 
     The values are called `from_<label>` and `to_<label>`. Null is a value like any other.
     """
-    timeline = version_timeline(raw)
-    states = dated_versions(raw).select("id", "updatedat", F.struct(column).alias("state"))
-    stays = timeline.scan(states, before=previous("state")).where(
-        ~F.col("state").eqNullSafe(F.col("before"))
-    )
     origin, target = f"from_{label}", f"to_{label}"
     moves = (
-        timeline.scan(stays, stayed_since=previous("updatedat"))
+        state_timeline(raw, F.struct(column))
+        .scan(before=previous("state"))
+        .where(~F.col("state").eqNullSafe(F.col("before")))
+        .scan(stayed_since=previous("updatedat"))
+        .rows()
         .where(F.col("before").isNotNull())
         .groupBy(F.col("before")[column].alias(origin), F.col("state")[column].alias(target))
         .agg(
@@ -117,10 +116,8 @@ def lead_at_case_opening(
 ) -> DataFrame:
     """Every case with the values that its contact had when the case was opened, if any."""
     openings = cases.selectExpr("case_id", "contact_id AS id", "opened_at AS updatedat")
-    timeline = version_timeline(raw.select("id", "updatedat").union(openings.drop("case_id")))
-    versions = dated_versions(raw).select(
-        "id", "updatedat", F.struct(F.col("updatedat").alias("version_at"), *columns).alias("lead")
-    )
-    return join_as_of(openings, versions, timeline, "lead").selectExpr(
+    lead = F.struct(F.col("updatedat").alias("version_at"), *columns)
+    versions = with_both_times(raw).select("id", "updatedat", "load_seq", lead.alias("lead"))
+    return join_as_of(openings, versions, "id", "updatedat", "lead", "load_seq").selectExpr(
         "case_id", "id AS contact_id", "updatedat AS opened_at", "lead.*"
     )

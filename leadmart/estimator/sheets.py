@@ -45,13 +45,13 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     is_usable = F.col("line_status").isin(*USABLE_STATUSES)
     return (
         spread(lines.where(~line.isin("", HEADER)), "line_id", _STORED_BYTES_PER_TASK)
-        # A generator keeps the optimizer from copying the parse into later filters.
-        .withColumn("fields", F.explode(F.array(_split_fields(line))))
+        .withColumn("fields", _split_fields(line))
         .withColumns(texts)
         .withColumn("written", present)
         .withColumns({name: read(name) for name, read in FIELDS.items()})
         .withColumn("readable", present)
-        .withColumn("line_status", status)
+        # A generator keeps the optimizer from copying the parse into later filters.
+        .withColumn("line_status", F.explode(F.array(status)))
         .select(
             *lines.columns,
             "line_status",

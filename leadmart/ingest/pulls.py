@@ -29,9 +29,11 @@ def page_cursors(pages: DataFrame) -> DataFrame:
         F.col("next_after").isNotNull().alias("has_more"),
         F.array_max(updates).alias("page_mark"),
     )
-    timeline = Timeline.balanced_for(pages, "pull_id", "page_id")
-    return timeline.scan(summaries, earlier_mark=max_before("page_mark")).select(
-        *summaries.columns, F.greatest("earlier_mark", "page_mark").alias("running_mark")
+    return (
+        Timeline.of(summaries, "pull_id", ["page_id"], sample_from=pages)
+        .scan(earlier_mark=max_before("page_mark"))
+        .rows()
+        .select(*summaries.columns, F.greatest("earlier_mark", "page_mark").alias("running_mark"))
     )
 
 

@@ -1,6 +1,6 @@
 """Finding people who are in the CRM under several contact ids."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmart.functions.text import folded
@@ -60,11 +60,14 @@ def _links(people: DataFrame, max_per_key: int) -> DataFrame:
     not be shuffled.
     """
     holders = people.select("node", F.explode("keys").alias("key"))
+    by_age = Window.partitionBy("key").orderBy("node")
+    all_holders = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         top_per_key(holders, ["key"], [F.col("node")], max_per_key + 1, "rank")
-        .groupBy("key")
-        .agg(F.collect_list("node").alias("nodes"))
-        .where(F.size("nodes").between(2, max_per_key))
-        .select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
-        .where(F.col("a") != F.col("b"))
+        .select(
+            F.first("node").over(all_holders).alias("a"),
+            F.col("node").alias("b"),
+            F.count("*").over(all_holders).alias("holders"),
+        )
+        .where((F.col("holders") <= max_per_key) & (F.col("a") != F.col("b")))
     )

@@ -25,6 +25,7 @@ CATEGORIES = (
 )
 NEUTRAL_SCORE = 50
 
+_INPUTS = ["score", "channel", *CATEGORIES]
 # Categories are hashed, so the model has the same size however many campaigns there are.
 _HASHED_FEATURES = 1 << 15
 # Against this penalty a category needs about a hundred leads to get half its full weight.
@@ -43,8 +44,12 @@ def conversion_scores(contacts: DataFrame) -> DataFrame:
     training = leads.where(F.col("lead_set") == "train")
     closed, retained = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < retained < closed:
-        learner = LogisticRegression(regParam=_PENALTY / closed, standardization=False, tol=1e-4)
-        scored = learner.fit(_with_features(training)).transform(_with_features(leads))
+        # Leads that are alike become one weighted row, which shortens every pass of the learner.
+        distinct = training.groupBy("label", *_INPUTS).count()
+        learner = LogisticRegression(
+            weightCol="count", regParam=_PENALTY / closed, standardization=False, tol=1e-4
+        )
+        scored = learner.fit(_with_features(distinct)).transform(_with_features(leads))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         # With one outcome or none there is nothing to tell leads apart by.
@@ -67,6 +72,5 @@ def _labelled_inputs(contacts: DataFrame) -> DataFrame:
 
 
 def _with_features(leads: DataFrame) -> DataFrame:
-    inputs = ["score", "channel", *CATEGORIES]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=_HASHED_FEATURES)
     return hasher.transform(leads)

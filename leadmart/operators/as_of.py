@@ -7,20 +7,23 @@ from leadmart.operators.joins import lookup
 from leadmart.operators.timeline import Timeline, previous
 
 
-def join_as_of(events: DataFrame, states: DataFrame, timeline: Timeline, state: str) -> DataFrame:
+def join_as_of(
+    events: DataFrame, states: DataFrame, key: str, position: str, state: str, tie_breaker: str
+) -> DataFrame:
     """Give each event the column `state` of its key's latest row at or before its position.
 
-    Both frames carry the timeline's key and position, which together are unique in `states`.
-    The two are interleaved and scanned once, so no event is paired with all its key's states.
-    Events without a key, a position or an earlier state get null.
+    Both frames carry the key and the position. Of states at one position, that with the highest
+    `tie_breaker` counts. The two are interleaved and scanned once, so no event is paired with all
+    its key's states. Events without a key, a position or an earlier state get null.
     """
-    on = [timeline.key, timeline.position]
-    moments = events.select(*on).dropna().distinct().withColumn("_is_event", F.lit(True))
-    interleaved = states.select(*on, state, F.lit(False).alias("_is_event")).unionByName(
-        moments, allowMissingColumns=True
-    )
+    on = [key, position]
+    moments = events.select(*on, F.lit(True).alias("_is_event"))
+    changes = states.select(*on, state, tie_breaker, F.lit(False).alias("_is_event"))
+    interleaved = changes.unionByName(moments, allowMissingColumns=True).dropna(subset=on)
     found = (
-        timeline.scan(interleaved, "_is_event", _found=previous(state))
+        Timeline.of(interleaved, key, [position, "_is_event"], keep_highest=tie_breaker)
+        .scan(_found=previous(state))
+        .rows()
         .where(F.col("_is_event"))
         .select(*on, F.col("_found").alias(state))
     )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # Several ranges share a task, so that hashing them to partitions still spreads the rows evenly.
 RANGES_PER_TASK = 4
 SAMPLES_PER_RANGE = 32
-MAX_TASKS = 2_000
+# This keeps the sample to about a million values, as for Spark's own range partitioning.
+MAX_TASKS = 8_000
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -39,10 +40,10 @@ def cut_points(sampled: Iterable[float | None], per_range: int) -> list[float]:
 def with_range_number(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
     """Add the number of the range that `column` falls in; it never decreases with the column."""
     if not cuts:
-        return rows.withColumn(name, F.lit(0.0))
+        return rows.withColumn(name, F.lit(0))
     bucketizer = Bucketizer(
         splits=[-math.inf, *cuts, math.inf], inputCol="_point", outputCol=name, handleInvalid="keep"
     )
     # Adding zero turns -0.0 into 0.0, so that equal values always share a range.
     points = rows.withColumn("_point", F.col(column).cast("double") + 0.0)
-    return bucketizer.transform(points).withMetadata(name, {}).drop("_point")
+    return bucketizer.transform(points).withColumn(name, F.col(name).cast("int")).drop("_point")

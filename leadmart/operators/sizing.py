@@ -1,6 +1,5 @@
 """Size checks for everything that is broadcast, spread or brought into the Python process."""
 
-import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -10,8 +9,7 @@ from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 8 << 20
 
-# By default Spark cuts files into splits of no less than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 
 
 class TooManyRowsError(ValueError):
@@ -29,15 +27,15 @@ def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
 
 
 def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
-    """Share an input among the cores if it is too small to be split but costly to parse.
+    """Share a small input evenly among the cores before it is parsed.
 
-    Text compresses so well that a few stored megabytes keep one core busy for long. A large
-    input has a task for every core anyway, and stays where it is read.
+    Text compresses so well and so unevenly that one small split can keep a core busy long after
+    the others are done. A large input has plenty of splits, and stays where it is read.
     """
-    size = estimated_bytes(rows)
-    tasks = min(size // bytes_per_task, rows.sparkSession.sparkContext.defaultParallelism)
-    splits = max(1, math.ceil(size / _SMALLEST_SPLIT_BYTES))
-    return rows.repartition(tasks, key) if tasks >= 2 * splits else rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // bytes_per_task, cores)
+    is_small = size < cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(tasks, key) if is_small and tasks > 1 else rows
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -3,23 +3,27 @@
 A window partitioned by contact would put a placeholder contact's whole history into one task.
 Here such a key is cut into consecutive ranges that are processed side by side. Each range is
 also reduced to one summary row, a second window runs over those few rows, and its result is
-carried into the ranges. Keys of ordinary size form a single range and need nothing carried.
+carried into the ranges. Keys of ordinary size go through a plain window.
 """
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadmart.functions.text import ColumnOrName, as_column
+from leadmart.operators.lineage import materialize
 from leadmart.operators.ranges import (
     RANGES_PER_TASK,
     cut_points,
     sample_for_ranges,
+    shuffle_tasks,
     with_range_number,
 )
+from leadmart.operators.ranking import first_per_key
 
 RANGE = "_range"
 
@@ -100,60 +104,92 @@ def _earlier(rows: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered by a numeric or timestamp `position` within each `key`; neither is null."""
+    """Rows in `order` within each `key`. The `hot` keys, if any, are kept apart and cut in ranges.
+
+    However many steps follow each other, the `ordinary` keys are shuffled and sorted just once.
+    """
 
     key: str
-    position: str
-    hot_keys: Sequence = ()
-    cuts: Sequence[float] = ()
+    order: Sequence[str]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
 
     @classmethod
-    def balanced_for(cls, rows: DataFrame, key: str, position: str) -> "Timeline":
-        """Find the keys that exceed one task's share of `rows`, and where to cut them.
-
-        Only two columns are read, so pass the stored table rather than something derived.
-        """
-        points = rows.select(key, F.col(position).cast("double"))
-        sample, per_range = sample_for_ranges(points)
-        sizes = Counter(value for value, _ in sample if value is not None)
-        hot = {value for value, size in sizes.items() if size > per_range * RANGES_PER_TASK}
-        cuts = cut_points((point for value, point in sample if value in hot), per_range)
-        return cls(key, position, sorted(hot), cuts)
-
-    def scan(self, rows: DataFrame, *tie_breakers: str, **aggregates: Running) -> DataFrame:
-        """Add one column per running aggregate; `tie_breakers` order rows of equal position.
-
-        The result may keep a helper column, which lets a further scan reuse the shuffle.
+    def of(
+        cls,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        keep_highest: str | None = None,
+        sample_from: DataFrame | None = None,
+    ) -> Self:
+        """Find the keys that exceed one task's share of the rows, and where to cut them.
+
+        The first column of `order` is a number or a time, and neither it nor the key is null.
+        Rows that tie in `order` are reduced to one with the highest value in `keep_highest`.
+        If the rows are costly to compute, name the stored table behind them in `sample_from`.
         """
-        if self.hot_keys:
-            partition = [self.key, RANGE]
-            rows = rows if RANGE in rows.columns else self._with_ranges(rows)
-            rows = rows.join(self._carried(rows, aggregates), partition, "left")
-            carried = {name: F.col(f"_carried.{name}") for name in aggregates}
-        else:
-            partition = [self.key]
-            carried = dict.fromkeys(aggregates, F.lit(None))
-        ordered = Window.partitionBy(*partition).orderBy(self.position, *tie_breakers)
-        results = {
+        sampled = rows if sample_from is None else sample_from
+        hot_keys, cuts = _find_hot_keys(sampled, key, order[0])
+        hot = None
+        if hot_keys:
+            is_hot = F.col(key).isin(hot_keys)
+            rows, hot = rows.where(~is_hot), rows.where(is_hot)
+            if keep_highest:
+                # No cut can part tied rows, so they are reduced on the map side first.
+                hot = first_per_key(hot, [key, *order], [F.desc(keep_highest)])
+            hot = with_range_number(hot, order[0], cuts, RANGE)
+        if keep_highest:
+            ordered = Window.partitionBy(key).orderBy(*order, keep_highest)
+            rows = rows.withColumn("_next", F.lead(F.struct(*order)).over(ordered))
+            rows = rows.where(~F.col("_next").eqNullSafe(F.struct(*order))).drop("_next")
+        return cls(key, order, rows, hot)
+
+    def scan(self, **aggregates: Running) -> Self:
+        """Add one column per running aggregate."""
+        nothing = dict.fromkeys(aggregates, F.lit(None))
+        ordinary = self.ordinary.withColumns(self._results(aggregates, [self.key], nothing))
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+
+        hot, one_range = materialize(self.hot), [self.key, RANGE]
+        carried = {name: F.col("_carried")[name] for name in aggregates}
+        hot = (
+            hot.repartition(shuffle_tasks(hot), *one_range)
+            .join(self._carried(hot, aggregates), one_range)
+            .withColumns(self._results(aggregates, one_range, carried))
+            .drop("_carried")
+        )
+        return replace(self, ordinary=ordinary, hot=hot)
+
+    def where(self, condition: Column) -> Self:
+        """Keep only some rows; later scans do not see the others."""
+        return self.transform(lambda rows: rows.where(condition))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that stays within each key, while the ordinary keys are still together."""
+        hot = None if self.hot is None else step(self.hot)
+        return replace(self, ordinary=step(self.ordinary), hot=hot)
+
+    def rows(self) -> DataFrame:
+        """The rows of all keys."""
+        if self.hot is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.hot.drop(RANGE))
+
+    def _results(
+        self, aggregates: dict[str, Running], partition: list[str], carried: dict[str, Column]
+    ) -> dict[str, Column]:
+        ordered = Window.partitionBy(*partition).orderBy(*self.order)
+        return {
             name: running.merge(running.scan(running.value, ordered), carried[name])
             for name, running in aggregates.items()
         }
-        return rows.withColumns(results).drop("_carried")
-
-    def _is_hot(self) -> Column:
-        return F.col(self.key).isin(list(self.hot_keys))
-
-    def _with_ranges(self, rows: DataFrame) -> DataFrame:
-        numbered = with_range_number(rows, self.position, self.cuts, RANGE)
-        return numbered.withColumn(
-            RANGE, F.when(self._is_hot(), F.col(RANGE).cast("int")).otherwise(0)
-        )
 
-    def _carried(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
+    def _carried(self, hot: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """For each range of a hot key, the aggregates over the ranges before or after it."""
-        position = F.col(self.position)
         summaries = [
-            running.summarize(running.value, position).alias(name)
+            running.summarize(running.value, F.struct(*self.order)).alias(name)
             for name, running in aggregates.items()
         ]
         ranges = Window.partitionBy(self.key).orderBy(RANGE)
@@ -161,8 +197,15 @@ class Timeline:
             running.scan(F.col(name), ranges).alias(name) for name, running in aggregates.items()
         ]
         return (
-            rows.where(self._is_hot())
-            .groupBy(self.key, RANGE)
+            hot.groupBy(self.key, RANGE)
             .agg(*summaries)
             .select(self.key, RANGE, F.struct(*across_ranges).alias("_carried"))
         )
+
+
+def _find_hot_keys(rows: DataFrame, key: str, position: str) -> tuple[list, list[float]]:
+    """The keys with more than one task's share of the rows, and cut points for their positions."""
+    sample, per_range = sample_for_ranges(rows.select(key, F.col(position).cast("double")))
+    sizes = Counter(value for value, _ in sample)
+    hot = {value for value, size in sizes.items() if size > per_range * RANGES_PER_TASK}
+    return sorted(hot), cut_points((point for value, point in sample if value in hot), per_range)

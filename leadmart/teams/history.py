@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmart.contacts.history import dated_versions, version_timeline
+from leadmart.contacts.history import dated_versions, state_timeline
 from leadmart.functions.text import struct_of
 from leadmart.functions.times import elapsed_days, utc_date
 from leadmart.leads.staging import is_lost, is_open, is_retained
@@ -62,7 +62,7 @@ def daily_backlog(raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
     number of versions and not contacts times days.
     """
     standing = struct_of(team="crm_team_id", open=is_open("hs_lead_status").cast("int"))
-    versions = dated_versions(raw).select("id", "updatedat", standing.alias("state"))
+    versions = state_timeline(raw, standing).scan(before=previous("state")).rows()
 
     def change(state: str, sign: int) -> Column:
         return struct_of(team_id=f"{state}.team", change=F.col(f"{state}.open") * sign)
@@ -72,9 +72,7 @@ def daily_backlog(raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
     eve, morrow = F.lit(first_day - timedelta(days=1)), F.lit(last_day + timedelta(days=1))
     day = F.least(F.greatest(utc_date("updatedat"), eve), morrow).alias("day")
     changes = (
-        version_timeline(raw)
-        .scan(versions, before=previous("state"))
-        .select(day, F.inline(F.array(change("before", -1), change("state", 1))))
+        versions.select(day, F.inline(F.array(change("before", -1), change("state", 1))))
         .where(F.col("team_id").isNotNull())
         .groupBy("team_id", "day")
         .agg(F.sum("change").alias("change"))

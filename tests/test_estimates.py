@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pytest
 
 from leadmart.ingest.expected_sql import EXACT_PROPERTY_CARDINALITY

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -52,16 +53,25 @@ def test_running_aggregates_carry_across_the_ranges_of_a_hot_key(histories):
         "before": timeline.rows_before(),
         "after": timeline.rows_after(),
     }
-    for line in (Timeline("key", "position"), Timeline.balanced_for(frame, "key", "position")):
-        assert tuples(line.scan(frame, **aggregates), "key", "position", *aggregates) == expected
+    uncut, cut = Timeline("key", ["position"], frame), Timeline.of(frame, "key", ["position"])
+    for line in (uncut, cut):
+        assert tuples(line.scan(**aggregates).rows(), "key", "position", *aggregates) == expected
 
 
 def test_a_hot_key_is_cut_into_ranges_that_each_fit_a_task(histories):
     rows, frame = histories
-    line = Timeline.balanced_for(frame, "key", "position")
-    ranges = line.scan(frame, before=timeline.rows_before()).groupBy("key", RANGE).count()
-    assert line.hot_keys == ["hot"]
-    assert ranges.agg(F.max("count")).first()[0] < len(rows) / 8
+    ranges = Timeline.of(frame, "key", ["position"]).hot.groupBy("key", RANGE).count()
+    [(key, largest)] = tuples(ranges.groupBy("key").agg(F.max("count")))
+    assert key == "hot" and largest < len(rows) / 8
+
+
+def test_tied_rows_are_reduced_to_the_highest(spark, histories):
+    rows, frame = histories
+    copies = spark.range(3000).selectExpr("'hot' AS key", "7L AS position", "int(id % 90) AS value")
+    frame = frame.union(copies).union(frame.withColumn("value", F.col("value") - 1))
+    line = Timeline.of(frame, "key", ["position"], keep_highest="value")
+    assert re.search("WindowGroupLimit .*Partial", executed_plan(line.hot))
+    assert tuples(line.rows()) == sorted([*rows[:7], ("hot", 7, 89), *rows[8:]])
 
 
 def test_as_of_join_finds_the_latest_state_at_or_before_each_event(spark, histories):
@@ -77,9 +87,11 @@ def test_as_of_join_finds_the_latest_state_at_or_before_each_event(spark, histor
     numbered = [(number, *event) for number, event in enumerate(events)]
     joined = join_as_of(
         local_frame(spark, numbered, "number int, key string, position bigint"),
-        frame.withColumn("since", F.col("position")),
-        Timeline.balanced_for(frame, "key", "position"),
-        "since",
+        frame.selectExpr("*", "explode(array(1, 2, 0)) AS seq", "position + seq - 2 AS since"),
+        key="key",
+        position="position",
+        state="since",
+        tie_breaker="seq",
     )
     assert tuples(joined, "number", "since") == list(enumerate(expected))
 
