@@ -11,8 +11,13 @@ from leadmart.ingest.quarantine import QUARANTINE_TABLE
 from leadmart.ingest.raw_table import RAW_TABLE, Load, listed_properties, load_pages
 from leadmart.ingest.slices import EXTRACTION_START, SlicePlan
 from leadmart.ingest.state import SLICED_LOAD, PullState
+from leadmart.operators.joins import lookup
+from leadmart.operators.lineage import scratch_table
+from leadmart.sources.tables import Table
 from leadmart.sources.warehouse import Warehouse
 
+SETTLED_PAGES_TABLE = "settled_pages"
+
 
 def pending_slices(state: PullState, until: datetime | None = None) -> SlicePlan:
     """The slices that the next load covers: from its mark up to `until`, now by default."""
@@ -26,10 +31,14 @@ def load_since_mark(
 
     All slices go into the raw table in one commit, and only then does the mark advance. A run
     that stops in between is simply repeated: it finds its records stored and moves the mark.
+
+    The mark never moves back, so a page without records beyond the last slice has nothing more to
+    give. It is noted as settled, and later loads do not parse it again.
     """
-    state = PullState(warehouse, SLICED_LOAD)
+    state, settled = PullState(warehouse, SLICED_LOAD), warehouse.table(SETTLED_PAGES_TABLE)
+    pages = unsettled_pages(warehouse.read("contact_pages"), settled)
     load = load_pages(
-        warehouse.read("contact_pages"),
+        pages,
         listed_properties(warehouse.read("contact_properties")),
         warehouse.continued_table(RAW_TABLE),
         warehouse.table(QUARANTINE_TABLE),
@@ -37,9 +46,19 @@ def load_since_mark(
     )
     if latest := load.latest(MODIFIED_PROPERTY):
         state.advance(latest)
+    settled.append(pages.select("page_id").join(load.deferred, "page_id", "left_anti"))
     return load, state.mark
 
 
+def unsettled_pages(pages: DataFrame, settled: Table) -> DataFrame:
+    """The pages that are not noted as settled. Files before the first of them are not even read."""
+    if not settled.exists:
+        return pages
+    ids = scratch_table(pages.select("page_id").join(settled.read(), "page_id", "left_anti"))
+    recent = pages.where(F.col("page_id") >= ids.agg(F.min("page_id")).first()[0])
+    return lookup(recent, ids, ["page_id"], "left_semi")
+
+
 def record_fates(pages: DataFrame, raw: DataFrame, slices: SlicePlan) -> DataFrame:
     """Count the landed records by what a load of these slices would do with them.
 

@@ -20,7 +20,7 @@ from leadmart.ingest.columns import (
 )
 from leadmart.ingest.pages import ALL_PROPERTIES, fault, parse_pages, value_kind, value_text
 from leadmart.ingest.quarantine import accepted, quarantine, screen_pages
-from leadmart.ingest.raw_table import Load, not_yet_stored
+from leadmart.ingest.raw_table import Load, count_inserted, not_yet_stored
 from leadmart.ingest.state import PullState
 from leadmart.operators.lineage import materialize
 from leadmart.operators.sizing import collect_at_most
@@ -64,7 +64,8 @@ def load_inferred(
         for field in fields
     )
     due = accepted(screened).where(scope).select(*CORE_COLUMNS, *typed, *PLACE_COLUMNS)
-    load = Load.report(table.append(not_yet_stored(due, table, scope)), columns, due)
+    appended = table.append(not_yet_stored(due, table, scope))
+    load = Load(appended, columns, count_inserted(appended), due)
     state.advance(load.latest("updatedat"), _last_cursor(screened))
     return load
 

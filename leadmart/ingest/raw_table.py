@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmart.functions.text import quoted
-from leadmart.functions.times import epoch_or_iso_time, from_micros
+from leadmart.functions.times import epoch_or_iso_time, from_micros, instant
 from leadmart.ingest.columns import (
     CORE_COLUMNS,
     LONG_NAME_CAP,
@@ -39,26 +39,28 @@ RAW_TABLE = "contact_versions"
 class Load:
     """The `rows` that one load appended, as stored, and the column of each of its properties.
 
-    `due` also has the records that it skipped because an earlier run had stored them.
+    `due` also has the records that it skipped because an earlier run had stored them. `deferred`
+    has those that lay beyond its last slice, if it had slices.
     """
 
     rows: DataFrame
     columns: PropertyColumns
     inserted: int
     due: DataFrame
-
-    @classmethod
-    def report(cls, rows: DataFrame, columns: PropertyColumns, due: DataFrame) -> "Load":
-        """Count the appended rows in their files, and log their number."""
-        inserted = rows.count()
-        log.info("Inserted %d records", inserted)
-        return cls(rows, columns, inserted, due)
+    deferred: DataFrame | None = None
 
     def latest(self, clock: str) -> datetime | None:
         """How far the table is loaded now, by the time in the column `clock`."""
         return from_micros(self.due.agg(F.unix_micros(F.max(clock))).first()[0])
 
 
+def count_inserted(appended: DataFrame) -> int:
+    """Count the rows of a load in their files, and log their number."""
+    inserted = appended.count()
+    log.info("Inserted %d records", inserted)
+    return inserted
+
+
 def listed_properties(catalogue: DataFrame) -> list[str]:
     """The names in the property catalogue. They become columns, which bounds their number."""
     rows = collect_at_most(catalogue.select("property_name").dropna(), MAX_COLUMNS, "properties")
@@ -125,8 +127,9 @@ def load_pages(
     screened = materialize(screen_for_raw_table(pages, columns))
     quarantine(quarantine_table, screened, batch)
 
-    due, scope = raw_rows(screened, columns), None
+    due, deferred, scope = raw_rows(screened, columns), None, None
     if slices:
+        deferred = due.where(F.col(MODIFIED_PROPERTY) >= instant(slices.end))
         scope = slices.covers(MODIFIED_PROPERTY)
         due = due.where(scope).withColumn("slice_no", slices.number_of(MODIFIED_PROPERTY))
     if not keep_modified_time:
@@ -134,4 +137,5 @@ def load_pages(
     rows, last_stamp = with_load_stamps(due, table)
     if batch is None:
         rows = not_yet_stored(rows, table, scope)
-    return Load.report(table.append(rows, batch, notes={LAST_STAMP: last_stamp}), columns, due)
+    appended = table.append(rows, batch, notes={LAST_STAMP: last_stamp})
+    return Load(appended, columns, count_inserted(appended), due, deferred)

@@ -125,7 +125,7 @@ class Timeline:
     ) -> Self:
         """Find the keys that exceed one task's share of the rows, and where to cut them.
 
-        The first column of `order` is a number or a time, and neither it nor the key is null.
+        The first column of `order` is a number or a time that is never null.
         Rows that tie in `order` are reduced to one with the highest value in `keep_highest`.
         If the rows are costly to compute, name the stored table behind them in `sample_from`.
         """
@@ -134,7 +134,7 @@ class Timeline:
         hot = None
         if hot_keys:
             is_hot = F.col(key).isin(hot_keys)
-            rows, hot = rows.where(~is_hot), rows.where(is_hot)
+            rows, hot = rows.where(~is_hot | F.isnull(key)), rows.where(is_hot)
             if keep_highest:
                 # No cut can part tied rows, so they are reduced on the map side first.
                 hot = first_per_key(hot, [key, *order], [F.desc(keep_highest)])
@@ -206,6 +206,6 @@ class Timeline:
 def _find_hot_keys(rows: DataFrame, key: str, position: str) -> tuple[list, list[float]]:
     """The keys with more than one task's share of the rows, and cut points for their positions."""
     sample, per_range = sample_for_ranges(rows.select(key, F.col(position).cast("double")))
-    sizes = Counter(value for value, _ in sample)
+    sizes = Counter(value for value, _ in sample if value is not None)
     hot = {value for value, size in sizes.items() if size > per_range * RANGES_PER_TASK}
     return sorted(hot), cut_points((point for value, point in sample if value in hot), per_range)

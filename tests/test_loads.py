@@ -7,7 +7,9 @@ import pytest
 from leadmart.contacts import jobs as contacts
 from leadmart.ingest import jobs as ingest
 from leadmart.ingest.columns import text_columns
+from leadmart.ingest.incremental import unsettled_pages
 from leadmart.plans.jobs import daily_refresh
+from leadmart.sources.warehouse import Warehouse
 from tests.support import (
     at,
     catalogue,
@@ -75,6 +77,21 @@ def test_the_next_load_goes_on_from_the_mark(folders, source_dir, table, caplog)
     assert dicts(table("pull_state_contacts_search"))[0]["high_water"].startswith("2025-05-09")
 
 
+def test_only_new_pages_and_those_with_deferred_records_are_parsed_again(folders, source_dir):
+    def unsettled():
+        warehouse = Warehouse(*folders)
+        pages = unsettled_pages(warehouse.read("contact_pages"), warehouse.table("settled_pages"))
+        return tuples(pages, "page_id")
+
+    ingest.load_contacts_incremental(*folders, until=at("2025-05-09"))
+    assert unsettled() == [(1,)]
+    land(source_dir, contact_pages=[page(0, record("landed out of turn"))])
+    assert unsettled() == [(0,), (1,)]
+    loaded = ingest.load_contacts_incremental(*folders)
+    assert tuples(loaded, "id") == [("landed out of turn",), ("new",)]
+    assert unsettled() == []
+
+
 @pytest.mark.parametrize("later_page", [8, 2**63 - 1], ids=["near", "far"])
 def test_of_equally_new_versions_the_one_that_landed_last_wins(folders, source_dir, later_page):
     def edit(campaign):

@@ -2,6 +2,7 @@
 
 import json
 import random
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,57 @@ def test_only_one_whole_object_with_results_is_readable(spark, options):
     assert tuples(parsed.where("results IS NOT NULL"), "page_id") == [(0,), (1,), (2,)]
 
 
+def read_with_python(body):
+    """Each record's properties as texts, or None if the page is unreadable.
+
+    It fails on well-formed JSON that the API never sends, such as an object with a key twice.
+    """
+
+    def without_repeats(pairs):
+        if len(dict(pairs)) < len(pairs):
+            raise KeyError(pairs)
+        return dict(pairs)
+
+    try:
+        document = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(document, dict) or not isinstance(document.get("results"), list):
+        return None
+    document = json.loads(body, parse_int=str, parse_float=str, object_pairs_hook=without_repeats)
+    texts = {True: "true", False: "false"}
+    return [
+        [(name, texts.get(value, value)) for name, value in sent["properties"].items()]
+        for sent in document["results"]
+    ]
+
+
+@pytest.mark.parametrize("mark_bare_values", [False, True])
+def test_randomly_damaged_pages_are_read_as_python_reads_them(spark, mark_bare_values):
+    draw = random.Random(0)
+    intact = (
+        r'{"results":[{"properties":{"a":1.5,"b":"x\":2,\\","c":true}},'
+        r'{"properties":{"d":-10,"e":null,":":": 3}"},"x":[0,{"y":false}]}],"total":2e1}'
+    )
+    expected = {}
+    for _ in range(20_000):
+        letters = list(intact)
+        for _ in range(draw.randrange(1, 3)):
+            place = draw.randrange(len(letters) + 1)
+            noise = draw.choices('{}[]",:\\ \n\t\x00\ufeff0159.eE-+tu/', k=draw.randrange(2))
+            letters[place : place + draw.randrange(2)] = noise
+        body = "".join(letters)
+        with suppress(AttributeError, KeyError, TypeError):
+            expected[body] = read_with_python(body)
+
+    def texts(sent):
+        return F.transform_values(sent["properties"], lambda _, value: value_text(value))
+
+    pages = frame(spark, "contact_pages", [page(n, body=body) for n, body in enumerate(expected)])
+    parsed = parse_pages(pages, ALL_PROPERTIES, mark_bare_values)
+    assert dict(tuples(parsed, "body", F.transform("results", texts))) == expected
+
+
 def test_every_record_is_accepted_or_rejected_with_its_json(spark):
     records = [record("a"), record("", unlisted=7), record("c", updated=""), record("d", None)]
     pages = [page(1, *records), page(2), page(3, http_status=None), page(4, body="<html>")]
