@@ -86,29 +86,10 @@ def split_crowded_slices(
     counts them per cell ten cuts further down and sums the levels in between from those cells.
     Only the rows of cells that are still crowded take part in the next pass.
     """
-    number = plan.number_of(F.timestamp_millis("millis"))
-    start, end = F.unix_millis(plan.start_of(number)), F.unix_millis(plan.end_of(number))
-    moments = (
-        versions.where(plan.covers(MODIFIED_PROPERTY))
-        .groupBy(F.unix_millis(MODIFIED_PROPERTY).alias("millis"))
-        .agg(F.count("*").alias("rows"))
-        .withColumns({"start0": start, "length0": end - start})
-    )
-    cell_start, cell_length = f"start{_HALVINGS_PER_PASS}", f"length{_HALVINGS_PER_PASS}"
-    candidates = []
-    for depth in range(0, (SLICE_MICROS // 1000).bit_length(), _HALVINGS_PER_PASS):
-        placed = materialize(_halve(moments).select(*moments.columns, cell_start, cell_length))
-        cells = placed.groupBy("start0", "length0", cell_start).agg(F.sum("rows").alias("rows"))
-        candidates.append(_spans_above(cells.withColumnRenamed(cell_start, "millis"), depth))
-        crowded = cells.where(F.col("rows") > min(row_caps)).select(cell_start)
-        moments = lookup(placed, crowded, [cell_start], "left_semi").selectExpr(
-            "millis", "rows", f"{cell_start} AS start0", f"{cell_length} AS length0"
-        )
-
     row_cap, rows = F.col("row_cap"), F.col("rows")
     was_cut_out = F.col("parent_rows").isNull() | (F.col("parent_rows") > row_cap)
     return (
-        reduce(DataFrame.unionByName, candidates)
+        _spans_above(_count_cells(versions, plan, min(row_caps)))
         .withColumn("row_cap", F.explode(F.lit(list(row_caps))))
         .where(was_cut_out & (rows > 0) & ((rows <= row_cap) | (F.col("length") == 1)))
         .select(
@@ -122,6 +103,32 @@ def split_crowded_slices(
     )
 
 
+def _count_cells(versions: DataFrame, plan: SlicePlan, row_cap: int) -> DataFrame:
+    """The `rows` in each pass's cells, which begin at `millis` within a span cut `depth` times."""
+    number = plan.number_of(F.timestamp_millis("millis"))
+    start, end = F.unix_millis(plan.start_of(number)), F.unix_millis(plan.end_of(number))
+    moments = (
+        versions.where(plan.covers(MODIFIED_PROPERTY))
+        .groupBy(F.unix_millis(MODIFIED_PROPERTY).alias("millis"))
+        .agg(F.count("*").alias("rows"))
+        .withColumns({"start0": start, "length0": end - start})
+    )
+    cell_start, cell_length = f"start{_HALVINGS_PER_PASS}", f"length{_HALVINGS_PER_PASS}"
+    passes = []
+    for depth in range(0, (SLICE_MICROS // 1000).bit_length(), _HALVINGS_PER_PASS):
+        placed = materialize(_halve(moments).select(*moments.columns, cell_start, cell_length))
+        counted = placed.groupBy("start0", "length0", cell_start).agg(F.sum("rows").alias("rows"))
+        cells = materialize(counted.withColumn("depth", F.lit(depth)))
+        passes.append(cells.withColumnRenamed(cell_start, "millis"))
+        crowded = cells.where(F.col("rows") > row_cap).select(cell_start)
+        if crowded.isEmpty():
+            break
+        moments = lookup(placed, crowded, [cell_start], "left_semi").selectExpr(
+            "millis", "rows", f"{cell_start} AS start0", f"{cell_length} AS length0"
+        )
+    return reduce(DataFrame.union, passes)
+
+
 def _halve(spans: DataFrame) -> DataFrame:
     """From `start0` and `length0`, add the start and length of each half that holds `millis`."""
     steps = []
@@ -134,13 +141,10 @@ def _halve(spans: DataFrame) -> DataFrame:
     return spans.selectExpr("*", *steps)
 
 
-def _spans_above(cells: DataFrame, depth: int) -> DataFrame:
-    """Every half on the way down to the cells of one pass, with its own rows and its parent's.
-
-    At depth 0 the uncut slices are added, which have no parent.
-    """
+def _spans_above(cells: DataFrame) -> DataFrame:
+    """Every slice, and every half on the way down to a cell, with its own rows and its parent's."""
     ancestors = ", ".join(
-        f"({depth + level} AS cuts, start{level} AS start, length{level} AS length)"
+        f"(depth + {level} AS cuts, start{level} AS start, length{level} AS length)"
         for level in range(_HALVINGS_PER_PASS)
     )
     parents = (

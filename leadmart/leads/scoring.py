@@ -32,6 +32,8 @@ _HASHED_FEATURES = 1 << 15
 _PENALTY = 20.0
 # In units this small the score needs only a small weight, which the penalty hardly shrinks.
 _SCORE_UNIT = 5.0
+# Further passes only refine the weights of rare categories, which are close to zero anyway.
+_PASSES = 25
 
 
 def conversion_scores(contacts: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def conversion_scores(contacts: DataFrame) -> DataFrame:
         # Leads that are alike become one weighted row, which shortens every pass of the learner.
         distinct = training.groupBy("label", *_INPUTS).count()
         learner = LogisticRegression(
-            weightCol="count", regParam=_PENALTY / closed, standardization=False, tol=1e-4
+            weightCol="count", regParam=_PENALTY / closed, standardization=False, maxIter=_PASSES
         )
         scored = learner.fit(_with_features(distinct)).transform(_with_features(leads))
         probability = vector_to_array(F.col("probability"))[1]
