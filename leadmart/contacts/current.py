@@ -1,20 +1,18 @@
 """The latest version of every contact, and keeping a table of these up to date."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.functions.text import quoted
-from leadmart.ingest.columns import CORE_COLUMNS, PLACE_COLUMNS, text_columns
+from leadmart.ingest.columns import CORE_COLUMNS, text_columns
 from leadmart.ingest.raw_table import raw_rows, screen_for_raw_table
 from leadmart.ingest.stamps import with_load_stamps
 from leadmart.operators.lineage import materialize
-from leadmart.operators.ranking import first_per_key
-from leadmart.sources.tables import KeyedTable, Table
+from leadmart.sources.tables import Precedence, Table
 
-
-def newest_first() -> list[Column]:
-    """The order of a contact's versions: by update time, null oldest, then by time of loading."""
-    return [F.desc_nulls_last("updatedat"), F.desc("load_seq")]
+# The latest update wins, a missing time counting as oldest, and then what came last.
+NEWEST_VERSION = Precedence("id", {"updatedat": "desc", "load_seq": "desc"})
+NEWEST_RECORD = Precedence("id", {"updatedat": "desc", "page_id": "desc", "record_no": "desc"})
 
 
 def with_creation_time(versions: DataFrame) -> DataFrame:
@@ -28,41 +26,35 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     Incomplete versions are dropped first, so an older one survives if the newest is incomplete.
     Columns that the raw table gains later pass through.
     """
-    latest = first_per_key(with_creation_time(versions), ["id"], newest_first())
+    latest = NEWEST_VERSION.winners(with_creation_time(versions))
     others = [quoted(name) for name in versions.columns if name.lower() not in CORE_COLUMNS]
     return latest.selectExpr(*CORE_COLUMNS, *others)
 
 
-def contact_table(table: Table) -> KeyedTable:
-    """A table that keeps each contact's newest version, in whatever order versions reach it."""
-    return KeyedTable(table, ["id"], newest_first())
-
-
-def merge_landed_records(contacts: KeyedTable, pages: DataFrame) -> DataFrame:
+def merge_landed_records(contacts: Table, pages: DataFrame) -> DataFrame:
     """Merge each contact's newest landed record into the table, and return the merged table.
 
     Its `merge_action` is "inserted" for a new contact, "updated" if the record was at least as
     new as the stored row, "stale" if it was older and so ignored, and else "untouched".
     """
-    columns = text_columns(contacts.table.schema)
+    columns = text_columns(contacts.schema)
     landed = with_creation_time(raw_rows(screen_for_raw_table(pages, columns), columns))
-    landed_last = [F.desc_nulls_last("updatedat"), *map(F.desc, PLACE_COLUMNS)]
-    stored = contacts.read().select("id", F.struct("updatedat").alias("stored"))
+    stored = contacts.read().select("id", F.struct("updatedat").alias("_stored"))
     # Inside a struct, null compares as older than any time and as equal to itself.
     action = (
-        F.when(F.isnull("stored"), "inserted")
-        .when(F.struct("updatedat") < F.col("stored"), "stale")
+        F.when(F.isnull("_stored"), "inserted")
+        .when(F.struct("updatedat") < F.col("_stored"), "stale")
         .otherwise("updated")
     )
     changes = materialize(
-        first_per_key(landed, ["id"], landed_last)
+        NEWEST_RECORD.winners(landed)
         .join(stored, "id", "left")
         .withColumn("merge_action", action)
-        .drop("stored")
+        .drop("_stored")
     )
     applied = changes.where(F.col("merge_action") != "stale").drop("merge_action")
-    stamped, _ = with_load_stamps(applied, contacts.table)
-    contacts.upsert(stamped)
+    stamped, _ = with_load_stamps(applied, contacts)
+    contacts.upsert(stamped, NEWEST_VERSION)
     return (
         contacts.read()
         .join(changes.select("id", "merge_action"), "id", "left")

@@ -33,8 +33,7 @@ def upsert_current_contacts(
     table = warehouse.table("current_contacts")
     if not table.exists:
         table.replace(current.latest_versions(warehouse.read(RAW_TABLE, all_columns=True)))
-    pages = warehouse.read("contact_pages")
-    merged = current.merge_landed_records(current.contact_table(table), pages)
+    merged = current.merge_landed_records(table, warehouse.read("contact_pages"))
     shown = ["email", "hs_lead_status", "lifecyclestage", "utm_campaign", "crm_owner_id"]
     return merged.select(*CORE_COLUMNS, *shown, "merge_action")
 

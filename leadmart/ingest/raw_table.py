@@ -121,7 +121,7 @@ def load_pages(
 
     The table is created or gains the columns it lacks in the same commit as the rows. With
     `slices`, only records modified within them are loaded. A version that landed twice is stored
-    twice, but no landed record is: a second run over the same pages appends nothing.
+    twice, but running the same load over the same pages again appends nothing.
     """
     columns = columns_for(properties, table.schema)
     screened = materialize(screen_for_raw_table(pages, columns))

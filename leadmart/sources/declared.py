@@ -1,5 +1,6 @@
 """Finding the declared sources in a folder and reading them, at once or as a stream."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -82,7 +83,13 @@ class Sources:
         declared = StructType.fromDDL(SCHEMAS[name])
         if form != "parquet":
             return declared
-        stored = self.spark.read.parquet(escape_glob(path), mergeSchema=True).schema
+        try:
+            stored = self.spark.read.parquet(escape_glob(path), mergeSchema=True).schema
+        except AnalysisException as error:
+            # A landing folder has no files until the first one arrives.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return declared
+            raise
         present = {column.name.lower() for column in stored}
         if lacking := [column for column in declared.names if column not in present]:
             raise SourceError(f"Source {name!r} lacks the columns {', '.join(lacking)}.")

@@ -1,17 +1,19 @@
 """Parquet tables whose writes appear completely or not at all.
 
-Every write puts its rows into a new folder and then publishes a small numbered file that lists
-the table's folders and columns. Readers follow the latest such file. A run that fails before
+Spark's own overwrite empties a folder before it fills it, and its append shows files one by one.
+So here every write goes to a new folder and then publishes a small numbered file that lists the
+table's folders and columns. Readers follow the latest such file. A run that fails before
 publishing leaves the table as it was, and a reader that began earlier is not disturbed, because
 nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmart.functions.text import escape_glob
@@ -19,7 +21,7 @@ from leadmart.operators.joins import lookup
 from leadmart.operators.ranking import first_per_key
 from leadmart.sources.files import Folder, unique_name
 
-# Beyond this many folders, an append first merges the smaller half of them.
+# Beyond this many folders, a write first merges the smaller half of them.
 MAX_PARTS = 128
 
 
@@ -30,10 +32,24 @@ class Batch(NamedTuple):
     number: int
 
 
+class Precedence(NamedTuple):
+    """Which row of a `key` counts: the first by the columns of `order`, each "asc" or "desc"."""
+
+    key: str
+    order: Mapping[str, str]
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """That row of every key. Null sorts below all values."""
+        directions = {"asc": F.asc_nulls_first, "desc": F.desc_nulls_last}
+        order = [directions[direction](column) for column, direction in self.order.items()]
+        return first_per_key(rows, [self.key], order)
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table. Number 0 stands for a table that does not exist yet.
 
+    `pending` is the precedence that readers must apply, if upserts have left several rows per key.
     `notes` are facts that a writer leaves for the next one; any further write clears them.
     """
 
@@ -41,6 +57,7 @@ class Commit:
     schema: StructType = field(default_factory=StructType)
     parts: Sequence[str] = ()
     attached: str | None = None
+    pending: Precedence | None = None
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
 
@@ -67,30 +84,41 @@ class Table:
         """Whether the micro-batch was already written here and is now being replayed."""
         return batch is not None and batch.number <= self.commit.batches.get(batch.stream_id, -1)
 
-    def read(self) -> DataFrame:
-        """All rows. Columns added after a row was written are null in it."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that match a row of `only`. Columns newer than a row are null."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
-        parts = [self.folder.child(part) for part in self.commit.parts]
-        if self.commit.attached is None:
-            return self._scan(self.schema, parts)
-        attached = self._scan(self.schema, [self.commit.attached]).to(self.schema)
-        return attached.union(self._scan(self.schema, parts)) if parts else attached
+        rows = self._stored_rows()
+        if only is not None:
+            rows = lookup(rows, only, only.columns, "left_semi")
+        return self.commit.pending.winners(rows) if self.commit.pending else rows
 
     def create(self, schema: StructType, attached: str | None = None) -> None:
         """Create the table, empty or on `attached` Parquet data that is never copied or changed."""
         if self.exists:
             raise FileExistsError(f"There already is a table in {self.folder.path}.")
-        self._publish(None, schema=schema, attached=attached)
+        self._publish(None, schema, attached=attached)
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, notes: dict[str, int] | None = None
     ) -> DataFrame:
         """Add rows, and any columns that the table lacks; return the added rows as stored."""
-        schema = _widen(self.schema, rows.schema)
-        earlier, part = self._consolidated_parts(), self._write(rows)
-        self._publish(batch, schema=schema, parts=[*earlier, part], notes=notes or {})
-        return self._scan(schema, [self.folder.child(part)])
+        return self._add(rows, batch, notes=notes)
+
+    def upsert(self, rows: DataFrame, precedence: Precedence, batch: Batch | None = None) -> None:
+        """Merge rows in; one that ranks behind its key's stored row changes nothing.
+
+        Usually just the new rows are written and readers pick the winners, so the cost follows the
+        change. Once the added rows outweigh the rest, the table is rewritten without the losers.
+        """
+        sizes = [self.folder.size_of(part) for part in self.commit.parts]
+        if not self.exists:
+            self.replace(precedence.winners(rows), batch)
+        elif sum(sizes) > 2 * max(sizes, default=0):
+            everything = self._stored_rows().unionByName(rows, allowMissingColumns=True)
+            self.replace(precedence.winners(everything), batch)
+        else:
+            self._add(precedence.winners(rows), batch, pending=precedence)
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, hidden: Sequence[str] = ()
@@ -112,8 +140,8 @@ class Table:
         schema = StructType([column for column in rows.schema if column.name not in hidden])
 
         def publish() -> DataFrame:
-            self._publish(batch, schema=schema, parts=[part], attached=None, notes={})
-            return self._scan(rows.schema, [self.folder.child(part)])
+            self._publish(batch, schema, parts=[part], attached=None, pending=None)
+            return self._scan(rows.schema, [part])
 
         return publish
 
@@ -122,35 +150,53 @@ class Table:
         parts = (f"data/{name}" for name in self.folder.matches("data/*"))
         return [self.folder.child(part) for part in parts if part not in self.commit.parts]
 
+    def _stored_rows(self) -> DataFrame:
+        if self.commit.attached is None:
+            return self._scan(self.schema, self.commit.parts)
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.parquet(escape_glob(self.commit.attached)).to(self.schema)
+        return rows.union(self._scan(self.schema, self.commit.parts)) if self.commit.parts else rows
+
+    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
+        paths = (escape_glob(self.folder.child(part)) for part in parts)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _add(self, rows: DataFrame, batch: Batch | None, **changes) -> DataFrame:
+        schema = _widen(self.schema, rows.schema)
+        earlier, part = self._consolidated_parts(), self._write(rows)
+        self._publish(batch, schema, parts=[*earlier, part], **changes)
+        return self._scan(schema, [part])
+
     def _consolidated_parts(self) -> Sequence[str]:
         if len(self.commit.parts) < MAX_PARTS:
             return self.commit.parts
         by_size = sorted(self.commit.parts, key=self.folder.size_of)
         small, large = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
-        merged = self._scan(self.schema, [self.folder.child(part) for part in small])
-        return [*large, self._write(merged)]
+        return [*large, self._write(self._scan(self.schema, small))]
 
     def _write(self, rows: DataFrame) -> str:
         part = f"data/{unique_name()}"
         rows.write.parquet(self.folder.child(part))
         return part
 
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, paths))
-
     def _latest_commit(self) -> Commit:
         name = self.folder.last_match("commits/*.json")
         if name is None:
             return Commit()
         stored = json.loads(self.folder.read_text(f"commits/{name}"))
-        return Commit(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        stored["schema"] = StructType.fromJson(stored["schema"])
+        stored["pending"] = stored["pending"] and Precedence(*stored["pending"])
+        return Commit(**stored)
 
-    def _publish(self, batch: Batch | None, schema: StructType, **changes) -> None:
+    def _publish(
+        self, batch: Batch | None, schema: StructType, notes: dict | None = None, **changes
+    ) -> None:
         commit = replace(
             self.commit,
             number=self.commit.number + 1,
             schema=schema.toNullable(),
             batches=self.commit.batches | ({batch.stream_id: batch.number} if batch else {}),
+            notes=notes or {},
             **changes,
         )
         text = json.dumps({**vars(commit), "schema": commit.schema.jsonValue()})
@@ -169,42 +215,3 @@ def _widen(stored: StructType, incoming: StructType) -> StructType:
         elif stored_type != new_type:
             raise TypeError(f"Column {column.name} is stored as {stored_type}, not {new_type}.")
     return StructType([*stored, *added])
-
-
-@dataclass
-class KeyedTable:
-    """A table that shows one row per key: the first in `order` of all it was ever given.
-
-    An upsert only appends its own rows, so its cost follows the change, not the table. Readers
-    pick the winners. Once the appended rows outweigh the rest, the next upsert rewrites the table
-    without the losers.
-    """
-
-    table: Table
-    keys: Sequence[str]
-    order: Sequence[Column]
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or just of the keys in `only`."""
-        rows = self.table.read()
-        if only is not None:
-            rows = lookup(rows, only.select(*self.keys), self.keys, "left_semi")
-        return self.winners(rows) if len(self.table.commit.parts) > 1 else rows
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The row of each key that the table would keep."""
-        return first_per_key(rows, self.keys, self.order)
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge rows in; one that ranks behind its key's stored row changes nothing."""
-        if self.table.has_taken(batch):
-            return
-        if self._needs_rewrite():
-            everything = self.table.read().unionByName(rows, allowMissingColumns=True)
-            self.table.replace(self.winners(everything), batch)
-        else:
-            self.table.append(self.winners(rows), batch)
-
-    def _needs_rewrite(self) -> bool:
-        sizes = [self.table.folder.size_of(part) for part in self.table.commit.parts]
-        return sum(sizes) > 2 * max(sizes, default=0)

@@ -10,7 +10,10 @@ from leadmart.ingest.slices import SEARCH_LIMIT, SlicePlan
 from leadmart.leads.staging import is_retained, stage_leads
 from leadmart.marketing.campaigns import CAMPAIGN_INPUTS, campaign_contributions, sum_contributions
 from leadmart.operators.lineage import materialize
-from leadmart.sources.tables import Batch, KeyedTable, Table
+from leadmart.sources.tables import Batch, Precedence, Table
+
+NEWEST_LEAD = Precedence("contact_id", {"updated_at": "desc", "load_seq": "desc"})
+EARLIEST_RETENTION = Precedence("contact_id", {"converted_at": "asc", "load_seq": "desc"})
 
 
 def campaign_leads(versions: DataFrame) -> DataFrame:
@@ -20,7 +23,7 @@ def campaign_leads(versions: DataFrame) -> DataFrame:
 
 
 def update_campaign_totals(
-    arrivals: DataFrame, lead_table: Table, totals: Table, batch: Batch | None
+    arrivals: DataFrame, leads: Table, totals: Table, batch: Batch | None
 ) -> None:
     """Take each changed lead out of its old group's totals and add it to its new group's.
 
@@ -28,19 +31,20 @@ def update_campaign_totals(
     that stopped in between then finds the totals done, and one that stopped before still finds
     the old leads to take out.
     """
-    leads = KeyedTable(lead_table, ["contact_id"], [F.desc("updated_at"), F.desc("load_seq")])
-    newest = materialize(leads.winners(arrivals))
+    if leads.has_taken(batch):
+        return
+    newest = materialize(NEWEST_LEAD.winners(arrivals))
     if not totals.has_taken(batch):
         changes = campaign_contributions(newest)
-        if lead_table.exists:
-            before = materialize(leads.read(only=newest))
+        if leads.exists:
+            before = materialize(leads.read(only=newest.select("contact_id")))
             changes = (
-                campaign_contributions(leads.winners(before.unionByName(newest)))
+                campaign_contributions(NEWEST_LEAD.winners(before.unionByName(newest)))
                 .unionByName(campaign_contributions(before, sign=-1))
                 .unionByName(totals.read())
             )
         totals.replace(sum_contributions(changes), batch)
-    leads.upsert(newest, batch)
+    leads.upsert(newest, NEWEST_LEAD, batch)
 
 
 def retentions(versions: DataFrame) -> DataFrame:
@@ -59,11 +63,6 @@ def retentions(versions: DataFrame) -> DataFrame:
     )
 
 
-def conversion_table(table: Table) -> KeyedTable:
-    """A table that keeps each contact's earliest retention, even if that arrives last."""
-    return KeyedTable(table, ["contact_id"], [F.asc("converted_at"), F.desc("load_seq")])
-
-
 def slice_modifications(versions: DataFrame, row_cap: int = SEARCH_LIMIT) -> DataFrame:
     """Per seven-day slice, the distinct modifications, the latest one, and if they exceed the cap.
 

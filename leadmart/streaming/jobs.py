@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmart.contacts.current import contact_table, with_creation_time
+from leadmart.contacts.current import NEWEST_VERSION, with_creation_time
 from leadmart.estimator.features import (
     STANDARD_NUMERICS,
     coefficient_frame,
@@ -29,14 +29,16 @@ def stream_load_pages(
 ) -> DataFrame:
     """Load contact pages into a raw table as they land, each record exactly once."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    listed = listed_properties(warehouse.read("contact_properties"))
+
+    def listed() -> list[str]:
+        return listed_properties(warehouse.read("contact_properties"))
 
     def write(pages: DataFrame, table: Table, batch: Batch | None) -> None:
-        load_pages(pages, listed, table, warehouse.table("live_contact_quarantine"), batch=batch)
+        load_pages(pages, listed(), table, warehouse.table("live_contact_quarantine"), batch=batch)
 
     pages = warehouse.sources.stream("contact_pages", pace.files_per_batch)
     table = run_stream(warehouse, "live_contact_versions", pages, write, pace)
-    columns = columns_for(listed, table.schema)
+    columns = columns_for(listed(), table.schema)
     return table.read().select(
         *RECORD_COLUMNS,
         MODIFIED_PROPERTY,
@@ -52,13 +54,12 @@ def stream_current_contacts(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
 
     def write(versions: DataFrame, table: Table, batch: Batch | None) -> None:
-        contact_table(table).upsert(versions, batch)
+        table.upsert(versions, NEWEST_VERSION, batch)
 
     versions = warehouse.sources.stream(RAW_TABLE, pace.files_per_batch, all_columns=True)
     table = run_stream(warehouse, "live_contacts", with_creation_time(versions), write, pace)
     shown = ["email", "hs_lead_status", "lifecyclestage", "utm_campaign"]
-    current = contact_table(table).read()
-    return current.select(*CORE_COLUMNS, *shown, "crm_owner_id", "crm_team_id", "load_seq")
+    return table.read().select(*CORE_COLUMNS, *shown, "crm_owner_id", "crm_team_id", "load_seq")
 
 
 def stream_marketing_performance(
@@ -99,11 +100,11 @@ def stream_first_conversions(
 
     def write(retentions: DataFrame, table: Table, batch: Batch | None) -> None:
         checked = with_known_owner(retentions, warehouse.read("owners"), "crm_owner_id")
-        contacts.conversion_table(table).upsert(checked, batch)
+        table.upsert(checked, contacts.EARLIEST_RETENTION, batch)
 
     retentions = contacts.retentions(warehouse.sources.stream(RAW_TABLE, pace.files_per_batch))
     table = run_stream(warehouse, "live_first_conversions", retentions, write, pace)
-    return contacts.conversion_table(table).read().drop("load_seq")
+    return table.read().drop("load_seq")
 
 
 def stream_score_cases(

@@ -5,10 +5,11 @@ that same batch after a stop. A table records the batch in the very commit that
 a replayed batch is recognised and skipped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leadmart.operators.sizing import local_frame
 from leadmart.sources.tables import Batch, Table
@@ -16,6 +17,14 @@ from leadmart.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, Table, Batch | None], object]
 
+# Spark's default store holds all state on the heap, which state without a watermark outgrows.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,13 +63,14 @@ def run_stream(
             write(rows, table, batch)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path("checkpoints", name))
-        .trigger(**trigger)
-        .foreachBatch(write_once)
-        .start()
-    )
+    with _default_settings(stream.sparkSession, _STATE_ON_DISK):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", warehouse.path("checkpoints", name))
+            .trigger(**trigger)
+            .foreachBatch(write_once)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
@@ -70,3 +80,16 @@ def run_stream(
     if not table.exists:
         write(local_frame(warehouse.spark, [], stream.schema), table, None)
     return table
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session lacks, just while a starting stream takes its copy."""
+    lacking = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)

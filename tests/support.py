@@ -1,4 +1,7 @@
-"""Building small sources, and comparing results without regard to row order."""
+"""Building small sources, and comparing results without regard to row order.
+
+All contacts, emails and vehicles that tests build with these helpers are made up.
+"""
 
 import csv
 import importlib

@@ -130,6 +130,23 @@ def test_columns_keep_their_property_as_the_catalogue_grows(folders, source_dir,
     assert table("contact_versions").count() == raw.count()
 
 
+def test_a_catalogue_may_have_thousands_of_properties(spark, source_dir):
+    names = [f"question {number}" for number in range(2000)]
+    landed = page(1, record("a", **dict.fromkeys(names[::4], "yes")))
+    land(source_dir, contact_pages=[landed], contact_properties=catalogue(*names))
+    loaded = ingest.load_contacts_full(spark, source_dir)
+    assert tuples(loaded, "filled", "filled_chars") == [(500, 1500)]
+
+
+@pytest.mark.parametrize("name", ["load_contacts_full", "load_contacts_inferred"])
+def test_properties_may_be_named_like_the_tables_own_columns(spark, source_dir, name):
+    names = ["", "id", "createdAt", "load_seq", "record_no", "hs_lastmodifieddate", "properties"]
+    landed = page(1, record("a") | {"properties": dict.fromkeys(names, "12")})
+    land(source_dir, contact_pages=[landed], contact_properties=catalogue(*names))
+    loaded = getattr(ingest, name)(spark, source_dir)
+    assert tuples(loaded, "id", "record_no", "filled") == [("a", 0, len(names))]
+
+
 def test_the_raw_table_is_created_if_there_is_none(spark, source_dir, warehouse_dir, table):
     landed = page(1, record("a", email="a@x.example", unlisted="dropped"))
     land(source_dir, contact_pages=[landed], contact_properties=[])

@@ -74,6 +74,8 @@ def test_stops_and_replays_change_nothing(spark, run_with_stops, awkward_dir, wa
     if name == "stream_load_pages":
         rejects = run_sql(awkward_dir, EXPECTED_SQL["quarantined_records"])
         assert stored(spark, warehouse_dir, "live_contact_quarantine").count() == len(rejects)
+    if name == "stream_slice_volumes":
+        assert any(Path(warehouse_dir).glob("checkpoints/*/state/*/*/*.changelog"))
 
 
 def test_the_streamed_fit_equals_the_fit_of_all_cases(spark, run_with_stops, awkward_dir):
@@ -93,3 +95,12 @@ def test_a_group_that_loses_its_last_lead_disappears(spark, source_dir, warehous
     assert campaigns_after("2025-01-01", 2, utm_campaign="late") == [("one", 1, 0.25)]
     assert campaigns_after("2025-01-03", 3, utm_campaign="two") == [("two", 1, None)]
     assert campaigns_after("2025-01-04", 4, utm_campaign=None) == []
+
+
+def test_a_stream_can_start_before_its_first_file(spark, source_dir, warehouse_dir):
+    Path(source_dir, "contact_versions.parquet").mkdir()
+    assert jobs.stream_current_contacts(spark, source_dir, warehouse_dir).count() == 0
+    for load_seq, updated in enumerate(["2025-01-02", "2025-01-01"]):
+        land(source_dir, contact_versions=[version("a", updated, load_seq, message=updated)])
+    jobs.stream_current_contacts(spark, source_dir, warehouse_dir, pace=FILE_BY_FILE)
+    assert tuples(stored(spark, warehouse_dir, "live_contacts"), "message") == [("2025-01-02",)]

@@ -3,12 +3,11 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from leadmart.operators.sizing import local_frame
 from leadmart.session import shared_folder
 from leadmart.sources import tables
-from leadmart.sources.tables import Batch, KeyedTable, Table
+from leadmart.sources.tables import Batch, Precedence, Table
 from tests.support import tuples
 
 
@@ -71,11 +70,11 @@ def test_upserts_keep_the_best_row_of_each_key_and_shed_the_others(spark, open_t
     best = {}
     for rank in (3, 1, 5, 4, 2, 6, 0):
         rows = [("steady", rank), (f"key{rank % 2}", rank), ("steady", rank - 1)]
-        keyed = KeyedTable(open_table(), ["key"], [F.desc("rank")])
-        keyed.upsert(local_frame(spark, rows, "key string, rank int"))
+        changes = local_frame(spark, rows, "key string, rank int")
+        open_table().upsert(changes, Precedence("key", {"rank": "desc"}))
         best |= {key: max(rank, best.get(key, rank)) for key, _ in rows}
-        assert tuples(keyed.read()) == sorted(best.items())
-    assert open_table().read().count() < 10
+        assert tuples(open_table().read()) == sorted(best.items())
+    assert len(open_table().commit.parts) <= 3
 
 
 def test_reading_a_table_that_was_never_written_fails_clearly(open_table):
