@@ -16,6 +16,7 @@ from leadmart.estimator.moments import case_moments, collect_moments
 from leadmart.estimator.scoring import estimate, estimate_by_set, estimate_with_each
 from leadmart.estimator.solver import LinearModel, solve
 from leadmart.functions.holdout import hash_bucket
+from leadmart.operators.lineage import materialize
 from leadmart.operators.quantiles import exact_quantiles
 from leadmart.operators.sizing import local_frame
 
@@ -48,7 +49,7 @@ def error_margin(
     held_out: DataFrame, model: LinearModel | None, percent: int = COVERED_PERCENT
 ) -> float | None:
     """The smallest margin around the estimates that covers so many percent of held-out amounts."""
-    errors = estimate(held_out, model).select(F.abs(_error()).alias("error"))
+    errors = materialize(estimate(held_out, model).select(F.abs(_error()).alias("error")))
     overall = exact_quantiles(errors, [], "error", {"margin": percent}).first()
     return overall.margin if overall else None
 
@@ -125,21 +126,43 @@ def single_feature_fits(
     """The least-squares line of the amount on each column alone, to screen which ones matter.
 
     A constant column gets a flat line through the mean amount. A column without values still
-    gets its row.
+    gets its row. Cases that agree in all columns are summed up before the columns are taken apart.
     """
-    pairs = cases_having(settlements).unpivot("amount", list(columns), "column_name", "value")
+    summary = {
+        "cases": F.count("*"),
+        "amount": F.avg("amount"),
+        "scatter": F.var_pop("amount"),
+        "lowest": F.min("amount"),
+        "highest": F.max("amount"),
+    }
+    pairs = (
+        cases_having(settlements)
+        .groupBy(*columns)
+        .agg(*(measure.alias(name) for name, measure in summary.items()))
+        .unpivot(list(summary), list(columns), "column_name", "value")
+        .where(F.col("value").isNotNull())
+    )
+
+    def mean(values: Column) -> Column:
+        return F.sum(F.col("cases") * values) / F.sum("cases")
+
+    def covariance(first: Column, second: Column) -> Column:
+        return mean(first * second) - mean(first) * mean(second)
+
+    value, amount = F.col("value").cast("double"), F.col("amount")
+    fitted_slope = F.try_divide(covariance(value, amount), covariance(value, value))
+    slope = F.when(_varies("value"), fitted_slope).when(F.count("value") > 0, 0.0)
+    variance = mean(F.col("scatter")) + covariance(amount, amount)
+    explained = F.try_divide(slope * covariance(value, amount), variance)
     listed = local_frame(settlements.sparkSession, zip(columns), "column_name string")
-    flat_slope = F.when(F.count("value") > 0, 0.0)
-    slope = F.when(_varies("value"), F.regr_slope("amount", "value")).otherwise(flat_slope)
     return (
-        pairs.dropna()
-        .unionByName(listed, allowMissingColumns=True)
+        pairs.unionByName(listed, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            F.count("value").alias("cases"),
+            F.zeroifnull(F.sum("cases")).alias("cases"),
             slope.alias("slope"),
-            (F.avg("amount") - slope * F.avg("value")).alias("intercept"),
-            F.when(_varies("value") & _varies("amount"), F.regr_r2("amount", "value")).alias("r2"),
+            (mean(amount) - slope * mean(value)).alias("intercept"),
+            F.when(_varies("value") & (F.min("lowest") < F.max("highest")), explained).alias("r2"),
         )
     )
 
@@ -148,7 +171,8 @@ def settlement_benchmarks(settlements: DataFrame) -> DataFrame:
     """The mean and exact typical amounts at each `grain`: per model, per make and overall."""
     grains = F.expr("stack(3, 'model', make, model, 'make', make, NULL, 'all', NULL, NULL)")
     keys = ["grain", "make", "model"]
-    amounts = cases_having(settlements).select(grains.alias(*keys), "amount")
+    cases = materialize(cases_having(settlements).select("make", "model", "amount"))
+    amounts = cases.select(grains.alias(*keys), "amount")
     percents = {"p10_amount": 10, "median_amount": 50, "p90_amount": 90}
     typical = exact_quantiles(amounts, keys, "amount", percents)
     return typical.withColumnsRenamed({"count": "cases", "mean": "mean_amount"})

@@ -122,20 +122,21 @@ def encode_cases(
     levels = {column: sorted({row[column] for row in vehicles}) for column in LEVEL_PREFIXES}
     names = encoded_names(levels["make"], levels["model"], numerics)
 
-    entries, first_no = [], 0
+    first_no = 0
     for column, values in levels.items():
         schema = f"{column}_no int, {column} string"
         cases = lookup(cases, local_frame(spark, enumerate(values, first_no), schema), [column])
-        entries.append(f"struct({column}_no AS number, 1D AS value)")
         first_no += len(values)
-    for number, column in enumerate(numerics, first_no):
-        entries.append(f"struct({number} AS number, double({column}) AS value)")
-    non_zero = F.expr(f"filter(array({', '.join(entries)}), entry -> entry.value != 0)")
-    encoded = cases.withColumn("entries", non_zero).select(
+    left_out = -1
+    numeric_nos = (
+        F.when(F.col(column) != 0, number).otherwise(left_out)
+        for number, column in enumerate(numerics, first_no)
+    )
+    encoded = cases.select(
         "row_id",
         F.lit(len(names)).alias("feature_count"),
-        F.col("entries.number").alias("feature_nos"),
-        F.col("entries.value").alias("feature_values"),
+        F.array_remove(F.array("make_no", "model_no", *numeric_nos), left_out).alias("feature_nos"),
+        F.array_remove(F.array(F.lit(1.0), F.lit(1.0), *numerics), 0.0).alias("feature_values"),
         "amount",
     )
     return encoded, local_frame(spark, enumerate(names), "feature_no int, feature string")

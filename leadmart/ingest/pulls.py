@@ -11,7 +11,7 @@ from leadmart.operators.joins import flag_known, lookup
 from leadmart.operators.lineage import materialize
 from leadmart.operators.ranking import first_per_key
 from leadmart.operators.timeline import Timeline, max_before
-from leadmart.operators.walks import SMALL_GROUP, walked_nodes
+from leadmart.operators.walks import walked_nodes
 
 
 def page_cursors(pages: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def pull_counts(pages: DataFrame) -> DataFrame:
     )
 
 
-def cursor_chains(pages: DataFrame, short_pull: int = SMALL_GROUP) -> DataFrame:
+def cursor_chains(pages: DataFrame) -> DataFrame:
     """Follow each pull's cursors from its first page, to tell if it is complete, broken or a loop.
 
     Of several readable answers to one request, the last to land counts. `resume_after` is the
@@ -88,7 +88,7 @@ def cursor_chains(pages: DataFrame, short_pull: int = SMALL_GROUP) -> DataFrame:
     walked = F.col("walked")
     is_last = walked & F.isnull("next")
     walks = (
-        flag_known(links, walked_nodes(links, short_pull), "node", "walked")
+        flag_known(links, walked_nodes(links), "node", "walked")
         .unionByName(pages.select("pull_id"), allowMissingColumns=True)
         .groupBy("pull_id")
         .agg(

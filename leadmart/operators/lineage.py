@@ -19,8 +19,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but through Parquet files, so that Spark knows the result's true size.
 
-    Loops need this. A checkpoint inherits the size estimate of its plan, and every join multiplies
-    estimates, so that after a dozen passes merely computing one stalls the job.
+    A checkpoint inherits the size estimate of its plan, which may be far too high to broadcast it.
+    In a loop every join multiplies that estimate, until merely computing it stalls the job.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/leadmart-scratch-{uuid.uuid4().hex}"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmart.operators.joins import lookup
-from leadmart.operators.lineage import materialize
+from leadmart.operators.lineage import scratch_table
 from leadmart.operators.ranges import cut_points, sample_for_ranges, with_range_number
 
 
@@ -31,25 +31,23 @@ def exact_quantiles(
 ) -> DataFrame:
     """Each group's keys, `count`, `mean` and one column per entry of `percents`.
 
-    Equal values are counted first and the distinct ones cut into ranges. The counts per range
-    tell which range holds each quantile, and only those ranges are sorted. Null is a key like
-    any other; null values are skipped.
+    The values are cut into ranges. The counts per range tell which range holds each quantile, and
+    only the rows in those ranges are shuffled. Null is a key like any other; null values are
+    skipped. The rows are read several times, so they should be cheap to compute.
     """
-    counts = materialize(
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"))
-        .select(F.struct(F.lit(0).alias("_all"), *keys).alias("_group"), value, "_rows")
-    )
-    sample, per_range = sample_for_ranges(counts.select(F.col(value).cast("double")))
+    group = F.struct(F.lit(0).alias("_all"), *keys)
+    rows = rows.where(F.col(value).isNotNull()).select(group.alias("_group"), value)
+    sample, per_range = sample_for_ranges(rows.select(F.col(value).cast("double")))
     cuts = cut_points((point for (point,) in sample), per_range)
-    counts = with_range_number(counts, value, cuts, "_range")
+    rows = with_range_number(rows, value, cuts, "_range")
 
-    deciding = _deciding_ranges(counts, value, percents)
-    wanted = lookup(counts, deciding, ["_group", "_range"], "inner")
+    deciding = scratch_table(_deciding_ranges(rows, value, percents))
     within_range = F.sum("_rows").over(Window.partitionBy("_group", "_range").orderBy(value))
     return (
-        wanted.withColumn("_at_or_below", F.col("_below") + within_range)
+        lookup(rows, deciding, ["_group", "_range"], "inner")
+        .groupBy(*deciding.columns, value)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_at_or_below", F.col("_below") + within_range)
         .groupBy("_group")
         .agg(
             F.max("count").alias("count"),
@@ -60,7 +58,7 @@ def exact_quantiles(
     )
 
 
-def _deciding_ranges(counts: DataFrame, value: str, percents: Mapping[str, int]) -> DataFrame:
+def _deciding_ranges(rows: DataFrame, value: str, percents: Mapping[str, int]) -> DataFrame:
     """The ranges that hold a quantile, with the rows below them and their group's totals."""
     group = Window.partitionBy("_group")
     below, size, total = F.col("_below"), F.col("_size"), F.col("count")
@@ -69,11 +67,8 @@ def _deciding_ranges(counts: DataFrame, value: str, percents: Mapping[str, int])
         for percent in percents.values()
     )
     return (
-        counts.groupBy("_group", "_range")
-        .agg(
-            F.sum("_rows").alias("_size"),
-            F.sum(F.col(value).cast("double") * F.col("_rows")).alias("_sum"),
-        )
+        rows.groupBy("_group", "_range")
+        .agg(F.count("*").alias("_size"), F.sum(F.col(value).cast("double")).alias("_sum"))
         .withColumns(
             {
                 "_below": F.sum(size).over(group.orderBy("_range")) - size,

@@ -31,19 +31,21 @@ OLDEST_BAND = "91+"
 _HOURS_PER_WEEK = 7 * 24
 
 
-def team_performance(leads: DataFrame, owners: DataFrame) -> DataFrame:
+def team_performance(leads: DataFrame, owners: DataFrame, calendar: bool = False) -> DataFrame:
     """Leads, outcomes and mean days to conversion and response, with the owner's name and teams.
 
     The grain is creation instant, team, owner and channel. An owner id that has several rows
-    repeats its groups, once for each.
+    repeats its groups, once for each. Days are whole 24-hour periods, or with `calendar` the UTC
+    midnights crossed.
     """
+    days_between = calendar_days if calendar else elapsed_days
     groups = (
         _with_team(leads)
         .groupBy(*TEAM_KEYS)
         .agg(
             *_outcome_counts(),
-            F.avg(elapsed_days("created_at", "updated_at")).alias("avg_lead_conversion_time"),
-            F.avg("response_days").alias("avg_lead_response_time"),
+            F.avg(days_between("created_at", "updated_at")).alias("avg_lead_conversion_time"),
+            F.avg(days_between("created_at", "activity_at")).alias("avg_lead_response_time"),
         )
     )
     owner_details = owners.selectExpr(
@@ -69,10 +71,11 @@ def team_performance(leads: DataFrame, owners: DataFrame) -> DataFrame:
 
 def owner_scorecard(leads: DataFrame, owners: DataFrame) -> DataFrame:
     """Each owner's leads, outcomes and response time, ranked by conversions within the team."""
+    response_days = elapsed_days("created_at", "activity_at")
     totals = (
         _with_team(leads)
         .groupBy("team_id", "contact_owner_id")
-        .agg(*_outcome_counts(), F.avg("response_days").alias("avg_response_days"))
+        .agg(*_outcome_counts(), F.avg(response_days).alias("avg_response_days"))
     )
     team = Window.partitionBy("team_id")
     team_rate = F.sum("leads_converted").over(team) / F.sum("total_leads").over(team)
@@ -158,12 +161,11 @@ def response_quantiles(leads: DataFrame) -> DataFrame:
 
     The values are real response times whose rank is off by at most 0.05% of the team's leads.
     """
-    hours = hours_between("created_at", iso_time("last_activity_date"))
     shares = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
     quantiles = F.percentile_approx("hours", list(shares.values()), accuracy=2_000)
     return (
         _with_team(leads)
-        .withColumn("hours", hours)
+        .withColumn("hours", hours_between("created_at", "activity_at"))
         .groupBy("team_id")
         .agg(F.count("hours").alias("leads"), quantiles.alias("quantiles"))
         .where(F.col("leads") > 0)
@@ -172,9 +174,9 @@ def response_quantiles(leads: DataFrame) -> DataFrame:
 
 
 def _with_team(leads: DataFrame) -> DataFrame:
-    """The leads that belong to a team, with the whole days to their last sales activity."""
-    response_days = elapsed_days("created_at", iso_time("last_activity_date"))
-    return leads.where(F.col("team_id").isNotNull()).withColumn("response_days", response_days)
+    """The leads that belong to a team, with the instant of their last sales activity."""
+    in_team = leads.where(F.col("team_id").isNotNull())
+    return in_team.withColumn("activity_at", iso_time("last_activity_date"))
 
 
 def _outcome_counts() -> list[Column]:

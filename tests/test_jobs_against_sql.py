@@ -1,11 +1,12 @@
 """Every job whose result SQL can state is compared with that SQL, row for row."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from leadmart.sources.schemas import SCHEMAS
-from tests.support import EXPECTED_SQL, JOBS, assert_matches_sql, land
+from tests.support import EXPECTED_SQL, JOBS, assert_matches_sql, land, page, record
 
 # Without any settlements these still list their penalties and their published intercepts.
 ROWS_WITHOUT_INPUT = {"cross_validate_estimator": 5, "coefficient_drift": 2}
@@ -20,6 +21,22 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def long_pull_dir(spark, tmp_path_factory):
+    """A pull of 1,000 shuffled pages that loops back at the 900th, among pulls of one page."""
+    draw, pages = random.Random(0), []
+    for place, page_id in enumerate(draw.sample(range(2000), 2000)):
+        sent = record("a", f"20{draw.randrange(10, 99)}-01-01")
+        if place < 1000:
+            asked, onward = str(place) if place else None, str(place % 899 + 1)
+            pages.append(page(page_id, sent, pull_id=0, request_after=asked, after=onward))
+        else:
+            pages.append(page(page_id, sent, pull_id=place))
+    folder = tmp_path_factory.mktemp("long_pull")
+    land(folder, contact_pages=pages)
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def runs():
     """A pool for jobs and the results it has promised. One small job leaves most cores idle."""
@@ -58,6 +75,11 @@ def test_on_awkward_tables(run_on, awkward_dir, name):
     assert_matches_sql(run_on(awkward_dir), awkward_dir, EXPECTED_SQL[name])
 
 
+@pytest.mark.parametrize("name", ["follow_cursor_chains", "page_cursors", "pull_load_counts"])
+def test_on_one_very_long_pull(run_on, long_pull_dir, name):
+    assert_matches_sql(run_on(long_pull_dir), long_pull_dir, EXPECTED_SQL[name])
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(run_on, empty_dir, name):
     result = run_on(empty_dir)

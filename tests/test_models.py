@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from leadmart.contacts.current import latest_versions
 from leadmart.leads.checks import MalformedValueError
 from leadmart.leads.jobs import staged_leads
+from leadmart.leads.staging import current_leads
 from leadmart.plans.jobs import build_all_models
 from leadmart.plans.models import TABLES, register_views
 from leadmart.sources.declared import SourceError
 from leadmart.sources.warehouse import Warehouse
+from leadmart.teams.performance import team_performance
 from tests.support import (
     JOBS,
     arrow_table,
+    at,
     dicts,
     exported,
     frame,
@@ -129,6 +132,15 @@ def test_plain_counts_equal_distinct_counts_over_joined_owners(spark, awkward_di
     ]
 
 
+def test_the_team_table_can_count_calendar_days(spark):
+    values = {"crm_team_id": "t", "hs_last_sales_activity_date": "2024-01-02"}
+    row = version("a", "2024-01-03T01:00:00", 1, createdat=at("2024-01-01T23:00:00"), **values)
+    inputs = current_leads(frame(spark, "contact_versions", [row])), frame(spark, "owners", [])
+    means = "avg_lead_conversion_time", "avg_lead_response_time"
+    assert tuples(team_performance(*inputs), *means) == [(1, 0)]
+    assert tuples(team_performance(*inputs, calendar=True), *means) == [(2, 1)]
+
+
 def test_click_conversions_are_exported_as_they_are_returned(spark, awkward_dir, warehouse_dir):
     conversions = JOBS["click_conversion_export"](spark, awkward_dir, warehouse_dir)
     files = exported(warehouse_dir, "click_conversions")
