@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadmart.functions.numbers import truncated_quotient
 from leadmart.functions.times import (
+    calendar_days,
     elapsed_days,
     hours_between,
     iso_time,
