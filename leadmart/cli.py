@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from leadmart.catalog import Job, all_jobs
+from leadmart.leads.checks import MalformedValueError
 from leadmart.plans.models import TABLES, VIEWS
 from leadmart.session import build_session
 from leadmart.sources.declared import SourceError
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     }
     try:
         rows = given.job(build_session(given.master), given.sources, given.warehouse, **options)
-    except SourceError as error:
+    except (SourceError, MalformedValueError) as error:
         parser.exit(1, f"{error}\n")
     if given.output:
         rows.write.parquet(given.output)

@@ -55,12 +55,11 @@ def missing_value_report(
 def holdout_split(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the complete settlements as a training table of about 80% and a test table."""
+    """Store the complete settlements in a training folder of about 80% and a test folder."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     cases = with_holdout_split(_complete_settlements(warehouse))
-    train = warehouse.table("settlements_train").replace(_side(cases, "train"))
-    test = warehouse.table("settlements_test").replace(_side(cases, "test"))
-    return train.union(test).select("row_id", "case_id", "amount", "split_bucket", "split_name")
+    split = warehouse.table("settlement_split").replace(cases, partition_by=["split_name"])
+    return split.select("row_id", "case_id", "amount", "split_bucket", "split_name")
 
 
 def encode_features(

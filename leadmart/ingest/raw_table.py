@@ -64,6 +64,8 @@ def count_inserted(appended: DataFrame) -> int:
 def listed_properties(catalogue: DataFrame) -> list[str]:
     """The names in the property catalogue. They become columns, which bounds their number."""
     rows = collect_at_most(catalogue.select("property_name").dropna(), MAX_COLUMNS, "properties")
+    if not rows:
+        log.warning("The property catalogue is empty; fetching it may have failed")
     return sorted({row.property_name for row in rows})
 
 

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from leadmart.operators.joins import lookup
 from leadmart.operators.lineage import scratch_table
-from leadmart.operators.ranges import cut_points, sample_for_ranges, with_range_number
+from leadmart.operators.ranges import (
+    cut_points,
+    sample_for_ranges,
+    shuffle_tasks,
+    with_range_number,
+)
 
 
 def quantile_columns(
@@ -37,8 +42,8 @@ def exact_quantiles(
     """
     group = F.struct(F.lit(0).alias("_all"), *keys)
     rows = rows.where(F.col(value).isNotNull()).select(group.alias("_group"), value)
-    sample, per_range = sample_for_ranges(rows.select(F.col(value).cast("double")))
-    cuts = cut_points((point for (point,) in sample), per_range)
+    sample = sample_for_ranges(rows.select(F.col(value).cast("double")))
+    cuts = cut_points((point for (point,) in sample), shuffle_tasks(rows))
     rows = with_range_number(rows, value, cuts, "_range")
 
     deciding = scratch_table(_deciding_ranges(rows, value, percents))

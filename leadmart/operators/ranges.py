@@ -23,17 +23,16 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
 
 
-def sample_for_ranges(rows: DataFrame) -> tuple[list[Row], int]:
-    """A uniform sample that does not grow with the data, and how much of it fills one range."""
-    ranges = shuffle_tasks(rows) * RANGES_PER_TASK
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(rows.count(), 1))
-    sample = rows.sample(fraction=fraction, seed=0).collect()
-    return sample, max(1, len(sample) // ranges)
+def sample_for_ranges(rows: DataFrame) -> list[Row]:
+    """A uniform sample whose size follows from the number of tasks, not from the data."""
+    wanted = shuffle_tasks(rows) * RANGES_PER_TASK * SAMPLES_PER_RANGE
+    return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0).collect()
 
 
-def cut_points(sampled: Iterable[float | None], per_range: int) -> list[float]:
-    """Ascending cut points with about `per_range` of the sampled values between neighbours."""
+def cut_points(sampled: Iterable[float | None], tasks: int) -> list[float]:
+    """Ascending cut points that part the sampled values evenly into ranges for so many tasks."""
     values = sorted(value for value in sampled if value is not None and math.isfinite(value))
+    per_range = max(1, len(values) // (tasks * RANGES_PER_TASK))
     return sorted(set(values[per_range::per_range]))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from leadmart.functions.text import ColumnOrName, as_column
 from leadmart.operators.lineage import materialize
 from leadmart.operators.ranges import (
-    RANGES_PER_TASK,
+    SAMPLES_PER_RANGE,
     cut_points,
     sample_for_ranges,
     shuffle_tasks,
@@ -205,7 +205,9 @@ class Timeline:
 
 def _find_hot_keys(rows: DataFrame, key: str, position: str) -> tuple[list, list[float]]:
     """The keys with more than one task's share of the rows, and cut points for their positions."""
-    sample, per_range = sample_for_ranges(rows.select(key, F.col(position).cast("double")))
+    sample = sample_for_ranges(rows.select(key, F.col(position).cast("double")))
+    tasks = shuffle_tasks(rows)
+    share = max(len(sample) / tasks, SAMPLES_PER_RANGE)
     sizes = Counter(value for value, _ in sample if value is not None)
-    hot = {value for value, size in sizes.items() if size > per_range * RANGES_PER_TASK}
-    return sorted(hot), cut_points((point for value, point in sample if value in hot), per_range)
+    hot = {value for value, size in sizes.items() if size > share}
+    return sorted(hot), cut_points((point for value, point in sample if value in hot), tasks)

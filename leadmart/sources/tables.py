@@ -120,23 +120,25 @@ class Table:
         else:
             self._add(precedence.winners(rows), batch, pending=precedence)
 
-    def replace(
-        self, rows: DataFrame, batch: Batch | None = None, hidden: Sequence[str] = ()
-    ) -> DataFrame:
-        """Make `rows` the whole table and return them as stored.
-
-        `hidden` columns are stored and returned, but do not become columns of the table.
-        """
-        return self.prepare_replacement(rows, batch, hidden)()
+    def replace(self, rows: DataFrame, batch: Batch | None = None, **options) -> DataFrame:
+        """Make `rows` the whole table and return them as stored; see `prepare_replacement`."""
+        return self.prepare_replacement(rows, batch, **options)()
 
     def prepare_replacement(
-        self, rows: DataFrame, batch: Batch | None = None, hidden: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        *,
+        hidden: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> Callable[[], DataFrame]:
         """Write the rows of a `replace` now, and return the quick step that publishes them.
 
         Tables that belong together can so be written first and then switched one after another.
+        `hidden` columns are stored and returned, but do not become columns of the table. A table
+        that is never appended to may get a subfolder for each value of `partition_by`.
         """
-        part = self._write(rows)
+        part = self._write(rows, partition_by)
         schema = StructType([column for column in rows.schema if column.name not in hidden])
 
         def publish() -> DataFrame:
@@ -174,9 +176,9 @@ class Table:
         small, large = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
         return [*large, self._write(self._scan(self.schema, small))]
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"data/{unique_name()}"
-        rows.write.parquet(self.folder.child(part))
+        rows.write.partitionBy(*partition_by).parquet(self.folder.child(part))
         return part
 
     def _latest_commit(self) -> Commit:

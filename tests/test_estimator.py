@@ -1,6 +1,7 @@
 """The fits, against dense least squares over the very same rows."""
 
 import hashlib
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,16 +13,7 @@ from leadmart.estimator.features import STANDARD_NUMERICS, WIDE_NUMERICS
 from leadmart.estimator.fitting import fit
 from leadmart.sources.schemas import NUMERIC_TITLES
 from leadmart.vehicles.expected_sql import NORMALIZE_VEHICLES
-from tests.support import (
-    assert_same_rows,
-    dicts,
-    exported,
-    land,
-    run_sql,
-    source_rows,
-    stored,
-    tuples,
-)
+from tests.support import assert_same_rows, dicts, exported, land, run_sql, source_rows, tuples
 
 
 class DenseFit:
@@ -209,7 +201,8 @@ def test_drift_compares_each_set_with_a_refit_of_its_own_features(spark, folder,
 def test_both_sides_of_the_split_are_stored_whole(spark, folder, complete, warehouse_dir):
     jobs.holdout_split(spark, folder, warehouse_dir)
     for is_test, cases in complete.groupby("is_test"):
-        table = stored(spark, warehouse_dir, "settlements_test" if is_test else "settlements_train")
+        [side] = Path(warehouse_dir).rglob("split_name=test" if is_test else "split_name=train")
+        table = spark.read.parquet(str(side))
         assert set(table.columns) >= set(source_rows(folder, "settlements").column_names)
         assert tuples(table, "row_id") == list(zip(sorted(cases.row_id)))
 

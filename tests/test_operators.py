@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from leadmart.operators import sizing, timeline
 from leadmart.operators.as_of import join_as_of
 from leadmart.operators.graphs import connected_components
 from leadmart.operators.joins import flag_known, lookup
+from leadmart.operators.lineage import materialize, scratch_table
 from leadmart.operators.quantiles import exact_quantiles
 from leadmart.operators.similar_text import join_similar
 from leadmart.operators.sizing import TooManyRowsError, collect_at_most, local_frame
@@ -211,6 +213,15 @@ def test_flagging_never_multiplies_rows(spark):
     assert tuples(flagged) == [(None, False), ("a", True), ("b", False)]
 
 
+@pytest.mark.parametrize("keep", [materialize, scratch_table])
+def test_intermediate_results_lie_in_the_shared_folder(spark, keep):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    kept = keep(spark.range(3).selectExpr("java_method('java.util.UUID', 'randomUUID') AS token"))
+    assert set(shared.rglob("part-*")) - before
+    assert tuples(kept) == tuples(kept.select("token"))
+
+
 def test_collecting_too_much_fails_instead_of_truncating(spark):
     assert len(collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(TooManyRowsError, match="more than 2 things"):
