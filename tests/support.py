@@ -88,7 +88,10 @@ def land(source_dir, **sources):
         folder = Path(source_dir, f"{name}.parquet")
         folder.mkdir(exist_ok=True)
         table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-        pq.write_table(table, folder / f"part-{next(_file_numbers):05d}.parquet")
+        # A running stream must never see a file that is only half written.
+        draft = folder / "_draft"
+        pq.write_table(table, draft)
+        draft.rename(folder / f"part-{next(_file_numbers):05d}.parquet")
 
 
 def source_rows(source_dir, name):

@@ -1,6 +1,8 @@
 """Streams give the batch result, whatever the batches, their order and the stops in between."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,7 +17,10 @@ from tests.support import (
     EXPECTED_SQL,
     JOBS,
     assert_matches_sql,
+    catalogue,
     land,
+    page,
+    record,
     run_sql,
     source_rows,
     stop_before_commit,
@@ -104,3 +109,24 @@ def test_a_stream_can_start_before_its_first_file(spark, source_dir, warehouse_d
         land(source_dir, contact_versions=[version("a", updated, load_seq, message=updated)])
     jobs.stream_current_contacts(spark, source_dir, warehouse_dir, pace=FILE_BY_FILE)
     assert tuples(stored(spark, warehouse_dir, "live_contacts"), "message") == [("2025-01-02",)]
+
+
+def test_a_running_stream_takes_up_new_pages_and_new_properties(spark, source_dir, warehouse_dir):
+    def arrive(page_id, name):
+        land(source_dir, contact_properties=catalogue(name))
+        land(source_dir, contact_pages=[page(page_id, record("a", colour="red", doors="4"))])
+
+    arrive(1, "colour")
+    with ThreadPoolExecutor(1) as pool:
+        arguments = spark, source_dir, warehouse_dir
+        job = pool.submit(jobs.stream_load_pages, *arguments, pace=Pace(every="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrive(2, "doors")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result(), "page_id", "filled") == [(1, 1), (2, 2)]
