@@ -2,10 +2,12 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leadmart.functions.text import escape_glob
-from leadmart.session import shared_folder
+from leadmart.session import shared_folder, temporary_setting
+
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -16,13 +18,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path inside the cluster's shared folder."""
+    return f"{shared_folder(spark)}/leadmart-scratch-{uuid.uuid4().hex}"
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but through Parquet files, so that Spark knows the result's true size.
 
     A checkpoint inherits the size estimate of its plan, which may be far too high to broadcast it.
     In a loop every join multiplies that estimate, until merely computing it stalls the job.
+    Readers of the table skip the columns they do not need, and Spark releases the shuffle files
+    that led to it as soon as it is written.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/leadmart-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    folder = scratch_folder(spark)
+    with temporary_setting(spark, _RELEASE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))

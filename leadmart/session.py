@@ -1,7 +1,8 @@
 """The Spark session that the jobs are tuned for, and its shared scratch space."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,17 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of Spark's runtime settings another value for the length of a block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
