@@ -1,10 +1,13 @@
-"""An exact edit-distance join that does not compare every text with every name."""
+"""Exact edit-distance joins that do not compare every text with every name."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.operators.sizing import fits_broadcast
 
+# So many characters at the end of a text decide which names it is measured against.
+_ENDING = 10
+
 
 def join_similar(
     texts: DataFrame, text: str, names: DataFrame, name: str, max_distance: int
@@ -40,6 +43,37 @@ def join_similar(
     )
 
 
+def join_similar_endings(
+    texts: DataFrame, text: str, names: DataFrame, name: str, max_distance: int
+) -> DataFrame:
+    """The pairs of `join_similar`, for two growing sides whose texts often begin alike.
+
+    There, all that share a first piece, such as the vehicles of one make, would meet. Here two
+    rows meet only if deleting up to `max_distance` characters from each one's ending makes the
+    endings equal, as it does for every near pair (Bocek, Hunt and Stiller, "Fast similarity search
+    in large dictionaries", 2007). A pair appears once per way of doing so.
+    """
+    probes = texts.withColumn("_key", F.explode(_shortened_endings(text, max_distance)))
+    index = names.withColumn("_key", F.explode(_shortened_endings(name, max_distance)))
+    return (
+        probes.join(index.hint("merge"), "_key")
+        .withColumn("edit_distance", F.levenshtein(text, name, max_distance))
+        .where(F.col("edit_distance") >= 0)
+        .select(*texts.columns, *names.columns, "edit_distance")
+    )
+
+
+def _shortened_endings(column: str, deletions: int) -> Column:
+    def shortened(ending: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(ending) + 1)
+        return F.transform(places, lambda place: F.overlay(ending, F.lit(""), place, 1))
+
+    endings = F.array(F.right(column, F.lit(_ENDING)))
+    for _ in range(deletions):
+        endings = F.array_distinct(F.flatten(F.transform(endings, shortened)))
+    return endings
+
+
 def _placements(max_distance: int) -> list[tuple[int, int, int]]:
     """How much longer the name may be, and how far each piece may then have moved in it.
 

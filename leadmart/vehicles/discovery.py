@@ -1,29 +1,32 @@
 """Finding vehicles that the lookup table does not know under any spelling.
 
-Free texts are reduced to a core of letters and digits, without a leading year or a trailing
-note. The makes and models typed beside them then propose names, proposals that are only a slip
-away from a better attested vehicle are dropped, and every core joins the nearest vehicle, known
-or new. What ends up with a new vehicle is a line to add to the lookup.
+Free texts are reduced to a core of letters and digits, without whatever the evidence shows to be
+a year or a note. The makes and models typed beside them, or else their own words, then propose
+names. Proposals that are only a slip away from a better attested vehicle are dropped, and every
+core joins the nearest vehicle, known or new. What ends up with a new vehicle is a line to add to
+the lookup.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmart.functions.text import ColumnOrName, folded, is_filled
+from leadmart.functions.text import ColumnOrName, folded, is_filled, struct_of
 from leadmart.operators.joins import lookup
 from leadmart.operators.lineage import materialize
 from leadmart.operators.ranking import first_per_key
-from leadmart.operators.similar_text import join_similar
+from leadmart.operators.similar_text import join_similar_endings
 from leadmart.vehicles.lookup_table import known_entries
 
 # Two swapped letters count as two edits.
 MAX_TYPO_DISTANCE = 2
 # A name whose text and typed columns agree this often is real, even if it resembles another.
 CONFIRMING_CASES = 3
+# A text with this many cases names a vehicle by itself, even if its make is unknown.
+FREQUENT_CASES = 10
 
-_YEAR_OR_NOTE = r"(?s)\A\s*(?:19|20)\d\d\s+(?=\S)|\s+-\s.*"
+_YEAR = r"(?<![\p{L}\p{N}])(?:19|20)\d\d(?![\p{L}\p{N}])"
+_DASH = r"\s+-\s"
 _LETTERS_PER_UNAIDED_EDIT = 5
-_MAX_WORDS_IN_MAKE = 3
 
 
 def discover_vehicles(cases: DataFrame, vehicle_lookup: DataFrame) -> DataFrame:
@@ -34,9 +37,8 @@ def discover_vehicles(cases: DataFrame, vehicle_lookup: DataFrame) -> DataFrame:
     """
     known = materialize(known_entries(vehicle_lookup))
     sightings = materialize(_sightings(cases, known))
-    known_names = _names(known, F.array(_core(_without_extras("entry")))).withColumn(
-        "is_new", F.lit(False)
-    )
+    entry_cores = F.array(_core("entry"), _core(F.regexp_replace("entry", _YEAR, "")))
+    known_names = _names(known, entry_cores).withColumn("is_new", F.lit(False))
     new_vehicles = materialize(_drop_misspelt(_proposals(sightings), known_names))
     names = known_names.unionByName(
         _names(new_vehicles, F.array("core")).withColumn("is_new", F.lit(True))
@@ -54,54 +56,101 @@ def discover_vehicles(cases: DataFrame, vehicle_lookup: DataFrame) -> DataFrame:
     )
 
 
-def _sightings(cases: DataFrame, known: DataFrame) -> DataFrame:
-    """Cases per `entry` and per vehicle that was `named` for it, with the cores of both.
+def _vehicle_texts(cases: DataFrame, known: DataFrame) -> DataFrame:
+    """Cases per entry and typed name, with the `text` and `core` that stand for the vehicle.
 
-    The name is what was typed into the make and model columns. If either is empty, it is read
-    from a text that starts with a known make. Known makes take the lookup's spelling.
+    A dash may open a note or be part of the name, and four digits may be a year or a model. So the
+    entry is tried up to each dash and whole, with and without its years. The best reading is one
+    that resembles the typed name, then one that is some vehicle's name, then the longest one
+    without a year that recurs, and else the shortest.
     """
-    entries = (
-        cases.groupBy("vehicle_entry", "make", "model")
+    entry = ["vehicle_entry", "make", "model"]
+    parts = F.split("vehicle_entry", _DASH)
+    up_to_dash = F.transform(parts, lambda _, n: F.array_join(F.slice(parts, 1, n + 1), " "))
+    years = (rf"\A\s*{_YEAR}", rf"{_YEAR}\W*\z", _YEAR)
+    variants = F.array("text", *(F.regexp_replace("text", year, "") for year in years))
+    readings = materialize(
+        cases.groupBy(*entry)
         .agg(F.count("*").alias("cases"))
-        .withColumn("words", F.split(F.trim(_without_extras("vehicle_entry")), r"\s+"))
         .withColumn("is_typed", is_filled(_core("make")) & is_filled(_core("model")))
+        .select("*", F.posexplode(up_to_dash).alias("dashes", "text"))
+        .withColumn("text", F.explode(F.array_distinct(variants)))
+        .withColumn("core", _core("text"))
+        .where(F.col("core") != "")
     )
 
-    def reading(make: Column, model: Column) -> Column:
-        return F.struct(make.alias("make_text"), model.alias("model_text"))
+    full_name = _core(F.concat("make", "model"))
+    vehicles = known.unionByName(readings.where("is_typed"), allowMissingColumns=True)
+    evidence = (
+        readings.select("core", "cases")
+        .unionByName(vehicles.select(full_name.alias("core")), allowMissingColumns=True)
+        .groupBy("core")
+        .agg(
+            F.bool_or(F.isnull("cases")).alias("is_name"),
+            (F.sum("cases") >= CONFIRMING_CASES).alias("recurs"),
+        )
+    )
+    distances = (F.levenshtein("core", n, MAX_TYPO_DISTANCE) for n in (full_name, _core("model")))
+    slips = F.when(F.col("is_typed"), F.least(*(F.nullif(d, F.lit(-1)) for d in distances)))
+    likeliest = [
+        slips.asc_nulls_last(),
+        F.desc("is_name"),
+        F.col("text").rlike(_YEAR),
+        F.when(F.col("recurs"), F.col("dashes")).desc_nulls_last(),
+        *map(F.col, ["dashes", "text"]),
+    ]
+    return first_per_key(lookup(readings, evidence, ["core"]), entry, likeliest)
 
-    def words(start: int, count: Column | int) -> Column:
-        return F.array_join(F.slice("words", start, count), " ")
 
-    splits = (
-        reading(words(1, count), words(count + 1, F.size("words")))
-        for count in range(1, _MAX_WORDS_IN_MAKE + 1)
-    )
-    typed = F.array(reading(F.trim("make"), F.trim("model")))
-    readings = entries.select(
-        "*", F.inline(F.when(F.col("is_typed"), typed).otherwise(F.array(*splits)))
-    ).withColumn("make_core", _core("make_text"))
+def _sightings(cases: DataFrame, known: DataFrame) -> DataFrame:
+    """Cases per `entry` and per vehicle that was `named` for it, with the cores of both.
+
+    The name is what was typed into the make and model columns. If either is empty, it is read
+    from a text that starts with a known make, of however many words. Failing that, a frequent
+    text is named by its first word and the rest. Known makes take the lookup's spelling.
+    """
+    entries = materialize(_vehicle_texts(cases, known))
+    frequency = entries.groupBy("core").agg((F.sum("cases") >= FREQUENT_CASES).alias("is_frequent"))
     makes = known.groupBy(_core("make").alias("make_core")).agg(
         F.min_by("make", "line_no").alias("known_make")
     )
+    # A make has no more words than letters.
+    most_words = makes.agg(F.max(F.length("make_core"))).first()[0] or 1
 
-    is_usable = F.col("is_typed") | (F.isnotnull("known_make") & (_core("model_text") != ""))
-    named = F.struct(
-        F.coalesce("known_make", "make_text").alias("make"), F.col("model_text").alias("model")
-    )
+    def reading(make: Column, model: Column) -> Column:
+        return F.struct(make.alias("make_text"), model.alias("model_text"))
+
+    def split_after(_: Column, last: Column) -> Column:
+        make, model = F.slice("words", 1, last + 1), F.slice("words", last + 2, F.size("words"))
+        return reading(F.array_join(make, " "), F.array_join(model, " "))
+
+    words = F.filter(F.split("text", r"\s+"), lambda word: _core(word) != "")
+    splits = F.transform(F.slice("words", 1, most_words), split_after)
+    typed = F.array(reading(F.trim("make"), F.trim("model")))
+    options = F.posexplode(F.when(F.col("is_typed"), typed).otherwise(splits))
+    readings = (
+        lookup(entries, frequency, ["core"])
+        .withColumn("words", words)
+        .select("*", options.alias("split_no", "reading"))
+        .withColumn("make_core", _core("reading.make_text"))
+    )
+
+    has_make = F.isnotnull("known_make") | (F.col("is_frequent") & (F.col("split_no") == 0))
+    is_usable = F.col("is_typed") | (has_make & (_core("reading.model_text") != ""))
+    make = F.coalesce("known_make", "reading.make_text")
+    named = struct_of(make=make, model="reading.model_text")
     return (
         lookup(readings, makes, ["make_core"])
-        .groupBy("vehicle_entry", "make", "model", "cases", "is_typed")
-        .agg(F.max(F.when(is_usable, named)).alias("named"))
+        .groupBy("vehicle_entry", "make", "model", "core", "cases", "is_typed")
+        .agg(F.max_by(named, F.when(is_usable, F.col("split_no"))).alias("named"))
         .select(
             folded("vehicle_entry").alias("entry"),
-            _core(_without_extras("vehicle_entry")).alias("core"),
+            "core",
             "named",
             _core(F.concat("named.make", "named.model")).alias("named_core"),
             "is_typed",
             "cases",
         )
-        .where(F.col("core") != "")
     )
 
 
@@ -156,7 +205,7 @@ def _drop_misspelt(proposals: DataFrame, known_names: DataFrame) -> DataFrame:
     spellings = proposals.withColumn("spelling", F.explode(F.array("core", "named_core")))
     outranks = F.isnull("rival_standing") | (F.col("rival_standing") > standing)
     is_same = (F.col("edit_distance") == 0) | (_core("model") == _core("rival_model"))
-    beaten = join_similar(spellings, "spelling", rivals, "name", MAX_TYPO_DISTANCE).where(
+    beaten = join_similar_endings(spellings, "spelling", rivals, "name", MAX_TYPO_DISTANCE).where(
         outranks & (is_same | (~F.col("is_confirmed") & _is_plausible_slip()))
     )
     return proposals.join(beaten.select("named_core"), "named_core", "left_anti")
@@ -172,7 +221,7 @@ def _nearest_vehicles(sightings: DataFrame, names: DataFrame) -> DataFrame:
         [F.desc("typed"), F.col("named_model")],
     )
     agrees = F.col("named_model").eqNullSafe(_core("model"))
-    near = join_similar(cores, "core", names, "name", MAX_TYPO_DISTANCE)
+    near = join_similar_endings(cores, "core", names, "name", MAX_TYPO_DISTANCE)
     likeliest = [~agrees, *map(F.col, ["edit_distance", "is_new", "make", "model"])]
     return first_per_key(near.where(agrees | _is_plausible_slip()), ["core"], likeliest).select(
         "core", "make", "model", "edit_distance", "is_new"
@@ -186,10 +235,6 @@ def _names(vehicles: DataFrame, other_names: Column) -> DataFrame:
     return vehicles.select("make", "model", name.alias("name"))
 
 
-def _without_extras(entry: ColumnOrName) -> Column:
-    return F.regexp_replace(entry, _YEAR_OR_NOTE, "")
-
-
 def _core(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "")
 
