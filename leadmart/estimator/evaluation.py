@@ -1,17 +1,18 @@
 """How good estimates are: against held-out cases, across folds, over the years and by feature."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.estimator.features import (
+    MISSING_LEVEL,
     STANDARD_NUMERICS,
     WIDE_NUMERICS,
     cases_having,
     plain_coefficients,
 )
-from leadmart.estimator.fitting import fit_with_missing_levels
 from leadmart.estimator.moments import case_moments, collect_moments
 from leadmart.estimator.scoring import estimate, estimate_by_set, estimate_with_each
 from leadmart.estimator.solver import LinearModel, solve
@@ -105,15 +106,40 @@ def backtest(settlements: DataFrame, published: Mapping[str, LinearModel]) -> Da
 
 
 def coefficient_drift(settlements: DataFrame, published: Mapping[str, LinearModel]) -> DataFrame:
-    """Refit every set with its own year and flags, and compare the two feature by feature.
+    """The smallest `change` to each set that makes it a least-squares fit of today's settlements.
 
-    A make or model that only one side has is null on the other, and so is its `change`. Published
-    features that name nothing about a case have no effect on estimates and are not listed.
+    Many coefficient tables give the same estimates, so two separate fits can differ without any
+    drift. Instead, each set's own errors are fitted, with its own year and flags, and all sets in
+    one pass. Cases without a make or a model count only for a set that has a level for them.
+
+    A level that no case has is not `refitted`, one that the set lacks was not `published`, and
+    neither has a `change`. Features that name nothing about a case are not listed.
     """
+    numerics = [c for c in WIDE_NUMERICS if any(c in model.slopes for model in published.values())]
+
+    def in_sets(having: Callable[[LinearModel], bool]) -> Column:
+        return F.col("set_name").isin([name for name, model in published.items() if having(model)])
+
+    def if_used(column: str) -> Column:
+        return F.when(in_sets(lambda model: column in model.slopes), F.col(column)).otherwise(0)
+
+    errors = (
+        estimate_by_set(cases_having(settlements), published)
+        .where(F.isnotnull("estimate"))
+        .where(F.isnotnull("make") | in_sets(lambda model: MISSING_LEVEL in model.makes))
+        .where(F.isnotnull("model") | in_sets(lambda model: MISSING_LEVEL in model.models))
+        .fillna(MISSING_LEVEL, ["make", "model"])
+        .withColumn("amount", F.col("amount") - F.col("estimate"))
+        .withColumns({column: if_used(column) for column in numerics})
+    )
+    moments = collect_moments(case_moments(errors, numerics, by=["set_name"]))
+
     rows = []
     for set_name, model in published.items():
+        shift = solve([row for row in moments if row.set_name == set_name], numerics)
+        shift = shift and replace(shift, slopes={c: shift.slopes[c] for c in model.slopes})
         old = dict(plain_coefficients(model))
-        new = dict(plain_coefficients(fit_with_missing_levels(settlements, list(model.slopes))))
+        new = {name: old.get(name, 0.0) + step for name, step in plain_coefficients(shift)}
         rows += [(set_name, feature, old.get(feature), new.get(feature)) for feature in old | new]
     schema = "set_name string, feature string, published double, refitted double"
     compared = local_frame(settlements.sparkSession, rows, schema)

@@ -186,18 +186,42 @@ def test_the_robust_fit_is_close_to_the_best_possible(spark, folder, complete):
     assert objective(np.array([found[name] for name in layout.named()])) < objective(best) * 1.00001
 
 
-def test_drift_compares_each_set_with_a_refit_of_its_own_features(spark, folder, paid):
+def test_a_set_plus_its_drift_is_a_least_squares_fit(spark, folder, paid):
     drift = jobs.coefficient_drift(spark, folder).toArrow().to_pandas().set_index("feature")
     for set_name, numerics in {"encoded": STANDARD_NUMERICS, "plain": WIDE_NUMERICS}.items():
-        cases = paid.dropna(subset=list(numerics)).fillna({"make": "nan", "model": "nan"})
-        refitted = drift[drift.set_name == set_name].refitted.dropna().to_dict()
-        assert refitted == pytest.approx(DenseFit(cases, numerics).named("", ""), abs=1e-4)
+        own = drift[drift.set_name == set_name]
+        had = own.published.dropna().index
+        null_levels = {name: "nan" for name in ("make", "model") if f"{name.title()}_nan" in had}
+        cases = paid.fillna(null_levels).dropna(subset=["make", "model", *numerics])
+        dense = DenseFit(cases, numerics)
+        assert set(own.refitted.dropna().index) == set(dense.named("", ""))
+        intercept, *weights = own.refitted[list(dense.named("", ""))]
+        estimates = intercept + dense.matrix(cases) @ weights
+        assert estimates == pytest.approx(dense.predict(cases), abs=1e-4)
     published = source_rows(folder, "coefficient_sets").to_pandas()
     about_cases = published[published.feature != "Colour"]
     assert drift.published.sum() == pytest.approx(about_cases.coefficient.sum())
     np.testing.assert_array_equal(drift.change, drift.refitted - drift.published)
 
 
+def test_there_is_no_drift_if_amounts_follow_the_published_set(spark, source_dir):
+    makes, models = {"A": 300, "B": -100, "Absent": -200}, {"x": 40, "y": 10, "z": -50}
+    published = {"Intercept": -3000, "remainder__Year": 2}
+    published |= {f"cat__Make_{name}": effect for name, effect in makes.items()}
+    published |= {f"cat__Model_{name}": effect for name, effect in models.items()}
+    cases = [
+        {"make": make, "model": model, "model_year": year}
+        | {"amount": -3000 + 2 * year + makes.get(make, 999) + models[model]}
+        for make, model in [("A", "x"), ("A", "y"), ("B", "z"), (None, "x")]
+        for year in (2018, 2021)
+    ]
+    rows = [{"set_name": "encoded", "feature": f, "coefficient": c} for f, c in published.items()]
+    land(source_dir, settlements=cases, coefficient_sets=rows)
+    changes = dict(tuples(jobs.coefficient_drift(spark, source_dir), "feature", "change"))
+    assert changes.pop("Make_Absent") is None
+    assert list(changes.values()) == pytest.approx([0] * 7, abs=1e-6)
+
+
 def test_both_sides_of_the_split_are_stored_whole(spark, folder, complete, warehouse_dir):
     jobs.holdout_split(spark, folder, warehouse_dir)
     for is_test, cases in complete.groupby("is_test"):
