@@ -14,7 +14,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from leadmart.functions.text import is_filled, struct_of
 from leadmart.functions.times import iso_time
-from leadmart.operators.sizing import spread
 
 MODIFIED_PROPERTY = "hs_lastmodifieddate"
 ALL_PROPERTIES = MapType(StringType(), StringType())
@@ -42,8 +41,6 @@ _UP_TO_BARE_VALUE = rf'\G((?:{_STRING}|[^"\-0-9tf]++)*+)(true|false|{_NUMBER})(?
 _STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}\.\d[1-9]?)"
 _UNSTABLE_VALUE = rf":\s*+(?={_NUMBER}{_VALUE_END})(?!{_STABLE_NUMBER}{_VALUE_END})"
 
-_STORED_BYTES_PER_TASK = 256 << 10
-
 
 def named_properties(names: Iterable[str]) -> StructType:
     """The schema that reads just these properties, by exact name, and skips all others."""
@@ -74,10 +71,8 @@ def parse_pages(
     readable = F.isnull("_parsed.corrupt") & end[_MARKER].isNotNull() & page["results"].isNotNull()
     content = struct_of(results=page["results"], next_after=page["paging"]["next"]["after"])
     # A generator keeps the optimizer from copying the parse into later filters.
-    return (
-        spread(pages, "page_id", _STORED_BYTES_PER_TASK)
-        .withColumn("_parsed", parsed)
-        .select(*pages.columns, F.inline_outer(F.when(readable, F.array(content))))
+    return pages.withColumn("_parsed", parsed).select(
+        *pages.columns, F.inline_outer(F.when(readable, F.array(content)))
     )
 
 

@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 # Several ranges share a task, so that hashing them to partitions still spreads the rows evenly.
 RANGES_PER_TASK = 4
 SAMPLES_PER_RANGE = 32
-# This keeps the sample to about a million values, as for Spark's own range partitioning.
-MAX_TASKS = 8_000
+# As for Spark's own range partitioning, the sample stays within about a million values.
+MAX_SAMPLE = 1 << 20
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
-    """How many tasks to balance for: the session's shuffle width, up to `MAX_TASKS`."""
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
+    """How many tasks to balance for: the session's shuffle width."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def sample_for_ranges(rows: DataFrame) -> list[Row]:
     """A uniform sample whose size follows from the number of tasks, not from the data."""
-    wanted = shuffle_tasks(rows) * RANGES_PER_TASK * SAMPLES_PER_RANGE
+    wanted = min(shuffle_tasks(rows) * RANGES_PER_TASK * SAMPLES_PER_RANGE, MAX_SAMPLE)
     return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0).collect()
 
 

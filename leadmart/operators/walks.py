@@ -1,61 +1,46 @@
 """Following chains of pointers, however long they are."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.operators.joins import lookup
-from leadmart.operators.lineage import materialize, scratch_table
-
-SMALL_GROUP = 512
+from leadmart.operators.lineage import scratch_table
 
 
-def walked_nodes(links: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
+def walked_nodes(links: DataFrame) -> DataFrame:
     """Each `node` that is visited by following `next` from the node of its `group` that `is_start`.
 
     Nodes are unique. `next` is null or a node of the same group, and chains may merge or run in
-    circles. A group of up to `small_group` nodes is walked within one row. Larger ones are never
-    gathered; they go through pointer doubling.
+    circles. Every pass doubles both the stretch that has been walked and how far the pointers
+    jump, so no group is ever gathered in one place. A group leaves once a pass adds nothing to it.
     """
-    links = materialize(links.select("group", "node", "next", "is_start"))
-    large = links.groupBy("group").count().where(F.col("count") > small_group)
-    longest = large.agg(F.max("count")).first()[0]
-    if longest is None:
-        return _walk_within_rows(links)
-    return _walk_within_rows(lookup(links, large, ["group"], "left_anti")).union(
-        _walk_by_doubling(lookup(links, large, ["group"], "left_semi"), longest)
-    )
-
-
-def _walk_within_rows(links: DataFrame) -> DataFrame:
-    def step(walked: Column, _: Column) -> Column:
-        onward = F.try_element_at("pointers", F.element_at(walked, -1))
-        return F.when(~F.array_contains(walked, onward), F.array_append(walked, onward)).otherwise(
-            walked
-        )
-
-    groups = links.groupBy("group").agg(
-        F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("pointers"),
-        F.max(F.when(F.col("is_start"), F.col("node"))).alias("start"),
-    )
-    walk = F.aggregate(F.map_keys("pointers"), F.array("start"), step)
-    return groups.where(F.col("start").isNotNull()).select(F.explode(walk).alias("node"))
-
-
-def _walk_by_doubling(links: DataFrame, longest: int) -> DataFrame:
-    """Every pass doubles both the stretch known to be walked and how far the pointers jump."""
-    state = links.select("node", "next", F.col("is_start").alias("walked"))
-    for _ in range((longest - 1).bit_length()):
+    state = links.selectExpr("group", "node", "next", "is_start AS walked", "is_start AS is_new")
+    passes = []
+    while True:
         state = scratch_table(state)
-        pointing = state.where(F.col("next").isNotNull())
-        arrivals = pointing.where(F.col("walked")).select(F.col("next").alias("node"), "walked")
-        onward = pointing.select(F.col("node").alias("next"), F.col("next").alias("beyond"))
-        jumps = lookup(pointing, onward, ["next"], "inner").selectExpr("node", "beyond AS next")
-        state = (
-            state.select("node", "walked")
-            .unionByName(arrivals)
-            .where(F.col("walked"))
-            .unionByName(jumps, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("next").alias("next"), F.max("walked").alias("walked"))
+        passes.append(state.where("is_new").select("node"))
+        if passes[-1].isEmpty():
+            return reduce(DataFrame.union, passes)
+        going_on = state.where("is_new").select("group").distinct()
+        state = _double(lookup(state, going_on, ["group"], "left_semi"))
+
+
+def _double(state: DataFrame) -> DataFrame:
+    pointing = state.where(F.isnotnull("next"))
+    onward = pointing.selectExpr("node AS next", "next AS beyond")
+    jumps = lookup(pointing, onward, ["next"], "inner").selectExpr("node", "beyond")
+    arrivals = pointing.where("walked").selectExpr("next AS node", "walked AS is_reached")
+    was_walked, is_reached = F.count_if("walked") > 0, F.count_if("is_reached") > 0
+    return (
+        state.unionByName(jumps, allowMissingColumns=True)
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.max("group").alias("group"),
+            F.max("beyond").alias("next"),
+            (was_walked | is_reached).alias("walked"),
+            (is_reached & ~was_walked).alias("is_new"),
         )
-    return state.where(F.col("walked")).select("node")
+    )

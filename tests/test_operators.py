@@ -16,7 +16,7 @@ from leadmart.operators.graphs import connected_components
 from leadmart.operators.joins import flag_known, lookup
 from leadmart.operators.lineage import materialize, scratch_table
 from leadmart.operators.quantiles import exact_quantiles
-from leadmart.operators.similar_text import join_similar
+from leadmart.operators.similar_text import join_similar, join_similar_endings
 from leadmart.operators.sizing import TooManyRowsError, collect_at_most, local_frame
 from leadmart.operators.timeline import RANGE, Timeline
 from leadmart.operators.walks import walked_nodes
@@ -118,8 +118,7 @@ def test_a_very_long_chain_is_one_component(spark):
     assert tuples(connected_components(chain).groupBy("component").count(), "count") == [(20_001,)]
 
 
-@pytest.mark.parametrize("small_group", [4, 1000], ids=["by doubling", "within rows"])
-def test_walks_stop_at_ends_and_loops(spark, small_group):
+def test_walks_stop_at_ends_and_loops(spark):
     draw = random.Random(0)
     links = [(0, node, node - 1 if node > 1 else None, node == 290) for node in range(1, 300)]
     for group in range(1, 40):
@@ -134,7 +133,7 @@ def test_walks_stop_at_ends_and_loops(spark, small_group):
             node = onward[node]
 
     frame = local_frame(spark, links, "group int, node int, next int, is_start boolean")
-    assert tuples(walked_nodes(frame, small_group)) == list(zip(sorted(expected)))
+    assert tuples(walked_nodes(frame)) == list(zip(sorted(expected)))
 
 
 def test_quantiles_are_exact(spark):
@@ -168,15 +167,18 @@ def edit_distance(first, second):
     return row[-1]
 
 
-@pytest.mark.parametrize("limit", [1, 3])
-def test_similar_text_join_misses_no_pair(spark, limit):
+@pytest.mark.parametrize(
+    ("join", "limit"), [(join_similar, 1), (join_similar, 3), (join_similar_endings, 2)]
+)
+def test_similar_text_join_misses_no_pair(spark, join, limit):
     draw = random.Random(limit)
     texts, names = (
         {"".join(draw.choices("abé\U0001f697", k=draw.randrange(11))) for _ in range(150)}
+        | {"".join(draw.choices("xy", k=draw.randrange(9, 15))) for _ in range(100)}
         for _ in range(2)
     )
     distances = ((text, name, edit_distance(text, name)) for text in texts for name in names)
-    pairs = join_similar(
+    pairs = join(
         local_frame(spark, zip(texts), "text string"),
         "text",
         local_frame(spark, zip(names), "name string"),
