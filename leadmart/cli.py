@@ -20,6 +20,10 @@ _OPTIONS = {
     "instants": {"type": datetime.fromisoformat, "nargs": "+", "help": "past instants, in UTC"},
     "select": {"choices": [*VIEWS, *TABLES], "help": "build just this model"},
     "strict": {"action": "store_true", "help": "fail on malformed values"},
+    "calendar": {"action": "store_true", "help": "count days by midnights, not by 24 hours"},
+    "source_schema": {"help": "catalog schema that has the sources (default: enter the folder's)"},
+    "target_schema": {"help": "catalog schema for the published tables (default: %(default)s)"},
+    "feature_slots": {"type": int, "help": "weights for hashed categories (default: %(default)s)"},
     "set_name": {"help": "the published coefficient set (default: %(default)s)"},
     "train": {"action": argparse.BooleanOptionalAction, "help": "fit anew, or reuse the saved fit"},
 }

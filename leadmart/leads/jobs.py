@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadmart.contacts.current import latest_versions
 from leadmart.ingest.raw_table import RAW_TABLE
 from leadmart.leads import checks, duplicates, scoring, staging
-from leadmart.operators.lineage import materialize
+from leadmart.operators.lineage import scratch_table
 from leadmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def staged_leads(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     latest = latest_versions(warehouse.read(RAW_TABLE))
-    contacts = materialize(latest.select(*staging.STAGING_INPUTS))
+    contacts = scratch_table(latest.select(*staging.STAGING_INPUTS))
     faults = warehouse.table("malformed_lead_counts").replace(
         checks.malformed_values(contacts, staging.COUNT_COLUMNS)
     )
@@ -66,8 +66,12 @@ def duplicate_lead_clusters(
 
 
 def lead_conversion_scores(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    feature_slots: int = scoring.FEATURE_SLOTS,
 ) -> DataFrame:
     """Learn from closed leads how likely each lead is to be retained."""
     raw = Warehouse(spark, source_dir, warehouse_dir).read(RAW_TABLE)
-    return scoring.conversion_scores(latest_versions(raw))
+    return scoring.conversion_scores(latest_versions(raw), feature_slots)

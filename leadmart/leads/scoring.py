@@ -24,23 +24,26 @@ CATEGORIES = (
     "marketing_organic_lead_status",
 )
 NEUTRAL_SCORE = 50
+FEATURE_SLOTS = 1 << 15
 
 _INPUTS = ["score", "channel", *CATEGORIES]
-# Categories are hashed, so the model has the same size however many campaigns there are.
-_HASHED_FEATURES = 1 << 15
 # Against this penalty a category needs about a hundred leads to get half its full weight.
 _PENALTY = 20.0
 # In units this small the score needs only a small weight, which the penalty hardly shrinks.
 _SCORE_UNIT = 5.0
-# Further passes only refine the weights of rare categories, which are close to zero anyway.
-_PASSES = 25
+_MAX_PASSES = 2000
 
 
-def conversion_scores(contacts: DataFrame) -> DataFrame:
+def conversion_scores(contacts: DataFrame, feature_slots: int = FEATURE_SLOTS) -> DataFrame:
     """Each lead's `probability` of being retained, with its `label` and `lead_set`.
 
     A logistic regression is fitted on the "train" set of closed leads. The "test" set is left
     for judging it, and the "open" leads are the ones to work through in order of probability.
+    The fit runs until it converges, and fails if it does not.
+
+    Categories are hashed into `feature_slots` weights, so the model has the same size however many
+    campaigns and terms there are. Values in one slot share its weight; raise it well above their
+    number to keep that rare.
     """
     leads = materialize(_labelled_inputs(contacts))
     training = leads.where(F.col("lead_set") == "train")
@@ -49,9 +52,16 @@ def conversion_scores(contacts: DataFrame) -> DataFrame:
         # Leads that are alike become one weighted row, which shortens every pass of the learner.
         distinct = training.groupBy("label", *_INPUTS).count()
         learner = LogisticRegression(
-            weightCol="count", regParam=_PENALTY / closed, standardization=False, maxIter=_PASSES
+            weightCol="count",
+            regParam=_PENALTY / closed,
+            standardization=False,
+            maxIter=_MAX_PASSES,
         )
-        scored = learner.fit(_with_features(distinct)).transform(_with_features(leads))
+        hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=feature_slots)
+        model = learner.fit(hasher.transform(distinct))
+        if model.summary.totalIterations >= _MAX_PASSES:
+            raise RuntimeError(f"The lead scores did not converge in {_MAX_PASSES} passes.")
+        scored = model.transform(hasher.transform(leads))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         # With one outcome or none there is nothing to tell leads apart by.
@@ -71,8 +81,3 @@ def _labelled_inputs(contacts: DataFrame) -> DataFrame:
         traffic_channel("source_traffic").alias("channel"),
         *(F.coalesce(folded(name), F.lit("")).alias(name) for name in CATEGORIES),
     )
-
-
-def _with_features(leads: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(leads)

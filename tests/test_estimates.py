@@ -142,6 +142,52 @@ def test_spellings_of_a_new_vehicle_are_grouped_and_known_ones_left_out(
     assert exported(warehouse_dir, "lookup_additions")[0][0] == ["Original Entry", "Make", "Model"]
 
 
+def test_new_vehicles_are_found_whatever_surrounds_their_names(spark, source_dir):
+    # Made-up vehicles: the entry, the typed make and model, and their cases.
+    sightings = [
+        ("Belk - Tundrix", "Belk", "Tundrix", 40),
+        ("Belk - Tundrix - smokes", None, None, 1),
+        ("Belk - Solano", None, None, 12),
+        ("Dray Pilgrim 2021", "Dray", "Pilgrim", 40),
+        ("2020 Dray 2000", "Dray", "2000", 5),
+        ("Quorra Vantis", None, None, 40),
+        ("Great Northern Motor Works Heron", None, None, 2),
+        ("Belk K69 - see the file", None, None, 30),
+        ("not known", None, None, 20),
+        ("not known", "Belk", "K69", 3),
+        ("some words", None, None, 2),
+    ]
+    known = [("Belk", "K69"), ("Dray", "Nomad"), ("Great Northern Motor Works", "Egret")]
+    land(
+        source_dir,
+        open_cases=[],
+        settlements=[
+            {"vehicle_entry": entry, "make": make, "model": model}
+            for entry, make, model, cases in sightings
+            for _ in range(cases)
+        ],
+        vehicle_lookup=[
+            {"line_no": n, "original_entry": f"{make} {model}", "make": make, "model": model}
+            for n, (make, model) in enumerate(known)
+        ],
+    )
+    lines = JOBS["discover_new_vehicles"](spark, source_dir)
+    assert set(tuples(lines, "make", "model", "vehicle_cases")) == {
+        ("Belk", "Tundrix", 41),
+        ("Belk", "Solano", 12),
+        ("Dray", "Pilgrim", 40),
+        ("Dray", "2000", 5),
+        ("Quorra", "Vantis", 40),
+        ("Great Northern Motor Works", "Heron", 2),
+    }
+
+
+def test_lead_scores_fail_rather_than_stop_short(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("leadmart.leads.scoring._MAX_PASSES", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        JOBS["lead_conversion_scores"](spark, sample_dir)
+
+
 def test_discovered_vehicles_agree_with_cases_that_discovery_never_saw(spark, data_dir, source_dir):
     folder = str(data_dir / "sf0.1")
     tables = {name: run_sql(folder, f"FROM {name}") for name in ("settlements", "vehicle_lookup")}
