@@ -147,3 +147,22 @@ FROM settlements WHERE {name} IS NOT NULL AND isfinite(amount)
 """
     for name in NUMERIC_TITLES
 )
+
+_DESCRIBED = " AND ".join(f"{name} IS NOT NULL" for name in ("make", "model", *_STANDARD_NUMERICS))
+
+COMPARABLE_SETTLEMENTS = f"""
+WITH still_open AS (
+    WITH {standardized("open_cases")} FROM standardized WHERE {_DESCRIBED}
+), settled AS (
+    WITH {standardized("settlements")} FROM standardized WHERE {_DESCRIBED} AND isfinite(amount)
+    QUALIFY case_id IS NULL OR row_number() OVER (PARTITION BY case_id ORDER BY row_id) = 1
+), pairs AS (
+    SELECT o.case_id, row_id, settled_on, amount, abs(o.model_year::BIGINT - s.model_year)
+        + {" + ".join(f"(o.{flag} <> s.{flag})::INTEGER" for flag in MAIN_FLAGS)} AS distance
+    FROM still_open AS o JOIN settled AS s USING (make, model)
+)
+SELECT case_id, CAST(row_number() OVER (
+        PARTITION BY case_id ORDER BY distance, settled_on DESC NULLS LAST, row_id
+    ) AS INTEGER) AS match_rank, row_id, settled_on, amount, distance
+FROM pairs QUALIFY match_rank <= 5
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmart.estimator import evaluation, fitting, sheets
+from leadmart.estimator import evaluation, fitting, precedents, sheets
 from leadmart.estimator.features import (
     STANDARD_NUMERICS,
     WIDE_NUMERICS,
@@ -182,6 +182,16 @@ def settlement_benchmarks(
     return evaluation.settlement_benchmarks(cases)
 
 
+def comparable_settlements(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Find for every open case the five most similar settled cases of the same standard vehicle."""
+    read = Warehouse(spark, source_dir, warehouse_dir).read
+    still_open = standardize_vehicles(read("open_cases"), read("vehicle_lookup"))
+    settled = standardize_vehicles(read("settlements"), read("vehicle_lookup"))
+    return precedents.comparable_settlements(still_open, settled)
+
+
 def score_open_cases(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
