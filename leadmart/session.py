@@ -1,5 +1,7 @@
 """The Spark session that the jobs are tuned for, and its shared scratch space."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -47,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
     It is the cluster's `spark.checkpoint.dir`. Only a local session, where all tasks share one
-    disk, may leave that unset and get a temporary folder instead.
+    disk, may leave that unset and get a temporary folder instead, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -55,5 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadmart-"))
+    own_folder = tempfile.mkdtemp(prefix="leadmart-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
