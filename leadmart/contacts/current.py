@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.functions.text import quoted
-from leadmart.ingest.columns import CORE_COLUMNS, text_columns
+from leadmart.ingest.columns import CORE_COLUMNS, PLACE_COLUMNS, text_columns
 from leadmart.ingest.raw_table import raw_rows, screen_for_raw_table
-from leadmart.ingest.stamps import with_load_stamps
-from leadmart.operators.lineage import materialize
+from leadmart.ingest.stamps import LAST_STAMP, with_load_stamps
+from leadmart.operators.lineage import scratch_table
 from leadmart.sources.tables import Precedence, Table
 
 # The latest update wins, a missing time counting as oldest, and then what came last.
@@ -35,26 +35,29 @@ def merge_landed_records(contacts: Table, pages: DataFrame) -> DataFrame:
     """Merge each contact's newest landed record into the table, and return the merged table.
 
     Its `merge_action` is "inserted" for a new contact, "updated" if the record was at least as
-    new as the stored row, "stale" if it was older and so ignored, and else "untouched".
+    new as the stored row, "stale" if it was older and so ignored, and else "untouched". A record
+    that repeats the stored values is not written.
     """
     columns = text_columns(contacts.schema)
     landed = with_creation_time(raw_rows(screen_for_raw_table(pages, columns), columns))
-    stored = contacts.read().select("id", F.struct("updatedat").alias("_stored"))
+    values = F.struct(*(quoted(name) for name in landed.columns if name not in PLACE_COLUMNS))
+    stored = contacts.read().select("id", values.alias("_stored"))
     # Inside a struct, null compares as older than any time and as equal to itself.
     action = (
         F.when(F.isnull("_stored"), "inserted")
-        .when(F.struct("updatedat") < F.col("_stored"), "stale")
+        .when(F.struct("updatedat") < F.struct("_stored.updatedat"), "stale")
         .otherwise("updated")
     )
-    changes = materialize(
+    changes = scratch_table(
         NEWEST_RECORD.winners(landed)
         .join(stored, "id", "left")
-        .withColumn("merge_action", action)
+        .withColumns({"merge_action": action, "_differs": ~values.eqNullSafe(F.col("_stored"))})
         .drop("_stored")
     )
-    applied = changes.where(F.col("merge_action") != "stale").drop("merge_action")
-    stamped, _ = with_load_stamps(applied, contacts)
-    contacts.upsert(stamped, NEWEST_VERSION)
+    applied = changes.where("merge_action != 'stale' AND _differs").drop("merge_action", "_differs")
+    if not applied.isEmpty():
+        stamped, last_stamp = with_load_stamps(applied, contacts)
+        contacts.upsert(stamped, NEWEST_VERSION, notes={LAST_STAMP: last_stamp})
     return (
         contacts.read()
         .join(changes.select("id", "merge_action"), "id", "left")

@@ -139,3 +139,16 @@ SELECT case_id, contact_id, opened_at, updatedat AS version_at,
 FROM open_cases LEFT JOIN versions ON id = contact_id AND updatedat <= opened_at
 QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY updatedat DESC) = 1
 """
+
+CONTACT_CHANGE_LOG = f"""
+WITH {VERSIONS}, cells AS (
+    FROM (
+        SELECT * EXCLUDE (createdat, hs_lastmodifieddate, load_seq, loaded_at) FROM versions
+    ) UNPIVOT INCLUDE NULLS (new_value FOR property_name IN (COLUMNS(* EXCLUDE (id, updatedat))))
+)
+SELECT id, updatedat AS changed_at, property_name, lag(new_value) OVER history AS old_value,
+    new_value, lag(updatedat) OVER history AS previous_at
+FROM cells
+WINDOW history AS (PARTITION BY id, property_name ORDER BY updatedat)
+QUALIFY previous_at IS NOT NULL AND old_value IS DISTINCT FROM new_value
+"""

@@ -6,7 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmart.functions.text import quoted, struct_of
 from leadmart.functions.times import hours_between, instant, to_micros
+from leadmart.ingest.columns import text_columns
 from leadmart.operators.as_of import join_as_of
 from leadmart.operators.ranking import first_per_key
 from leadmart.operators.timeline import Timeline, following, previous, rows_after, rows_before
@@ -64,6 +66,36 @@ def contacts_as_of(
     )
 
 
+def property_changes(raw: DataFrame) -> DataFrame:
+    """One row for each text property in which a version differs from the one before it.
+
+    Texts compare exactly, and setting or clearing a value is a change. Every text column of the
+    log counts, under its property's full name.
+    """
+    columns = text_columns(raw.schema)
+    values = F.array(*(F.col(quoted(column)) for column in columns.values()))
+    compared = F.arrays_zip(
+        F.lit(list(columns)).alias("property_name"),
+        F.col("before.values").alias("old_value"),
+        F.col("state.values").alias("new_value"),
+    )
+    return (
+        state_timeline(raw, struct_of(at="updatedat", values=values))
+        .scan(before=previous("state"))
+        .rows()
+        .select("id", "updatedat", "before.at", F.inline(compared))
+        .where("NOT old_value <=> new_value")
+        .selectExpr(
+            "id",
+            "updatedat AS changed_at",
+            "property_name",
+            "old_value",
+            "new_value",
+            "at AS previous_at",
+        )
+    )
+
+
 def status_periods(raw: DataFrame, tracked: Sequence[str] = PERIOD_COLUMNS) -> DataFrame:
     """The periods in which a contact's tracked values stayed the same, without gaps or overlaps.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leadmart.contacts import current, health, history
 from leadmart.functions.times import utc_now
 from leadmart.ingest.columns import CORE_COLUMNS
+from leadmart.ingest.progress import settle, unsettled_pages
 from leadmart.ingest.raw_table import RAW_TABLE
 from leadmart.sources.warehouse import Warehouse
 
@@ -27,13 +28,16 @@ def upsert_current_contacts(
 ) -> DataFrame:
     """Merge landed records into the table of current contacts; older versions never win.
 
-    The first run fills the table from the raw log.
+    The first run fills the table from the raw log. Each page is merged once.
     """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    table = warehouse.table("current_contacts")
-    if not table.exists:
-        table.replace(current.latest_versions(warehouse.read(RAW_TABLE, all_columns=True)))
-    merged = current.merge_landed_records(table, warehouse.read("contact_pages"))
+    with Warehouse(spark, source_dir, warehouse_dir).atomic() as draft:
+        table, progress = draft.table("current_contacts"), draft.table("merged_pages")
+        if not table.exists:
+            raw = draft.read(RAW_TABLE, all_columns=True)
+            table.upsert(current.with_creation_time(raw), current.NEWEST_VERSION)
+        pages = unsettled_pages(draft.read("contact_pages"), progress)
+        merged = current.merge_landed_records(table, pages)
+        settle(progress, pages)
     shown = ["email", "hs_lead_status", "lifecyclestage", "utm_campaign", "crm_owner_id"]
     return merged.select(*CORE_COLUMNS, *shown, "merge_action")
 
@@ -115,6 +119,15 @@ def lead_status_history(
     return warehouse.table("lead_status_history").replace(periods)
 
 
+def contact_change_log(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the audit trail of which value of which contact was replaced, by what and when."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    changes = history.property_changes(warehouse.read(RAW_TABLE, all_columns=True))
+    return warehouse.table("contact_changes").replace(changes)
+
+
 def status_transitions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -23,6 +23,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """A text as a literal of Spark SQL."""
+    return "'" + re.sub(r"([\\'])", r"\\\1", text) + "'"
+
+
 def escape_glob(path: str) -> str:
     """The pattern that makes Spark read exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -1,8 +1,12 @@
 """What widening the raw table to a new catalogue did to each of its columns."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from leadmart.contacts.current import latest_versions
 from leadmart.functions.text import quoted
 from leadmart.ingest.columns import CORE_COLUMNS, STAMP_COLUMNS, property_of
 from leadmart.ingest.pages import MODIFIED_PROPERTY
@@ -45,6 +49,22 @@ def column_report(old_rows: DataFrame, load: Load) -> DataFrame:
     )
 
 
+def current_values(raw: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """What current contacts have for some properties, such as those that a reload has filled.
+
+    There is a row per contact and value, with the number of `raw_rows` that the contact has.
+    """
+    names = F.lit(list(columns)).cast("array<string>")
+    values = F.array(*(F.col(quoted(column)) for column in columns.values())).cast("array<string>")
+    pairs = F.arrays_zip(names.alias("property_name"), values.alias("property_value"))
+    return (
+        latest_versions(raw)
+        .join(raw.groupBy("id").agg(F.count("*").alias("raw_rows")), "id")
+        .select("id", F.inline(pairs), "updatedat", "raw_rows")
+        .where(F.isnotnull("property_value"))
+    )
+
+
 def _value_counts(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
     """The number of values in each of the columns, by `position`; 0 if the rows lack it."""
     present = set(rows.columns)

@@ -64,6 +64,7 @@ SELECT page_id, record_no, id, createdat, updatedat, modified_at AS hs_lastmodif
     {listed_text("hs_lead_status")}, max(modified_at) OVER () AS new_mark
 FROM records, (SELECT {SLICED_LOAD_START} AS mark)
 WHERE fault IS NULL AND modified_at >= mark AND modified_at < {QUARTER_END}
+    AND EXISTS (FROM contact_properties)
 """
 
 EVOLVE_RAW_SCHEMA = f"""
@@ -171,6 +172,7 @@ FROM missed
 PREVIEW_INCREMENTAL_LOAD = f"""
 WITH {LANDED}, fates AS (
     SELECT (id, updatedat) AS version, CASE
+        WHEN NOT EXISTS (FROM contact_properties) THEN 'no_catalogue'
         WHEN fault IS NOT NULL THEN 'rejected'
         WHEN modified_at IS NULL THEN 'no_modified_time'
         WHEN modified_at < {SLICED_LOAD_START} THEN 'behind_mark'

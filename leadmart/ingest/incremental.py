@@ -2,84 +2,70 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.functions.times import epoch_or_iso_time, instant, utc_now
+from leadmart.ingest import raw_table
 from leadmart.ingest.pages import MODIFIED_PROPERTY, landed_records, named_properties
-from leadmart.ingest.quarantine import QUARANTINE_TABLE
-from leadmart.ingest.raw_table import RAW_TABLE, Load, listed_properties, load_pages
+from leadmart.ingest.progress import settle, unsettled_pages
+from leadmart.ingest.raw_table import RAW_TABLE, Load
 from leadmart.ingest.slices import EXTRACTION_START, SlicePlan
 from leadmart.ingest.state import SLICED_LOAD, PullState
-from leadmart.operators.joins import lookup
-from leadmart.operators.lineage import scratch_table
-from leadmart.sources.tables import Table
 from leadmart.sources.warehouse import Warehouse
 
 SETTLED_PAGES_TABLE = "settled_pages"
 
 
-def pending_slices(state: PullState, until: datetime | None = None) -> SlicePlan:
-    """The slices that the next load covers: from its mark up to `until`, now by default."""
-    return SlicePlan(state.mark or EXTRACTION_START, until or utc_now())
-
-
 def load_since_mark(
     warehouse: Warehouse, until: datetime | None = None
 ) -> tuple[Load, datetime | None]:
-    """Append the records modified in the pending slices; return the load and the new mark.
+    """Append the records modified from the mark up to `until`; return the load and the new mark.
 
-    All slices go into the raw table in one commit, and only then does the mark advance. A run
-    that stops in between is simply repeated: it finds its records stored and moves the mark.
+    The rows, the rejects, the mark and the settled pages appear in one commit, so a stopped run
+    leaves no trace and is simply repeated. The mark never moves back, so a page without records
+    beyond the last slice has nothing more to give, and later loads do not parse it again.
 
-    The mark never moves back, so a page without records beyond the last slice has nothing more to
-    give. It is noted as settled, and later loads do not parse it again.
+    With an empty catalogue nothing is written, and the pages wait for the next run.
     """
-    state, settled = PullState(warehouse, SLICED_LOAD), warehouse.table(SETTLED_PAGES_TABLE)
-    pages = unsettled_pages(warehouse.read("contact_pages"), settled)
-    load = load_pages(
-        pages,
-        listed_properties(warehouse.read("contact_properties")),
-        warehouse.continued_table(RAW_TABLE),
-        warehouse.table(QUARANTINE_TABLE),
-        slices=pending_slices(state, until),
-    )
-    if latest := load.latest(MODIFIED_PROPERTY):
-        state.advance(latest)
-    settled.append(pages.select("page_id").join(load.deferred, "page_id", "left_anti"))
+    properties = raw_table.listed_properties(warehouse.read("contact_properties"))
+    with warehouse.atomic() as draft:
+        state = PullState(draft, SLICED_LOAD)
+        if not properties:
+            return raw_table.nothing_loaded(draft), state.mark
+        pages, slices = _pending(draft, state, until)
+        records, columns = raw_table.parse_records(draft, pages, properties, keep=["pending_from"])
+        due = records.where(_fate(slices) == "due").drop("pending_from")
+        due = due.withColumn("slice_no", slices.number_of(MODIFIED_PROPERTY))
+        load = raw_table.append_records(draft, due, columns)
+        if load.latest:
+            state.advance(load.latest)
+        deferred = records.where(F.col(MODIFIED_PROPERTY) >= instant(slices.end)).select(
+            "page_id", F.greatest("pending_from", instant(slices.end)).alias("pending_from")
+        )
+        settle(draft.table(SETTLED_PAGES_TABLE), pages, but=deferred.distinct())
     return load, state.mark
 
 
-def unsettled_pages(pages: DataFrame, settled: Table) -> DataFrame:
-    """The pages that are not noted as settled. Files before the first of them are not even read."""
-    if not settled.exists:
-        return pages
-    ids = scratch_table(pages.select("page_id").join(settled.read(), "page_id", "left_anti"))
-    recent = pages.where(F.col("page_id") >= ids.agg(F.min("page_id")).first()[0])
-    return lookup(recent, ids, ["page_id"], "left_semi")
-
+def preview_load(warehouse: Warehouse, until: datetime | None = None) -> DataFrame:
+    """Count the records of the unsettled pages by what the next load would do with them.
 
-def record_fates(pages: DataFrame, raw: DataFrame, slices: SlicePlan) -> DataFrame:
-    """Count the landed records by what a load of these slices would do with them.
-
-    The load takes the "due" ones and quarantines the "rejected" ones, but passes over the others
+    It takes the "due" ones and quarantines the "rejected" ones, but passes over the others
     without a word. `versions` are distinct pairs of id and update time, and `unstored_versions`
     those that the raw table lacks.
     """
-    modified = F.col("modified")
-    fate = (
-        F.when(~F.col("is_valid"), "rejected")
-        .when(modified.isNull(), "no_modified_time")
-        .when(slices.covers(modified), "due")
-        .when(modified < instant(slices.start), "behind_mark")
-        .otherwise("after_end")
-    )
+    pages, slices = _pending(warehouse, PullState(warehouse, SLICED_LOAD), until)
+    is_new_page = F.isnull("pending_from")
+    fate = F.when(F.col("is_valid"), _fate(slices)).when(is_new_page, "rejected")
+    if not raw_table.listed_properties(warehouse.read("contact_properties")):
+        fate = F.when(fate.isNotNull(), "no_catalogue")
     # Inside a struct, a missing update time matches another.
     version = F.struct("id", "updatedat").alias("version")
+    raw = warehouse.read(RAW_TABLE)
     stored = raw.select("id", "updatedat").distinct().select(version, F.lit(True).alias("stored"))
     return (
         landed_records(pages, named_properties([MODIFIED_PROPERTY]))
-        .withColumn("modified", epoch_or_iso_time(F.col("properties")[MODIFIED_PROPERTY]))
+        .withColumn(MODIFIED_PROPERTY, epoch_or_iso_time(F.col("properties")[MODIFIED_PROPERTY]))
         .groupBy(fate.alias("fate"), version)
         .count()
         .join(stored, "version", "left")
@@ -89,4 +75,24 @@ def record_fates(pages: DataFrame, raw: DataFrame, slices: SlicePlan) -> DataFra
             F.count("*").alias("versions"),
             F.count_if(F.isnull("stored")).alias("unstored_versions"),
         )
+        .where(F.isnotnull("fate"))
+    )
+
+
+def _pending(
+    warehouse: Warehouse, state: PullState, until: datetime | None
+) -> tuple[DataFrame, SlicePlan]:
+    pages = unsettled_pages(warehouse.read("contact_pages"), warehouse.table(SETTLED_PAGES_TABLE))
+    return pages, SlicePlan(state.mark or EXTRACTION_START, until or utc_now())
+
+
+def _fate(slices: SlicePlan) -> Column:
+    """What a load does with a valid record; null if an earlier one has dealt with it."""
+    modified, pending_from = F.col(MODIFIED_PROPERTY), F.col("pending_from")
+    fate = (
+        F.when(modified.isNull(), "no_modified_time")
+        .when(slices.covers(modified), "due")
+        .when(modified < instant(slices.start), "behind_mark")
+        .otherwise("after_end")
     )
+    return F.when(pending_from.isNull() | (modified >= pending_from), fate)

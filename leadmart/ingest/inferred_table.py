@@ -1,5 +1,7 @@
 """The cursor load, into a table whose columns and types were taken from one sample record."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField
@@ -19,67 +21,57 @@ from leadmart.ingest.columns import (
     property_of,
 )
 from leadmart.ingest.pages import ALL_PROPERTIES, fault, parse_pages, value_kind, value_text
+from leadmart.ingest.progress import settle, unsettled_pages
 from leadmart.ingest.quarantine import accepted, quarantine, screen_pages
-from leadmart.ingest.raw_table import Load, count_inserted, not_yet_stored
-from leadmart.ingest.state import PullState
-from leadmart.operators.lineage import materialize
+from leadmart.ingest.raw_table import Load
+from leadmart.ingest.state import CURSOR_LOAD, PullState
+from leadmart.operators.lineage import scratch_table
 from leadmart.operators.sizing import collect_at_most
-from leadmart.sources.tables import Table
+from leadmart.sources.warehouse import Warehouse
 
 INFERRED_TABLE = "inferred_contacts"
 INFERRED_QUARANTINE_TABLE = "inferred_contact_quarantine"
+INFERRED_PAGES_TABLE = "inferred_contact_pages"
 
 _NUMERIC_KINDS = {"integer": LongType(), "boolean": LongType(), "float": DoubleType()}
-_PAGES_TRIED_FIRST = 16
 
 
-def load_inferred(
-    pages: DataFrame, state: PullState, table: Table, quarantine_table: Table
-) -> Load:
-    """Append the records updated at or after the mark, if any, and then advance the state.
+def load_inferred(warehouse: Warehouse) -> tuple[Load, datetime | None]:
+    """Append the new pages' records from the mark on, if any; return the load and the new mark.
 
-    A new table takes its columns from `sample_columns`; an existing one is never altered.
-    Records without an id, or with a value that does not fit its column, are quarantined.
+    The table is created only once there is a record to take `sample_columns` from, and is never
+    altered. Records without an id, or with a value that does not fit its column, are quarantined.
+    The rows, the state and the list of finished pages appear in one commit.
     """
-    if table.exists:
-        fields = [field for field in table.schema if field.name not in RECORD_COLUMNS]
-    else:
-        fields = sample_columns(pages)
-    columns = PropertyColumns({property_of(field): field.name for field in fields})
-
-    def is_due(updated: Column) -> Column:
-        return updated >= instant(state.mark) if state.mark else F.lit(True)
-
-    def find_fault(record: Column) -> Column:
-        misfit = _first_misfit(record["properties"], fields)
-        missing_id = F.when(~is_filled(record["id"]), fault("missing_id"))
-        return missing_id.when(is_due(record["updatedat"]), misfit)
-
-    screened = materialize(screen_pages(pages, columns, find_fault, mark_bare_values=True))
-    quarantine(quarantine_table, screened)
-
-    scope = is_due(F.col("updatedat"))
-    typed = (
-        _typed(F.col("properties")[field.name], field).alias(field.name, metadata=field.metadata)
-        for field in fields
-    )
-    due = accepted(screened).where(scope).select(*CORE_COLUMNS, *typed, *PLACE_COLUMNS)
-    appended = table.append(not_yet_stored(due, table, scope))
-    load = Load(appended, columns, count_inserted(appended), due)
-    state.advance(load.latest("updatedat"), _last_cursor(screened))
-    return load
-
-
-def sample_columns(pages: DataFrame) -> list[StructField]:
-    """One column per property of the first record that landed.
+    with warehouse.atomic() as draft:
+        state, table = PullState(draft, CURSOR_LOAD), draft.table(INFERRED_TABLE)
+        pages = unsettled_pages(draft.read("contact_pages"), draft.table(INFERRED_PAGES_TABLE))
+        stored = [field for field in table.schema if field.name not in RECORD_COLUMNS]
+        sample = stored if table.exists else sample_columns(pages)
+        fields = sample or []
+        columns = PropertyColumns({property_of(field): field.name for field in fields})
+
+        screened, due = _screen(pages, fields, columns, state.mark)
+        quarantine(draft.table(INFERRED_QUARANTINE_TABLE), screened)
+        load = Load.of(due if sample is None else table.append(due), columns, "updatedat")
+        settle(draft.table(INFERRED_PAGES_TABLE), pages)
+        last = screened.where("readable").orderBy(F.desc("page_id")).select("next_after").first()
+        state.advance(load.latest, last.next_after if last else state.cursor)
+    return load, state.mark
+
+
+def sample_columns(pages: DataFrame) -> list[StructField] | None:
+    """One column per property of the first record that landed; None if there is no record.
 
     JSON integers and booleans make a bigint, other numbers a double, and all else a string.
-    The pages after the first few are parsed only if none of these has a record.
     """
-    lowest = pages.select("page_id").orderBy("page_id").take(_PAGES_TRIED_FIRST)
-    kinds = _kinds_in_first_record(pages.where(F.col("page_id").isin([row[0] for row in lowest])))
-    if kinds is None:
-        kinds = _kinds_in_first_record(pages) or {}
+    first_page = parse_pages(pages).where(F.size("results") > 0).agg(F.min("page_id")).first()[0]
+    if first_page is None:
+        return None
+    page = parse_pages(pages.where(F.col("page_id") == first_page), ALL_PROPERTIES, True)
+    values = page.select(F.explode(F.col("results")[0]["properties"]))
+    found = values.select("key", value_kind(F.col("value")))
+    kinds = dict(collect_at_most(found, MAX_COLUMNS, "properties in the sample record"))
     columns = assign_columns(kinds, SHORT_NAME_CAP, PLACE_COLUMNS)
     return [
         StructField(
@@ -89,26 +81,26 @@ def sample_columns(pages: DataFrame) -> list[StructField]:
     ]
 
 
-def _kinds_in_first_record(pages: DataFrame) -> dict[str, str] | None:
-    """The JSON kind of each property of the first record; None if no page has a record."""
-    kinds = (
-        parse_pages(pages, ALL_PROPERTIES, mark_bare_values=True)
-        .where(F.size("results") > 0)
-        .select("page_id", F.col("results")[0]["properties"].alias("properties"))
-        .orderBy("page_id")
-        .limit(1)
-        .select(F.explode_outer("properties"))
-        .select("key", value_kind(F.col("value")))
-    )
-    rows = collect_at_most(kinds, MAX_COLUMNS, "properties in the sample record")
-    return {name: kind for name, kind in rows if name is not None} if rows else None
+def _screen(
+    pages: DataFrame, fields: list[StructField], columns: PropertyColumns, mark: datetime | None
+) -> tuple[DataFrame, DataFrame]:
+    """All screened rows, stored, and the records among them to append, with typed columns."""
 
+    def is_due(updated: Column) -> Column:
+        return updated >= instant(mark) if mark else F.lit(True)
 
-def _last_cursor(screened: DataFrame) -> str | None:
-    """The next cursor of the readable page that landed last; None if its pull is complete."""
-    last = screened.where("readable").select("page_id", "next_after").orderBy(F.desc("page_id"))
-    page = last.first()
-    return page.next_after if page else None
+    def find_fault(record: Column) -> Column:
+        misfit = _first_misfit(record["properties"], fields)
+        missing_id = F.when(~is_filled(record["id"]), fault("missing_id"))
+        return missing_id.when(is_due(record["updatedat"]), misfit)
+
+    screened = scratch_table(screen_pages(pages, columns, find_fault, mark_bare_values=True))
+    typed = (
+        _typed(F.col("properties")[field.name], field).alias(field.name, metadata=field.metadata)
+        for field in fields
+    )
+    due = accepted(screened).where(is_due(F.col("updatedat")))
+    return screened, due.select(*CORE_COLUMNS, *typed, *PLACE_COLUMNS)
 
 
 def _typed(marked: Column, field: StructField) -> Column:

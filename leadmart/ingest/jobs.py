@@ -3,19 +3,19 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadmart.functions.times import instant, utc_now
 from leadmart.ingest import properties, pulls, slices
 from leadmart.ingest.columns import RECORD_COLUMNS, capped_column_names
 from leadmart.ingest.evolution import column_report
-from leadmart.ingest.incremental import load_since_mark, pending_slices, record_fates
-from leadmart.ingest.inferred_table import INFERRED_QUARANTINE_TABLE, INFERRED_TABLE, load_inferred
+from leadmart.ingest.incremental import load_since_mark, preview_load
+from leadmart.ingest.inferred_table import load_inferred
 from leadmart.ingest.pages import MODIFIED_PROPERTY
 from leadmart.ingest.quarantine import QUARANTINE_TABLE, quarantine, screen_pages
-from leadmart.ingest.raw_table import RAW_TABLE, listed_properties, load_pages
+from leadmart.ingest.raw_table import RAW_TABLE, load_all_pages
+from leadmart.ingest.resuming import resume_pulls
 from leadmart.ingest.slices import SlicePlan
-from leadmart.ingest.state import CURSOR_LOAD, SLICED_LOAD, PullState
+from leadmart.ingest.state import CURSOR_LOAD, PullState
 from leadmart.sources.warehouse import Warehouse
 
 
@@ -23,12 +23,8 @@ def load_contacts_inferred(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the records at or after the stored mark into a table typed by a sample record."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    pages, state = warehouse.read("contact_pages"), PullState(warehouse, CURSOR_LOAD)
-    tables = warehouse.table(INFERRED_TABLE), warehouse.table(INFERRED_QUARANTINE_TABLE)
-    load = load_inferred(pages, state, *tables)
-    new_mark = instant(state.mark).alias("new_mark")
-    return load.rows.select(*RECORD_COLUMNS, load.columns.filled(), new_mark)
+    load, mark = load_inferred(Warehouse(spark, source_dir, warehouse_dir))
+    return load.rows.select(*RECORD_COLUMNS, load.columns.filled(), instant(mark).alias("new_mark"))
 
 
 def load_contacts_full(
@@ -36,17 +32,11 @@ def load_contacts_full(
 ) -> DataFrame:
     """Append every valid landed record to the raw table, adding the columns that it lacks.
 
-    An empty catalogue means that fetching it failed, and then nothing is loaded.
+    Records that are already stored are appended again, and so bring the values of newly listed
+    properties. An empty catalogue means that fetching it failed, and then nothing is loaded.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    listed = listed_properties(warehouse.read("contact_properties"))
-    load = load_pages(
-        warehouse.read("contact_pages").where(F.lit(bool(listed))),
-        listed,
-        warehouse.continued_table(RAW_TABLE),
-        warehouse.table(QUARANTINE_TABLE),
-        keep_modified_time=MODIFIED_PROPERTY in listed,
-    )
+    load = load_all_pages(warehouse, warehouse.read("contact_properties"))
     return load.rows.select(
         *RECORD_COLUMNS,
         *map(load.columns.value, ["email", "hs_lead_status", "vehicle_mileage"]),
@@ -81,9 +71,13 @@ def preview_incremental_load(
     until: datetime | None = None,
 ) -> DataFrame:
     """Show what the next incremental load would take, reject and pass over, without loading."""
+    return preview_load(Warehouse(spark, source_dir, warehouse_dir), until)
+
+
+def load_pulls(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Go on with every pull from its saved cursor, without loading a finished page again."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    pending = pending_slices(PullState(warehouse, SLICED_LOAD), until)
-    return record_fates(warehouse.read("contact_pages"), warehouse.read(RAW_TABLE), pending)
+    return resume_pulls(warehouse, warehouse.read("contact_pages"))
 
 
 def evolve_raw_schema(
@@ -91,11 +85,9 @@ def evolve_raw_schema(
 ) -> DataFrame:
     """Widen the raw table to the catalogue, load the pages, and report on every column."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    table = warehouse.continued_table(RAW_TABLE)
-    old_rows = warehouse.read(RAW_TABLE)
-    listed = listed_properties(warehouse.read("contact_properties"))
-    pages, quarantine_table = warehouse.read("contact_pages"), warehouse.table(QUARANTINE_TABLE)
-    return column_report(old_rows, load_pages(pages, listed, table, quarantine_table))
+    old_rows = warehouse.continued_table(RAW_TABLE).read()
+    catalogue = warehouse.read("contact_properties")
+    return column_report(old_rows, load_all_pages(warehouse, catalogue, always_modified_time=True))
 
 
 def quarantined_records(

@@ -1,35 +1,42 @@
 """Telling what can be loaded from what cannot, so that bad input never stops a load."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from leadmart.functions.text import struct_of
 from leadmart.ingest.pages import named_properties, parse_pages, record_fault, record_header
-from leadmart.sources.tables import Batch, Table
+from leadmart.sources.tables import Table
+from leadmart.sources.text_formats import MISNAMED_FILE
 
 QUARANTINE_TABLE = "contact_quarantine"
 
 
 def screen_pages(
     pages: DataFrame,
-    columns: Mapping[str, str] | None = None,
+    columns: Mapping[str, str] | MapType | None = None,
     find_fault: Callable[[Column], Column] = record_fault,
     mark_bare_values: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Parse the pages once into rows that are either `accepted` or `rejected`.
 
-    There is a row per record, and one for each page without records. The struct `properties`
-    holds each property in `columns` under the name given there. `find_fault` judges a struct of
-    these properties and the record's header. Only a page with a rejected record is parsed a
-    second time, to get at that record's JSON.
+    There is a row per record, and one for each page without records. `properties` is a struct with
+    each property in `columns` under the name given there, or with `ALL_PROPERTIES` a map of them
+    all. `find_fault` judges a struct of these properties and the record's header. Further columns
+    of the pages to pass through go in `keep`. Only a page with a rejected record is parsed a second
+    time, to get at that record's JSON.
     """
+    as_sent = as_stored = columns or None
+    if columns and isinstance(columns, Mapping):
+        as_sent, as_stored = named_properties(columns), named_properties(columns.values())
 
     def read(sent: Column, record_no: Column) -> Column:
         fields = {"record_no": record_no, **record_header(sent)}
         if columns:
-            fields["properties"] = sent["properties"].cast(named_properties(columns.values()))
+            fields["properties"] = sent["properties"].cast(as_stored)
         return struct_of(**fields)
 
     def judge(record: Column) -> Column:
@@ -38,14 +45,20 @@ def screen_pages(
     has_faults = F.exists("judged", lambda judged: judged["fault"].isNotNull())
     as_json = F.from_json("body", "results array<string>")["results"]
     unreadable = F.col("results").isNull()
-    page_reason = F.when(F.col("http_status") == 200, "bad_body").otherwise("http_error")
+    page_reason = (
+        F.when(F.col("endpoint") == MISNAMED_FILE, "bad_file_name")
+        .when(F.col("http_status") == 200, "bad_body")
+        .otherwise("http_error")
+    )
+    file_name = F.when(F.col("page_reason") == "bad_file_name", F.col("raw_page"))
     raw = F.when(F.isnull("judged.fault"), F.col("raw_page")).otherwise(F.col("raw_record"))
     return (
-        parse_pages(pages, named_properties(columns) if columns else None, mark_bare_values)
+        parse_pages(pages, as_sent, mark_bare_values)
         .withColumn("judged", F.transform(F.transform("results", read), judge))
         .withColumn("raw_record", F.when(has_faults, as_json).otherwise(F.array()))
         .select(
             "page_id",
+            *keep,
             "next_after",
             F.when(unreadable, page_reason).alias("page_reason"),
             F.when(unreadable, F.col("body")).alias("raw_page"),
@@ -54,11 +67,12 @@ def screen_pages(
         .select("*", F.inline_outer("records"))
         .select(
             "page_id",
+            *keep,
             F.isnull("page_reason").alias("readable"),
             "next_after",
             "judged.record.*",
             F.coalesce("judged.fault.reason", "page_reason").alias("reason"),
-            "judged.fault.bad_value",
+            F.coalesce("judged.fault.bad_value", file_name).alias("bad_value"),
             raw.alias("raw"),
         )
     )
@@ -75,13 +89,11 @@ def rejected(screened: DataFrame) -> DataFrame:
     return faulty.select("page_id", "record_no", "id", "reason", "bad_value", "raw")
 
 
-def quarantine(table: Table, screened: DataFrame, batch: Batch | None = None) -> None:
+def quarantine(table: Table, screened: DataFrame) -> None:
     """Append what was rejected to a quarantine table, unless an earlier run already did."""
-    if table.has_taken(batch):
-        return
     rows = rejected(screened)
-    if table.exists and batch is None:
+    if table.exists:
         stored = table.read().selectExpr("page_id AS stored_page", "record_no AS stored_record")
         is_same = F.expr("page_id = stored_page AND record_no <=> stored_record")
         rows = rows.join(stored, is_same, "left_anti")
-    table.append(rows, batch)
+    table.append(rows)

@@ -4,13 +4,14 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmart.functions.text import quoted
-from leadmart.functions.times import epoch_or_iso_time, from_micros, instant
+from leadmart.functions.times import epoch_or_iso_time, from_micros
 from leadmart.ingest.columns import (
     CORE_COLUMNS,
     LONG_NAME_CAP,
@@ -23,42 +24,41 @@ from leadmart.ingest.columns import (
     text_columns,
 )
 from leadmart.ingest.pages import MODIFIED_PROPERTY
-from leadmart.ingest.quarantine import accepted, quarantine, screen_pages
-from leadmart.ingest.slices import SlicePlan
-from leadmart.ingest.stamps import LAST_STAMP, with_load_stamps
-from leadmart.operators.lineage import materialize
-from leadmart.operators.sizing import collect_at_most
-from leadmart.sources.tables import Batch, Table
+from leadmart.ingest.quarantine import QUARANTINE_TABLE, accepted, quarantine, screen_pages
+from leadmart.ingest.stamps import LAST_STAMP, with_load_stamps, yield_to_later_pages
+from leadmart.operators.lineage import scratch_table
+from leadmart.operators.sizing import collect_at_most, local_frame
+from leadmart.sources.tables import Batch
+from leadmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "contact_versions"
 
+# Columns that a load works with beside the properties, which therefore cannot have these names.
+_WORKING_COLUMNS = (
+    "pending_from _route _stretch _first_stamp _first_page _per_page _version _last_place"
+).split()
+
 
 @dataclass(frozen=True)
 class Load:
     """The `rows` that one load appended, as stored, and the column of each of its properties.
 
-    `due` also has the records that it skipped because an earlier run had stored them. `deferred`
-    has those that lay beyond its last slice, if it had slices.
+    `latest` is their latest time by the clock that the load's mark follows.
     """
 
     rows: DataFrame
     columns: PropertyColumns
-    inserted: int
-    due: DataFrame
-    deferred: DataFrame | None = None
-
-    def latest(self, clock: str) -> datetime | None:
-        """How far the table is loaded now, by the time in the column `clock`."""
-        return from_micros(self.due.agg(F.unix_micros(F.max(clock))).first()[0])
+    inserted: int = 0
+    latest: datetime | None = None
 
-
-def count_inserted(appended: DataFrame) -> int:
-    """Count the rows of a load in their files, and log their number."""
-    inserted = appended.count()
-    log.info("Inserted %d records", inserted)
-    return inserted
+    @classmethod
+    def of(cls, appended: DataFrame, columns: PropertyColumns, clock: str) -> Self:
+        """Sum up appended rows from one narrow column of their files, and log their number."""
+        inserted, latest = appended.agg(F.count("*"), F.unix_micros(F.max(clock))).first()
+        log.info("Inserted %d records", inserted)
+        return cls(appended, columns, inserted, from_micros(latest))
 
 
 def listed_properties(catalogue: DataFrame) -> list[str]:
@@ -72,17 +72,21 @@ def listed_properties(catalogue: DataFrame) -> list[str]:
 def columns_for(names: Iterable[str], stored: StructType) -> PropertyColumns:
     """Each property's text column: the one that the table has, or else a new one."""
     existing = text_columns(stored)
-    taken = [*stored.names, *STAMP_COLUMNS, MODIFIED_PROPERTY]
+    taken = [*stored.names, *STAMP_COLUMNS, *_WORKING_COLUMNS, MODIFIED_PROPERTY]
     columns = existing | assign_columns(set(names) - set(existing), LONG_NAME_CAP, taken)
     return PropertyColumns({name: columns[name] for name in names})
 
 
-def screen_for_raw_table(pages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def screen_for_raw_table(
+    pages: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Screen pages for the properties in `columns` and, listed or not, the modified time."""
-    return screen_pages(pages, {MODIFIED_PROPERTY: MODIFIED_PROPERTY, **columns})
+    return screen_pages(pages, {MODIFIED_PROPERTY: MODIFIED_PROPERTY, **columns}, keep=keep)
 
 
-def raw_rows(screened: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def raw_rows(
+    screened: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
     """The accepted records of `screen_for_raw_table`, flattened to a column per property."""
     modified_text = F.col("properties")[columns.get(MODIFIED_PROPERTY, MODIFIED_PROPERTY)]
 
@@ -97,47 +101,58 @@ def raw_rows(screened: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         epoch_or_iso_time(modified_text).alias(MODIFIED_PROPERTY),
         *(flattened(name, column) for name, column in columns.items()),
         *PLACE_COLUMNS,
+        *keep,
     )
 
 
-def not_yet_stored(rows: DataFrame, table: Table, scope: Column | None = None) -> DataFrame:
-    """Leave out the records that an earlier run put into the table, looking only in `scope`."""
-    if "record_no" not in table.schema.names:
-        return rows
-    stored = table.read() if scope is None else table.read().where(scope)
-    fresh = rows.join(stored.select(*PLACE_COLUMNS), list(PLACE_COLUMNS), "left_anti")
-    return fresh.select(*map(quoted, rows.columns))
-
-
-def load_pages(
-    pages: DataFrame,
-    properties: Sequence[str],
-    table: Table,
-    quarantine_table: Table,
-    *,
-    slices: SlicePlan | None = None,
-    keep_modified_time: bool = True,
-    batch: Batch | None = None,
+def load_all_pages(
+    warehouse: Warehouse, catalogue: DataFrame, always_modified_time: bool = False
 ) -> Load:
-    """Quarantine what cannot be loaded, and append the other records to a raw table.
+    """Append every valid landed record, whether or not an earlier load has stored it.
 
-    The table is created or gains the columns it lacks in the same commit as the rows. With
-    `slices`, only records modified within them are loaded. A version that landed twice is stored
-    twice, but running the same load over the same pages again appends nothing.
+    That is how newly listed properties get their values. The modified time is kept if it is listed
+    or `always_modified_time` is set. Rows and rejects appear in one commit, so a stopped run leaves
+    no trace. With an empty catalogue nothing is written.
+    """
+    properties = listed_properties(catalogue)
+    if not properties:
+        return nothing_loaded(warehouse)
+    with warehouse.atomic() as draft:
+        records, columns = parse_records(draft, draft.read("contact_pages"), properties)
+        if not always_modified_time and MODIFIED_PROPERTY not in properties:
+            records = records.withColumn(MODIFIED_PROPERTY, F.lit(None).cast("timestamp"))
+        return append_records(draft, records, columns)
+
+
+def parse_records(
+    draft: Warehouse, pages: DataFrame, properties: Sequence[str], keep: Sequence[str] = ()
+) -> tuple[DataFrame, PropertyColumns]:
+    """Quarantine what cannot be loaded; return the other records as raw rows, and their columns.
+
+    The pages are parsed once, into Parquet, of which each later step reads only what it needs.
     """
-    columns = columns_for(properties, table.schema)
-    screened = materialize(screen_for_raw_table(pages, columns))
-    quarantine(quarantine_table, screened, batch)
-
-    due, deferred, scope = raw_rows(screened, columns), None, None
-    if slices:
-        deferred = due.where(F.col(MODIFIED_PROPERTY) >= instant(slices.end))
-        scope = slices.covers(MODIFIED_PROPERTY)
-        due = due.where(scope).withColumn("slice_no", slices.number_of(MODIFIED_PROPERTY))
-    if not keep_modified_time:
-        due = due.withColumn(MODIFIED_PROPERTY, F.lit(None).cast("timestamp"))
-    rows, last_stamp = with_load_stamps(due, table)
-    if batch is None:
-        rows = not_yet_stored(rows, table, scope)
-    appended = table.append(rows, batch, notes={LAST_STAMP: last_stamp})
-    return Load(appended, columns, count_inserted(appended), due, deferred)
+    columns = columns_for(properties, draft.continued_table(RAW_TABLE).schema)
+    screened = scratch_table(screen_for_raw_table(pages, columns, keep))
+    quarantine(draft.table(QUARANTINE_TABLE), screened)
+    return raw_rows(screened, columns, keep), columns
+
+
+def append_records(
+    draft: Warehouse, records: DataFrame, columns: PropertyColumns, batch: Batch | None = None
+) -> Load:
+    """Stamp records and append them to the raw table, which gains the columns that it lacks."""
+    table = draft.continued_table(RAW_TABLE)
+    added = sorted(set(columns.values()) - set(table.schema.names))
+    log.info("Added %d columns: %s", len(added), ", ".join(added) or "none")
+    rows, last_stamp = with_load_stamps(records, table)
+    if batch:
+        rows = yield_to_later_pages(rows, table)
+    return Load.of(table.append(rows, batch, {LAST_STAMP: last_stamp}), columns, MODIFIED_PROPERTY)
+
+
+def nothing_loaded(warehouse: Warehouse) -> Load:
+    """The result of a load that wrote nothing."""
+    rows = local_frame(warehouse.spark, [], warehouse.continued_schema(RAW_TABLE))
+    places = {"page_id": "bigint", "record_no": "int", "slice_no": "int"}
+    nulls = {name: F.lit(None).cast(data_type) for name, data_type in places.items()}
+    return Load(rows.withColumns(nulls), PropertyColumns())

@@ -3,38 +3,70 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmart.functions.text import quoted
 from leadmart.functions.times import instant, utc_now
 from leadmart.ingest.columns import PLACE_COLUMNS
-from leadmart.operators.ranges import shuffle_tasks
+from leadmart.operators.joins import lookup
+from leadmart.operators.sizing import collect_at_most, local_frame
 from leadmart.sources.tables import Table
 
 # A load notes its last stamp in its commit, which spares the next one a scan of the table.
 LAST_STAMP = "last_stamp"
 
-# Even if every load used this many stamps, 64 bits would last for half a million loads.
-_STAMPS_PER_LOAD = 1 << 44
-_IDS_PER_PARTITION = 1 << 33
+# Page ids are counted in stretches of about a million, of which one load may touch this many.
+MAX_STRETCHES = 1_000_000
+_STRETCH_BITS = 20
+
+# Lowered by this, a stamp stays unique and lies below all ordinary ones.
+_DEMOTION = 1 << 62
 
 
 def with_load_stamps(rows: DataFrame, table: Table) -> tuple[DataFrame, int]:
     """Add `loaded_at` and a `load_seq` that tops the table's and rises in the order of landing.
 
-    The stamp is computed from the page id and the record number, which needs no shuffle. Rows
-    whose page ids lie too far apart for that are sorted instead. The rows are read twice, so pass
-    materialized ones. Beside them, a number that no stamp exceeds is returned.
+    The stamp is computed from the page id and the record number, with the wide gaps between page
+    ids left out, so the rows need no sort. Those two columns are read twice, so pass stored rows.
+    Beside the stamped rows, a number that no stamp exceeds is returned.
+    """
+    placed = rows.withColumn("_stretch", F.shiftright("page_id", _STRETCH_BITS))
+    extents = placed.groupBy("_stretch").agg(
+        F.min("page_id"), F.max("page_id"), F.max("record_no") + 1
+    )
+    stretches, last_stamp = [], _last_stamp(table)
+    for stretch, first_page, last_page, per_page in sorted(
+        collect_at_most(extents, MAX_STRETCHES, "far apart page ids; load them in several runs")
+    ):
+        stretches.append((stretch, last_stamp + 1, first_page, per_page))
+        last_stamp += (last_page - first_page + 1) * per_page
+
+    fields = "_stretch bigint, _first_stamp bigint, _first_page bigint, _per_page bigint"
+    stamp = F.expr("_first_stamp + (page_id - _first_page) * _per_page + record_no")
+    stamped = lookup(placed, local_frame(rows.sparkSession, stretches, fields), ["_stretch"])
+    stamps = stamp.alias("load_seq"), instant(utc_now()).alias("loaded_at")
+    return stamped.select(*map(quoted, rows.columns), *stamps), last_stamp
+
+
+def yield_to_later_pages(stamped: DataFrame, table: Table) -> DataFrame:
+    """Lower the stamp of a row if the table already has that version from a page that landed later.
+
+    A stream may meet its files in any order, which must not decide which version counts. Usually
+    no stored page is later, and Parquet's statistics then skip all of the table.
     """
-    extent = rows.agg(F.min("page_id"), F.max("page_id"), F.max("record_no") + 1).first()
-    first_page, last_page, per_page = (value or 0 for value in extent)
-    needed = (last_page - first_page + 1) * per_page
-    if needed <= _STAMPS_PER_LOAD:
-        offset = (F.col("page_id") - first_page) * per_page + F.col("record_no")
-    else:
-        tasks = shuffle_tasks(rows)
-        rows = rows.repartitionByRange(tasks, *PLACE_COLUMNS).sortWithinPartitions(*PLACE_COLUMNS)
-        offset, needed = F.monotonically_increasing_id(), tasks * _IDS_PER_PARTITION
-    last_stamp = _last_stamp(table)
-    stamps = {"load_seq": offset + (last_stamp + 1), "loaded_at": instant(utc_now())}
-    return rows.withColumns(stamps), last_stamp + needed
+    if "page_id" not in table.schema.names:
+        return stamped
+    version = F.struct("id", "updatedat", F.isnull("createdat").alias("incomplete"))
+    later = (
+        table.read()
+        .where(F.col("page_id") > stamped.agg(F.min("page_id")).first()[0])
+        .groupBy(version.alias("_version"))
+        .agg(F.max(F.struct(*PLACE_COLUMNS)).alias("_last_place"))
+    )
+    is_outranked = F.col("_last_place") > F.struct(*PLACE_COLUMNS)
+    return (
+        lookup(stamped.withColumn("_version", version), later, ["_version"])
+        .withColumn("load_seq", F.col("load_seq") - F.when(is_outranked, _DEMOTION).otherwise(0))
+        .select(*map(quoted, stamped.columns))
+    )
 
 
 def _last_stamp(table: Table) -> int:

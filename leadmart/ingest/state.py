@@ -1,15 +1,16 @@
 """Where each load stopped, so that the next one can go on from there."""
 
 import logging
+import re
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.functions.times import from_micros, iso_time
 from leadmart.operators.sizing import local_frame
-from leadmart.sources.declared import SourceError
 from leadmart.sources.schemas import SCHEMAS
 from leadmart.sources.warehouse import Warehouse
 
@@ -19,36 +20,48 @@ STATE_SOURCE = "pull_state"
 CURSOR_LOAD = "contacts"
 SLICED_LOAD = "contacts_search"
 
+# What Spark says of a file whose content is not what it should be.
+_MALFORMED = re.compile(
+    "is not a Parquet file|PARQUET_COLUMN_DATA_TYPE_MISMATCH|MALFORMED_RECORD_IN_PARSING"
+)
+
 
 class PullState:
-    """The high-water mark of one load. If the state is missing or unreadable, there is none.
+    """The high-water mark and the cursor of one load.
 
-    Having no mark is safe: the load then starts over and skips the records it already stored.
     A load begins at its row of the state source and from then on keeps a table of its own, so
-    that two loads never overwrite each other's state.
+    that two loads never overwrite each other's state. If the source is absent or malformed, there
+    is no mark and the load takes everything. Any other failure to read fails the run, since going
+    on would replace a mark that exists.
     """
 
     def __init__(self, warehouse: Warehouse, key: str):
         self._warehouse = warehouse
         self._key = key
         self._table_name = f"{STATE_SOURCE}_{key}"
-        self.mark = self._read_mark()
+        own = warehouse.stored(self._table_name)
+        self.mark, self.cursor = self._find(own.read()) if own else self._initial()
 
     def advance(self, loaded_up_to: datetime | None, cursor: str | None = None) -> None:
-        """Save the state. Call this after the load is committed; the mark never moves back."""
-        self.mark = max(filter(None, [self.mark, loaded_up_to]), default=None)
+        """Save the state, never ahead of the load's rows. The mark never moves back."""
+        self.mark, self.cursor = max(filter(None, [self.mark, loaded_up_to]), default=None), cursor
         text = self.mark and self.mark.isoformat(timespec="microseconds").replace("+00:00", "Z")
         row = local_frame(self._warehouse.spark, [(self._key, cursor, text)], SCHEMAS[STATE_SOURCE])
         self._warehouse.table(self._table_name).replace(row)
         log.info("The mark of %s is now %s", self._key, text)
 
-    def _read_mark(self) -> datetime | None:
+    def _initial(self) -> tuple[datetime | None, str | None]:
+        sources = self._warehouse.sources
         try:
-            own = self._warehouse.stored(self._table_name)
-            states = own.read() if own else self._warehouse.sources.read(STATE_SOURCE)
-            state = states.where(F.col("state_key") == self._key)
-            found = state.select(F.unix_micros(iso_time("high_water"))).first()
-        except (SourceError, PySparkException, Py4JJavaError) as error:
-            log.warning("Going on without a stored mark: %s", str(error).partition("\n")[0])
-            return None
-        return from_micros(found[0]) if found else None
+            if sources.has(STATE_SOURCE):
+                return self._find(sources.read(STATE_SOURCE))
+        except (PySparkException, Py4JJavaError) as error:
+            if not _MALFORMED.search(str(error)):
+                raise
+        log.warning("The source %s is absent or malformed; going on without a mark", STATE_SOURCE)
+        return None, None
+
+    def _find(self, states: DataFrame) -> tuple[datetime | None, str | None]:
+        state = states.where(F.col("state_key") == self._key)
+        found = state.select(F.unix_micros(iso_time("high_water")), "after_cursor").first()
+        return (from_micros(found[0]), found[1]) if found else (None, None)

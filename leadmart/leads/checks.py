@@ -1,5 +1,6 @@
 """Counts and times that the lead models cannot read, and would otherwise turn into null."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,10 @@ from leadmart.functions.text import struct_of
 from leadmart.functions.times import iso_time
 from leadmart.leads.staging import COUNT_COLUMNS
 
+log = logging.getLogger(__name__)
+
+MALFORMED_COUNT = "malformed_values"
+
 # The raw text columns that the models convert, with what they expect to find there.
 EXPECTED = {**dict.fromkeys(COUNT_COLUMNS, "integer"), "hs_last_sales_activity_date": "timestamp"}
 
@@ -24,9 +29,9 @@ def malformed_values(contacts: DataFrame, columns: Sequence[str] = tuple(EXPECTE
     """One row per contact and column whose text is not what is expected. Null is never at fault."""
 
     def fault(name: str) -> Column:
-        expected = EXPECTED[name]
-        described = struct_of(column_name=F.lit(name), raw_value=name, expected=F.lit(expected))
-        return F.when(F.isnotnull(name) & _READERS[expected](name).isNull(), described)
+        expected = F.lit(EXPECTED[name])
+        described = struct_of(column_name=F.lit(name), raw_value=name, expected=expected)
+        return F.when(_is_malformed(name), described)
 
     faults = F.inline(F.array(*map(fault, columns)))
     checked = contacts.select(F.col("id").alias("contact_id"), faults)
@@ -40,3 +45,19 @@ def require_none(faults: DataFrame) -> None:
             f"Contact {fault.contact_id!r} has {fault.raw_value!r} in {fault.column_name}, "
             f"which is no {fault.expected}."
         )
+
+
+def with_malformed_count(contacts: DataFrame) -> DataFrame:
+    """Add each contact's number of `malformed_values`, to be carried along and reported."""
+    flags = (_is_malformed(name).cast("int") for name in EXPECTED)
+    return contacts.withColumn(MALFORMED_COUNT, sum(flags))
+
+
+def report_malformed(leads: DataFrame) -> None:
+    """Warn of the values that `with_malformed_count` found, which a lenient run makes null."""
+    if count := leads.agg(F.sum(MALFORMED_COUNT)).first()[0]:
+        log.warning("%d malformed values became null; malformed_lead_values lists them", count)
+
+
+def _is_malformed(name: str) -> Column:
+    return F.isnotnull(name) & _READERS[EXPECTED[name]](name).isNull()

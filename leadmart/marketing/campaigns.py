@@ -25,11 +25,13 @@ TOP_KEYWORDS = 10
 
 def marketing_performance(leads: DataFrame) -> DataFrame:
     """Leads, conversions, losses and click-through per campaign, source, channel and medium."""
-    return campaign_rates(sum_contributions(campaign_contributions(leads)))
+    contributions = campaign_contributions(leads)
+    sums = (F.sum(name).alias(name) for name in contributions.columns if name not in CAMPAIGN_KEYS)
+    return campaign_rates(contributions.groupBy(*CAMPAIGN_KEYS).agg(*sums))
 
 
-def campaign_contributions(leads: DataFrame, sign: int = 1) -> DataFrame:
-    """What each lead with a campaign adds to its group's totals, or takes away if `sign` is -1.
+def campaign_contributions(leads: DataFrame) -> DataFrame:
+    """What each lead with a campaign adds to its group's totals.
 
     Email counts are decimals, whose sums neither overflow nor drift when leads are taken out.
     """
@@ -42,15 +44,8 @@ def campaign_contributions(leads: DataFrame, sign: int = 1) -> DataFrame:
         "emails_opened": opened.cast("decimal(28)"),
         "emails_clicked": clicked.cast("decimal(28)"),
     }
-    signed = ((value if sign > 0 else -value).alias(name) for name, value in measures.items())
-    return leads.where(F.col("utm_campaign").isNotNull()).select(*CAMPAIGN_KEYS, *signed)
-
-
-def sum_contributions(contributions: DataFrame) -> DataFrame:
-    """Totals per group, from contributions or earlier totals; a group without leads is dropped."""
-    measures = [name for name in contributions.columns if name not in CAMPAIGN_KEYS]
-    totals = contributions.groupBy(*CAMPAIGN_KEYS).agg(*(F.sum(m).alias(m) for m in measures))
-    return totals.where(F.col("num_leads") > 0)
+    named = (value.alias(name) for name, value in measures.items())
+    return leads.where(F.col("utm_campaign").isNotNull()).select(*CAMPAIGN_KEYS, *named)
 
 
 def campaign_rates(totals: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""What the two entry points must return, as DuckDB SQL over the declared sources."""
+"""What the entry points must return, as DuckDB SQL over the declared sources."""
 
 from leadmart.ingest.expected_sql import SLICED_LOAD_START
 from leadmart.marketing.expected_sql import CAMPAIGN_GROUPS, MARKETING_PERFORMANCE
 from leadmart.sql_fragments import LANDED, QUARTER_END, leads_of, listed_text
 from leadmart.teams.expected_sql import TEAM_PERFORMANCE
 
-_CAMPAIGN_PROPERTIES = (
+_MODEL_PROPERTIES = (
     "utm_campaign",
     "utm_source",
     "utm_medium",
@@ -14,6 +14,9 @@ _CAMPAIGN_PROPERTIES = (
     "hs_lead_status",
     "hs_email_open",
     "hs_email_click",
+    "crm_team_id",
+    "crm_owner_id",
+    "hs_last_sales_activity_date",
 )
 
 BUILD_ALL_MODELS = f"""
@@ -30,14 +33,20 @@ FROM (VALUES ('marketing_performance'), ('team_performance')) AS names(table_nam
 LEFT JOIN stored USING (table_name) GROUP BY table_name
 """
 
-DAILY_REFRESH = f"""
-WITH {LANDED}, enlarged AS (
+
+def leads_after_loading(loaded: str = "true") -> str:
+    """The table expression `leads`, once the valid records that meet a condition are appended."""
+    return f"""{LANDED}, enlarged AS (
     FROM contact_versions
     UNION ALL BY NAME
     SELECT page_id, record_no, id, createdat, updatedat,
-        {", ".join(map(listed_text, _CAMPAIGN_PROPERTIES))}
+        {", ".join(map(listed_text, _MODEL_PROPERTIES))}
     FROM records
-    WHERE fault IS NULL AND modified_at >= {SLICED_LOAD_START} AND modified_at < {QUARTER_END}
-), {leads_of("enlarged", "page_id DESC NULLS LAST, record_no DESC, load_seq DESC")}
+    WHERE fault IS NULL AND EXISTS (FROM contact_properties) AND {loaded}
+), {leads_of("enlarged", "page_id DESC NULLS LAST, record_no DESC, load_seq DESC")}"""
+
+
+DAILY_REFRESH = f"""
+WITH {leads_after_loading(f"modified_at >= {SLICED_LOAD_START} AND modified_at < {QUARTER_END}")}
 {CAMPAIGN_GROUPS}
 """

@@ -1,12 +1,14 @@
-"""The two entry points that a scheduler calls."""
+"""The entry points that a scheduler calls."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmart.ingest.incremental import load_since_mark
-from leadmart.plans.models import build_model, build_tables, table_summary
+from leadmart.ingest.raw_table import RAW_TABLE
+from leadmart.plans.models import TABLES, build_model, build_tables, column_profile, table_summary
+from leadmart.sources.named import name_source, name_table, read_named
 from leadmart.sources.warehouse import Warehouse
 
 
@@ -17,6 +19,7 @@ def build_all_models(
     *,
     select: str | None = None,
     strict: bool = False,
+    calendar: bool = False,
 ) -> DataFrame:
     """Build all models from the declared sources and summarize the two stored tables.
 
@@ -25,8 +28,8 @@ def build_all_models(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     if select is not None:
-        return build_model(warehouse, select, strict)
-    tables = build_tables(warehouse, strict=strict)
+        return build_model(warehouse, select, strict, calendar)
+    tables = build_tables(warehouse, strict=strict, calendar=calendar)
     return reduce(DataFrame.union, (table_summary(name, rows) for name, rows in tables.items()))
 
 
@@ -36,11 +39,41 @@ def daily_refresh(
     warehouse_dir: str | None = None,
     *,
     until: datetime | None = None,
+    strict: bool = False,
+    calendar: bool = False,
 ) -> DataFrame:
     """Load the newly modified contacts, rebuild both tables and return the marketing table.
 
-    Running it again, or after a stop at any point, gives the same two tables.
+    Running it again, or after a stop at any point, gives the same two tables. A strict run keeps
+    what it loaded, but replaces no table if a count or an activity time is malformed.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     load_since_mark(warehouse, until)
-    return build_tables(warehouse)["marketing_performance"]
+    return build_tables(warehouse, strict=strict, calendar=calendar)["marketing_performance"]
+
+
+def publish_named_tables(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    source_schema: str | None = None,
+    target_schema: str = "leadmart",
+    strict: bool = False,
+    calendar: bool = False,
+) -> DataFrame:
+    """Build both tables from sources in the table catalog, publish them there, and describe them.
+
+    Without `source_schema`, the folder's sources are first entered in `<target_schema>_sources`.
+    The names move on only after the build is committed, so a failed run leaves them as they were.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    if source_schema is None:
+        source_schema = f"{target_schema}_sources"
+        for name in (RAW_TABLE, "owners"):
+            name_source(warehouse, source_schema, name)
+    read = partial(read_named, spark, source_schema)
+    for name in build_tables(warehouse, strict=strict, calendar=calendar, read=read):
+        name_table(warehouse, target_schema, name)
+    profiles = (column_profile(name, spark.table(f"{target_schema}.{name}")) for name in TABLES)
+    return reduce(DataFrame.union, profiles)

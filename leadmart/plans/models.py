@@ -8,18 +8,19 @@
 Only the marketing and team models are stored. The others are views that Spark inlines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmart.contacts.current import latest_versions
 from leadmart.contacts.health import created_dates, traffic_sources
+from leadmart.functions.text import struct_of
 from leadmart.ingest.raw_table import RAW_TABLE
-from leadmart.leads.checks import malformed_values, require_none
+from leadmart.leads import checks
 from leadmart.leads.staging import stage_leads
 from leadmart.marketing.campaigns import CAMPAIGN_INPUTS, marketing_performance
-from leadmart.operators.lineage import materialize
+from leadmart.operators.lineage import scratch_table
 from leadmart.sources.warehouse import Warehouse
 from leadmart.teams.owners import placeholder_owner
 from leadmart.teams.performance import TEAM_INPUTS, team_performance
@@ -38,21 +39,22 @@ TABLES = {
     "team_performance": ("total_leads", "leads_converted", "leads_lost"),
 }
 
+_NUMERIC_TYPES = ("int", "bigint", "double")
 
-def build_model(warehouse: Warehouse, name: str, strict: bool = False) -> DataFrame:
-    """The rows of one model, after replacing its table if it is a stored one.
 
-    If `strict`, staging fails on a malformed count or activity time instead of making it null.
-    """
+def build_model(
+    warehouse: Warehouse, name: str, strict: bool = False, calendar: bool = False
+) -> DataFrame:
+    """The rows of one model, after replacing its table as `build_tables` does if it has one."""
     if name in TABLES:
-        return build_tables(warehouse, [name], strict)[name]
+        return build_tables(warehouse, [name], strict, calendar)[name]
     match name:
         case "clean_contacts":
             return latest_versions(warehouse.read(RAW_TABLE, all_columns=True))
         case "staged_leads":
             contacts = latest_versions(warehouse.read(RAW_TABLE))
             if strict:
-                require_none(malformed_values(contacts))
+                checks.require_none(checks.malformed_values(contacts))
             return stage_leads(contacts)
         case "distinct_traffic_sources":
             return traffic_sources(warehouse.read(RAW_TABLE))
@@ -64,23 +66,33 @@ def build_model(warehouse: Warehouse, name: str, strict: bool = False) -> DataFr
 
 
 def build_tables(
-    warehouse: Warehouse, names: Sequence[str] = tuple(TABLES), strict: bool = False
+    warehouse: Warehouse,
+    names: Sequence[str] = tuple(TABLES),
+    strict: bool = False,
+    calendar: bool = False,
+    read: Callable[[str], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the tables of stored models, and return them as stored.
+    """Replace the tables of stored models in one commit, and return them as stored.
 
-    The log is cleaned once, so all see it in the same state. No table is switched until all are
-    written.
+    The log is cleaned once, so all see it in the same state. A malformed count or activity time
+    fails a `strict` build, and is otherwise reported and made null. With `calendar`, the team table
+    counts midnights instead of 24-hour periods. `read` may find the sources elsewhere.
     """
-    owners = warehouse.read("owners") if "team_performance" in names else None
-    leads = build_model(warehouse, "staged_leads", strict)
-    if len(names) > 1:
-        leads = materialize(leads.select(*dict.fromkeys([*CAMPAIGN_INPUTS, *TEAM_INPUTS])))
+    read = read or warehouse.read
+    owners = read("owners") if "team_performance" in names else None
+    contacts = latest_versions(read(RAW_TABLE))
+    if strict:
+        checks.require_none(checks.malformed_values(contacts))
+    leads = stage_leads(checks.with_malformed_count(contacts), keep=[checks.MALFORMED_COUNT])
+    inputs = dict.fromkeys([*CAMPAIGN_INPUTS, *TEAM_INPUTS, checks.MALFORMED_COUNT])
+    leads = scratch_table(leads.select(*inputs))
+    checks.report_malformed(leads)
     builders = {
         "marketing_performance": lambda: marketing_performance(leads),
-        "team_performance": lambda: team_performance(leads, owners),
+        "team_performance": lambda: team_performance(leads, owners, calendar),
     }
-    written = {name: warehouse.table(name).prepare_replacement(builders[name]()) for name in names}
-    return {name: publish() for name, publish in written.items()}
+    with warehouse.atomic() as draft:
+        return {name: draft.table(name).replace(builders[name]()) for name in names}
 
 
 def register_views(warehouse: Warehouse) -> None:
@@ -92,11 +104,26 @@ def register_views(warehouse: Warehouse) -> None:
             table.read().createOrReplaceTempView(name)
 
 
-def table_summary(name: str, rows: DataFrame) -> DataFrame:
-    """One row with a stored model's number of rows and its totals of leads and outcomes."""
+def table_summary(name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A stored model's number of rows and its totals of leads and outcomes, whole or in groups."""
     totals = zip(TABLES[name], ("leads", "converted", "lost"), strict=True)
-    return rows.agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        *(F.zeroifnull(F.sum(column)).alias(total) for column, total in totals),
+    sums = (F.zeroifnull(F.sum(column)).alias(total) for column, total in totals)
+    summary = rows.groupBy(*by).agg(F.count("*").alias("row_count"), *sums)
+    return summary.select(F.lit(name).alias("table_name"), "*")
+
+
+def column_profile(name: str, rows: DataFrame) -> DataFrame:
+    """For each column of a table: its place, its type, its values and, if numeric, their total."""
+    profiles = (
+        struct_of(
+            table_name=F.lit(name),
+            column_name=F.lit(column),
+            column_no=F.lit(place),
+            data_type=F.lit(data_type),
+            row_count=F.count("*"),
+            filled=F.count(column),
+            total=(F.sum(column) if data_type in _NUMERIC_TYPES else F.lit(None)).cast("double"),
+        )
+        for place, (column, data_type) in enumerate(rows.dtypes)
     )
+    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -1,7 +1,10 @@
 """Finding the declared sources in a folder and reading them, at once or as a stream."""
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from leadmart.functions.text import escape_glob
@@ -21,6 +24,7 @@ _NATIVE_READERS = {
     ("contact_properties", "json"): text_formats.read_catalogue_json,
     ("pull_state", "json"): text_formats.read_state_json,
     ("settlements", "csv"): text_formats.read_settlements_csv,
+    ("settlements", "multiline.csv"): partial(text_formats.read_settlements_csv, multi_line=True),
     ("settlement_csv", "csv"): text_formats.read_csv_lines,
     ("vehicle_lookup", "csv"): text_formats.read_lookup_csv,
     ("coefficient_sets", "csv"): text_formats.read_coefficients_csv,
@@ -62,20 +66,18 @@ class Sources:
         schema = self.stored_schema(name) if all_columns else SCHEMAS[name]
         return self.spark.read.load(escape_glob(path), schema=schema, **_TABULAR_FORMATS[form])
 
-    def stream(self, name: str, files_per_batch: int, all_columns: bool = False) -> DataFrame:
-        """Read a source as a stream of the files that arrive in it."""
+    def stream(
+        self, name: str, reader: DataStreamReader, schema: StructType | None = None
+    ) -> DataFrame:
+        """Read a source as a stream of the files that arrive in it, by default as declared."""
         path, form = self.locate(name)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        # Spark would skip files a week older than the newest it has seen, such as restored ones.
-        reader = reader.option("maxFileAge", "36500d")
         # Spark streams a lone file only through a pattern; this one matches just the source.
         pattern = f"{escape_glob(path[:-1])}[{path[-1]}]"
         if (name, form) == ("contact_pages", "json"):
             return text_formats.read_page_files(reader, pattern)
         if form not in _TABULAR_FORMATS:
             raise SourceError(f"Source {name!r} cannot be streamed as {form}; land it as Parquet.")
-        schema = self.stored_schema(name) if all_columns else SCHEMAS[name]
-        return reader.load(pattern, schema=schema, **_TABULAR_FORMATS[form])
+        return reader.load(pattern, schema=schema or SCHEMAS[name], **_TABULAR_FORMATS[form])
 
     def stored_schema(self, name: str) -> StructType:
         """All columns in the source's files, after checking that the declared ones are there."""

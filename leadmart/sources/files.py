@@ -36,12 +36,8 @@ class Folder:
 
     def matches(self, pattern: str) -> list[str]:
         """The sorted names of the files and folders that match a glob pattern."""
-        return [match.getPath().getName() for match in self._glob(pattern)]
-
-    def last_match(self, pattern: str) -> str | None:
-        """The last of `matches`, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        path = self._path_class(f"{escape_glob(self.path)}/{pattern}")
+        return [match.getPath().getName() for match in self._system.globStatus(path) or []]
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -62,9 +58,5 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._locate(name)):
             raise FileExistsError(f"Another run wrote {self.child(name)} first.")
 
-    def _glob(self, pattern: str):
-        path = self._path_class(f"{escape_glob(self.path)}/{pattern}")
-        return self._system.globStatus(path) or []
-
     def _locate(self, name: str):
         return self._path_class(self.child(name))

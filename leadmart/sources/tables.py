@@ -8,7 +8,8 @@ nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmart.functions.text import escape_glob
-from leadmart.operators.joins import lookup
+from leadmart.operators.ranges import shuffle_tasks
 from leadmart.operators.ranking import first_per_key
+from leadmart.sources.buckets import read_bucketed, write_bucketed
 from leadmart.sources.files import Folder, unique_name
 
-# Beyond this many folders, a write first merges the smaller half of them.
-MAX_PARTS = 128
+# The folders of appended rows end in this, so that a stream can follow them.
+APPENDED = "-appended"
+
+_LANDED_AT = "_metadata.file_modification_time"
 
 
 class Batch(NamedTuple):
@@ -49,25 +53,35 @@ class Precedence(NamedTuple):
 class Commit:
     """One state of a table. Number 0 stands for a table that does not exist yet.
 
-    `pending` is the precedence that readers must apply, if upserts have left several rows per key.
+    Of the `attached` files, only those that landed after `absorbed_until` are read. A table that
+    takes upserts has a `precedence`, and its rows lie in so many hash `buckets` of that one's key.
     `notes` are facts that a writer leaves for the next one; any further write clears them.
+    A commit with a `switch` counts only once a file of that name exists beside the table.
     """
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     parts: Sequence[str] = ()
     attached: str | None = None
-    pending: Precedence | None = None
+    absorbed_until: int | None = None
+    precedence: Precedence | None = None
+    buckets: int = 0
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
+    switch: str | None = None
 
 
 class Table:
-    """A table in a folder. It shows the state found on opening it, plus its own writes."""
+    """A table in a folder. It shows the state found on opening it, plus its own writes.
+
+    Tables that are given the same `switch` change together, when that one file is created.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, switch: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._switch = switch
+        self._commit_files = self._count_commit_files()
         self.commit = self._latest_commit()
 
     @property
@@ -80,18 +94,23 @@ class Table:
         """The table's columns; none if it does not exist."""
         return self.commit.schema
 
-    def has_taken(self, batch: Batch | None) -> bool:
+    @property
+    def is_overtaken(self) -> bool:
+        """Whether another writer has committed since this one last looked."""
+        return self.folder.has(_commit_file(self._commit_files + 1))
+
+    def has_taken(self, batch: Batch) -> bool:
         """Whether the micro-batch was already written here and is now being replayed."""
-        return batch is not None and batch.number <= self.commit.batches.get(batch.stream_id, -1)
+        return batch.number <= self.commit.batches.get(batch.stream_id, -1)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that match a row of `only`. Columns newer than a row are null."""
+    def read(self) -> DataFrame:
+        """All rows. Columns newer than a row are null."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
-        rows = self._stored_rows()
-        if only is not None:
-            rows = lookup(rows, only, only.columns, "left_semi")
-        return self.commit.pending.winners(rows) if self.commit.pending else rows
+        if self.commit.attached is None:
+            return self._rows_of(self.commit.parts)
+        rows = self._attached_rows().to(self.schema)
+        return rows.union(self._rows_of(self.commit.parts)) if self.commit.parts else rows
 
     def create(self, schema: StructType, attached: str | None = None) -> None:
         """Create the table, empty or on `attached` Parquet data that is never copied or changed."""
@@ -103,107 +122,137 @@ class Table:
         self, rows: DataFrame, batch: Batch | None = None, notes: dict[str, int] | None = None
     ) -> DataFrame:
         """Add rows, and any columns that the table lacks; return the added rows as stored."""
-        return self._add(rows, batch, notes=notes)
+        schema = _widen(self.schema, rows.schema)
+        part = self._write(rows, suffix=APPENDED)
+        self._publish(batch, schema, notes, parts=[*self.commit.parts, part])
+        return self._scan(schema, [part])
 
-    def upsert(self, rows: DataFrame, precedence: Precedence, batch: Batch | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        precedence: Precedence,
+        batch: Batch | None = None,
+        notes: dict[str, int] | None = None,
+    ) -> None:
         """Merge rows in; one that ranks behind its key's stored row changes nothing.
 
-        Usually just the new rows are written and readers pick the winners, so the cost follows the
-        change. Once the added rows outweigh the rest, the table is rewritten without the losers.
+        Only the new rows are written. All rows of a key share a hash bucket, so readers pick the
+        winners, and join on the key, without moving a stored row.
         """
-        sizes = [self.folder.size_of(part) for part in self.commit.parts]
-        if not self.exists:
-            self.replace(precedence.winners(rows), batch)
-        elif sum(sizes) > 2 * max(sizes, default=0):
-            everything = self._stored_rows().unionByName(rows, allowMissingColumns=True)
-            self.replace(precedence.winners(everything), batch)
-        else:
-            self._add(precedence.winners(rows), batch, pending=precedence)
-
-    def replace(self, rows: DataFrame, batch: Batch | None = None, **options) -> DataFrame:
-        """Make `rows` the whole table and return them as stored; see `prepare_replacement`."""
-        return self.prepare_replacement(rows, batch, **options)()
-
-    def prepare_replacement(
+        schema, part = _widen(self.schema, rows.schema), unique_name()
+        buckets = self.commit.buckets or shuffle_tasks(rows)
+        winners = precedence.winners(rows)
+        write_bucketed(winners, self.path_of(part), precedence.key, buckets)
+        parts = [*self.commit.parts, part]
+        self._publish(batch, schema, notes, parts=parts, precedence=precedence, buckets=buckets)
+
+    def replace(
         self,
         rows: DataFrame,
         batch: Batch | None = None,
         *,
         hidden: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-    ) -> Callable[[], DataFrame]:
-        """Write the rows of a `replace` now, and return the quick step that publishes them.
+    ) -> DataFrame:
+        """Make `rows` the whole table and return them as stored. Files attached later still count.
 
-        Tables that belong together can so be written first and then switched one after another.
         `hidden` columns are stored and returned, but do not become columns of the table. A table
         that is never appended to may get a subfolder for each value of `partition_by`.
         """
+        absorbed = self.commit.absorbed_until
+        if self.commit.attached:
+            newest = self._attached_rows().select(F.unix_micros(_LANDED_AT).alias("landed"))
+            absorbed = newest.agg(F.max("landed")).first()[0] or absorbed
         part = self._write(rows, partition_by)
         schema = StructType([column for column in rows.schema if column.name not in hidden])
+        self._publish(batch, schema, parts=[part], absorbed_until=absorbed, precedence=None)
+        return self._scan(rows.schema, [part])
+
+    def merge_parts(self, keep: int = 1) -> None:
+        """Rewrite the smallest folders as one, so that `keep` remain. Readers see no difference."""
+        if len(self.commit.parts) <= keep:
+            return
+        by_size = sorted(self.commit.parts, key=lambda part: -self.folder.size_of(f"data/{part}"))
+        large, rows = by_size[: keep - 1], self._rows_of(by_size[keep - 1 :])
+        if precedence := self.commit.precedence:
+            part = unique_name()
+            write_bucketed(rows, self.path_of(part), precedence.key, self.commit.buckets)
+        else:
+            part = self._write(rows)
+        self._publish(None, self.schema, self.commit.notes, parts=[*large, part])
 
-        def publish() -> DataFrame:
-            self._publish(batch, schema, parts=[part], attached=None, pending=None)
-            return self._scan(rows.schema, [part])
-
-        return publish
+    def path_of(self, part: str) -> str:
+        """The folder of one of the commit's `parts`."""
+        return self.folder.child(f"data/{part}")
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and of failed runs, which can go once no job is running."""
-        parts = (f"data/{name}" for name in self.folder.matches("data/*"))
-        return [self.folder.child(part) for part in parts if part not in self.commit.parts]
-
-    def _stored_rows(self) -> DataFrame:
-        if self.commit.attached is None:
-            return self._scan(self.schema, self.commit.parts)
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(escape_glob(self.commit.attached)).to(self.schema)
-        return rows.union(self._scan(self.schema, self.commit.parts)) if self.commit.parts else rows
+        """Folders of replaced rows and of failed runs, which can go once no job needs them."""
+        parts = self.folder.matches("data/*")
+        return [self.path_of(part) for part in parts if part not in self.commit.parts]
+
+    def _attached_rows(self) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(escape_glob(self.commit.attached))
+        if self.commit.absorbed_until is None:
+            return rows
+        return rows.where(F.col(_LANDED_AT) > F.timestamp_micros(F.lit(self.commit.absorbed_until)))
+
+    def _rows_of(self, parts: Sequence[str]) -> DataFrame:
+        precedence, buckets = self.commit.precedence, self.commit.buckets
+        if precedence is None:
+            return self._scan(self.schema, parts)
+        parent = self.folder.child("data")
+        return precedence.winners(
+            read_bucketed(self.spark, parent, parts, self.schema, precedence.key, buckets)
+        )
 
     def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        paths = (escape_glob(self.folder.child(part)) for part in parts)
+        paths = (escape_glob(self.path_of(part)) for part in parts)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _add(self, rows: DataFrame, batch: Batch | None, **changes) -> DataFrame:
-        schema = _widen(self.schema, rows.schema)
-        earlier, part = self._consolidated_parts(), self._write(rows)
-        self._publish(batch, schema, parts=[*earlier, part], **changes)
-        return self._scan(schema, [part])
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), suffix: str = "") -> str:
+        part = unique_name() + suffix
+        rows.write.partitionBy(*partition_by).parquet(self.path_of(part))
+        return part
 
-    def _consolidated_parts(self) -> Sequence[str]:
-        if len(self.commit.parts) < MAX_PARTS:
-            return self.commit.parts
-        by_size = sorted(self.commit.parts, key=self.folder.size_of)
-        small, large = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
-        return [*large, self._write(self._scan(self.schema, small))]
+    def _count_commit_files(self) -> int:
+        """They are numbered without gaps, so a search finds the last without listing them all."""
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = f"data/{unique_name()}"
-        rows.write.partitionBy(*partition_by).parquet(self.folder.child(part))
-        return part
+        def is_missing(number: int) -> bool:
+            return not self.folder.has(_commit_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _latest_commit(self) -> Commit:
-        name = self.folder.last_match("commits/*.json")
-        if name is None:
-            return Commit()
-        stored = json.loads(self.folder.read_text(f"commits/{name}"))
-        stored["schema"] = StructType.fromJson(stored["schema"])
-        stored["pending"] = stored["pending"] and Precedence(*stored["pending"])
-        return Commit(**stored)
+        for number in range(self._commit_files, 0, -1):
+            stored = json.loads(self.folder.read_text(_commit_file(number)))
+            if stored["switch"] is None or self.folder.has(f"../{stored['switch']}"):
+                stored["schema"] = StructType.fromJson(stored["schema"])
+                stored["precedence"] = stored["precedence"] and Precedence(*stored["precedence"])
+                return Commit(**stored)
+        return Commit()
 
     def _publish(
         self, batch: Batch | None, schema: StructType, notes: dict | None = None, **changes
     ) -> None:
         commit = replace(
             self.commit,
-            number=self.commit.number + 1,
+            number=self._commit_files + 1,
             schema=schema.toNullable(),
             batches=self.commit.batches | ({batch.stream_id: batch.number} if batch else {}),
             notes=notes or {},
+            switch=self._switch,
             **changes,
         )
         text = json.dumps({**vars(commit), "schema": commit.schema.jsonValue()})
-        self.folder.publish_text(f"commits/{commit.number:012d}.json", text)
-        self.commit = commit
+        self.folder.publish_text(_commit_file(commit.number), text)
+        self.commit, self._commit_files = commit, commit.number
+
+
+def _commit_file(number: int) -> str:
+    return f"commits/{number:012d}.json"
 
 
 def _widen(stored: StructType, incoming: StructType) -> StructType:

@@ -1,6 +1,6 @@
 """Readers for sources in the JSON and CSV forms in which the CRM and the office hand them over."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -16,25 +16,30 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+MISNAMED_FILE = "misnamed_file"
+
 _PAGE_FILE_NAME = r"\A(\d+)-(\d+)(?:-(.+))?\.json\z"
 
 
 def read_page_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Successful API responses, each saved as a file `<pull id>-<page id>[-<cursor sent>].json`."""
+    """Successful API responses, each saved as a file `<pull id>-<page id>[-<cursor sent>].json`.
+
+    A file with another name cannot be placed among the pages. It becomes an unreadable page of the
+    endpoint `MISNAMED_FILE`, with its name as the body and negative ids that are a hash of it.
+    """
     name = F.col("_metadata.file_name")
-    complaint = F.format_string("Cannot tell the pull and the page from the file name %s.", name)
-    checked_name = F.when(name.rlike(_PAGE_FILE_NAME), name).otherwise(F.raise_error(complaint))
-    pull_id, page_id, cursor = (
-        F.regexp_extract(checked_name, _PAGE_FILE_NAME, group) for group in (1, 2, 3)
-    )
+    pull_id, page_id, cursor = (F.regexp_extract(name, _PAGE_FILE_NAME, n) for n in (1, 2, 3))
+    pull_id, page_id = pull_id.try_cast("bigint"), page_id.try_cast("bigint")
+    is_page = pull_id.isNotNull() & page_id.isNotNull()
+    stand_in = F.xxhash64(name).bitwiseOR(-(1 << 63))
     return reader.text(path, wholetext=True).select(
-        page_id.cast("bigint").alias("page_id"),
-        pull_id.cast("bigint").alias("pull_id"),
-        F.lit("list").alias("endpoint"),
+        F.when(is_page, page_id).otherwise(stand_in).alias("page_id"),
+        F.when(is_page, pull_id).otherwise(stand_in).alias("pull_id"),
+        F.when(is_page, "list").otherwise(MISNAMED_FILE).alias("endpoint"),
         F.when(cursor != "", cursor).alias("request_after"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+        F.when(is_page, 200).alias("http_status"),
+        F.when(is_page, F.col("value")).otherwise(_decoded(name)).alias("body"),
     )
 
 
@@ -81,18 +86,18 @@ def read_csv_lines(reader: DataFrameReader, path: str) -> DataFrame:
     )
 
 
-def read_settlements_csv(reader: DataFrameReader, path: str) -> DataFrame:
+def read_settlements_csv(reader: DataFrameReader, path: str, multi_line: bool = False) -> DataFrame:
     """A settlement sheet whose header holds column names or titles, such as Make or Year.
 
     The sheet may have fewer or more columns than are declared. Declared ones get their type;
     markers like NA and values that do not fit are missing. A sheet without ids is numbered by
     line, and its case_id is a hash of the row, so that reordering it keeps the holdout split.
-    Notes may span lines, so each file is read by one task; keep a large sheet as many files.
+    A large file is split among tasks, unless its values may be `multi_line`.
     """
     types = {column.name: column.dataType for column in StructType.fromDDL(SCHEMAS["settlements"])}
     names = {name: name for name in types}
     names |= {title.lower(): name for name, title in NUMERIC_TITLES.items()}
-    sheet = reader.options(**CSV_OPTIONS, multiLine="true", enforceSchema="false").csv(path)
+    sheet = reader.options(**CSV_OPTIONS, multiLine=multi_line, enforceSchema="false").csv(path)
 
     columns = {}
     for title in sheet.columns:
@@ -109,6 +114,11 @@ def read_settlements_csv(reader: DataFrameReader, path: str) -> DataFrame:
     return sheet.select(*(column.alias(name) for name, column in (ids | columns).items()))
 
 
+def _decoded(file_name: Column) -> Column:
+    """Spark reports file names as they stand in a URI."""
+    return F.coalesce(F.try_url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))), file_name)
+
+
 def _read_exact_csv(reader: DataFrameReader, path: str, schema: str) -> DataFrame:
     """Read CSV that must have exactly the declared header and types."""
     reader = reader.schema(schema).options(**CSV_OPTIONS)

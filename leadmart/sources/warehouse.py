@@ -1,15 +1,19 @@
 """The inputs and outputs of one job, by name."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from leadmart.functions.text import escape_glob
 from leadmart.session import shared_folder
 from leadmart.sources.declared import Sources
-from leadmart.sources.files import unique_name
+from leadmart.sources.files import Folder, unique_name
 from leadmart.sources.schemas import SCHEMAS
-from leadmart.sources.tables import Table
+from leadmart.sources.tables import APPENDED, Table
 from leadmart.sources.text_formats import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -50,20 +54,46 @@ class Warehouse:
         table = self.table(name)
         return table if table.exists else None
 
+    @contextmanager
+    def atomic(self) -> Iterator["Draft"]:
+        """Give a block a view of the warehouse whose writes all appear at its end, or none."""
+        draft = Draft(self)
+        yield draft
+        draft.publish()
+
+    def continued_schema(self, name: str) -> StructType:
+        """The columns of the table that continues a declared source, even before it exists."""
+        if table := self.stored(name):
+            return table.schema
+        if self.sources.has(name):
+            return self.sources.stored_schema(name)
+        return StructType.fromDDL(SCHEMAS[name])
+
     def continued_table(self, name: str) -> Table:
         """Open the table that continues a declared source; if new, it starts with its rows."""
         table = self.table(name)
         if table.exists:
             return table
         path, form = self.sources.locate(name) if self.sources.has(name) else (None, None)
-        if form is None:
-            table.create(StructType.fromDDL(SCHEMAS[name]))
-        elif form == "parquet":
-            table.create(self.sources.stored_schema(name), attached=path)
+        if form in (None, "parquet"):
+            table.create(self.continued_schema(name), attached=path)
         else:
-            table.append(self.sources.read(name))
+            table.replace(self.sources.read(name))
         return table
 
+    def continued_stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        """Follow that table: the files of its source, and all that loads append to it.
+
+        A load's files are taken as soon as they are complete. If it then stops before its commit,
+        the stream gets the same rows again from the run that repeats it.
+        """
+        schema = self.continued_schema(name)
+        folders = f"{escape_glob(self.path('tables', name, 'data'))}/*{APPENDED}"
+        appended = reader.load(folders, "parquet", schema)
+        if not self.sources.has(name):
+            return appended
+        return appended.union(self.sources.stream(name, reader, schema))
+
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Write rows as CSV with a header to a new dated folder, and return that folder."""
         folder = self.path("exports", name, unique_name())
@@ -71,3 +101,30 @@ class Warehouse:
         writer.csv(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         log.info("Exported %s to %s", name, folder)
         return folder
+
+
+class Draft(Warehouse):
+    """A warehouse that sees its own writes, which others see only after `publish`."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.sources.folder.path, warehouse.path())
+        self._switch = f"_switches/{unique_name()}"
+        self._tables: dict[str, Table] = {}
+
+    def table(self, name: str) -> Table:
+        """Open a table, or return it as this draft has left it."""
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, self.path("tables", name), self._switch)
+        return self._tables[name]
+
+    def written(self) -> dict[str, Table]:
+        """The tables that this draft has changed."""
+        return {name: t for name, t in self._tables.items() if t.commit.switch == self._switch}
+
+    def publish(self) -> None:
+        """Create the one file that makes all the writes count."""
+        for name, table in self.written().items():
+            if table.is_overtaken:
+                raise FileExistsError(f"Another run wrote to the table {name} meanwhile.")
+        if self.written():
+            Folder(self.spark, self.path("tables")).publish_text(self._switch, "")

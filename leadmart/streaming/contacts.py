@@ -3,50 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmart.contacts.current import with_creation_time
 from leadmart.contacts.history import with_both_times
 from leadmart.ingest.pages import MODIFIED_PROPERTY
 from leadmart.ingest.slices import SEARCH_LIMIT, SlicePlan
-from leadmart.leads.staging import is_retained, stage_leads
-from leadmart.marketing.campaigns import CAMPAIGN_INPUTS, campaign_contributions, sum_contributions
-from leadmart.operators.lineage import materialize
-from leadmart.sources.tables import Batch, Precedence, Table
+from leadmart.leads.staging import is_retained
+from leadmart.sources.tables import Precedence
 
-NEWEST_LEAD = Precedence("contact_id", {"updated_at": "desc", "load_seq": "desc"})
 EARLIEST_RETENTION = Precedence("contact_id", {"converted_at": "asc", "load_seq": "desc"})
 
 
-def campaign_leads(versions: DataFrame) -> DataFrame:
-    """Complete versions as staged leads, cut down to what the marketing table needs."""
-    leads = stage_leads(with_creation_time(versions), keep=["load_seq"])
-    return leads.select("contact_id", "updated_at", "load_seq", *CAMPAIGN_INPUTS)
-
-
-def update_campaign_totals(
-    arrivals: DataFrame, leads: Table, totals: Table, batch: Batch | None
-) -> None:
-    """Take each changed lead out of its old group's totals and add it to its new group's.
-
-    Only the leads in the batch are shuffled. The totals are committed before the leads: a batch
-    that stopped in between then finds the totals done, and one that stopped before still finds
-    the old leads to take out.
-    """
-    if leads.has_taken(batch):
-        return
-    newest = materialize(NEWEST_LEAD.winners(arrivals))
-    if not totals.has_taken(batch):
-        changes = campaign_contributions(newest)
-        if leads.exists:
-            before = materialize(leads.read(only=newest.select("contact_id")))
-            changes = (
-                campaign_contributions(NEWEST_LEAD.winners(before.unionByName(newest)))
-                .unionByName(campaign_contributions(before, sign=-1))
-                .unionByName(totals.read())
-            )
-        totals.replace(sum_contributions(changes), batch)
-    leads.upsert(newest, NEWEST_LEAD, batch)
-
-
 def retentions(versions: DataFrame) -> DataFrame:
     """The dated versions in which a contact is retained."""
     return (

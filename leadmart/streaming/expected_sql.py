@@ -3,6 +3,7 @@
 from leadmart.estimator.expected_sql import scored
 from leadmart.ingest.expected_sql import LISTED_FILL
 from leadmart.marketing.expected_sql import CAMPAIGN_GROUPS
+from leadmart.plans.expected_sql import leads_after_loading
 from leadmart.sql_fragments import (
     EXTRACTION_START,
     LANDED,
@@ -11,6 +12,7 @@ from leadmart.sql_fragments import (
     from_micros,
     listed_text,
 )
+from leadmart.teams.expected_sql import TEAM_PERFORMANCE
 from leadmart.vehicles.expected_sql import standardized
 
 STREAM_LOAD_PAGES = f"""
@@ -19,7 +21,7 @@ SELECT page_id, record_no, id, createdat, updatedat, modified_at AS hs_lastmodif
     {listed_text("email")}, {listed_text("hs_lead_status")},
     CAST(coalesce(n, 0) AS INTEGER) AS filled
 FROM records LEFT JOIN fill USING (page_id, record_no)
-WHERE fault IS NULL
+WHERE fault IS NULL AND EXISTS (FROM contact_properties)
 """
 
 STREAM_CURRENT_CONTACTS = f"""
@@ -54,3 +56,18 @@ STREAM_SCORE_CASES = f"""
 WITH {standardized("open_cases")}, {scored("standardized")}
 SELECT case_id, matched, make, model, estimate FROM scored WHERE set_name = 'plain'
 """
+
+STREAM_TEAM_PERFORMANCE = TEAM_PERFORMANCE
+
+STREAM_WAREHOUSE = f"""
+WITH stored(table_name, traffic, total, won, given_up) AS (
+    SELECT 'marketing_performance', traffic, num_leads, num_contacts_converted, num_lost_leads
+    FROM (WITH {leads_after_loading()} {CAMPAIGN_GROUPS})
+    UNION ALL
+    SELECT 'team_performance', traffic, total_leads, leads_converted, leads_lost
+    FROM ({TEAM_PERFORMANCE.replace(LEADS, leads_after_loading())})
+)
+SELECT table_name, traffic, count(*) AS row_count, sum(total)::BIGINT AS leads,
+    sum(won)::BIGINT AS converted, sum(given_up)::BIGINT AS lost
+FROM stored GROUP BY ALL
+"""

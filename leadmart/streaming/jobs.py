@@ -1,6 +1,13 @@
-"""Streaming jobs. Run one again on the same warehouse and it takes up only the new files."""
+"""Streaming jobs. Run one again on the same warehouse and it takes up only the new files.
+
+The streams of contact versions follow the raw table, whichever load appends to it.
+"""
+
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadmart.contacts.current import NEWEST_VERSION, with_creation_time
 from leadmart.estimator.features import (
@@ -14,32 +21,50 @@ from leadmart.estimator.scoring import estimate_by_set, published_models
 from leadmart.estimator.solver import solve
 from leadmart.ingest.columns import CORE_COLUMNS, RECORD_COLUMNS
 from leadmart.ingest.pages import MODIFIED_PROPERTY
-from leadmart.ingest.raw_table import RAW_TABLE, columns_for, listed_properties, load_pages
-from leadmart.marketing.campaigns import campaign_rates
-from leadmart.sources.tables import Batch, Table
+from leadmart.ingest.raw_table import RAW_TABLE, columns_for, listed_properties, nothing_loaded
+from leadmart.plans.models import table_summary
+from leadmart.sources.tables import Batch
 from leadmart.sources.warehouse import Warehouse
 from leadmart.streaming import contacts
+from leadmart.streaming.models import MARKETING, TEAMS, stream_models
+from leadmart.streaming.pages import stream_pages
 from leadmart.streaming.runner import CATCH_UP, Pace, run_stream
 from leadmart.teams.owners import with_known_owner
 from leadmart.vehicles.lookup_table import standardize_vehicles
 
 
-def stream_load_pages(
+def stream_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Load contact pages into a raw table as they land, each record exactly once."""
+    """Carry each landed page into the raw table, and through it into the marketing and team tables.
+
+    After every batch of pages, both tables catch up with the raw table. They are summarized by
+    traffic channel in the end.
+    """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    models = {"marketing_performance": MARKETING, "team_performance": TEAMS}
+    at_once = replace(pace, every=None, files_per_batch=CATCH_UP.files_per_batch)
+    catch_up = partial(stream_models, warehouse, "live_leads", models, at_once)
+    stream_pages(warehouse, pace, after_batch=catch_up)
+    summaries = (table_summary(name, rows, by=["traffic"]) for name, rows in catch_up().items())
+    return reduce(DataFrame.union, summaries)
 
-    def listed() -> list[str]:
-        return listed_properties(warehouse.read("contact_properties"))
 
-    def write(pages: DataFrame, table: Table, batch: Batch | None) -> None:
-        load_pages(pages, listed(), table, warehouse.table("live_contact_quarantine"), batch=batch)
+def stream_load_pages(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Load contact pages into the raw table as they land, each record exactly once.
 
-    pages = warehouse.sources.stream("contact_pages", pace.files_per_batch)
-    table = run_stream(warehouse, "live_contact_versions", pages, write, pace)
-    columns = columns_for(listed(), table.schema)
-    return table.read().select(
+    Returns the table's rows that came from pages.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    stream_pages(warehouse, pace)
+    rows = nothing_loaded(warehouse).rows
+    columns = columns_for(listed_properties(warehouse.read("contact_properties")), rows.schema)
+    rows = rows.withColumns(dict.fromkeys(columns.values(), F.lit(None).cast("string")))
+    if table := warehouse.stored(RAW_TABLE):
+        rows = rows.unionByName(table.read(), allowMissingColumns=True)
+    return rows.where(F.isnotnull("page_id")).select(
         *RECORD_COLUMNS,
         MODIFIED_PROPERTY,
         *map(columns.value, ["email", "hs_lead_status"]),
@@ -51,13 +76,13 @@ def stream_current_contacts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of current contacts up to date from a stream of late and repeated versions."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "live_contacts"
 
-    def write(versions: DataFrame, table: Table, batch: Batch | None) -> None:
-        table.upsert(versions, NEWEST_VERSION, batch)
+    def write(versions: DataFrame, draft: Warehouse, batch: Batch | None) -> None:
+        draft.table(name).upsert(versions, NEWEST_VERSION, batch)
 
-    versions = warehouse.sources.stream(RAW_TABLE, pace.files_per_batch, all_columns=True)
-    table = run_stream(warehouse, "live_contacts", with_creation_time(versions), write, pace)
+    versions = warehouse.continued_stream(RAW_TABLE, pace.reader(spark))
+    table = run_stream(warehouse, name, with_creation_time(versions), write, pace)
     shown = ["email", "hs_lead_status", "lifecyclestage", "utm_campaign"]
     return table.read().select(*CORE_COLUMNS, *shown, "crm_owner_id", "crm_team_id", "load_seq")
 
@@ -66,45 +91,44 @@ def stream_marketing_performance(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the campaign table current as versions stream in, moving leads between its groups."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "live_marketing_performance"
+    return stream_models(warehouse, "live_campaign_leads", {name: MARKETING}, pace)[name]
 
-    def write(leads: DataFrame, table: Table, batch: Batch | None) -> None:
-        lead_table = warehouse.table("live_campaign_leads")
-        totals = warehouse.table("live_campaign_totals")
-        contacts.update_campaign_totals(leads, lead_table, totals, batch)
-        table.replace(campaign_rates(totals.read()), batch)
 
-    leads = contacts.campaign_leads(warehouse.sources.stream(RAW_TABLE, pace.files_per_batch))
-    return run_stream(warehouse, "live_marketing_performance", leads, write, pace).read()
+def stream_team_performance(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the team table current as versions stream in, moving leads between its groups."""
+    warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "live_team_performance"
+    return stream_models(warehouse, "live_team_leads", {name: TEAMS}, pace)[name]
 
 
 def stream_slice_volumes(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count distinct modifications per seven-day slice as versions stream in, ignoring replays."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "live_slice_volumes"
 
-    def write(volumes: DataFrame, table: Table, batch: Batch | None) -> None:
-        table.replace(volumes, batch)
+    def write(volumes: DataFrame, draft: Warehouse, batch: Batch | None) -> None:
+        draft.table(name).replace(volumes, batch)
 
-    versions = warehouse.sources.stream(RAW_TABLE, pace.files_per_batch)
+    versions = warehouse.continued_stream(RAW_TABLE, pace.reader(spark))
     volumes = contacts.slice_modifications(versions)
-    return run_stream(warehouse, "live_slice_volumes", volumes, write, pace, "complete").read()
+    return run_stream(warehouse, name, volumes, write, pace, "complete").read()
 
 
 def stream_first_conversions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Record when and by whom each contact was first retained, correcting for late versions."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "live_first_conversions"
 
-    def write(retentions: DataFrame, table: Table, batch: Batch | None) -> None:
-        checked = with_known_owner(retentions, warehouse.read("owners"), "crm_owner_id")
-        table.upsert(checked, contacts.EARLIEST_RETENTION, batch)
+    def write(retentions: DataFrame, draft: Warehouse, batch: Batch | None) -> None:
+        checked = with_known_owner(retentions, draft.read("owners"), "crm_owner_id")
+        draft.table(name).upsert(checked, contacts.EARLIEST_RETENTION, batch)
 
-    retentions = contacts.retentions(warehouse.sources.stream(RAW_TABLE, pace.files_per_batch))
-    table = run_stream(warehouse, "live_first_conversions", retentions, write, pace)
-    return table.read().drop("load_seq")
+    retentions = contacts.retentions(warehouse.continued_stream(RAW_TABLE, pace.reader(spark)))
+    return run_stream(warehouse, name, retentions, write, pace).read().drop("load_seq")
 
 
 def stream_score_cases(
@@ -116,16 +140,17 @@ def stream_score_cases(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Standardize the vehicle of each arriving case and estimate it from a published set."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "live_case_estimates"
     published = published_models(warehouse.read("coefficient_sets"), only=set_name)
 
-    def write(cases: DataFrame, table: Table, batch: Batch | None) -> None:
-        standardized = standardize_vehicles(cases, warehouse.read("vehicle_lookup"))
+    def write(cases: DataFrame, draft: Warehouse, batch: Batch | None) -> None:
+        standardized = standardize_vehicles(cases, draft.read("vehicle_lookup"))
         scored = estimate_by_set(standardized, published)
-        table.append(scored.select("case_id", "matched", "make", "model", "estimate"), batch)
+        shown = scored.select("case_id", "matched", "make", "model", "estimate")
+        draft.table(name).append(shown, batch)
 
-    cases = warehouse.sources.stream("open_cases", pace.files_per_batch)
-    return run_stream(warehouse, "live_case_estimates", cases, write, pace).read()
+    cases = warehouse.sources.stream("open_cases", pace.reader(spark))
+    return run_stream(warehouse, name, cases, write, pace).read()
 
 
 def stream_refit_estimator(
@@ -135,18 +160,17 @@ def stream_refit_estimator(
 
     Each batch adds its sums to the stored ones, so earlier cases are never read again.
     """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-
-    def write(cases: DataFrame, table: Table, batch: Batch | None) -> None:
-        stored = warehouse.table("live_estimator_moments")
-        if not stored.has_taken(batch):
-            moments = case_moments(cases, STANDARD_NUMERICS)
-            if stored.exists:
-                moments = add_moments(stored.read(), moments, STANDARD_NUMERICS)
-            stored.replace(moments, batch)
-        model = solve(collect_moments(stored.read()), STANDARD_NUMERICS)
-        table.replace(coefficient_frame(spark, encoded_coefficients(model)).coalesce(1), batch)
-
-    settlements = warehouse.sources.stream("settlements", pace.files_per_batch, all_columns=True)
-    table = run_stream(warehouse, "live_estimator", complete_cases(settlements), write, pace)
+    warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "live_estimator"
+
+    def write(cases: DataFrame, draft: Warehouse, batch: Batch | None) -> None:
+        stored, moments = draft.table(f"{name}_moments"), case_moments(cases, STANDARD_NUMERICS)
+        if stored.exists:
+            moments = add_moments(stored.read(), moments, STANDARD_NUMERICS)
+        model = solve(collect_moments(stored.replace(moments)), STANDARD_NUMERICS)
+        coefficients = coefficient_frame(spark, encoded_coefficients(model))
+        draft.table(name).replace(coefficients.coalesce(1), batch)
+
+    schema = warehouse.sources.stored_schema("settlements")
+    settlements = warehouse.sources.stream("settlements", pace.reader(spark), schema)
+    table = run_stream(warehouse, name, complete_cases(settlements), write, pace)
     return table.read().drop("feature_no")

@@ -1,8 +1,8 @@
 """Running a stream into tables, batch by batch and exactly once.
 
 Spark's checkpoint records which files make up each batch before the batch runs, and replays
-that same batch after a stop. A table records the batch in the very commit that adds its rows, so
-a replayed batch is recognised and skipped.
+that same batch after a stop. All tables that a batch writes change in one commit, which also
+records the batch, so a replayed batch is recognised and skipped.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,12 +10,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from leadmart.operators.sizing import local_frame
 from leadmart.sources.tables import Batch, Table
 from leadmart.sources.warehouse import Warehouse
 
-BatchWriter = Callable[[DataFrame, Table, Batch | None], object]
+BatchWriter = Callable[[DataFrame, Warehouse, Batch | None], object]
 
 # Spark's default store holds all state on the heap, which state without a watermark outgrows.
 _STATE_ON_DISK = {
@@ -31,11 +32,23 @@ _STATE_ON_DISK = {
 class Pace:
     """How much input a batch takes, and how often to look for more, as in "1 minute".
 
-    Without `every`, the stream works off the files that are there and then stops.
+    Without `every`, the stream works off the files that are there and then stops. Each batch adds
+    a folder to its tables, and after every `merge_every` batches the small ones are merged.
+
+    Spark remembers the name of each file for `max_file_age`, and skips files that are older than
+    that when they turn up. By default none is too old; shorten it for a stream of very many files.
     """
 
     files_per_batch: int = 10_000
     every: str | None = None
+    merge_every: int = 32
+    max_file_age: str = "36500d"
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader that takes files at this pace."""
+        return spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge=self.max_file_age
+        )
 
 
 CATCH_UP = Pace()
@@ -48,20 +61,27 @@ def run_stream(
     write: BatchWriter,
     pace: Pace,
     output_mode: str = "append",
+    after_batch: Callable[[], object] | None = None,
 ) -> Table:
-    """Have `write` put each batch into the table `name`, and return that table when done.
+    """Have `write` put each batch into a draft of the warehouse; return the table `name` when done.
 
-    `write` must commit the batch to this table last, after any others that it keeps.
+    `write` must pass the batch on to its write of that table, and may change others besides.
     """
 
     def write_once(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        table, batch = warehouse.table(name), Batch(stream_id, number)
-        if table.has_taken(batch):
-            # Nothing is written, but Spark only updates a stream's state if its batch is computed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            write(rows, table, batch)
+        batch = Batch(stream_id, number)
+        with warehouse.atomic() as draft:
+            if draft.table(name).has_taken(batch):
+                # Spark only updates a stream's state if its batch is computed.
+                rows.write.format("noop").mode("append").save()
+            else:
+                write(rows, draft, batch)
+        if after_batch:
+            after_batch()
+        if (number + 1) % pace.merge_every == 0:
+            for written in draft.written():
+                warehouse.table(written).merge_parts(keep=pace.merge_every)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     with _default_settings(stream.sparkSession, _STATE_ON_DISK):
@@ -77,10 +97,10 @@ def run_stream(
     finally:
         query.stop()
 
-    table = warehouse.table(name)
-    if not table.exists:
-        write(local_frame(warehouse.spark, [], stream.schema), table, None)
-    return table
+    if not warehouse.stored(name):
+        with warehouse.atomic() as draft:
+            write(local_frame(warehouse.spark, [], stream.schema), draft, None)
+    return warehouse.table(name)
 
 
 @contextmanager

@@ -13,12 +13,16 @@ from leadmart.teams import history, owners, performance
 
 
 def team_performance(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    calendar: bool = False,
 ) -> DataFrame:
     """Rebuild the team table of leads, outcomes and mean conversion and response days."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     leads = current_leads(warehouse.read(RAW_TABLE))
-    rows = performance.team_performance(leads, warehouse.read("owners"))
+    rows = performance.team_performance(leads, warehouse.read("owners"), calendar)
     return warehouse.table("team_performance").replace(rows)
 
 

@@ -39,23 +39,31 @@ def team_performance(leads: DataFrame, owners: DataFrame, calendar: bool = False
     repeats its groups, once for each. Days are whole 24-hour periods, or with `calendar` the UTC
     midnights crossed.
     """
+    contributions = team_contributions(leads, calendar)
+    sums = (F.sum(name).alias(name) for name in contributions.columns if name not in TEAM_KEYS)
+    return team_rates(contributions.groupBy(*TEAM_KEYS).agg(*sums), owners)
+
+
+def team_contributions(leads: DataFrame, calendar: bool = False) -> DataFrame:
+    """What each lead with a team adds to its group's totals."""
     days_between = calendar_days if calendar else elapsed_days
-    groups = (
-        _with_team(leads)
-        .groupBy(*TEAM_KEYS)
-        .agg(
-            *_outcome_counts(),
-            F.avg(days_between("created_at", "updated_at")).alias("avg_lead_conversion_time"),
-            F.avg(days_between("created_at", "activity_at")).alias("avg_lead_response_time"),
-        )
-    )
+    measures = dict(zip(OUTCOMES, (F.lit(1), is_retained(), is_lost()), strict=True))
+    for span, end in {"conversion": "updated_at", "response": "activity_at"}.items():
+        days = days_between("created_at", end)
+        measures |= {f"{span}_days": days, f"{span}_spans": days.isNotNull()}
+    named = (value.cast("bigint").alias(name) for name, value in measures.items())
+    return _with_team(leads).select(*TEAM_KEYS, *named)
+
+
+def team_rates(totals: DataFrame, owners: DataFrame) -> DataFrame:
+    """The team table of given totals."""
     owner_details = owners.selectExpr(
         "id AS contact_owner_id",
         "teams AS team_name",
         "firstname AS owner_firstname",
         "lastname AS owner_lastname",
     )
-    return lookup(groups, owner_details, ["contact_owner_id"]).select(
+    return lookup(totals, owner_details, ["contact_owner_id"]).select(
         "created_at",
         utc_hour("created_at").alias("hour"),
         weekday_name(F.weekday(utc_date("created_at"))).alias("day"),
@@ -64,8 +72,8 @@ def team_performance(leads: DataFrame, owners: DataFrame, calendar: bool = False
         "traffic",
         *OUTCOMES,
         *_outcome_rates(),
-        "avg_lead_conversion_time",
-        "avg_lead_response_time",
+        F.try_divide("conversion_days", "conversion_spans").alias("avg_lead_conversion_time"),
+        F.try_divide("response_days", "response_spans").alias("avg_lead_response_time"),
         *owner_details.columns[1:],
     )
 

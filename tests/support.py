@@ -174,11 +174,14 @@ def settings(spark, values):
 
 @contextmanager
 def stop_before_commit(table_name):
-    """Expect the job in the block to stop just when it is about to commit to the named table."""
+    """Expect the job in the block to stop just when it is about to commit to the named table.
+
+    The name "tables" stops it before the switch that publishes several tables at once.
+    """
     publish = Folder.publish_text
 
     def publish_or_stop(folder, name, text):
-        if folder.path.endswith(f"/{table_name}") and json.loads(text)["parts"]:
+        if folder.path.endswith(f"/{table_name}") and (not text or json.loads(text)["parts"]):
             raise OSError("Stopped by the test.")
         publish(folder, name, text)
 

@@ -1,13 +1,15 @@
 """Loads over several runs: marks, restarts after a stop, new columns and the order of versions."""
 
 import logging
+from pathlib import Path
 
 import pytest
 
 from leadmart.contacts import jobs as contacts
 from leadmart.ingest import jobs as ingest
 from leadmart.ingest.columns import text_columns
-from leadmart.ingest.incremental import unsettled_pages
+from leadmart.ingest.progress import unsettled_pages
+from leadmart.leads.checks import MalformedValueError
 from leadmart.plans.jobs import daily_refresh
 from leadmart.sources.warehouse import Warehouse
 from tests.support import (
@@ -97,15 +99,16 @@ def test_of_equally_new_versions_the_one_that_landed_last_wins(folders, source_d
     def edit(campaign):
         return record("old", "2025-05-01", utm_campaign=campaign)
 
-    def current_campaign():
-        ingest.load_contacts_full(*folders)
+    def current_campaign(load):
+        load(*folders)
         return dict(tuples(contacts.clean_contacts(*folders), "id", "utm_campaign"))["old"]
 
     earlier = page(-7, edit("a"), edit("b"), edit("c"))
     land(source_dir, contact_pages=[page(later_page, edit("d"), edit("last")), earlier])
-    assert current_campaign() == "last"
+    assert current_campaign(ingest.load_contacts_incremental) == "last"
     land(source_dir, contact_pages=[page(5, edit("loaded later"))])
-    assert current_campaign() == "loaded later"
+    assert current_campaign(ingest.load_contacts_incremental) == "loaded later"
+    assert current_campaign(ingest.load_contacts_full) == "last"
 
 
 def test_columns_keep_their_property_as_the_catalogue_grows(folders, source_dir, table):
@@ -123,11 +126,11 @@ def test_columns_keep_their_property_as_the_catalogue_grows(folders, source_dir,
     columns = text_columns(raw.schema)
     assert columns[early] == "q" * 300 and len(columns[late]) == 300
     rows = tuples(raw.where("id IN ('a', 'z') OR fax = '1'"), "id", columns[early], columns[late])
-    assert rows == [("a", None, "a"), ("old", None, None), ("z", "z", None)]
+    assert rows == [("a", None, "a"), ("old", None, None), ("z", "z", None), ("z", "z", None)]
 
     ingest.evolve_raw_schema(*folders)
     assert table("contact_versions").schema == raw.schema
-    assert table("contact_versions").count() == raw.count()
+    assert table("contact_versions").count() == raw.count() + 4
 
 
 def test_a_catalogue_may_have_thousands_of_properties(spark, source_dir):
@@ -173,10 +176,11 @@ def test_an_inferred_table_keeps_the_types_of_its_sample(spark, source_dir, ware
     land(source_dir, contact_pages=[*empty_pages, page(40, sample, after="more")])
     with stop_before_commit("pull_state_contacts"):
         ingest.load_contacts_inferred(*arguments)
+    assert tuples(ingest.load_contacts_inferred(*arguments), "id") == [("a",)]
 
     fitting = record("b", "2025-05-02", miles=" 7 ", price="1e2", opted=False, note=1.5, other=1)
     misfits = [record("c", miles="far"), record("d", opted="true")]
-    land(source_dir, contact_pages=[page(1, *misfits, fitting)])
+    land(source_dir, contact_pages=[page(1, *misfits, fitting, after="further")])
     assert tuples(ingest.load_contacts_inferred(*arguments), "id") == [("b",)]
 
     loaded = table("inferred_contacts")
@@ -188,7 +192,7 @@ def test_an_inferred_table_keeps_the_types_of_its_sample(spark, source_dir, ware
     quarantined = table("inferred_contact_quarantine")
     assert tuples(quarantined, "id", "bad_value") == [("c", "far"), ("d", "true")]
     state = tuples(table("pull_state_contacts"))
-    assert state == [("contacts", "more", "2025-05-02T00:00:00.000000Z")]
+    assert state == [("contacts", "further", "2025-05-02T00:00:00.000000Z")]
 
 
 def test_a_merge_can_be_stopped_and_repeated(folders, source_dir, table):
@@ -212,3 +216,149 @@ def test_compaction_changes_no_current_contact(spark, awkward_dir, warehouse_dir
     assert table("contact_versions").count() == kept.count()
     assert after.columns == before.columns
     assert tuples(after) == tuples(before)
+
+
+def test_compaction_and_a_reload_change_no_current_contact(folders, source_dir):
+    def current_campaign():
+        return dict(tuples(contacts.clean_contacts(*folders), "id", "utm_campaign"))["tied"]
+
+    edits = (record("tied", utm_campaign=campaign) for campaign in "XXY")
+    land(source_dir, contact_pages=[page(3, *edits)])
+    ingest.load_contacts_full(*folders)
+    contacts.compact_raw_contacts(*folders)
+    assert current_campaign() == "Y"
+    ingest.load_contacts_full(*folders)
+    assert current_campaign() == "Y"
+
+
+def test_source_files_that_land_after_a_compaction_still_count(folders, source_dir, table):
+    contacts.compact_raw_contacts(*folders)
+    land(source_dir, contact_versions=[version("late", "2025-01-01", 901)])
+    assert tuples(table("contact_versions"), "id") == [("late",), ("old",)]
+    contacts.compact_raw_contacts(*folders)
+    assert tuples(table("contact_versions"), "id") == [("late",), ("old",)]
+
+
+@pytest.mark.parametrize("load", [ingest.load_contacts_incremental, ingest.load_contacts_full])
+def test_an_empty_catalogue_changes_nothing(spark, source_dir, warehouse_dir, load):
+    arguments = spark, source_dir, warehouse_dir
+    land(
+        source_dir,
+        contact_versions=[version("a", "2025-01-01", 1, utm_campaign="old")],
+        contact_pages=[page(1, record("a", utm_campaign="new"), record(None))],
+        contact_properties=[],
+        owners=[],
+    )
+    assert load(*arguments).count() == 0
+    assert not Path(warehouse_dir).exists()
+    assert tuples(daily_refresh(*arguments), "utm_campaign") == [("old",)]
+
+    land(source_dir, contact_properties=catalogue("utm_campaign"))
+    assert tuples(load(*arguments), "id") == [("a",)]
+
+
+def test_a_reload_fills_a_newly_listed_property(folders, source_dir):
+    land(source_dir, contact_pages=[page(3, record("owner", vehicle_mileage=12))])
+    ingest.load_contacts_full(*folders)
+    land(source_dir, contact_properties=catalogue("vehicle_mileage"))
+    report = ingest.evolve_raw_schema(*folders).where("source_name = 'vehicle_mileage'")
+    assert tuples(report, "origin", "old_filled", "new_filled") == [("added", 0, 1)]
+    current = contacts.clean_contacts(*folders)
+    assert dict(tuples(current, "id", "vehicle_mileage"))["owner"] == "12"
+
+
+def test_a_first_run_without_records_fixes_no_columns(spark, source_dir, warehouse_dir, table):
+    arguments = spark, source_dir, warehouse_dir
+    land(source_dir, contact_pages=[page(1, http_status=500), page(2, after="c")])
+    assert ingest.load_contacts_inferred(*arguments).count() == 0
+    land(source_dir, contact_pages=[page(3, record("a", miles=1, colour="red"), after="d")])
+    assert tuples(ingest.load_contacts_inferred(*arguments), "id", "filled") == [("a", 3)]
+
+    warehouse = Warehouse(*arguments)
+    progress = warehouse.table("inferred_contact_pages")
+    assert unsettled_pages(warehouse.read("contact_pages"), progress).isEmpty()
+    assert ingest.load_contacts_inferred(*arguments).count() == 0
+    assert tuples(table("pull_state_contacts"), "after_cursor") == [("d",)]
+
+
+def test_a_mark_that_cannot_be_read_fails_the_run_and_stays(folders, source_dir, table, tmp_path):
+    ingest.load_contacts_incremental(*folders)
+    land(source_dir, contact_pages=[page(3, record("long ago", "2024-02-02"))])
+    for file in tmp_path.glob("warehouse/tables/pull_state_*/data/*/*.parquet"):
+        # The file is corrupted on purpose, as a stand-in for a passing read error.
+        content = file.read_bytes()
+        file.write_bytes(bytes(len(content)))
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            ingest.load_contacts_incremental(*folders)
+        file.write_bytes(content)
+    assert ingest.load_contacts_incremental(*folders).count() == 0
+    assert dicts(table("pull_state_contacts_search"))[0]["high_water"].startswith("2025-05-09")
+
+
+def test_a_malformed_state_source_means_a_full_load(spark, source_dir):
+    land(source_dir, contact_pages=[page(1, record("a", "2021-01-01"))])
+    Path(source_dir, "pull_state.parquet").write_text("made up, and no Parquet at all")
+    assert tuples(ingest.load_contacts_inferred(spark, source_dir), "id") == [("a",)]
+
+
+def test_the_preview_counts_what_the_next_load_takes(folders, source_dir, table):
+    def preview_then_load(until):
+        fates = ingest.preview_incremental_load(*folders, until=at(until))
+        counts = dict(tuples(fates, "fate", "records"))
+        loaded = ingest.load_contacts_incremental(*folders, until=at(until))
+        return counts, loaded.count(), table("contact_quarantine").where("record_no >= 0").count()
+
+    assert preview_then_load("2025-05-05") == ({"due": 1, "rejected": 1, "after_end": 1}, 1, 1)
+    land(source_dir, contact_pages=[page(3, record("behind", "2025-04-01"), record(""))])
+    assert preview_then_load("2025-06-01") == ({"due": 1, "rejected": 1, "behind_mark": 1}, 1, 2)
+    assert preview_then_load("2025-06-01") == ({}, 0, 2)
+
+
+def test_a_merge_writes_no_unchanged_row(folders, source_dir):
+    def stored_parts():
+        return Warehouse(*folders).table("current_contacts").commit.parts
+
+    contacts.upsert_current_contacts(*folders)
+    before = stored_parts()
+    replay = record("new", "2025-05-09", utm_campaign="moved", crm_team_id="t")
+    land(source_dir, contact_pages=[page(3, replay)])
+    merged = contacts.upsert_current_contacts(*folders)
+    assert tuples(merged, "id", "merge_action") == [("new", "updated"), ("old", "untouched")]
+    assert stored_parts() == before
+
+
+def test_the_daily_run_can_be_strict_and_count_calendar_days(folders, source_dir, table, caplog):
+    overnight = "2025-05-03T01:00:00Z", "2025-05-02T23:00:00Z"
+    landed = page(3, record("odd", *overnight, crm_team_id="night", num_notes="many"))
+    land(source_dir, contact_pages=[landed], contact_properties=catalogue("num_notes"))
+    with pytest.raises(MalformedValueError, match="many"):
+        daily_refresh(*folders, strict=True)
+    assert not Warehouse(*folders).stored("marketing_performance")
+
+    daily_refresh(*folders, calendar=True)
+    assert any(message.startswith("1 malformed values") for message in caplog.messages)
+    days = tuples(table("team_performance"), "team_id", "avg_lead_conversion_time")
+    assert dict(days)["night"] == 1
+
+
+def test_pulls_resume_from_their_cursors(spark, source_dir, warehouse_dir, table):
+    def run(*pages):
+        land(source_dir, contact_pages=pages)
+        return tuples(ingest.load_pulls(spark, source_dir, warehouse_dir))
+
+    may_1, may_2 = at("2025-05-01"), at("2025-05-02")
+    assert run(
+        page(1, record("a", size=4), record(None), after="b"),
+        page(2, request_after="b", http_status=429),
+        page(3, record("early"), request_after="c", after="b"),
+        page(4, record("stranded"), pull_id=2, request_after="x"),
+    ) == [(1, 1, 1, False, "b", may_1), (2, 0, 0, False, None, None)]
+
+    with stop_before_commit("pull_cursors"):
+        run(page(5, record("fetched again"), after="b"))
+    retry = page(6, record("b", "2025-05-02"), record("c", "soon"), request_after="b", after="c")
+    assert run(retry) == [(1, 2, 3, True, None, may_2), (2, 0, 0, False, None, None)]
+    assert run() == [(1, 0, 0, True, None, may_2), (2, 0, 0, False, None, None)]
+    loaded = tuples(table("pulled_contacts"), "id", "properties.size")
+    assert loaded == [("a", "4"), ("b", None), ("c", None), ("early", None)]
+    assert tuples(table("pulled_contact_quarantine"), "page_id") == [(1,), (2,)]

@@ -23,6 +23,7 @@ from tests.support import (
     exported,
     frame,
     land,
+    stop_before_commit,
     stored,
     tuples,
     version,
@@ -85,7 +86,7 @@ def test_a_failed_build_replaces_neither_table(spark, source_dir, warehouse_dir,
     first = version("a", "2025-01-01", 1, utm_campaign="x", crm_team_id="x")
     land(source_dir, contact_versions=[first], owners=[{"id": "o"}])
     build_all_models(spark, source_dir, warehouse_dir, strict=True)
-    assert sorted(path.name for path in (tmp_path / "warehouse/tables").iterdir()) == list(TABLES)
+    assert sorted(path.name for path in tmp_path.glob("warehouse/tables/[a-z]*")) == list(TABLES)
 
     second = version("b", "2025-01-01", 2, utm_campaign="y", crm_team_id="y")
     land(source_dir, contact_versions=[second | {"hs_last_sales_activity_date": "soon"}])
@@ -93,6 +94,11 @@ def test_a_failed_build_replaces_neither_table(spark, source_dir, warehouse_dir,
         build_all_models(spark, source_dir, warehouse_dir, strict=True)
     assert row_counts() == [1, 1]
 
+    for last_step in ("team_performance", "tables"):
+        with stop_before_commit(last_step):
+            build_all_models(spark, source_dir, warehouse_dir)
+        assert row_counts() == [1, 1]
+
     # A made-up broken file, which only the second of the two tables reads.
     (tmp_path / "sources/owners.parquet/broken.parquet").write_text("no Parquet at all")
     with pytest.raises(Exception, match="broken.parquet"):
@@ -158,3 +164,32 @@ def test_a_key_links_leads_until_it_proves_to_be_a_placeholder(spark, source_dir
     clusters = JOBS["duplicate_lead_clusters"](spark, source_dir)
     sizes = clusters.groupBy("cluster_size").agg(F.count("*"), F.min("cluster_id"))
     assert tuples(sizes) == [(1, 21, "20"), (20, 20, "00")]
+
+
+def test_published_tables_can_be_queried_by_name(spark, source_dir, tmp_path):
+    def publish(**options):
+        folder = str(tmp_path / "ware house [1]")
+        job = JOBS["publish_named_tables"]
+        return job(spark, source_dir, folder, target_schema="reports", **options)
+
+    def campaigns():
+        other_tool = spark.newSession()
+        return tuples(other_tool.sql("SELECT utm_campaign FROM reports.marketing_performance"))
+
+    land(source_dir, contact_versions=[version("a", "2025-01-01", 1, utm_campaign="x")], owners=[])
+    described = publish().where("column_name IN ('num_leads', 'utm_source', 'team_name')")
+    assert tuples(described) == [
+        ("marketing_performance", "num_leads", 4, "bigint", 1, 1, 1.0),
+        ("marketing_performance", "utm_source", 1, "string", 1, 0, None),
+        ("team_performance", "team_name", 13, "array<string>", 0, 0, None),
+    ]
+
+    changed = version("a", "2025-01-02", 2, utm_campaign="y", num_notes="some")
+    land(source_dir, contact_versions=[changed])
+    with pytest.raises(MalformedValueError):
+        publish(strict=True)
+    with pytest.raises(LookupError, match="missing from the catalog schema elsewhere"):
+        publish(source_schema="elsewhere")
+    assert campaigns() == [("x",)]
+    publish(source_schema="reports_sources")
+    assert campaigns() == [("y",)]

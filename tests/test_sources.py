@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from leadmart.sources.declared import SourceError, Sources
-from tests.support import JOBS, at, land, page, record, stored, tuples
+from tests.support import JOBS, at, land, page, record, settings, stored, tuples
 
 
 def write(source_dir, name, text):
@@ -51,6 +51,16 @@ def test_pages_load_from_one_json_file_per_response(spark, response_files, name)
     assert tuples(loaded, "page_id", "id", "email") == [(1, "a", "a@x.example"), (2, "b", None)]
 
 
+@pytest.mark.parametrize("name", ["load_contacts_full", "stream_load_pages"])
+def test_a_misnamed_page_file_is_quarantined(spark, response_files, warehouse_dir, name):
+    misnamed = ["1-2 (copy).json", f"1-{'9' * 20}.json"]
+    for file in misnamed:
+        write(response_files, f"contact_pages.json/{file}", page(2, record("lost"))["body"])
+    assert tuples(JOBS[name](spark, response_files, warehouse_dir), "id") == [("a",), ("b",)]
+    rejects = stored(spark, warehouse_dir, "contact_quarantine").where("reason = 'bad_file_name'")
+    assert tuples(rejects, "bad_value") == list(zip(misnamed))
+
+
 def test_file_names_give_the_pull_and_the_cursor(spark, response_files):
     chains = JOBS["follow_cursor_chains"](spark, response_files)
     assert tuples(chains, "pull_id", "outcome", "pages_walked") == [
@@ -104,7 +114,8 @@ Arvo,One,twenty,1,0,0,0,0,0,1000
 
 
 def test_settlements_can_be_a_sheet_with_titles(spark, source_dir):
-    write(source_dir, "settlements.csv", SHEET + 'Arvo,"Two\nlines",2019.0,1.0,0,0,0,0,0,10.0\n')
+    two_lines = 'Arvo,"Two\nlines",2019.0,1.0,0,0,0,0,0,10.0\n'
+    write(source_dir, "settlements.multiline.csv", SHEET + two_lines)
     cases = Sources(spark, source_dir).read("settlements")
     assert tuples(cases, "make", "model", "model_year", "transmission", "amount") == [
         ("Arvo", "One", None, 1, 1000.0),
@@ -114,6 +125,15 @@ def test_settlements_can_be_a_sheet_with_titles(spark, source_dir):
     ]
 
 
+def test_a_large_sheet_is_read_by_many_tasks(spark, source_dir):
+    write(source_dir, "settlements.csv", SHEET + "Arvo,One,2020,1,0,0,0,0,0,1\n" * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        cases = Sources(spark, source_dir).read("settlements")
+        rows = tuples(cases.selectExpr("spark_partition_id()", "row_id"))
+    assert len({task for task, _ in rows}) > 5
+    assert len({row_id for _, row_id in rows}) == 1003
+
+
 def test_malformed_export_lines_are_quarantined_with_their_file(spark, source_dir, warehouse_dir):
     write(source_dir, "settlement_csv.csv/may.csv", SHEET + '"Arvo,One\n')
     JOBS["import_settlement_csv"](spark, source_dir, warehouse_dir)

@@ -9,19 +9,25 @@ import pytest
 
 from leadmart.estimator.features import complete_cases, encoded_coefficients
 from leadmart.estimator.fitting import fit
+from leadmart.operators.sizing import local_frame
+from leadmart.plans.jobs import daily_refresh
 from leadmart.sources.declared import Sources
 from leadmart.sources.schemas import SCHEMAS
-from leadmart.streaming import jobs
+from leadmart.sources.warehouse import Warehouse
+from leadmart.streaming import jobs, pages
+from leadmart.streaming.models import stored_rows_of
 from leadmart.streaming.runner import Pace
 from tests.support import (
     EXPECTED_SQL,
     JOBS,
     assert_matches_sql,
     catalogue,
+    executed_plan,
     land,
     page,
     record,
     run_sql,
+    settings,
     source_rows,
     stop_before_commit,
     stored,
@@ -33,9 +39,11 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 # Each job with the source that it streams and the table at whose commit it is stopped.
 STREAMS = {
-    "stream_load_pages": ("contact_pages", "live_contact_versions"),
+    "stream_warehouse": ("contact_pages", "team_performance"),
+    "stream_load_pages": ("contact_pages", "contact_versions"),
     "stream_current_contacts": ("contact_versions", "live_contacts"),
     "stream_marketing_performance": ("contact_versions", "live_campaign_leads"),
+    "stream_team_performance": ("contact_versions", "tables"),
     "stream_slice_volumes": ("contact_versions", "live_slice_volumes"),
     "stream_first_conversions": ("contact_versions", "live_first_conversions"),
     "stream_score_cases": ("open_cases", "live_case_estimates"),
@@ -65,8 +73,9 @@ def run_with_stops(spark, awkward_dir, source_dir, warehouse_dir):
         catch_up()
 
         # As if the run had stopped after its tables were written but before Spark noted that.
-        for note in Path(warehouse_dir).glob("checkpoints/*/commits/*1*"):
-            note.unlink()
+        for notes in Path(warehouse_dir).glob("checkpoints/*/commits"):
+            for note in list(notes.glob(f"*{max(notes.iterdir()).name}*")):
+                note.unlink()
         land(source_dir, **{streamed: rows.take(order[21::2])})
         return catch_up()
 
@@ -78,7 +87,7 @@ def test_stops_and_replays_change_nothing(spark, run_with_stops, awkward_dir, wa
     assert_matches_sql(run_with_stops(name).toArrow(), awkward_dir, EXPECTED_SQL[name])
     if name == "stream_load_pages":
         rejects = run_sql(awkward_dir, EXPECTED_SQL["quarantined_records"])
-        assert stored(spark, warehouse_dir, "live_contact_quarantine").count() == len(rejects)
+        assert stored(spark, warehouse_dir, "contact_quarantine").count() == len(rejects)
     if name == "stream_slice_volumes":
         assert any(Path(warehouse_dir).glob("checkpoints/*/state/*/*/*.changelog"))
 
@@ -130,3 +139,66 @@ def test_a_running_stream_takes_up_new_pages_and_new_properties(spark, source_di
         finally:
             query.stop()
     assert tuples(job.result(), "page_id", "filled") == [(1, 1), (2, 2)]
+
+
+def test_all_loads_models_and_streams_share_one_raw_table(spark, source_dir, warehouse_dir):
+    def campaigns(job):
+        return [name for (name,) in tuples(job(spark, source_dir, warehouse_dir), "utm_campaign")]
+
+    land(
+        source_dir,
+        contact_versions=[version("a", "2025-01-01", 1, utm_campaign="given")],
+        contact_pages=[page(1, record("b", utm_campaign="streamed"))],
+        contact_properties=catalogue("utm_campaign"),
+        owners=[],
+    )
+    jobs.stream_load_pages(spark, source_dir, warehouse_dir)
+    assert campaigns(JOBS["marketing_performance"]) == ["given", "streamed"]
+    assert campaigns(jobs.stream_marketing_performance) == ["given", "streamed"]
+
+    land(source_dir, contact_pages=[page(2, record("c", utm_campaign="daily"))])
+    assert campaigns(daily_refresh) == ["daily", "given", "streamed"]
+    assert campaigns(jobs.stream_current_contacts) == ["daily", "given", "streamed"]
+
+
+def test_the_latest_page_wins_a_tie_whenever_its_file_arrives(spark, source_dir, warehouse_dir):
+    land(source_dir, contact_properties=catalogue("message"))
+    for page_id in (2, 3, 1):
+        land(source_dir, contact_pages=[page(page_id, record("a", message=f"page {page_id}"))])
+    jobs.stream_load_pages(spark, source_dir, warehouse_dir, pace=Pace(1, merge_every=1))
+    assert tuples(JOBS["clean_contacts"](spark, source_dir, warehouse_dir), "message") == [
+        ("page 3",)
+    ]
+    raw = Warehouse(spark, source_dir, warehouse_dir).table("contact_versions")
+    assert len(raw.commit.parts) == 1 and raw.read().count() == 3
+
+
+def test_pages_wait_while_the_catalogue_is_empty(spark, source_dir, warehouse_dir, monkeypatch):
+    arguments = spark, source_dir, warehouse_dir
+    landed = page(1, record("a", email="a@x.example"))
+    land(source_dir, contact_pages=[landed], contact_properties=[])
+    assert jobs.stream_load_pages(*arguments).count() == 0
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="catalogue is empty"):
+        catalogues = iter([["email"], []])
+        patch.setattr(pages, "listed_properties", lambda _: next(catalogues))
+        jobs.stream_load_pages(*arguments)
+
+    land(source_dir, contact_properties=catalogue("email"))
+    assert tuples(jobs.stream_load_pages(*arguments), "email") == [("a@x.example",)]
+
+
+def test_stored_leads_are_never_shuffled(spark, source_dir, warehouse_dir):
+    for day in (1, 2):
+        land(source_dir, contact_versions=[version(c, f"2025-01-0{day}", day) for c in "ab"])
+    jobs.stream_marketing_performance(spark, source_dir, warehouse_dir, pace=FILE_BY_FILE)
+    leads = Warehouse(spark, source_dir, warehouse_dir).table("live_campaign_leads")
+    assert len(leads.commit.parts) == 2
+
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20"}
+    with settings(spark, changed):
+        assert "Exchange" not in executed_plan(leads.read())
+        batch = local_frame(spark, [("a",)], "contact_id string")
+        plan = executed_plan(stored_rows_of(leads, batch))
+    stored_side, _, batch_side = plan.partition("FileScan")
+    assert "Exchange" not in stored_side and "Exchange" in batch_side

@@ -1,14 +1,17 @@
 """Stored tables: whole writes or none, added columns, replayed batches and upserts."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
 
+from leadmart.functions.text import escape_glob
 from leadmart.operators.sizing import local_frame
 from leadmart.session import shared_folder
-from leadmart.sources import tables
+from leadmart.sources.files import Folder
 from leadmart.sources.tables import Batch, Precedence, Table
-from tests.support import tuples
+from leadmart.sources.warehouse import Warehouse
+from tests.support import stop_before_commit, tuples
 
 
 @pytest.fixture
@@ -58,12 +61,50 @@ def test_a_table_remembers_the_batches_of_each_stream(spark, open_table):
     assert not table.has_taken(Batch("second", 0))
 
 
-def test_many_small_appends_are_merged(spark, open_table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 4)
-    for number in range(9):
+def test_small_folders_are_merged_only_on_request(spark, open_table):
+    for number in range(5):
         open_table().append(spark.range(number, number + 1, numPartitions=1))
-    assert len(open_table().commit.parts) <= 4
-    assert tuples(open_table().read()) == list(zip(range(9)))
+    assert len(open_table().commit.parts) == 5
+    open_table().merge_parts(keep=2)
+    assert len(open_table().commit.parts) == 2
+    assert tuples(open_table().read()) == list(zip(range(5)))
+
+
+def test_opening_a_table_does_not_look_at_every_commit(spark, open_table, monkeypatch):
+    table = open_table()
+    table.create(spark.range(1).schema)
+    first = table.folder.read_text("commits/000000000001.json")
+    for number in range(2, 201):
+        text = json.dumps(json.loads(first) | {"number": number})
+        table.folder.publish_text(f"commits/{number:012d}.json", text)
+        assert number > 9 or open_table().commit.number == number
+
+    probes, has = [], Folder.has
+    monkeypatch.delattr(Folder, "matches")
+    monkeypatch.setattr(Folder, "has", lambda self, name: probes.append(name) or has(self, name))
+    assert open_table().commit.number == 200
+    assert len(probes) < 20
+
+
+def test_the_writes_of_a_draft_appear_together_or_not_at_all(spark, source_dir, warehouse_dir):
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+
+    def append_to_both(number):
+        with warehouse.atomic() as draft:
+            for name in "ab":
+                draft.table(name).append(spark.range(number, number + 1))
+                assert (number,) in tuples(draft.read(name))
+                assert not warehouse.stored(name)
+
+    with stop_before_commit("tables"):
+        append_to_both(1)
+    append_to_both(2)
+    assert [tuples(warehouse.read(name)) for name in "ab"] == [[(2,)], [(2,)]]
+
+    with pytest.raises(FileExistsError, match="meanwhile"), warehouse.atomic() as draft:
+        draft.table("a").append(spark.range(3, 4))
+        warehouse.table("a").append(spark.range(4, 5))
+    assert tuples(warehouse.read("a")) == [(2,), (4,)]
 
 
 def test_upserts_keep_the_best_row_of_each_key_and_shed_the_others(spark, open_table):
@@ -74,7 +115,11 @@ def test_upserts_keep_the_best_row_of_each_key_and_shed_the_others(spark, open_t
         open_table().upsert(changes, Precedence("key", {"rank": "desc"}))
         best |= {key: max(rank, best.get(key, rank)) for key, _ in rows}
         assert tuples(open_table().read()) == sorted(best.items())
-    assert len(open_table().commit.parts) <= 3
+    open_table().merge_parts()
+    [part] = open_table().commit.parts
+    assert spark.read.parquet(escape_glob(open_table().path_of(part))).count() == len(best)
+    assert tuples(open_table().read()) == sorted(best.items())
+    assert spark.catalog.listTables(pattern="leadmart_*") == []
 
 
 def test_reading_a_table_that_was_never_written_fails_clearly(open_table):
