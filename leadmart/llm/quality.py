@@ -30,8 +30,9 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 MAX_SYMBOLS_PER_WORD = 0.1
 
-# A band reaches at least this far from the median, as a factor of perplexity.
-MIN_BAND_FACTOR = 1.5
+# A band reaches at least this far below and above the median, as factors of perplexity. There is
+# more room above, because one quotation in another language can double a good text's perplexity.
+MIN_FACTOR_BELOW, MIN_FACTOR_ABOVE = 1.5, 2.5
 
 # Log-perplexities are counted in bins of this width, so a language has a few thousand at most.
 _BIN_WIDTH = 0.002
@@ -95,13 +96,13 @@ def perplexity_bands(scored: DataFrame, deviations: float) -> DataFrame:
     bins = scored.groupBy("language", binned.alias("value")).count()
     bins = _with_median(bins, "value", "centre")
     bins = bins.withColumn("distance", F.abs(F.col("value") - F.col("centre")))
-    reach = F.greatest(deviations * F.first("spread"), F.log(F.lit(MIN_BAND_FACTOR)))
+    median, factor = F.exp(F.first("centre")), F.exp(deviations * F.first("spread"))
     return (
         _with_median(bins, "distance", "spread")
         .groupBy("language")
         .agg(
-            F.exp(F.first("centre") - reach).alias("min_perplexity"),
-            F.exp(F.first("centre") + reach).alias("max_perplexity"),
+            (median / F.greatest(factor, F.lit(MIN_FACTOR_BELOW))).alias("min_perplexity"),
+            (median * F.greatest(factor, F.lit(MIN_FACTOR_ABOVE))).alias("max_perplexity"),
         )
     )
 

@@ -93,9 +93,10 @@ def test_trigrams_predict_held_out_text_better_than_unigrams(spark, sample_dir):
     assert sum(row.score > row.base_score for row in rows) > 0.8 * len(rows) > 100
 
 
-def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample_dir):
-    labels = jobs.read_table(spark, sample_dir, "labels")
-    judged = jobs.quality_verdicts(spark, sample_dir).where("NOT base_failed")
+def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    labels = jobs.read_table(spark, folder, "labels")
+    judged = jobs.quality_verdicts(spark, folder).where("NOT base_failed")
     outcomes = bag(judged.join(labels, "doc_id"), "quality", "kept")
     assert outcomes[1, True] > 100 * outcomes[1, False]
     assert outcomes[0, False] > 20 * outcomes[0, True]

@@ -94,9 +94,9 @@ def test_each_language_gets_a_band_around_its_own_median(spark):
     logs = {1: [1.0, 1.1, 1.2, 1.3, 5.0], 2: [2.0] * 3}
     rows = [(language, math.exp(value)) for language, values in logs.items() for value in values]
     scored = local_frame(spark, rows, "language long, perplexity double")
-    wide, narrow = sorted(map(tuple, perplexity_bands(scored, deviations=6).collect()))
-    assert wide == pytest.approx((1, math.exp(0.6), math.exp(1.8)))
-    assert narrow == pytest.approx((2, math.exp(2) / 1.5, math.exp(2) * 1.5))
+    wide, narrow = sorted(map(tuple, perplexity_bands(scored, deviations=10).collect()))
+    assert wide == pytest.approx((1, math.exp(0.2), math.exp(2.2)))
+    assert narrow == pytest.approx((2, math.exp(2) / 1.5, math.exp(2) * 2.5))
 
 
 @pytest.fixture(scope="module")
