@@ -6,7 +6,8 @@ question and of its answer really stands there. Documents are never shuffled to
 
 Words are runs of letters and digits, and their case does not count. Null texts are empty, and
 items and documents without words match nothing. Repeated items count once. Rows that agree in id
-and text are one document, and null ids are kept as they are.
+and text are one document, and null ids are kept as they are. Texts of any length are read whole,
+extra columns pass through whatever their names, and an empty table or benchmark has no leaks.
 """
 
 import math
@@ -14,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,9 @@ from leadmart.llm.documents import KEY
 from leadmart.operators.lineage import scratch_table
 from leadmart.operators.sizing import local_frame
 
-# Items are indexed in pieces of at most this many words. Passages are twice as long and overlap
-# by half, so a copied piece always lies wholly in one of them.
-PIECE_WORDS = 64
+# Items are indexed in pieces of at most this many words, so that a part of one is retrieved too.
+# Passages are twice as long and overlap by half, so a copied piece always lies wholly in one.
+PIECE_WORDS = 16
 
 # A word of an item counts as found if it is part of so many consecutive words that are found.
 OVERLAP_WORDS = 3
@@ -38,34 +40,46 @@ OVERLAP_WORDS = 3
 # A larger benchmark is indexed and searched in parts of about this many words.
 INDEX_WORDS = 2_000_000
 
+_EVIDENCE = ("score", "question_overlap", "answer_overlap", "quoted_words")
 _MATCH_FIELDS = (
     "doc_id long, text_hash long, item_key long,"
-    " score double, question_overlap double, answer_overlap double"
+    " score double, question_overlap double, answer_overlap double, quoted_words long"
 )
 
 
+class Thresholds(NamedTuple):
+    """When an item is retrieved, and when it has leaked.
+
+    It is retrieved if a passage earns the share `score` of the full BM25 score of one of its
+    pieces. It has leaked if the share `overlap` of its question's words and of its answer's words
+    is found around those passages; a question or answer without words counts as found. It has also
+    leaked if `quotation` of its words stand there in a row, as when cleaning has cut out the rest.
+    """
+
+    score: float = 0.6
+    overlap: float = 0.5
+    quotation: int = 13
+
+
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, min_overlap: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The documents, with all their columns, in which `find_leaks` finds no item."""
-    leaks = scratch_table(find_leaks(docs, benchmark, min_score, min_overlap).select(*KEY))
+    leaks = scratch_table(find_leaks(docs, benchmark, thresholds).select(*KEY))
     return documents.attach(docs, leaks, how="left_anti").select("doc.*")
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    min_score: float = 0.6,
-    min_overlap: float = 0.5,
+    thresholds: Thresholds = Thresholds(),
     index_words: int = INDEX_WORDS,
 ) -> DataFrame:
-    """One row per document and item in it: `KEY`, `item_id`, `score` and the two overlaps.
+    """One row per document and leaked item: the document's `KEY`, `item_id` and the evidence.
 
     `benchmark` has `item_id` and either `question` and `answer`, or only `text`, whose last
-    quarter then counts as the answer. An item is retrieved if a passage earns `min_score` of the
-    full BM25 score of one of its pieces. It has leaked if `question_overlap` and `answer_overlap`,
-    the shares of their words found around those passages, both reach `min_overlap`. A question or
-    answer without words counts as found.
+    quarter then counts as the answer. The evidence is the best `score`, `question_overlap`,
+    `answer_overlap`, and the number of `quoted_words`; see `Thresholds`.
     """
     spark = docs.sparkSession
     items = scratch_table(_item_words(benchmark))
@@ -73,13 +87,13 @@ def find_leaks(
     found = [local_frame(spark, [], _MATCH_FIELDS)]
     for part in _index_parts(items, index_words):
         shared = spark.sparkContext.broadcast(part)
-        search = partial(_search, shared=shared, min_score=min_score, min_overlap=min_overlap)
+        search = partial(_search, shared=shared, thresholds=thresholds)
         found.append(scratch_table(batches.map_partitions(texts, search, _MATCH_FIELDS)))
         shared.unpersist()
     return (
         reduce(DataFrame.unionByName, found)
         .join(items.select("item_key", "item_id"), "item_key")
-        .select(*KEY, "item_id", "score", "question_overlap", "answer_overlap")
+        .select(*KEY, "item_id", *_EVIDENCE)
         .distinct()
     )
 
@@ -167,7 +181,7 @@ def _word_lists(texts: pa.Array) -> dict:
 
 
 def _search(
-    rows: Iterable[pa.RecordBatch], shared: Broadcast, min_score: float, min_overlap: float
+    rows: Iterable[pa.RecordBatch], shared: Broadcast, thresholds: Thresholds
 ) -> Iterator[dict]:
     part: _IndexedItems = shared.value
     for batch in batches.text_slices(rows, 2 * documents.SLICE_BYTES):
@@ -179,22 +193,19 @@ def _search(
 
         retrieved = defaultdict(list)
         queries = _passage_terms(terms, n_words, n_passages)
-        for passage, piece, score in part.index.search(*queries, min_score):
+        for passage, piece, score in part.index.search(*queries, thresholds.score):
             retrieved[row_of[passage], part.item_of_piece[piece]].append((start_of[passage], score))
 
         leaks, bounds = [], batches.offsets_of(n_words)
         for (row, item), hits in retrieved.items():
             starts, scores = zip(*hits, strict=True)
-            halves = part.questions[item].tolist(), part.answers[item].tolist()
-            around = _surroundings(terms[bounds[row] : bounds[row + 1]], starts)
-            overlaps = [_overlap(half, around) for half in halves]
-            if min(overlaps) >= min_overlap:
-                leaks.append((row, part.keys[item], round(max(scores), 6), *overlaps))
-        if leaks:
-            leaking_rows, *columns = zip(*leaks, strict=True)
-            names = "item_key", "score", "question_overlap", "answer_overlap"
-            found = dict(zip(names, columns, strict=True))
-            yield batches.take(batch, KEY, np.array(leaking_rows)) | found
+            question, answer = part.questions[item].tolist(), part.answers[item].tolist()
+            text = terms[bounds[row] : bounds[row + 1]]
+            around = _surroundings(text, starts, margin=len(question) + len(answer))
+            if evidence := _verify(question, answer, around, thresholds):
+                leaks.append((row, part.keys[item], round(max(scores), 6), *evidence))
+        for found in batches.columns_of(leaks, ("row", "item_key", *_EVIDENCE)):
+            yield found | batches.take(batch, KEY, np.array(found["row"]))
 
 
 def _passage_terms(
@@ -211,20 +222,36 @@ def _passage_terms(
     return pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=n_passages.sum())
 
 
-def _surroundings(terms: np.ndarray, passage_starts: Iterable[int]) -> list[int]:
-    """The passages with half a passage on either side, and an unknown term at every gap."""
-    spans = [np.arange(start - PIECE_WORDS, start + 3 * PIECE_WORDS) for start in passage_starts]
-    places = np.unique(np.clip(np.concatenate(spans), 0, len(terms) - 1))
-    return np.insert(terms[places], np.flatnonzero(np.diff(places) > 1) + 1, -1).tolist()
+def _surroundings(terms: np.ndarray, passage_starts: Iterable[int], margin: int) -> list[int]:
+    """The passages with a margin on either side, and an unknown term at every gap."""
+    around, done = [], 0
+    for start in sorted(passage_starts):
+        first, end = max(start - margin, done), start + 2 * PIECE_WORDS + margin
+        around += [-1] * int(first > done) + terms[first:end].tolist()
+        done = end
+    return around
+
+
+def _verify(
+    question: list[int], answer: list[int], text: list[int], thresholds: Thresholds
+) -> tuple[float, float, int] | None:
+    """The two overlaps and the quoted words, if they make a leak."""
+    overlaps = [
+        _words_found(half, text, min(OVERLAP_WORDS, len(half))) / len(half) if half else 1.0
+        for half in (question, answer)
+    ]
+    quoted = _words_found(question + answer, text, thresholds.quotation)
+    return (*overlaps, quoted) if quoted or min(overlaps) >= thresholds.overlap else None
+
+
+def _words_found(wanted: list[int], text: list[int], in_a_row: int) -> int:
+    """How many of the wanted words are among so many in a row that the text has too."""
 
+    def ngrams(words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(words[shift:] for shift in range(in_a_row)), strict=False)
 
-def _overlap(wanted: list[int], text: list[int]) -> float:
-    if not wanted:
-        return 1.0
-    size = min(OVERLAP_WORDS, len(wanted))
-    present = set(zip(*(text[shift:] for shift in range(size)), strict=False))
-    covered = set()
-    for start in range(len(wanted) - size + 1):
-        if tuple(wanted[start : start + size]) in present:
-            covered.update(range(start, start + size))
-    return len(covered) / len(wanted)
+    present, covered = set(ngrams(text)), set()
+    for start, ngram in enumerate(ngrams(wanted)):
+        if ngram in present:
+            covered.update(range(start, start + in_a_row))
+    return len(covered)

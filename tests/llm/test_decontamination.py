@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from leadmart.llm.bm25 import K1, B, Bm25Index, inverse_frequency
-from leadmart.llm.decontamination import drop_contaminated, find_leaks
+from leadmart.llm.decontamination import Thresholds, drop_contaminated, find_leaks
 from leadmart.operators.sizing import local_frame
 from tests.llm import corpora
 from tests.llm.corpora import bag, corpus, prose
@@ -57,12 +57,14 @@ def test_leaks_are_found_wherever_they_stand_and_however_the_index_is_cut(spark)
         (201, edited, 20),
         (202, f"{prose('very long', 30_000)} {texts[3]}", 3),
         (None, texts[4], 4),
+        (204, " ".join(texts[24].split()[:13]), 24),
+        (205, " ".join(texts[25].split()[140:165]), 25),
         (203, prose("nameless", 20), None),
     ]
     innocent = [
         *corpora.odd_rows(),
         (300, " ".join(sorted(texts[10].split()))),
-        (301, " ".join(texts[24].split()[:46])),
+        (301, " ".join(texts[24].split()[:12])),
     ]
     docs = corpus(spark, [row[:2] for row in [*planted, planted[0], *innocent]])
     benchmark = local_frame(spark, items, ITEMS)
@@ -83,7 +85,7 @@ def test_a_question_counts_only_with_its_answer(spark):
         (4, None),
     ]
     docs = corpora.with_clashing_columns(corpus(spark, rows))
-    result = drop_contaminated(docs, benchmark)
+    result = drop_contaminated(docs, benchmark, Thresholds(quotation=20))
     found = result.collect()
     assert sorted(row.doc_id for row in found) == [2, 4, 4]
     corpora.assert_columns_survive(docs, result, found)

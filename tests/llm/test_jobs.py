@@ -22,7 +22,7 @@ COLUMNS = {
     jobs.archive_round_trip: "page_id bigint, payload_bytes bigint, payload_digest string,"
     " record_type string, refers_to bigint",
     jobs.benchmark_leaks: "doc_id bigint, item_id bigint, score double, question_overlap double,"
-    " answer_overlap double",
+    " answer_overlap double, quoted_words bigint",
     jobs.language_model_scores: "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint,"
     " train_tokens bigint, base_score double, score double",
     jobs.personal_data_spans: "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint,"
