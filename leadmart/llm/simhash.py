@@ -2,6 +2,7 @@
 
 A null text is empty. A text without words has the fingerprint zero and is linked like any other.
 Rows with repeated or null ids are fingerprinted one by one, and an empty table gives no rows.
+Texts of any length are read whole, and extra columns pass through whatever their names.
 """
 
 from collections.abc import Iterable, Iterator
@@ -115,9 +116,13 @@ def _first_of_component(classes: DataFrame, components: DataFrame) -> DataFrame:
     labels = components.select(F.col("node").alias("fingerprint"), "component")
     labelled = scratch_table(classes.join(labels, "fingerprint", "left"))
     linked = labelled.where(F.isnotnull("component"))
-    firsts = scratch_table(linked.groupBy("component").agg(F.min("first").alias("first")))
-    merged = lookup(linked.drop("first"), firsts, ["component"])
-    return merged.unionByName(labelled.where(F.isnull("component"))).drop("component")
+    firsts = scratch_table(
+        linked.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("n_rows"))
+    )
+    members = linked.select("component", "fingerprint", F.col("n_rows").alias("own_rows"))
+    merged = documents.join_skewed(members, firsts, "component", "inner")
+    alone = labelled.where(F.isnull("component")).select("fingerprint", "first", "n_rows")
+    return alone.union(merged.select("fingerprint", "first", "own_rows"))
 
 
 def _fingerprints(texts: pa.Array, size: int) -> dict:
