@@ -37,7 +37,8 @@ def scan_licenses(
     one with the longest template; ties go to the higher similarity, then to the last identifier.
 
     A document without a match, such as a null or empty text, gets nulls and an empty list. Each
-    row is judged alone, so repeated rows and null ids need no care.
+    row is judged alone and whole, however long it is and whether its id is null or repeated. Extra
+    columns are ignored, and an empty table gives no rows.
     """
     known = _template_bigrams(docs.sparkSession, templates)
     constants = F.from_json(F.lit(json.dumps(known)), _TEMPLATE_TYPE)

@@ -5,7 +5,8 @@ Only hashes are sorted, and the verdict returns to each document as a compressed
 Texts are split at `\\n`; a null or empty text is one empty line. Lines compare by their key: the
 line without surrounding ASCII white space and with A-Z in lower case. Blank lines always stay.
 Documents are ordered by id, null ids last, and then by the hash of their text. Rows that agree in
-id and text are one document, and each of them gets that document's result.
+id and text are one document, and each of them gets that document's result. Texts of any length are
+read whole, extra columns pass through whatever their names, and an empty table gives no rows.
 """
 
 import hashlib

@@ -48,6 +48,7 @@ def score_documents(
 
     A null or empty text is the end token alone. Every row counts and is scored, whether its id is
     null or it repeats another. Without training rows all tokens are the unknown one and score 0.
+    Texts of any length are read whole, extra columns are ignored, and an empty table gives no rows.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = documents.keyed_texts(docs, held_out.alias("held_out"))

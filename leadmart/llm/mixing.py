@@ -7,7 +7,8 @@ stops at the token where its budget ends.
 
 A null domain, language or source is the node `unknown`. Documents without tokens, null texts
 among them, are never drawn. Rows that agree in id and text tie in every order and are drawn
-together; if a budget ends in them they share its rest equally, rounded down.
+together; if a budget ends in them they share its rest equally, rounded down. A document longer than
+its leaf's budget is drawn in part, and an empty table gives no rows.
 """
 
 from collections.abc import Mapping, Sequence

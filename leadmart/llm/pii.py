@@ -6,7 +6,8 @@ numbers are always reported once confirmed. The other kinds must reach a minimum
 ambiguous ones only do next to a telling word.
 
 Each row is judged alone and whole, in time linear in its length. A null text is empty, and
-repeated rows get equal results. Spans count code points and exclude their end.
+repeated rows get equal results. Spans count code points and exclude their end. Extra columns pass
+through whatever their names, and an empty table gives no rows.
 """
 
 import ipaddress

@@ -8,7 +8,9 @@ the other, which has seen neither a document nor its copies. A model's band come
 perplexities of all documents that it judges.
 
 A null text has no words and is rejected as too short. A null `lang` is a language of its own.
-Every row counts and gets a verdict, whether its id is null or it repeats another.
+Every row counts and gets a verdict, whether its id is null or it repeats another. Texts of any
+length are read whole, extra columns pass through whatever their names, and an empty table gives
+no rows. A perplexity on the edge of its band is inside it.
 """
 
 import numpy as np

@@ -8,6 +8,8 @@ are found by comparing bytes, so the result is exact.
 Texts are UTF-8 bytes, a null text is empty, and matches never cross documents. Earlier means a
 smaller id (null ids last), then a smaller text hash, then a smaller offset. Rows that agree in id
 and text are copies of each other that tie for first place: with `keep_first` none is the later.
+Texts of any length are read whole, extra columns pass through whatever their names, and an empty
+table gives no rows.
 """
 
 import hashlib

@@ -4,7 +4,8 @@ An archive's folder holds `warc/*.warc.gz`, the index's shards in `index/`, and
 `shards/`, which is written last and makes the archive readable.
 
 A null `html` is an empty payload. A page without URL is filed under `urn:page:<id>`, and a null id
-stays null. Every row gets a record of its own, even if it repeats another.
+stays null. Every row gets a record of its own, even if it repeats another, and holds its whole
+payload however long. Extra columns are ignored, and an empty table gives an empty archive.
 """
 
 from collections.abc import Iterable, Iterator
