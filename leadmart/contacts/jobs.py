@@ -48,9 +48,11 @@ def compact_raw_contacts(
     """Rewrite the raw table without the copies that reloads leave, and list the rows kept."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     table = warehouse.continued_table(RAW_TABLE)
+    last_attached = table.last_attached()
     kept = table.replace(
-        health.without_copies(warehouse.read(RAW_TABLE)),
+        health.without_copies(table.read()),
         hidden=[health.COPY_COUNT, health.FIRST_LOADED],
+        absorbed_until=last_attached,
     )
     return kept.select(
         "load_seq",

@@ -23,9 +23,6 @@ from leadmart.operators.ranking import first_per_key
 from leadmart.sources.buckets import read_bucketed, write_bucketed
 from leadmart.sources.files import Folder, unique_name
 
-# The folders of appended rows end in this, so that a stream can follow them.
-APPENDED = "-appended"
-
 _LANDED_AT = "_metadata.file_modification_time"
 
 
@@ -123,7 +120,7 @@ class Table:
     ) -> DataFrame:
         """Add rows, and any columns that the table lacks; return the added rows as stored."""
         schema = _widen(self.schema, rows.schema)
-        part = self._write(rows, suffix=APPENDED)
+        part = self._write(rows)
         self._publish(batch, schema, notes, parts=[*self.commit.parts, part])
         return self._scan(schema, [part])
 
@@ -153,21 +150,26 @@ class Table:
         *,
         hidden: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        absorbed_until: int | None = None,
     ) -> DataFrame:
-        """Make `rows` the whole table and return them as stored. Files attached later still count.
+        """Make `rows` the whole table and return them as stored.
 
         `hidden` columns are stored and returned, but do not become columns of the table. A table
-        that is never appended to may get a subfolder for each value of `partition_by`.
+        that is never appended to may get a subfolder for each value of `partition_by`. Attached
+        files go on counting if they landed after `absorbed_until`; see `last_attached`.
         """
-        absorbed = self.commit.absorbed_until
-        if self.commit.attached:
-            newest = self._attached_rows().select(F.unix_micros(_LANDED_AT).alias("landed"))
-            absorbed = newest.agg(F.max("landed")).first()[0] or absorbed
         part = self._write(rows, partition_by)
         schema = StructType([column for column in rows.schema if column.name not in hidden])
-        self._publish(batch, schema, parts=[part], absorbed_until=absorbed, precedence=None)
+        self._publish(batch, schema, parts=[part], absorbed_until=absorbed_until, precedence=None)
         return self._scan(rows.schema, [part])
 
+    def last_attached(self) -> int | None:
+        """When the newest attached file landed, in microseconds. Ask this before reading them."""
+        if self.commit.attached is None:
+            return None
+        landed = self._attached_rows().select(F.unix_micros(_LANDED_AT).alias("landed"))
+        return landed.agg(F.coalesce(F.max("landed"), F.lit(self.commit.absorbed_until))).first()[0]
+
     def merge_parts(self, keep: int = 1) -> None:
         """Rewrite the smallest folders as one, so that `keep` remain. Readers see no difference."""
         if len(self.commit.parts) <= keep:
@@ -209,8 +211,8 @@ class Table:
         paths = (escape_glob(self.path_of(part)) for part in parts)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), suffix: str = "") -> str:
-        part = unique_name() + suffix
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        part = unique_name()
         rows.write.partitionBy(*partition_by).parquet(self.path_of(part))
         return part
 

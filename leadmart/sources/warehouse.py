@@ -13,7 +13,7 @@ from leadmart.session import shared_folder
 from leadmart.sources.declared import Sources
 from leadmart.sources.files import Folder, unique_name
 from leadmart.sources.schemas import SCHEMAS
-from leadmart.sources.tables import APPENDED, Table
+from leadmart.sources.tables import Table
 from leadmart.sources.text_formats import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -82,17 +82,17 @@ class Warehouse:
         return table
 
     def continued_stream(self, name: str, reader: DataStreamReader) -> DataFrame:
-        """Follow that table: the files of its source, and all that loads append to it.
+        """Follow that table: the files of its source, and all that are written to it.
 
-        A load's files are taken as soon as they are complete. If it then stops before its commit,
-        the stream gets the same rows again from the run that repeats it.
+        Every row comes at least once. It comes again if the table is compacted, or if a load wrote
+        it, stopped before its commit and was repeated.
         """
         schema = self.continued_schema(name)
-        folders = f"{escape_glob(self.path('tables', name, 'data'))}/*{APPENDED}"
-        appended = reader.load(folders, "parquet", schema)
+        folders = f"{escape_glob(self.path('tables', name, 'data'))}/*"
+        written = reader.load(folders, "parquet", schema)
         if not self.sources.has(name):
-            return appended
-        return appended.union(self.sources.stream(name, reader, schema))
+            return written
+        return written.union(self.sources.stream(name, reader, schema))
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Write rows as CSV with a header to a new dated folder, and return that folder."""
