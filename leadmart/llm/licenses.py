@@ -14,7 +14,6 @@ from leadmart.functions.text import struct_of
 from leadmart.llm import documents
 from leadmart.llm.documents import KEY
 from leadmart.llm.license_templates import TEMPLATES, Template
-from leadmart.operators.sizing import local_frame
 
 # A statement such as "copyright (c) 2020 jane doe", which differs between copies of a licence.
 _COPYRIGHT_HOLDER = r"copyright[ (c)©]{1,8}\d{4}[^.\n]{0,80}+"
@@ -70,7 +69,9 @@ def scan_licenses(
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """Templates go through the very expressions that documents do."""
-    rows = local_frame(spark, templates, "license string, terms string, text string")
+    given = F.lit(json.dumps([template._asdict() for template in templates]))
+    fields = "array<struct<license: string, terms: string, text: string>>"
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.from_json(given, fields)))
     words = rows.withColumn("words", _words(_normalised(F.col("text"))))
     bigrams = words.select("license", "terms", _bigrams(F.col("words")).alias("bigrams"))
     return [row.asDict() for row in bigrams.collect()]
