@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leadmart.llm.shipping import ship_package
+
 # The multipliers of the SplitMix64 generator: its golden-ratio step, then those of its finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -19,6 +21,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]], fields: str
 ) -> DataFrame:
     """Like `mapInArrow`, for a function that yields plain columns by name."""
+    ship_package(rows.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 

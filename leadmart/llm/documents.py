@@ -10,13 +10,14 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadmart.functions.text import ColumnOrName, as_column
 from leadmart.llm.batches import as_batch, bounded_slices, byte_lengths
+from leadmart.llm.shipping import ship_package
 
 KEY = ("doc_id", "text_hash")
 
@@ -78,6 +79,7 @@ def text_function(compute: Callable[..., dict], fields: str) -> Callable[..., Co
     `compute` gets non-null texts, then any further columns, in slices of bounded size. It returns
     an array or a list for each field.
     """
+    ship_package(SparkSession.active())
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 

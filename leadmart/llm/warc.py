@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmart.llm import batches, capture_index, documents, warc_records
+from leadmart.llm.shipping import ship_package
 from leadmart.llm.task_files import TaskFolder, attempt_name
 from leadmart.llm.warc_records import Capture, DamagedArchiveError, Record, target_uri
 from leadmart.operators.lineage import scratch_table
@@ -41,6 +42,7 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        ship_package(spark)
         self.folder = Folder(spark, folder).path
         self._shards = capture_index.list_shards(spark, self.folder)
 
