@@ -34,6 +34,7 @@ INFERRED_QUARANTINE_TABLE = "inferred_contact_quarantine"
 INFERRED_PAGES_TABLE = "inferred_contact_pages"
 
 _NUMERIC_KINDS = {"integer": LongType(), "boolean": LongType(), "float": DoubleType()}
+_SEARCH_GROWTH = 16
 
 
 def load_inferred(warehouse: Warehouse) -> tuple[Load, datetime | None]:
@@ -65,13 +66,9 @@ def sample_columns(pages: DataFrame) -> list[StructField] | None:
 
     JSON integers and booleans make a bigint, other numbers a double, and all else a string.
     """
-    first_page = parse_pages(pages).where(F.size("results") > 0).agg(F.min("page_id")).first()[0]
-    if first_page is None:
+    kinds = _kinds_in_first_record(pages)
+    if kinds is None:
         return None
-    page = parse_pages(pages.where(F.col("page_id") == first_page), ALL_PROPERTIES, True)
-    values = page.select(F.explode(F.col("results")[0]["properties"]))
-    found = values.select("key", value_kind(F.col("value")))
-    kinds = dict(collect_at_most(found, MAX_COLUMNS, "properties in the sample record"))
     columns = assign_columns(kinds, SHORT_NAME_CAP, PLACE_COLUMNS)
     return [
         StructField(
@@ -81,6 +78,27 @@ def sample_columns(pages: DataFrame) -> list[StructField] | None:
     ]
 
 
+def _kinds_in_first_record(pages: DataFrame) -> dict[str, str] | None:
+    """Search ever wider ranges of page ids, so that hardly a page after that record is parsed."""
+    (start, last), width = pages.agg(F.min("page_id"), F.max("page_id")).first(), 1
+    while start is not None and start <= last:
+        width *= _SEARCH_GROWTH
+        in_range = pages.where(F.col("page_id").between(start, min(start + width - 1, last)))
+        kinds = (
+            parse_pages(in_range, ALL_PROPERTIES, mark_bare_values=True)
+            .where(F.size("results") > 0)
+            .select("page_id", F.col("results")[0]["properties"].alias("properties"))
+            .orderBy("page_id")
+            .limit(1)
+            .select(F.explode_outer("properties"))
+            .select("key", value_kind(F.col("value")))
+        )
+        if rows := collect_at_most(kinds, MAX_COLUMNS, "properties in the sample record"):
+            return {name: kind for name, kind in rows if name is not None}
+        start += width
+    return None
+
+
 def _screen(
     pages: DataFrame, fields: list[StructField], columns: PropertyColumns, mark: datetime | None
 ) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,12 @@ import pytest
 from leadmart.sources.schemas import SCHEMAS
 from tests.support import EXPECTED_SQL, JOBS, assert_matches_sql, land, page, record
 
-# Without any settlements these still list their penalties and their published intercepts.
-ROWS_WITHOUT_INPUT = {"cross_validate_estimator": 5, "coefficient_drift": 2}
+# Without any input these still list their penalties, published intercepts and published columns.
+ROWS_WITHOUT_INPUT = {
+    "cross_validate_estimator": 5,
+    "coefficient_drift": 2,
+    "publish_named_tables": 25,
+}
 
 
 @pytest.fixture(scope="module")
