@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from leadmart.llm import batches, documents, sharded_counts
@@ -54,7 +54,8 @@ def score_documents(
     texts = documents.keyed_texts(docs, held_out.alias("held_out"))
     blocks = batches.map_partitions(texts, partial(_tokenize, limit=block_bytes), _BLOCK_FIELDS)
     blocks = scratch_table(blocks.withColumn("block", F.monotonically_increasing_id()))
-    n_tokens, n_training = blocks.agg(F.sum("n_tokens"), F.sum("n_training")).fillna(0).first()
+    sizes = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("n_training"))
+    n_blocks, n_tokens, n_training = sizes.fillna(0).first()
 
     n_shards = max(
         math.ceil(n_tokens / sharded_counts.KEYS_PER_SHARD),
@@ -66,9 +67,12 @@ def score_documents(
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(block, counts, order, n_training, n_distinct)
 
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartition(max(n_blocks, 1), "block").groupBy("block")
+
     return (
-        blocks.groupBy("block")
-        .cogroup(reduce(DataFrame.unionByName, answers).groupBy("block"))
+        by_block(blocks)
+        .cogroup(by_block(reduce(DataFrame.unionByName, answers)))
         .applyInArrow(
             score,
             "doc_id long, text_hash long, held_out boolean, n_tokens long, n_known long,"
@@ -133,7 +137,8 @@ def _count_ngrams(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
                 yield sharded_counts.requests(block_id, hashes, trains, n_shards)
 
     asked = batches.map_partitions(blocks.drop(*KEY), ask, sharded_counts.REQUEST_FIELDS)
-    return scratch_table(sharded_counts.answer_requests(asked).withColumn("length", F.lit(length)))
+    answers = sharded_counts.answer_requests(asked, n_shards)
+    return scratch_table(answers.withColumn("length", F.lit(length)))
 
 
 def _score_block(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from leadmart.llm import batches
 
-REQUEST_FIELDS = "block long, shard long, keys binary, counts binary"
+REQUEST_FIELDS = "block long, shard int, keys binary, counts binary"
 
 # Callers choose the number of shards so that each gets at most about this many keys.
 KEYS_PER_SHARD = 1_500_000
@@ -43,16 +43,17 @@ def requests(block: int, keys: np.ndarray, counted: np.ndarray, n_shards: int) -
     gaps[starts] = keys[starts]
     return {
         "block": np.full(len(cells), block),
-        "shard": shards[starts].astype(np.int64),
+        "shard": shards[starts].astype(np.int32),
         "keys": [pack(gaps[cell]) for cell in cells],
         "counts": [pack(counts[cell]) for cell in cells],
     }
 
 
-def answer_requests(asked: DataFrame) -> DataFrame:
+def answer_requests(asked: DataFrame, n_shards: int) -> DataFrame:
     """Per `block` and `shard`, the packed `totals`. `n_counted` sums to the keys with a count."""
-    fields = "block long, shard long, totals binary, n_counted long"
-    return asked.groupBy("shard").applyInArrow(_answer_shard, fields)
+    fields = "block long, shard int, totals binary, n_counted long"
+    one_per_task = asked.repartitionById(n_shards, "shard")
+    return one_per_task.groupBy("shard").applyInArrow(_answer_shard, fields)
 
 
 def totals_of(answers: pa.Table) -> np.ndarray:
