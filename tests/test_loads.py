@@ -97,7 +97,7 @@ def test_only_new_pages_and_those_with_deferred_records_are_parsed_again(folders
 @pytest.mark.parametrize("later_page", [8, 2**63 - 1], ids=["near", "far"])
 def test_of_equally_new_versions_the_one_that_landed_last_wins(folders, source_dir, later_page):
     def edit(campaign):
-        return record("old", "2025-05-01", utm_campaign=campaign)
+        return record("old", "2025-05-01", hs_lastmodifieddate="2025-05-09", utm_campaign=campaign)
 
     def current_campaign(load):
         load(*folders)
