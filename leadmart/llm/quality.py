@@ -44,8 +44,8 @@ _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
 
 def drop_low_quality(docs: DataFrame, order: int = ORDER, deviations: float = 8.0) -> DataFrame:
     """The documents, with all their columns, that `quality_report` keeps."""
-    rejected = quality_report(docs, order, deviations).where("NOT kept").select(*KEY, "lang")
-    return documents.attach(docs, scratch_table(rejected), "lang", how="left_anti").select("doc.*")
+    kept = quality_report(docs, order, deviations).where("kept").select(*KEY, "lang")
+    return documents.attach(docs, kept, "lang", how="left_semi").select("doc.*")
 
 
 def quality_report(
