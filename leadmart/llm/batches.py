@@ -33,8 +33,11 @@ def map_partitions(
 
 
 def as_batch(columns: Mapping, schema: pa.Schema) -> pa.RecordBatch:
-    """A batch of the given types from Arrow arrays, numpy arrays or lists."""
-    return pa.RecordBatch.from_pydict({name: columns[name] for name in schema.names}, schema)
+    """A batch of the given types from Arrow or numpy arrays or lists. Absent columns are null."""
+    size = len(next(iter(columns.values())))
+    absent = (field for field in schema if field.name not in columns)
+    nulls = {field.name: pa.nulls(size, field.type) for field in absent}
+    return pa.RecordBatch.from_pydict({**columns, **nulls}, schema)
 
 
 def columns_of(rows: Iterable[Sequence], names: Sequence[str], size: int = 4096) -> Iterator[dict]:

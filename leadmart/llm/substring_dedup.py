@@ -15,6 +15,7 @@ table gives no rows.
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from leadmart.operators.lineage import scratch_table
 BUCKET_SUFFIXES = 1 << 17
 
 _RUN_FIELDS = "doc_id long, text_hash long, start int, windows int, anchor long, hits int"
+_SPAN_FIELDS = "doc_id long, text_hash long, start int, end int, text binary"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = True) -> DataFrame:
@@ -67,16 +69,13 @@ def repeated_spans(
     """
     texts, anchor_bytes = documents.keyed_texts(docs), max(min_bytes // 5, 1)
     runs = _runs_of(texts.withColumn("start", F.lit(0)), min_bytes, anchor_bytes, with_text=False)
-    segments = _cut_segments(texts, _deal_repeated(runs, bucket_suffixes), min_bytes)
+    segments = _cut_segments(texts, _deal_repeated(runs, bucket_suffixes), min_bytes, keep_first)
     factorize = partial(_factorize, min_bytes=min_bytes, keep_first=keep_first)
     found = []
     while True:
+        dealt = segments.repartition(F.coalesce("bucket", F.xxhash64(*KEY)))
         outcome = scratch_table(
-            batches.map_partitions(
-                segments.repartition("bucket").sortWithinPartitions("bucket"),
-                factorize,
-                "doc_id long, text_hash long, start int, end int, text binary",
-            )
+            batches.map_partitions(dealt.sortWithinPartitions("bucket"), factorize, _SPAN_FIELDS)
         )
         found.append(outcome.where(F.isnull("text")))
         firsts = outcome.where(F.isnotnull("text"))
@@ -123,52 +122,72 @@ def _deal_repeated(runs: DataFrame, bucket_suffixes: int) -> DataFrame:
     )
 
 
-def _cut_segments(texts: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
-    """Give each run the bytes that its windows cover."""
+def _cut_segments(texts: DataFrame, runs: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
+    """Give each run the bytes that its windows cover.
+
+    Of equal segments within a batch only the first keeps its `text`. The others are settled as
+    spans before the shuffle, so a mass of copies hardly reaches its anchor's buckets.
+    """
     run = F.struct("start", "windows", "bucket", "crowded")
     wanted = runs.groupBy(*KEY).agg(F.collect_set(run).alias("runs"))
-    attached = documents.attach(texts.select("doc_id", "text"), wanted, how="inner")
+    # A merge join sorts its rows, so a task that runs again cuts the very same batches.
+    attached = documents.attach(texts.select("doc_id", "text"), wanted.hint("merge"), how="inner")
 
     def cut(rows: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches.text_slices(rows, documents.SLICE_BYTES):
+        for batch in batches.text_slices(rows, 2 * documents.SLICE_BYTES):
             owners = batches.owners_of(batches.list_lengths(batch["runs"]))
             starts, windows, buckets, crowded = batch["runs"].flatten().flatten()
             ends = starts.to_numpy() + windows.to_numpy() + min_bytes - 1
-            yield batches.take(batch, KEY, owners) | {
-                "start": starts,
-                "bucket": buckets,
-                "crowded": crowded,
-                "text": _excerpts(batch["text"], owners, starts.to_numpy(), ends),
-            }
-
-    fields = "doc_id long, text_hash long, start int, bucket long, crowded boolean, text binary"
+            text = pa.array(_excerpts(batch["text"], owners, starts.to_numpy(), ends), pa.binary())
+            columns = {"start": starts, "bucket": buckets, "crowded": crowded, "text": text}
+            segments = _in_corpus_order(pa.record_batch(batches.take(batch, KEY, owners) | columns))
+            originals, copies = _set_copies_aside(segments, keep_first)
+            yield copies
+            yield batches.take(segments, segments.schema.names, originals)
+
+    fields = f"{_SPAN_FIELDS}, bucket long, crowded boolean"
     return batches.map_partitions(attached.select(*KEY, "doc.text", "runs"), cut, fields)
 
 
-def _factorize(rows: Iterable[pa.RecordBatch], min_bytes: int, keep_first: bool) -> Iterator[dict]:
+def _factorize(rows: Iterator[pa.RecordBatch], min_bytes: int, keep_first: bool) -> Iterator[dict]:
     """Yield repeated spans without `text`, and with it the first occurrences of crowded anchors."""
-    in_corpus_order = [(name, "ascending") for name in (*KEY, "start")]
+    # Spans that are already settled have no bucket, and so are sorted to the front.
+    for batch in rows:
+        if n_settled := batch["bucket"].null_count:
+            yield batches.take(batch, (*KEY, "start", "end"), np.arange(n_settled))
+        if n_settled < len(batch):
+            yield from _factorize_buckets(chain([batch[n_settled:]], rows), min_bytes, keep_first)
+
+
+def _factorize_buckets(
+    rows: Iterable[pa.RecordBatch], min_bytes: int, keep_first: bool
+) -> Iterator[dict]:
     for batch in batches.whole_groups(rows, "bucket"):
         _, sizes = batches.run_bounds(batches.starts_run(batch["bucket"].to_numpy()))
         bounds = batches.offsets_of(sizes)
         suffixes = batches.stretch_sums(batches.byte_lengths(batch["text"]) - min_bytes + 1, sizes)
         for buckets in batches.bounded_slices(suffixes, BUCKET_SUFFIXES // 4):
-            segments = batch[bounds[buckets.start] : bounds[buckets.stop]].sort_by(in_corpus_order)
+            segments = _in_corpus_order(batch[bounds[buckets.start] : bounds[buckets.stop]])
             originals, copies = _set_copies_aside(segments, keep_first)
-            lengths = batches.byte_lengths(segments["text"])
-            yield _spans(segments, copies, np.zeros_like(copies), lengths[copies])
+            yield copies
             yield from _factorize_distinct(segments.take(originals), min_bytes, keep_first)
 
 
-def _set_copies_aside(segments: pa.RecordBatch, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The first of all equal segments, and the segments that are repeats as a whole."""
+def _in_corpus_order(segments: pa.RecordBatch) -> pa.RecordBatch:
+    return segments.sort_by([(name, "ascending") for name in (*KEY, "start")])
+
+
+def _set_copies_aside(segments: pa.RecordBatch, keep_first: bool) -> tuple[np.ndarray, dict]:
+    """The row of the first of all equal segments, and the spans of those that repeat as a whole."""
     ids, _ = batches.dense_ids(segments["text"])
     _, originals, counts = np.unique(ids, return_index=True, return_counts=True)
-    if not keep_first:
-        return originals, np.flatnonzero(counts[ids] > 1)
     columns = (pc.is_null(segments["doc_id"]), *(segments[n].fill_null(0) for n in (*KEY, "start")))
-    place = np.cumsum(batches.starts_run(*(c.to_numpy(zero_copy_only=False) for c in columns)))
-    return originals, np.flatnonzero(place > place[originals][ids])
+    is_new_place = batches.starts_run(*(c.to_numpy(zero_copy_only=False) for c in columns))
+    place = np.cumsum(is_new_place)
+    is_copy = place > place[originals][ids] if keep_first else counts[ids] > 1
+    copies = np.flatnonzero(is_copy & is_new_place)
+    lengths = batches.byte_lengths(segments["text"])[copies]
+    return originals, _spans(segments, copies, np.zeros_like(copies), lengths)
 
 
 def _factorize_distinct(
@@ -200,11 +219,7 @@ def _spans(
     segments: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> dict:
     origins = segments["start"].to_numpy()[rows]
-    return batches.take(segments, KEY, rows) | {
-        "start": origins + starts,
-        "end": origins + ends,
-        "text": pa.nulls(len(rows), pa.binary()),
-    }
+    return batches.take(segments, KEY, rows) | {"start": origins + starts, "end": origins + ends}
 
 
 def _excerpts(
