@@ -8,7 +8,7 @@ model, a short byte model hardly memorises a document, which would make all docu
 copies look unnaturally predictable. An n-gram is a number whose highest byte is its last.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
@@ -36,6 +36,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _LEVEL = ("language", "length")
 
+TextFilter = Callable[[pa.Array], np.ndarray]
+
 
 @dataclass(frozen=True)
 class HashArray:
@@ -91,16 +93,20 @@ class KneserNeyModel:
 
 
 def train_model(
-    texts: DataFrame, order: int = ORDER, max_ngrams: int = MAX_NGRAMS
+    texts: DataFrame,
+    order: int = ORDER,
+    max_ngrams: int = MAX_NGRAMS,
+    learn_from: TextFilter | None = None,
 ) -> KneserNeyModel:
-    """Learn from all rows of `text` and `language`, a 64-bit key; neither may be null.
+    """Learn from rows of `text` and `language`, a 64-bit key; neither may be null.
 
+    `learn_from` may choose among the texts, within the same Python worker that counts them.
     If there are more than `max_ngrams`, the rarest hand their probability to their context's
     backoff weight. That keeps the model normalised and bounds its size whatever the corpus.
     """
     if not 1 <= order <= 7:
         raise ValueError("An n-gram must fit a 64-bit number, so the order must be from 1 to 7.")
-    grams = scratch_table(_adjusted_counts(texts, order))
+    grams = scratch_table(_adjusted_counts(texts, order, learn_from))
     context = F.col("gram") % F.expr("shiftleft(1L, 8 * (length - 1))")
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
     followers = Window.partitionBy(*_LEVEL, "context")
@@ -117,12 +123,11 @@ def train_model(
     )
 
 
-def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
+def _adjusted_counts(texts: DataFrame, order: int, learn_from: TextFilter | None) -> DataFrame:
     """The longest n-grams count their occurrences, shorter ones the distinct bytes before them."""
     fields = "language long, gram long, occurrences long"
-    partial_counts = batches.map_partitions(
-        texts.select("text", "language"), partial(_count_grams, order=order), fields
-    )
+    count = partial(_count_grams, order=order, learn_from=learn_from)
+    partial_counts = batches.map_partitions(texts.select("text", "language"), count, fields)
     occurrences = F.sum("occurrences").alias("occurrences")
     longest = partial_counts.groupBy("language", "gram").agg(occurrences)
     level = scratch_table(longest).withColumn("count", F.col("occurrences"))
@@ -158,8 +163,12 @@ def _least_kept_class(grams: DataFrame, max_ngrams: int) -> int:
     return next(too_rare, -1) + 1
 
 
-def _count_grams(rows: Iterable[pa.RecordBatch], order: int) -> Iterator[dict]:
+def _count_grams(
+    rows: Iterable[pa.RecordBatch], order: int, learn_from: TextFilter | None
+) -> Iterator[dict]:
     for batch in batches.text_slices(rows, 2 * documents.SLICE_BYTES):
+        if learn_from:
+            batch = batch.filter(learn_from(batch["text"]))
         for language, _, grams in _grams_by_language(batch["text"], batch["language"], order):
             grams.sort()
             firsts, counts = batches.run_bounds(batches.starts_run(grams))

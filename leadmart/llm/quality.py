@@ -39,7 +39,10 @@ MIN_FACTOR_BELOW, MIN_FACTOR_ABOVE = 1.5, 2.5
 # Log-perplexities are counted in bins of this width, so a language has a few thousand at most.
 _BIN_WIDTH = 0.002
 
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_MEASURES = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
+    " base_failed boolean, perplexity double"
+)
 
 
 def drop_low_quality(docs: DataFrame, order: int = ORDER, deviations: float = 8.0) -> DataFrame:
@@ -61,25 +64,19 @@ def quality_report(
     - `kept`: not `base_failed`, and within the band.
     """
     texts, half = documents.keyed_texts(docs, "lang"), F.col("text_hash") < 0
-    measure = documents.text_function(_text_measures, _MEASURES)
-    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    measured = (
-        texts.withColumn("measures", measure("text"))
-        .select(*texts.columns, "measures.*")
-        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+    training = texts.withColumn("language", F.xxhash64("lang", half))
+    model = train_model(training, order, max_ngrams, learn_from=_is_prose)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def measure(texts: pa.Array, languages: pa.Array) -> dict:
+        return _text_measures(texts) | {"perplexity": shared.value.perplexities(texts, languages)}
+
+    scored = scratch_table(
+        texts.withColumn("language", F.xxhash64("lang", ~half))
+        .withColumn("measures", documents.text_function(measure, _MEASURES)("text", "language"))
+        .select(*KEY, "lang", "language", "measures.*")
     )
-    few_symbols = F.col("n_symbols") <= MAX_SYMBOLS_PER_WORD * F.col("n_words")
-    prose = measured.where(~F.col("base_failed") & few_symbols)
-    prose = prose.withColumn("language", F.xxhash64("lang", half))
-    model = docs.sparkSession.sparkContext.broadcast(train_model(prose, order, max_ngrams))
-
-    def perplexities(texts: pa.Array, languages: pa.Array) -> dict:
-        return {"value": model.value.perplexities(texts, languages)}
-
-    perplexity = documents.text_function(perplexities, "value double")("text", "language")["value"]
-    judged = measured.withColumn("language", F.xxhash64("lang", ~half))
-    scored = scratch_table(judged.withColumn("perplexity", perplexity).drop("text"))
-    model.unpersist()
+    shared.unpersist()
     in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     return (
         lookup(scored, scratch_table(perplexity_bands(scored, deviations)), ["language"])
@@ -116,16 +113,24 @@ def _with_median(bins: DataFrame, column: str, name: str) -> DataFrame:
     return upper_half.withColumn(name, F.min(name).over(language))
 
 
+def _is_prose(texts: pa.Array) -> np.ndarray:
+    measures = _text_measures(texts)
+    few_symbols = MAX_SYMBOLS_PER_WORD * measures["n_words"] >= measures["n_symbols"]
+    return few_symbols & ~measures["base_failed"]
+
+
 def _text_measures(texts: pa.Array) -> dict:
     words, raw = batches.split_words(texts), batches.as_bytes(texts)
     n_words = batches.list_lengths(words)
+    n_repeats = batches.stretch_sums(_in_repeated_window(words), n_words)
     worded_lines = ([line for line in text.split(b"\n") if line.strip()] for text in raw)
     return {
         "n_words": n_words,
         "word_chars": batches.stretch_sums(pc.utf8_length(words.values).to_numpy(), n_words),
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in raw],
         "n_dup_lines": [len(lines) - len(set(lines)) for lines in worded_lines],
-        "n_repeat_words": batches.stretch_sums(_in_repeated_window(words), n_words),
+        "n_repeat_words": n_repeats,
+        "base_failed": (n_words < MIN_WORDS) | (100 * n_repeats > MAX_REPEAT_PERCENT * n_words),
     }
 
 
