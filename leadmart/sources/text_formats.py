@@ -92,8 +92,15 @@ def read_settlements_csv(reader: DataFrameReader, path: str, multi_line: bool =
     The sheet may have fewer or more columns than are declared. Declared ones get their type;
     markers like NA and values that do not fit are missing. A sheet without ids is numbered by
     line, and its case_id is a hash of the row, so that reordering it keeps the holdout split.
-    A large file is split among tasks, unless its values may be `multi_line`.
+    A large file is split among tasks, unless its values may be `multi_line`. Without that, a line
+    that leaves a quote open fails the read, since splitting there would garble the row.
     """
+    is_left_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    if not multi_line and (line := reader.text(path).where(is_left_open).first()):
+        raise ValueError(
+            f"The line {line.value[:80]!r} leaves a quote open. "
+            "If values span lines, name the sheet settlements.multiline.csv."
+        )
     types = {column.name: column.dataType for column in StructType.fromDDL(SCHEMAS["settlements"])}
     names = {name: name for name in types}
     names |= {title.lower(): name for name, title in NUMERIC_TITLES.items()}

@@ -234,7 +234,7 @@ def test_both_sides_of_the_split_are_stored_whole(spark, folder, complete, wareh
 def test_a_csv_sheet_is_fitted_without_its_missing_markers(spark, folder, complete, source_dir):
     sheet = source_rows(folder, "settlements").to_pandas().astype({"case_id": "Int64"})
     titles = NUMERIC_TITLES | {"make": "Make", "model": "Model", "amount": "Amount"}
-    sheet.rename(columns=titles).to_csv(f"{source_dir}/settlements.csv", index=False)
+    sheet.rename(columns=titles).to_csv(f"{source_dir}/settlements.multiline.csv", index=False)
     cases = complete[~complete.is_test & ~complete.isin(["N/A", "n/a", "nan"]).any(axis=1)]
     assert DenseFit(cases).named() == coefficients(jobs.fit_settlement_estimator(spark, source_dir))
 

@@ -125,6 +125,12 @@ def test_settlements_can_be_a_sheet_with_titles(spark, source_dir):
     ]
 
 
+def test_a_plain_sheet_whose_values_span_lines_is_refused(spark, source_dir):
+    write(source_dir, "settlements.csv", SHEET + 'Arvo,"Two\nlines",2019,1,0,0,0,0,0,10\n')
+    with pytest.raises(ValueError, match="settlements.multiline.csv"):
+        Sources(spark, source_dir).read("settlements")
+
+
 def test_a_large_sheet_is_read_by_many_tasks(spark, source_dir):
     write(source_dir, "settlements.csv", SHEET + "Arvo,One,2020,1,0,0,0,0,0,1\n" * 1000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
