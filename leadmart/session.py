@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A page's body can take hundreds of kilobytes, and a reader holds a whole batch of them.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Pages compress so well that even a small file is worth sharing among tasks.
-    "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
