@@ -39,7 +39,7 @@ def merge_landed_records(contacts: Table, pages: DataFrame) -> DataFrame:
     that repeats the stored values is not written.
     """
     columns = text_columns(contacts.schema)
-    landed = with_creation_time(raw_rows(screen_for_raw_table(pages, columns), columns))
+    landed = with_creation_time(raw_rows(screen_for_raw_table(pages, columns)))
     values = F.struct(*(quoted(name) for name in landed.columns if name not in PLACE_COLUMNS))
     stored = contacts.read().select("id", values.alias("_stored"))
     # Inside a struct, null compares as older than any time and as equal to itself.

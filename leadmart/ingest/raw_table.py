@@ -24,7 +24,7 @@ from leadmart.ingest.columns import (
     text_columns,
 )
 from leadmart.ingest.pages import MODIFIED_PROPERTY
-from leadmart.ingest.quarantine import QUARANTINE_TABLE, accepted, quarantine, screen_pages
+from leadmart.ingest.quarantine import QUARANTINE_TABLE, quarantine, screen_pages
 from leadmart.ingest.stamps import LAST_STAMP, with_load_stamps, yield_to_later_pages
 from leadmart.operators.lineage import scratch_table
 from leadmart.operators.sizing import collect_at_most, local_frame
@@ -37,7 +37,7 @@ RAW_TABLE = "contact_versions"
 
 # Columns that a load works with beside the properties, which therefore cannot have these names.
 _WORKING_COLUMNS = (
-    "pending_from _route _stretch _first_stamp _first_page _per_page _version _last_place"
+    "pending_from _fault _route _stretch _first_stamp _first_page _per_page _version _last_place"
 ).split()
 
 
@@ -80,14 +80,11 @@ def columns_for(names: Iterable[str], stored: StructType) -> PropertyColumns:
 def screen_for_raw_table(
     pages: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Screen pages for the properties in `columns` and, listed or not, the modified time."""
-    return screen_pages(pages, {MODIFIED_PROPERTY: MODIFIED_PROPERTY, **columns}, keep=keep)
+    """Screen pages into rows with a column per property and, listed or not, the modified time.
 
-
-def raw_rows(
-    screened: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()
-) -> DataFrame:
-    """The accepted records of `screen_for_raw_table`, flattened to a column per property."""
+    Why a row is rejected is in `_fault`. All else is flat and has its final type, so that once the
+    rows are stored, a filter on the modified time reaches the scan and no text is parsed again.
+    """
     modified_text = F.col("properties")[columns.get(MODIFIED_PROPERTY, MODIFIED_PROPERTY)]
 
     def flattened(name: str, column: str) -> Column | str:
@@ -96,15 +93,21 @@ def raw_rows(
             return field
         return F.col(field).alias(column, metadata=property_metadata(name))
 
-    return accepted(screened).select(
+    return screen_pages(pages, {MODIFIED_PROPERTY: MODIFIED_PROPERTY, **columns}, keep=keep).select(
         *CORE_COLUMNS,
         epoch_or_iso_time(modified_text).alias(MODIFIED_PROPERTY),
         *(flattened(name, column) for name, column in columns.items()),
         *PLACE_COLUMNS,
         *keep,
+        F.struct("reason", "bad_value", "raw").alias("_fault"),
     )
 
 
+def raw_rows(screened: DataFrame) -> DataFrame:
+    """The records of `screen_for_raw_table` that have no fault."""
+    return screened.where(F.isnotnull("record_no") & F.isnull("_fault.reason")).drop("_fault")
+
+
 def load_all_pages(
     warehouse: Warehouse, catalogue: DataFrame, always_modified_time: bool = False
 ) -> Load:
@@ -133,8 +136,8 @@ def parse_records(
     """
     columns = columns_for(properties, draft.continued_table(RAW_TABLE).schema)
     screened = scratch_table(screen_for_raw_table(pages, columns, keep))
-    quarantine(draft.table(QUARANTINE_TABLE), screened)
-    return raw_rows(screened, columns, keep), columns
+    quarantine(draft.table(QUARANTINE_TABLE), screened.select(*PLACE_COLUMNS, "id", "_fault.*"))
+    return raw_rows(screened), columns
 
 
 def append_records(

@@ -9,6 +9,7 @@ from leadmart.contacts import jobs as contacts
 from leadmart.ingest import jobs as ingest
 from leadmart.ingest.columns import text_columns
 from leadmart.ingest.progress import unsettled_pages
+from leadmart.ingest.raw_table import parse_records
 from leadmart.leads.checks import MalformedValueError
 from leadmart.plans.jobs import daily_refresh
 from leadmart.sources.warehouse import Warehouse
@@ -16,9 +17,11 @@ from tests.support import (
     at,
     catalogue,
     dicts,
+    executed_plan,
     land,
     page,
     record,
+    settings,
     stop_before_commit,
     stored,
     tuples,
@@ -144,12 +147,22 @@ def test_a_catalogue_may_have_thousands_of_properties(spark, source_dir):
 @pytest.mark.parametrize("name", ["load_contacts_full", "load_contacts_inferred"])
 def test_properties_may_be_named_like_the_tables_own_columns(spark, source_dir, name):
     names = ["", "id", "createdAt", "load_seq", "record_no", "hs_lastmodifieddate", "properties"]
+    names += ["_fault", "reason", "bad_value", "raw"]
     landed = page(1, record("a") | {"properties": dict.fromkeys(names, "12")})
     land(source_dir, contact_pages=[landed], contact_properties=catalogue(*names))
     loaded = getattr(ingest, name)(spark, source_dir)
     assert tuples(loaded, "id", "record_no", "filled") == [("a", 0, len(names))]
 
 
+def test_a_filter_on_the_modified_time_reaches_the_scan_of_parsed_records(folders):
+    warehouse = Warehouse(*folders)
+    records, _ = parse_records(warehouse, warehouse.read("contact_pages"), ["utm_campaign"])
+    recent = records.where("hs_lastmodifieddate >= TIMESTAMP '2025-05-05T00:00:00Z'")
+    assert tuples(recent, "id", "utm_campaign") == [("new", "moved")]
+    with settings(warehouse.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(hs_lastmodifieddate" in executed_plan(recent)
+
+
 def test_the_raw_table_is_created_if_there_is_none(spark, source_dir, warehouse_dir, table):
     landed = page(1, record("a", email="a@x.example", unlisted="dropped"))
     land(source_dir, contact_pages=[landed], contact_properties=[])
