@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A page's body can take hundreds of kilobytes, and a reader holds a whole batch of them.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Jobs and micro-batches repeat the same plans, and so can share the code generated for them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,9 +20,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests' tables are too small for the JVM's optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        # Many tests run the same plans, and so can share the code that Spark generates for them.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
