@@ -1,32 +1,37 @@
 """Interpolated modified Kneser-Ney models over UTF-8 bytes, one for each language.
 
 Spark counts all texts and estimates the model (Chen and Goodman, "An empirical study of smoothing
-techniques for language modeling", 1998). It is then stored in sorted arrays of hashes.
+techniques for language modeling", 1998). Every n-gram is kept, in sorted arrays of hashes. A small
+model is copied to the executors. A large one is sharded by hash range, and each block of texts
+fetches just the entries that it needs. The perplexities are the same either way.
 
 Bytes need no vocabulary and no word boundaries, so every script is treated alike. Unlike a word
 model, a short byte model hardly memorises a document, which would make all documents with many near
 copies look unnaturally predictable. An n-gram is a number whose highest byte is its last.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from leadmart.llm import batches, documents
+from leadmart.llm import batches, documents, sharded_counts
+from leadmart.llm.sharded_counts import pack, unpack
 from leadmart.operators.joins import lookup
 from leadmart.operators.lineage import scratch_table
 
 ORDER = 4
 
-# The model holds at most this many n-grams and as many contexts, at 12 bytes each.
-MAX_NGRAMS = 4_000_000
+# A model of up to this many n-grams and as many contexts, at 12 bytes each, is broadcast.
+BROADCAST_NGRAMS = 4_000_000
 
 # Two bytes that UTF-8 never uses: the padding before a text, and the symbol that ends it.
 START, END = b"\xfe", b"\xff"
@@ -36,6 +41,9 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _LEVEL = ("language", "length")
 
+# Added to the length under which a context's backoff weight is stored, to tell it from an n-gram.
+_CONTEXT = 8
+
 TextFilter = Callable[[pa.Array], np.ndarray]
 
 
@@ -69,16 +77,14 @@ class KneserNeyModel:
     """P(byte | context) = share(n-gram) + backoff(context) * P(byte | shorter context)."""
 
     order: int
-    shares: HashArray
-    backoffs: HashArray
+    entries: HashArray
 
     def probabilities(self, language: int, grams: np.ndarray) -> np.ndarray:
         """The probability of each full n-gram's last byte; uniform in an unknown language."""
         probabilities = np.full(len(grams), 1 / 256)
-        for length in range(1, self.order + 1):
-            tail = grams >> 8 * (self.order - length)
-            backoff = self.backoffs.get(language, length, tail % 256 ** (length - 1), 1.0)
-            probabilities = self.shares.get(language, length, tail, 0.0) + backoff * probabilities
+        for length, tail, context in _tails(grams, self.order):
+            backoff = self.entries.get(language, length + _CONTEXT, context, 1.0)
+            probabilities = self.entries.get(language, length, tail, 0.0) + backoff * probabilities
         return probabilities
 
     def perplexities(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
@@ -92,17 +98,48 @@ class KneserNeyModel:
         return perplexities
 
 
+Measure = Callable[[KneserNeyModel, pa.Array, pa.Array], dict]
+
+
+@dataclass(frozen=True)
+class StoredModel:
+    """A whole model in Spark: language, length, n-gram and value of all shares and backoffs."""
+
+    order: int
+    entries: DataFrame
+    n_ngrams: int
+
+    def collect(self) -> KneserNeyModel:
+        """The model in this process, which must have room for it."""
+        return KneserNeyModel(self.order, HashArray.of(self.entries.toArrow()))
+
+    def apply(
+        self,
+        texts: DataFrame,
+        measure: Measure,
+        fields: str,
+        broadcast_ngrams: int = BROADCAST_NGRAMS,
+    ) -> DataFrame:
+        """Store the rows with the `fields` of `measure(model, text, language)` in place of `text`.
+
+        `broadcast_ngrams` decides only how the model gets to the texts, and changes no result.
+        """
+        if self.n_ngrams > broadcast_ngrams:
+            return scratch_table(_apply_sharded(self, texts, measure, fields))
+        shared = texts.sparkSession.sparkContext.broadcast(self.collect())
+        measures = documents.text_function(lambda *columns: measure(shared.value, *columns), fields)
+        measured = texts.withColumn("measures", measures("text", "language"))
+        stored = scratch_table(measured.select(*texts.drop("text").columns, "measures.*"))
+        shared.unpersist()
+        return stored
+
+
 def train_model(
-    texts: DataFrame,
-    order: int = ORDER,
-    max_ngrams: int = MAX_NGRAMS,
-    learn_from: TextFilter | None = None,
-) -> KneserNeyModel:
+    texts: DataFrame, order: int = ORDER, learn_from: TextFilter | None = None
+) -> StoredModel:
     """Learn from rows of `text` and `language`, a 64-bit key; neither may be null.
 
     `learn_from` may choose among the texts, within the same Python worker that counts them.
-    If there are more than `max_ngrams`, the rarest hand their probability to their context's
-    backoff weight. That keeps the model normalised and bounds its size whatever the corpus.
     """
     if not 1 <= order <= 7:
         raise ValueError("An n-gram must fit a 64-bit number, so the order must be from 1 to 7.")
@@ -114,13 +151,117 @@ def train_model(
         lookup(grams, scratch_table(_discounts(grams)), _LEVEL)
         .withColumn("context", context)
         .withColumn("share", (F.col("count") - discount) / F.sum("count").over(followers))
-        .where(_frequency_class() >= _least_kept_class(grams, max_ngrams))
         .select(*_LEVEL, "gram", "context", "share")
     )
     backoffs = entries.groupBy(*_LEVEL, "context").agg(1 - F.sum("share"))
-    return KneserNeyModel(
-        order, HashArray.of(entries.drop("context").toArrow()), HashArray.of(backoffs.toArrow())
+    backoffs = backoffs.withColumn("length", F.col("length") + _CONTEXT)
+    return StoredModel(order, entries.drop("context").union(backoffs), entries.count())
+
+
+def _apply_sharded(
+    model: StoredModel, texts: DataFrame, measure: Measure, fields: str
+) -> DataFrame:
+    """However common an n-gram is, its shard is asked for it only once per block."""
+    order = model.order
+    cut = partial(_cut_blocks, order=order)
+    blocks = batches.map_partitions(texts, cut, "rows binary, n_keys long")
+    blocks = scratch_table(blocks.withColumn("block", F.monotonically_increasing_id()))
+    n_blocks, n_keys = blocks.agg(F.count("*"), F.sum("n_keys")).fillna(0).first()
+    n_shards = max(
+        math.ceil((n_keys + 2 * model.n_ngrams) / sharded_counts.KEYS_PER_SHARD),
+        texts.sparkSession.sparkContext.defaultParallelism,
     )
+    result = StructType([*texts.drop("text").schema, *StructType.fromDDL(fields)]).toNullable()
+    schema = to_arrow_schema(result)
+
+    def by_shard(rows: DataFrame, deal: Callable) -> GroupedData:
+        deal = partial(deal, n_shards=n_shards)
+        dealt = batches.map_partitions(rows, deal, sharded_counts.REQUEST_FIELDS)
+        return dealt.repartition(n_shards, "shard").groupBy("shard")
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartition(max(n_blocks, 1), "block").groupBy("block")
+
+    def measure_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _block_rows(block["rows"][0])
+        values = sharded_counts.totals_of(answers).astype(np.uint32).view(np.float32)
+        known = ~np.isnan(values)
+        own = KneserNeyModel(order, HashArray(_needed_hashes(rows, order)[known], values[known]))
+        columns = dict(zip(rows.column_names, rows.columns, strict=True))
+        measures = measure(own, rows["text"], rows["language"])
+        return pa.table(batches.as_batch(columns | measures, schema))
+
+    answers = scratch_table(
+        by_shard(blocks, partial(_ask, order=order))
+        .cogroup(by_shard(model.entries, _deal_entries))
+        .applyInArrow(_answer_shard, "block long, shard int, totals binary")
+    )
+    return by_block(blocks).cogroup(by_block(answers)).applyInArrow(measure_block, result)
+
+
+def _cut_blocks(rows: Iterable[pa.RecordBatch], order: int) -> Iterator[dict]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches.text_slices(rows, 2 * documents.SLICE_BYTES):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        n_keys = len(_needed_hashes(batch, order))
+        yield {"rows": [sink.getvalue().to_pybytes()], "n_keys": [n_keys]}
+
+
+def _block_rows(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_py()).read_next_batch()
+
+
+def _needed_hashes(rows: pa.RecordBatch, order: int) -> np.ndarray:
+    """The sorted, distinct hashes of all entries that the texts' perplexities look up."""
+    needed = []
+    for language, _, grams in _grams_by_language(rows["text"], rows["language"], order):
+        for length, tail, context in _tails(pc.unique(grams).to_numpy(), order):
+            for tag, keys in ((length, tail), (length + _CONTEXT, context)):
+                needed.append(_entry_hashes(np.array([language]), np.array([tag]), keys))
+    hashes = np.sort(np.concatenate(needed))
+    return hashes[batches.starts_run(hashes)]
+
+
+def _ask(blocks: Iterable[pa.RecordBatch], order: int, n_shards: int) -> Iterator[dict]:
+    for batch in blocks:
+        for block, packed in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
+            hashes = _needed_hashes(_block_rows(packed), order)
+            yield sharded_counts.requests(block, hashes, np.zeros(len(hashes), bool), n_shards)
+
+
+def _deal_entries(entries: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[dict]:
+    """Entries travel like requests, with the bits of their values for counts."""
+    for batch in entries:
+        part = HashArray.of(pa.table(batch))
+        yield sharded_counts.requests(0, part.hashes, part.values.view(np.uint32), n_shards)
+
+
+def _answer_shard(asked: pa.Table, entries: pa.Table) -> pa.Table:
+    """Per request the bits of its values, which are NaN where the model has no entry."""
+    nothing = np.empty(0, np.uint64)
+    key_lists = (np.cumsum(unpack(gaps)) for gaps in entries["keys"].to_pylist())
+    hashes = np.concatenate([nothing, *key_lists])
+    bits = np.concatenate([nothing, *map(unpack, entries["counts"].to_pylist())])
+    order = np.argsort(hashes)
+    hashes, bits = hashes[order], bits[order]
+
+    def answer(gaps: bytes) -> bytes:
+        found, places = batches.find_sorted(hashes, np.cumsum(unpack(gaps)))
+        values = np.full(len(found), np.nan, np.float32).view(np.uint32)
+        values[found] = bits[places]
+        return pack(values)
+
+    answers = pa.array(map(answer, asked["keys"].to_pylist()), pa.binary())
+    return pa.table({"block": asked["block"], "shard": asked["shard"], "totals": answers})
+
+
+def _tails(grams: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length from 1 up, so many last bytes of the n-grams, and those without the very last."""
+    for length in range(1, order + 1):
+        tail = grams >> 8 * (order - length)
+        yield length, tail, tail % 256 ** (length - 1)
 
 
 def _adjusted_counts(texts: DataFrame, order: int, learn_from: TextFilter | None) -> DataFrame:
@@ -128,15 +269,12 @@ def _adjusted_counts(texts: DataFrame, order: int, learn_from: TextFilter | None
     fields = "language long, gram long, occurrences long"
     count = partial(_count_grams, order=order, learn_from=learn_from)
     partial_counts = batches.map_partitions(texts.select("text", "language"), count, fields)
-    occurrences = F.sum("occurrences").alias("occurrences")
-    longest = partial_counts.groupBy("language", "gram").agg(occurrences)
-    level = scratch_table(longest).withColumn("count", F.col("occurrences"))
+    longest = partial_counts.groupBy("language", "gram").agg(F.sum("occurrences").alias("count"))
+    level = scratch_table(longest)
     levels = []
     for length in range(order, 0, -1):
         levels.append(level.withColumn("length", F.lit(length)))
-        level = level.groupBy("language", F.shiftright("gram", 8).alias("gram")).agg(
-            occurrences, F.count("*").alias("count")
-        )
+        level = level.groupBy("language", F.shiftright("gram", 8).alias("gram")).count()
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -151,18 +289,6 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return grams.groupBy(*_LEVEL).agg(discounts.alias("discounts"))
 
 
-def _frequency_class() -> Column:
-    """Eight classes per doubling, and so at most 512."""
-    return F.floor(8 * F.log2("occurrences"))
-
-
-def _least_kept_class(grams: DataFrame, max_ngrams: int) -> int:
-    classes = sorted(grams.groupBy(_frequency_class()).count().collect(), reverse=True)
-    totals = accumulate(size for _, size in classes)
-    too_rare = (c for (c, _), total in zip(classes, totals, strict=True) if total > max_ngrams)
-    return next(too_rare, -1) + 1
-
-
 def _count_grams(
     rows: Iterable[pa.RecordBatch], order: int, learn_from: TextFilter | None
 ) -> Iterator[dict]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leadmart.llm import batches, documents
 from leadmart.llm.documents import KEY
-from leadmart.llm.kneser_ney import MAX_NGRAMS, ORDER, train_model
+from leadmart.llm.kneser_ney import BROADCAST_NGRAMS, ORDER, KneserNeyModel, train_model
 from leadmart.operators.joins import lookup
 from leadmart.operators.lineage import scratch_table
 
@@ -52,7 +52,10 @@ def drop_low_quality(docs: DataFrame, order: int = ORDER, deviations: float = 8.
 
 
 def quality_report(
-    docs: DataFrame, order: int = ORDER, deviations: float = 8.0, max_ngrams: int = MAX_NGRAMS
+    docs: DataFrame,
+    order: int = ORDER,
+    deviations: float = 8.0,
+    broadcast_ngrams: int = BROADCAST_NGRAMS,
 ) -> DataFrame:
     """Per row: its `KEY` and `lang`, its measures, its language's band and the verdict.
 
@@ -62,21 +65,14 @@ def quality_report(
     - `base_failed`: too few words, or too many of them repeated;
     - `perplexity` per byte, and the band from `min_perplexity` to `max_perplexity`;
     - `kept`: not `base_failed`, and within the band.
+
+    A model of more than `broadcast_ngrams` is looked up in shards, with the same results.
     """
     texts, half = documents.keyed_texts(docs, "lang"), F.col("text_hash") < 0
     training = texts.withColumn("language", F.xxhash64("lang", half))
-    model = train_model(training, order, max_ngrams, learn_from=_is_prose)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def measure(texts: pa.Array, languages: pa.Array) -> dict:
-        return _text_measures(texts) | {"perplexity": shared.value.perplexities(texts, languages)}
-
-    scored = scratch_table(
-        texts.withColumn("language", F.xxhash64("lang", ~half))
-        .withColumn("measures", documents.text_function(measure, _MEASURES)("text", "language"))
-        .select(*KEY, "lang", "language", "measures.*")
-    )
-    shared.unpersist()
+    model = train_model(training, order, learn_from=_is_prose)
+    judged = texts.withColumn("language", F.xxhash64("lang", ~half))
+    scored = model.apply(judged, _all_measures, _MEASURES, broadcast_ngrams)
     in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     return (
         lookup(scored, scratch_table(perplexity_bands(scored, deviations)), ["language"])
@@ -119,6 +115,10 @@ def _is_prose(texts: pa.Array) -> np.ndarray:
     return few_symbols & ~measures["base_failed"]
 
 
+def _all_measures(model: KneserNeyModel, texts: pa.Array, languages: pa.Array) -> dict:
+    return _text_measures(texts) | {"perplexity": model.perplexities(texts, languages)}
+
+
 def _text_measures(texts: pa.Array) -> dict:
     words, raw = batches.split_words(texts), batches.as_bytes(texts)
     n_words = batches.list_lengths(words)

@@ -12,7 +12,7 @@ from leadmart.llm.kneser_ney import END, FALLBACK_DISCOUNTS, START, train_model
 from leadmart.llm.quality import drop_low_quality, perplexity_bands, quality_report
 from leadmart.operators.sizing import local_frame
 from tests.llm import corpora
-from tests.llm.corpora import corpus, prose
+from tests.llm.corpora import bag, corpus, prose
 
 MEASURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
@@ -72,7 +72,7 @@ def training(spark):
 
 def test_perplexities_follow_the_textbook(training):
     rows, frame = training
-    model = train_model(frame, order=3)
+    model = train_model(frame, order=3).collect()
     texts = [prose("new", 15), prose("new", 15, "de"), "", "🙂\0"]
     for language in (0, 1):
         probability = plain_kneser_ney([text for text, key in rows if key == language], 3)
@@ -82,9 +82,14 @@ def test_perplexities_follow_the_textbook(training):
     assert model.perplexities(pa.array(["abc"]), pa.array([99])) == pytest.approx([256])
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(training):
-    model = train_model(training[1], order=3, max_ngrams=150)
-    assert 75 < len(model.shares.hashes) <= 150
+def test_the_model_keeps_every_ngram_and_sums_to_one(training):
+    rows, frame = training
+    longest = {(key, gram) for text, key in [*rows, ("", 7)] for gram in byte_grams(text, 3)}
+    grams = {(key, gram[start:]) for key, gram in longest for start in range(3)}
+    stored = train_model(frame, order=3)
+    model = stored.collect()
+    assert stored.n_ngrams == len(grams)
+    assert len(model.entries.hashes) == len(grams) + len({(key, gram[:-1]) for key, gram in grams})
     for context in (b"th", b"n ", b"??", START * 2):
         grams = np.array([int.from_bytes(context + bytes([last]), "little") for last in range(256)])
         assert model.probabilities(0, grams).sum() == pytest.approx(1, abs=1e-5)
@@ -125,6 +130,13 @@ def test_measures_match_plain_python_and_only_junk_is_rejected(spark, mixed_rows
     assert [verdicts[n] for n in range(1000, 1005)] == [(False, False)] * 3 + [(True, False)] * 2
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_report(spark, mixed_rows):
+    docs = corpus(spark, mixed_rows + corpora.odd_rows())
+    with corpora.small_batches(spark, 40):
+        sharded = bag(quality_report(docs, 4, 8.0, 150))
+    assert sharded == bag(quality_report(docs))
+
+
 def test_a_text_that_is_too_predictable_falls_below_the_band(spark, mixed_rows):
     # Pages from one template, which each half's model learns from the other half.
     padding = " ".join("a" * length for length in range(1, 61))
