@@ -5,7 +5,8 @@ marks keyword lists and other templated text. The language models are counted ov
 that plain rules take for prose, since a model that has learnt the spam finds it ordinary. For the
 same reason each language is split in halves by text hash, and each half is judged by a model of
 the other, which has seen neither a document nor its copies. A model's band comes from the
-perplexities of all documents that it judges.
+perplexities of all distinct texts that it judges and that pass the plain rules, so copies have one
+vote together. Without any such text there is no band, and nothing to keep.
 
 A null text has no words and is rejected as too short. A null `lang` is a language of its own.
 Every row counts and gets a verdict, whether its id is null or it repeats another. Texts of any
@@ -73,9 +74,14 @@ def quality_report(
     model = train_model(training, order, learn_from=_is_prose)
     judged = texts.withColumn("language", F.xxhash64("lang", ~half))
     scored = model.apply(judged, _all_measures, _MEASURES, broadcast_ngrams)
+    votes = (
+        scored.where(~F.col("base_failed"))
+        .groupBy("language", "text_hash")
+        .agg(F.min("perplexity").alias("perplexity"))
+    )
     in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     return (
-        lookup(scored, scratch_table(perplexity_bands(scored, deviations)), ["language"])
+        lookup(scored, scratch_table(perplexity_bands(votes, deviations)), ["language"])
         .withColumn("kept", ~F.col("base_failed") & in_band)
         .drop("language")
     )

@@ -146,6 +146,23 @@ def test_a_text_that_is_too_predictable_falls_below_the_band(spark, mixed_rows):
     assert not report.base_failed and not report.kept
 
 
+def test_copies_and_failed_rows_do_not_move_the_band(spark, mixed_rows):
+    # Made-up junk: each kind is at least a third of the rows of a language of its own.
+    junk = dict(row[:2] for row in mixed_rows)
+    crowds = {
+        "empty": ["", None] * 25,
+        "spam": [junk[1000]] * 50,
+        "gibberish": [junk[1002]] * 50,
+        "short": [f"#{n}" for n in range(1000, 1200)],
+    }
+    clean = [(n, prose(n, 80 + n), lang) for lang in crowds for n in range(60)]
+    crowd = [(-n, text, lang) for lang in crowds for n, text in enumerate(crowds[lang], 1)]
+    rows = [*clean, *crowd, (-1, "", "nothing but junk")]
+    assert bag(quality_report(corpus(spark, rows)), "doc_id", "lang", "kept") == Counter(
+        (doc_id, lang, doc_id >= 0) for doc_id, _, lang in rows
+    )
+
+
 def test_rejected_documents_go(spark, mixed_rows):
     extra = [mixed_rows[0], (None, "short", None), (None, None)]
     docs = corpora.with_clashing_columns(corpus(spark, mixed_rows + extra))
