@@ -42,6 +42,8 @@ class Bm25Index:
         weight = idf[term] * counts * (K1 + 1) / (counts + damping)
 
         full_score = np.bincount(entry, weight, n_entries)
+        self._entry_starts = batches.offsets_of(np.bincount(entry, minlength=n_entries))
+        self._entry_terms, self._entry_shares = term.astype(np.int32), weight / full_score[entry]
         self._entry_at_rank = np.argsort(full_score, kind="stable")
         self._full_score = np.append(full_score[self._entry_at_rank], np.inf)
         rank = np.argsort(self._entry_at_rank)[entry]
@@ -83,6 +85,13 @@ class Bm25Index:
             cursors[np.arange(sizes[-1]) < sizes[:, None]] = self._first_posting[own_terms]
             yield from self._wand(queries, cursors, min_score)
 
+    def best_score(self, terms: np.ndarray, first: int, end: int) -> float:
+        """One query's best score, however low, among the entries from `first` to before `end`."""
+        starts = self._entry_starts[first : end + 1]
+        own = slice(starts[0], starts[-1])
+        earned = self._entry_shares[own] * np.isin(self._entry_terms[own], terms)
+        return float(batches.stretch_sums(earned, np.diff(starts)).max())
+
     def _wand(
         self, queries: np.ndarray, cursors: np.ndarray, min_score: float
     ) -> Iterator[tuple[int, int, float]]:

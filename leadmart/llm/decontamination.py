@@ -1,8 +1,9 @@
 """Find and remove training documents that contain test items of a benchmark.
 
-The items are indexed with BM25. Every passage of every document is a query, every item that
-scores above the threshold is retrieved, and each retrieved item is verified by how much of its
-question and of its answer really stands there. Documents are never shuffled to be searched.
+The items are indexed with BM25. Every passage of every document is a query, and every item that
+scores above the threshold is retrieved. A quotation may score less, so every run of an item's words
+that is long enough to be one is indexed too, by its hash. Each retrieved item is verified by how
+much of its question and answer really stands there. Documents are never shuffled to be searched.
 
 Words are runs of letters and digits, and their case does not count. Null texts are empty, and
 items and documents without words match nothing. Repeated items count once. Rows that agree in id
@@ -54,6 +55,7 @@ class Thresholds(NamedTuple):
     pieces. It has leaked if the share `overlap` of its question's words and of its answer's words
     is found around those passages; a question or answer without words counts as found. It has also
     leaked if `quotation` of its words stand there in a row, as when cleaning has cut out the rest.
+    Such a quotation is always retrieved, whatever it scores.
     """
 
     score: float = 0.6
@@ -85,7 +87,7 @@ def find_leaks(
     items = scratch_table(_item_words(benchmark))
     texts = documents.keyed_texts(docs)
     found = [local_frame(spark, [], _MATCH_FIELDS)]
-    for part in _index_parts(items, index_words):
+    for part in _index_parts(items, index_words, thresholds.quotation):
         shared = spark.sparkContext.broadcast(part)
         search = partial(_search, shared=shared, thresholds=thresholds)
         found.append(scratch_table(batches.map_partitions(texts, search, _MATCH_FIELDS)))
@@ -100,7 +102,10 @@ def find_leaks(
 
 @dataclass(frozen=True)
 class _IndexedItems:
-    """A part of the benchmark: its terms, each item as term ids, and the index of their pieces."""
+    """A part of the benchmark: its terms, each item as term ids, and the index of their pieces.
+
+    `runs` are the sorted hashes of all shortest quotations, once for each item that has them.
+    """
 
     terms: pa.Array
     keys: list[int]
@@ -108,6 +113,8 @@ class _IndexedItems:
     answers: list[np.ndarray]
     item_of_piece: np.ndarray
     index: Bm25Index
+    runs: np.ndarray
+    item_of_run: np.ndarray
 
 
 def _item_words(benchmark: DataFrame) -> DataFrame:
@@ -127,7 +134,7 @@ def _item_words(benchmark: DataFrame) -> DataFrame:
     return items.withColumn("item_key", F.xxhash64(*items.columns))
 
 
-def _index_parts(items: DataFrame, index_words: int) -> Iterator[_IndexedItems]:
+def _index_parts(items: DataFrame, index_words: int, quotation: int) -> Iterator[_IndexedItems]:
     """All parts weigh terms by the whole benchmark, so scores do not depend on how it is cut."""
     size = F.size("words")
     n_items, n_words, n_pieces = items.agg(
@@ -142,10 +149,12 @@ def _index_parts(items: DataFrame, index_words: int) -> Iterator[_IndexedItems]:
         rows = part.select("item_key", "words", "n_question").toArrow()
         if rows.num_rows:
             terms = frequencies.join(part.select(term), "term", "left_semi").toArrow()
-            yield _index(rows, terms.sort_by("term"), n_items, n_words / n_pieces)
+            yield _index(rows, terms.sort_by("term"), n_items, n_words / n_pieces, quotation)
 
 
-def _index(items: pa.Table, terms: pa.Table, n_items: int, mean_length: float) -> _IndexedItems:
+def _index(
+    items: pa.Table, terms: pa.Table, n_items: int, mean_length: float, quotation: int
+) -> _IndexedItems:
     words, vocabulary = items["words"].combine_chunks(), terms["term"].combine_chunks()
     ids = pc.index_in(words.flatten(), vocabulary).to_numpy()
     sizes, n_question = batches.list_lengths(words), items["n_question"].to_numpy()
@@ -156,11 +165,29 @@ def _index(items: pa.Table, terms: pa.Table, n_items: int, mean_length: float) -
     even_lengths = (sizes[item] + batches.ranges(0, n_pieces)) // n_pieces[item]
     idf = inverse_frequency(terms["count"].to_numpy(), n_items)
     index = Bm25Index(ids, even_lengths, idf, mean_length)
+
+    owners, _, hashes = _run_hashes(ids, sizes, quotation)
+    order = np.lexsort((owners, hashes))
+    order = order[batches.starts_run(hashes[order], owners[order])]
+    keys = items["item_key"].to_pylist()
     return _IndexedItems(
-        vocabulary, items["item_key"].to_pylist(), halves[::2], halves[1::2], item, index
+        vocabulary, keys, halves[::2], halves[1::2], item, index, hashes[order], owners[order]
     )
 
 
+def _run_hashes(
+    terms: np.ndarray, n_words: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every run of so many indexed terms within a text: that text, its start there, a hash."""
+    owners, n_unknown = batches.owners_of(n_words), batches.offsets_of(terms < 0)
+    starts = np.flatnonzero(n_unknown[length:] == n_unknown[:-length])
+    starts = starts[owners[starts] == owners[starts + length - 1]]
+    hashes = np.zeros(len(starts), np.uint64)
+    for shift in range(length):
+        hashes = hashes * batches.GOLDEN + terms[starts + shift].astype(np.uint64)
+    return owners[starts], starts - batches.offsets_of(n_words)[owners[starts]], hashes
+
+
 def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A table of spellings, each word's place in it, and the number of words in each text.
 
@@ -196,7 +223,14 @@ def _search(
         for passage, piece, score in part.index.search(*queries, thresholds.score):
             retrieved[row_of[passage], part.item_of_piece[piece]].append((start_of[passage], score))
 
-        leaks, bounds = [], batches.offsets_of(n_words)
+        bounds = batches.offsets_of(n_words)
+        for passage, item in _quotations(part, terms, n_words, n_passages, thresholds.quotation):
+            row, start = row_of[passage], start_of[passage]
+            query = terms[bounds[row] : bounds[row + 1]][start : start + 2 * PIECE_WORDS]
+            pieces = np.searchsorted(part.item_of_piece, [item, item + 1])
+            retrieved[row, item].append((start, part.index.best_score(query, *pieces)))
+
+        leaks = []
         for (row, item), hits in retrieved.items():
             starts, scores = zip(*hits, strict=True)
             question, answer = part.questions[item].tolist(), part.answers[item].tolist()
@@ -208,6 +242,19 @@ def _search(
             yield found | batches.take(batch, KEY, np.array(found["row"]))
 
 
+def _quotations(
+    part: _IndexedItems, terms: np.ndarray, n_words: np.ndarray, n_passages: np.ndarray, length: int
+) -> Iterator[tuple[int, int]]:
+    """Each passage in which a run starts that has the hash of an item's run, with that item."""
+    rows, starts, hashes = _run_hashes(terms, n_words, length)
+    found, firsts = batches.find_sorted(part.runs, hashes)
+    rows, n_items = rows[found], np.searchsorted(part.runs, hashes[found], "right") - firsts
+    passage_no = np.minimum(starts[found] // PIECE_WORDS, n_passages[rows] - 1)
+    passages = np.repeat(batches.offsets_of(n_passages)[rows] + passage_no, n_items)
+    pairs = np.unique(passages << 32 | part.item_of_run[batches.ranges(firsts, n_items)])
+    return zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), strict=True)
+
+
 def _passage_terms(
     terms: np.ndarray, n_words: np.ndarray, n_passages: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

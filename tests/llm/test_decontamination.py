@@ -43,6 +43,9 @@ def test_block_max_wand_retrieves_what_exhaustive_scoring_does(min_score):
     found = list(index.search(*flattened(queries), min_score))
     assert len(found) == len(expected)
     assert {(query, entry): score for query, entry, score in found} == pytest.approx(expected)
+    for query, entry, score in found[::50]:
+        terms = np.array(list(queries[query]))
+        assert index.best_score(terms, entry, entry + 1) == pytest.approx(score)
 
 
 def test_leaks_are_found_wherever_they_stand_and_however_the_index_is_cut(spark):
@@ -73,6 +76,25 @@ def test_leaks_are_found_wherever_they_stand_and_however_the_index_is_cut(spark)
     assert bag(find_leaks(docs, benchmark, index_words=500)) == bag(leaks)
 
 
+@pytest.mark.parametrize("length", [13, 7])
+def test_quotations_are_found_at_every_offset(spark, length):
+    words = [f"word{n}" for n in range(64)]
+    benchmark = local_frame(spark, [(1, " ".join(words)), (2, " ".join(["too", *words]))], ITEMS)
+    runs = [words[start : start + length] for start in range(len(words) - length + 1)]
+    quoting = [
+        f"{prose(n, before)} {' '.join(run)} {prose(-n, n % 3 * 20)}"
+        for n, run in enumerate(runs)
+        for before in range(18)
+    ]
+    # One word short, though the next document goes on with that word.
+    innocent = [text for run in runs for text in (" ".join(run[:-1]), run[-1])]
+    docs = corpus(spark, list(enumerate(quoting + innocent)))
+    leaks = find_leaks(docs, benchmark, Thresholds(quotation=length))
+    assert bag(leaks, "doc_id", "item_id", "quoted_words") == Counter(
+        (doc_id, item, length) for doc_id in range(len(quoting)) for item in (1, 2)
+    )
+
+
 def test_a_question_counts_only_with_its_answer(spark):
     question = "Which river runs through the made-up town of Quillby on its way north?"
     items = [("q1", question, "The Ombre"), ("q2", "Name the seven moons of Tarsk.", None)]
