@@ -5,7 +5,7 @@ it shuffles nothing and runs no Python on the executors.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,13 @@ from leadmart.llm.license_templates import TEMPLATES, Template
 _COPYRIGHT_HOLDER = r"copyright[ (c)©]{1,8}\d{4}[^.\n]{0,80}+"
 
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_BETWEEN_SENTENCES = r"[.!?] "
-_BETWEEN_PARAGRAPHS = r"\n[ \t\r]*+\n"
+_BETWEEN_SENTENCES = r"[.!?] |\n"
 
 _TEMPLATE_TYPE = "array<struct<license: string, terms: string, bigrams: array<bigint>>>"
+_RUNS_TYPE = (
+    "array<struct<first: int, last: int,"
+    " match: struct<similarity: double, size: int, license: string, terms: string>>>"
+)
 
 
 def scan_licenses(
@@ -31,9 +34,11 @@ def scan_licenses(
     """Per row: its `KEY`, its best match's `license`, `terms` and `similarity`, and all `licenses`.
 
     Case, punctuation and copyright holders do not count. So that a notice is found in a long
-    document, every sentence, line and paragraph is compared as well as the whole text. Each takes
-    its most similar template, if that reaches `min_similarity`. The document's best match is the
-    one with the longest template; ties go to the higher similarity, then to the last identifier.
+    document, it is cut at the end of every sentence and line, and each run of consecutive pieces,
+    from a single one to the whole text, takes its most similar template if that reaches
+    `min_similarity`. A run gives way if better runs that count hold half of its words, since a part
+    of one licence may resemble another. The document's best match is the one with the longest
+    template; ties go to the higher similarity, then to the last identifier.
 
     A document without a match, such as a null or empty text, gets nulls and an empty list. Each
     row is judged alone and whole, however long it is and whether its id is null or repeated. Extra
@@ -43,12 +48,12 @@ def scan_licenses(
     constants = F.from_json(F.lit(json.dumps(known)), _TEMPLATE_TYPE)
     any_template = ", ".join(sorted({f"{b}L" for template in known for b in template["bigrams"]}))
 
-    # Even a template of nothing but a passage's known bigrams would have to be similar enough.
-    worth_comparing = f"""filter(passages, passage -> size(passage) > 0 AND exists(
-        array(size(filter(passage, bigram -> bigram IN ({any_template or "NULL"})))),
-        n_known -> 2 * n_known / (size(passage) + n_known) >= {float(min_similarity)}D))"""
-    best_templates = F.transform(
-        F.expr(worth_comparing), lambda passage: _best_template(passage, constants, min_similarity)
+    known_bigrams = F.expr(f"filter(bigrams, bigram -> bigram IN ({any_template or 'NULL'}))")
+    matches = _let(
+        _let(known_bigrams, lambda own: _within_reach(own, constants, min_similarity)),
+        lambda possible: F.when(
+            F.size(possible) > 0, _run_matches(F.col("text"), possible, min_similarity)
+        ).otherwise(F.array()),
     )
     by_length = F.transform(
         "matches", lambda m: struct_of(size=m["size"], similarity=m["similarity"], match=m)
@@ -56,9 +61,9 @@ def scan_licenses(
     best = F.array_max(by_length)["match"]
     return (
         documents.keyed_texts(docs)
-        .select(*KEY, _outline(F.col("text")).alias("outline"))
-        .select(*KEY, F.transform(_passages(F.col("outline")), _bigrams).alias("passages"))
-        .select(*KEY, F.array_compact(best_templates).alias("matches"))
+        .withColumn("text", _normalised(F.col("text")))
+        .withColumn("bigrams", _let(_words(F.col("text")), _bigrams))
+        .select(*KEY, matches.alias("matches"))
         .select(
             *KEY,
             *(best[name].alias(name) for name in ("license", "terms", "similarity")),
@@ -85,33 +90,160 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _BETWEEN_WORDS), "")
 
 
-def _outline(text: Column) -> Column:
-    """The words of a text, nested in sentences, lines and paragraphs."""
-    return F.transform(
-        F.split(_normalised(text), _BETWEEN_PARAGRAPHS),
-        lambda paragraph: F.transform(
-            F.split(paragraph, "\n"),
-            lambda line: F.transform(F.split(line, _BETWEEN_SENTENCES), _words),
-        ),
+def _bigrams(words: Column) -> Column:
+    """The distinct pairs of neighbouring words, as 64-bit hashes."""
+    seconds = F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.transform(seconds, lambda word, i: F.xxhash64(words[i], word)))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def _stretch(values: Column, first: Column, last: Column) -> Column:
+    """The elements from `first` to `last`. Unlike `slice`, this does not copy the whole array."""
+    return F.transform(F.sequence(first, last), lambda i: values[i])
+
+
+def _within_reach(bigrams: Column, templates: Column, min_similarity: float) -> Column:
+    """The templates that some choice among a text's bigrams could be similar enough to."""
+
+    def enough(n_shared: Column, template: Column) -> Column:
+        return F.try_divide(2 * n_shared, n_shared + F.size(template["bigrams"])) >= min_similarity
+
+    def possible(template: Column) -> Column:
+        n_shared = F.size(F.array_intersect(template["bigrams"], bigrams))
+        return enough(F.size(bigrams), template) & _let(n_shared, lambda n: enough(n, template))
+
+    return F.filter(templates, possible)
+
+
+def _run_matches(text: Column, templates: Column, min_similarity: float) -> Column:
+    """The matches of the runs of sentences that count. The end of a line ends a sentence too."""
+    pieces = F.transform(F.split(text, _BETWEEN_SENTENCES), _words)
+    worded = F.filter(pieces, lambda words: F.size(words) > 0)
+    wanted = F.array_distinct(F.flatten(templates["bigrams"]))
+
+    def match(sentences: Column) -> Column:
+        def from_here(sentence: Column, first: Column) -> Column:
+            runs = _runs_from(sentences, first, templates, min_similarity)
+            return F.when(F.size(sentence["opening"]) > 0, runs).otherwise(F.array())
+
+        return _let(F.transform(sentences, from_here), lambda runs: _counting(runs, sentences))
+
+    return _let(_let(wanted, lambda w: _let(worded, lambda each: _sentences(each, w))), match)
+
+
+def _sentences(worded: Column, wanted: Column) -> Column:
+    """What each sentence brings to a run.
+
+    Its bigrams are `own` if it is the first, else `joined` with the one that leads into it. A run
+    is no worse without a first or last sentence that brings no wanted bigram. `opening` are those
+    that it brings as the first, and `closes` tells whether it brings any as the last.
+    """
+
+    def describe(words: Column, i: Column) -> Column:
+        before = F.coalesce(F.slice(F.get(worded, i - 1), -1, 1), F.array())
+        after = F.coalesce(F.slice(F.get(worded, i + 1), 1, 1), F.array())
+        return _let(
+            _let(F.concat(before, words), _bigrams),
+            lambda joined: struct_of(
+                n_words=F.size(words),
+                own=_bigrams(words),
+                joined=joined,
+                opening=F.array_intersect(wanted, _let(F.concat(words, after), _bigrams)),
+                closes=F.arrays_overlap(joined, wanted),
+            ),
+        )
+
+    return F.transform(worded, describe)
+
+
+def _runs_from(
+    sentences: Column, first: Column, templates: Column, min_similarity: float
+) -> Column:
+    """The `first` and `last` sentence and the `match` of each matching run with this start."""
+    largest = F.array_max(F.transform(templates, lambda template: F.size(template["bigrams"])))
+
+    def too_many(bigrams: Column) -> Column:
+        return 2 * largest / (largest + F.size(bigrams)) < min_similarity
+
+    def far_enough(length: Column) -> Column:
+        """Longer runs are too large for any template, or no worse without their first sentence."""
+        rest = _stretch(sentences, first + 2, first + length - 1)
+        later = F.array_distinct(F.flatten(rest["joined"]))
+        opening = sentences[first]["opening"]
+        return (first + length >= F.size(sentences)) | _let(
+            later, lambda seen: too_many(seen) | (F.size(F.array_except(opening, seen)) == 0)
+        )
+
+    def extend(run: Column, last: Column) -> Column:
+        added = F.when(last == first, sentences[last]["own"]).otherwise(sentences[last]["joined"])
+
+        def compare(bigrams: Column) -> Column:
+            gained = sentences[last]["closes"] & (F.size(bigrams) > F.size(run["bigrams"]))
+            match = F.when(gained, _best_template(bigrams, templates, min_similarity))
+            found = F.array(struct_of(first=first, last=last, match=match))
+            found = F.filter(found, lambda each: each["match"].isNotNull())
+            return struct_of(bigrams=bigrams, found=F.concat(run["found"], found))
+
+        longer = _let(F.array_union(run["bigrams"], added), compare)
+        return F.when(too_many(run["bigrams"]), run).otherwise(longer)
+
+    length = F.aggregate(
+        F.lit([2**power for power in range(2, 31)]),
+        F.lit(None).cast("int"),
+        lambda settled, length: F.coalesce(settled, F.when(far_enough(length), length)),
     )
+    lasts = F.sequence(first, F.least(first + length, F.size(sentences)) - 1)
+    empty = struct_of(bigrams=F.array().cast("array<bigint>"), found=F.array().cast(_RUNS_TYPE))
+    return F.aggregate(lasts, empty, extend)["found"]
 
 
-def _passages(outline: Column) -> Column:
-    """The words of each sentence, and of each larger unit that is more than its only part."""
-    units, passages = F.array(outline), []
-    for depth in (3, 2, 1):
-        composite = F.filter(units, lambda parts: F.size(parts) > 1)
-        for _ in range(depth):
-            composite = F.transform(composite, lambda parts: F.flatten(parts))
-        passages.append(composite)
-        units = F.flatten(units)
-    return F.concat(units, *passages)
+def _counting(runs_by_first: Column, sentences: Column) -> Column:
+    """The matches that remain when runs have given way to better ones that themselves remain."""
 
+    def thin_out(state: Column, _: Column) -> Column:
+        runs = state["runs"]
 
-def _bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words, as 64-bit hashes."""
-    seconds = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(seconds, lambda word, i: F.xxhash64(words[i], word)))
+        def without_losers(safe: Column) -> Column:
+            settled = F.size(F.flatten(safe)) == F.size(F.flatten(runs))
+            return struct_of(runs=_withstanding(runs, safe, sentences), settled=settled)
+
+        thinned = _let(_withstanding(runs, runs, sentences), without_losers)
+        return F.when(state["settled"], state).otherwise(thinned)
+
+    # Each turn settles at least the runs with the best match that is still in doubt.
+    turns = F.array_distinct(F.flatten(runs_by_first)["match"])
+    start = struct_of(runs=runs_by_first.cast(f"array<{_RUNS_TYPE}>"), settled=F.lit(False))
+    return F.flatten(F.aggregate(turns, start, thin_out)["runs"])["match"]
+
+
+def _withstanding(runs_by_first: Column, rivals_by_first: Column, sentences: Column) -> Column:
+    """The runs of which the better rivals together hold less than half of the words."""
+
+    def n_words(first: Column, last: Column) -> Column:
+        sizes = _stretch(sentences, first, last)["n_words"]
+        return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+
+    def stands(run: Column, longest: Column) -> Column:
+        first, last = run["first"], run["last"]
+
+        def reduced(lead: Column, rival: Column) -> Column:
+            n_shared = n_words(F.greatest(first, rival["first"]), F.least(last, rival["last"]))
+            matters = (lead > 0) & (rival["last"] >= first) & (rival["match"] > run["match"])
+            return F.when(matters, lead - 2 * n_shared).otherwise(lead)
+
+        earliest = F.greatest(first - longest, F.lit(0))
+        near = F.flatten(_stretch(rivals_by_first, earliest, last))
+        return F.aggregate(near, n_words(first, last), reduced) > 0
+
+    def standing(longest: Column) -> Column:
+        return F.transform(runs_by_first, lambda runs: F.filter(runs, lambda r: stands(r, longest)))
+
+    spans = F.transform(F.flatten(rivals_by_first), lambda rival: rival["last"] - rival["first"])
+    return _let(F.array_max(spans), standing)
 
 
 def _best_template(passage: Column, templates: Column, min_similarity: float) -> Column:

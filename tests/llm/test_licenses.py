@@ -2,6 +2,8 @@
 
 import random
 import re
+from itertools import accumulate, chain, combinations
+from textwrap import fill
 
 import pytest
 
@@ -24,14 +26,22 @@ def brute_force(text, min_similarity):
     lines = text.split("\n")
     sentences = [sentence for line in lines for sentence in re.split("[.!?] ", line)]
     known = [(bigrams(template.text), template.license) for template in TEMPLATES]
-    matches = []
-    for passage in map(bigrams, [text, *text.split("\n\n"), *lines, *sentences]):
-        dice, size, spdx = max(
+
+    def best(passage):
+        return max(
             (2 * len(passage & pairs) / (len(passage) + len(pairs)), len(pairs), spdx)
             for pairs, spdx in known
         )
-        if dice >= min_similarity:
-            matches.append((size, dice, spdx))
+
+    words = [re.findall(r"[^\W_]+", sentence) for sentence in sentences]
+    bounds, flat = sorted({0, *accumulate(map(len, words))}), list(chain(*words))
+    runs = {(a, b): best(bigrams(" ".join(flat[a:b]))) for a, b in combinations(bounds, 2)}
+    counted = {}
+    for (a, b), match in sorted(runs.items(), key=lambda run: run[1], reverse=True):
+        held = sum(max(min(b, d) - max(a, c), 0) for c, d in counted if counted[c, d] > match)
+        if match[0] >= min_similarity and 2 * held < b - a:
+            counted[a, b] = match
+    matches = [(size, dice, spdx) for dice, size, spdx in counted.values()]
     _, dice, spdx = max(matches, default=(None, None, None))
     return spdx, dice, sorted({match[2] for match in matches})
 
@@ -74,6 +84,37 @@ def test_notices_are_found_in_documents_and_odd_rows_have_none(spark):
     assert [row.licenses for row in found] == [[spdx] if spdx else [] for spdx in expected]
 
 
+def test_licences_that_span_lines_are_found_in_the_middle_of_a_long_text(spark):
+    body = fill(prose("body", 400), 70)
+    names = "MIT ISC BSD-2-Clause BSD-3-Clause Apache-2.0 MPL-2.0 GPL-2.0 GPL-3.0 LGPL-3.0".split()
+    stated = [
+        (text, spdx)
+        for spdx in names
+        for text in (
+            f"{body}\n\n{wording(spdx)}\n\n{body}",
+            f"{body}\n{fill(wording(spdx), 72)}\n{body}",
+            f"{body}\n{fill(wording(spdx), 20, break_long_words=False)}\n{body}",
+            f"{body}. {' '.join(wording(spdx).split())} {body}",
+        )
+    ]
+    found = scan_licenses(corpus(spark, [(n, text) for n, (text, _) in enumerate(stated)]))
+    assert [(row.license, row.similarity, row.licenses) for row in sorted(found.collect())] == [
+        (spdx, 1.0, [spdx]) for _, spdx in stated
+    ]
+
+
+def test_neighbouring_and_repeated_licences_are_told_apart(spark):
+    names = ["BSD-3-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-3.0", "MIT"]
+    listed = "\n".join(fill(wording(spdx), 60) for spdx in names)
+    inexact = f"Made-up Press\nNearly all rights\nreserved\n{wording('MIT')}"
+    docs = corpus(spark, [(1, listed), (2, "All rights\nreserved\n" * 5000), (3, inexact)])
+    assert [row.licenses for row in sorted(scan_licenses(docs).collect())] == [
+        sorted(set(names)),
+        ["LicenseRef-All-Rights-Reserved"],
+        ["LicenseRef-All-Rights-Reserved", "MIT"],
+    ]
+
+
 def test_templates_can_be_replaced(spark):
     docs = corpus(spark, [(1, "For the club's members only!")])
     own = [Template("Club", "restricted", "for the club's members only"), Template("X", "none", "")]
