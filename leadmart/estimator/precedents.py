comparable_settlements: sort only the precedents within reach

Symptom: comparable_settlements spilled 649 MB to disk on 9 MB of input.
Evidence: One task sorted every pair of an open case profile and a precedent of its vehicle, only to keep five per profile; it held 907 MB and caused all of the spill.
Fix: Count precedents per distance to find how far each profile must look, sort only those within that distance, and spread the profiles over the shuffle partitions.
Effect: at 1 GB of input CPU 602 -> 394 s, shuffle 0.23 -> 0.23 GB, spill 2.68 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 974 -> 304 MB; at 6 GB of input CPU 1242 -> 682 s, shuffle 1.45 -> 1.17 GB, spill 6.53 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 60 -> 12 s, peak JVM execution memory of a task 1275 -> 470 MB; with hot keys, at 1 GB of input CPU 574 -> 376 s, shuffle 0.22 -> 0.22 GB, spill 2.27 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 1242 -> 304 MB.

@@ -1,16 +1,20 @@
 """The settled cases that are most like an open one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmart.estimator.features import STANDARD_NUMERICS, cases_having
 from leadmart.operators.joins import lookup
 from leadmart.operators.lineage import scratch_table
+from leadmart.operators.ranges import shuffle_tasks
 from leadmart.operators.ranking import first_per_key, top_per_key
+from leadmart.sources.schemas import MAIN_FLAGS
 
 PRECEDENTS = 5
 
 _VEHICLE = ("make", "model")
+_PROFILE = (*_VEHICLE, *STANDARD_NUMERICS)
+_THEIRS = {name: f"their_{name}" for name in STANDARD_NUMERICS}
 
 
 def comparable_settlements(
@@ -24,31 +28,58 @@ def comparable_settlements(
 
     Cases that agree in all these values have the same precedents. So only the distinct profiles of
     a vehicle are compared, whose number stops growing with the cases, and each settled profile
-    brings no more than its `count` best rows.
+    brings no more than its `count` best rows. Of these, only the ones near enough to be among the
+    first `count` are sorted.
     """
-    needed, described = [*_VEHICLE, *STANDARD_NUMERICS], [*_VEHICLE, "profile"]
-    profile = F.array(*STANDARD_NUMERICS).alias("profile")
-    cases = open_cases.dropna(subset=needed).select("case_id", *_VEHICLE, profile)
+    cases = open_cases.dropna(subset=_PROFILE).select("case_id", *_PROFILE)
 
     unnumbered_row = F.when(F.isnull("case_id"), F.col("row_id"))
-    settled = cases_having(settlements, needed).withColumn("unnumbered_row", unnumbered_row)
+    settled = cases_having(settlements, _PROFILE).withColumn("unnumbered_row", unnumbered_row)
     settled = first_per_key(settled, ["case_id", "unnumbered_row"], [F.col("row_id")])
-    settled = settled.select(*_VEHICLE, profile, "row_id", "settled_on", "amount")
+    settled = settled.select(*_PROFILE, "row_id", "settled_on", "amount")
     latest_first = [F.desc_nulls_last("settled_on"), F.col("row_id")]
     precedents = scratch_table(
-        top_per_key(settled, described, latest_first, count, "place").withColumnRenamed(
-            "profile", "theirs"
-        )
+        top_per_key(settled, _PROFILE, latest_first, count, "place")
+        .withColumn("alike", F.count("*").over(Window.partitionBy(*_PROFILE)))
+        .withColumnsRenamed(_THEIRS)
     )
 
-    ours, theirs = F.col("profile"), F.col("theirs")
-    flags = ((ours[n] != theirs[n]).cast("int") for n in range(1, len(STANDARD_NUMERICS)))
-    distance = F.abs(ours[0].cast("bigint") - theirs[0]) + sum(flags)
-    compared = lookup(cases.select(*described).distinct(), precedents, _VEHICLE, "inner")
+    # Profiles are few bytes but much work, so going by size Spark would give them all to one task.
+    profiles = cases.select(*_PROFILE).distinct()
+    profiles = profiles.repartition(shuffle_tasks(cases), *_VEHICLE, "model_year")
+    candidates = (
+        lookup(_with_reach(profiles, precedents, count), precedents, _VEHICLE, "inner")
+        .withColumn("distance", _distance())
+        .where(F.col("distance") <= F.col("reach"))
+    )
     nearest_first = [F.col("distance"), *latest_first]
-    nearest = top_per_key(
-        compared.withColumn("distance", distance), described, nearest_first, count, "match_rank"
+    nearest = top_per_key(candidates, _PROFILE, nearest_first, count, "match_rank")
+    shown = ["match_rank", "row_id", "settled_on", "amount", "distance"]
+    matches = scratch_table(nearest.select(*_PROFILE, *shown))
+    return lookup(cases, matches, _PROFILE, "inner").select("case_id", *shown)
+
+
+def _with_reach(profiles: DataFrame, precedents: DataFrame, count: int) -> DataFrame:
+    """Add `reach`, the least distance that takes in `count` precedents, or all if there are fewer.
+
+    One row stands for all that are `alike`, and the pairs are counted per distance as they pass,
+    so a task holds a few counts per profile and none of the pairs.
+    """
+    settled_profiles = precedents.where(F.col("place") == 1)
+    per_distance = (
+        lookup(profiles, settled_profiles, _VEHICLE, "inner")
+        .groupBy(*_PROFILE, _distance().alias("distance"))
+        .agg(F.sum("alike").alias("found"))
     )
-    return lookup(cases, scratch_table(nearest), described, "inner").select(
-        "case_id", "match_rank", "row_id", "settled_on", "amount", "distance"
+    outward = Window.partitionBy(*_PROFILE).orderBy("distance")
+    return (
+        per_distance.withColumn("nearer", F.sum("found").over(outward) - F.col("found"))
+        .where(F.col("nearer") < count)
+        .groupBy(*_PROFILE)
+        .agg(F.max("distance").alias("reach"))
     )
+
+
+def _distance() -> Column:
+    years = F.abs(F.col("model_year").cast("bigint") - F.col(_THEIRS["model_year"]))
+    return years + sum((F.col(flag) != F.col(_THEIRS[flag])).cast("int") for flag in MAIN_FLAGS)

@@ -9,6 +9,7 @@ import io
 import itertools
 import json
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
@@ -129,6 +130,22 @@ def executed_plan(rows):
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def task_metrics(spark, work):
+    """Call `work` and return what Spark recorded for each of the tasks that it caused."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    by_stage = [engine.statusStore().taskList(stage, 0, 1 << 20) for stage in stages]
+    return [tasks.apply(n).taskMetrics().get() for tasks in by_stage for n in range(tasks.size())]
+
+
 def run_sql(source_dir, sql):
     """Run DuckDB SQL over the sources in a folder, giving an Arrow table."""
     with duckdb.connect() as connection:
