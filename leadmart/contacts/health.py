@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leadmart.functions.text import quoted, struct_of
 from leadmart.functions.times import elapsed_hours, utc_date
 from leadmart.ingest.columns import STAMP_COLUMNS
+from leadmart.operators.gathering import gather_ordinary_keys
 from leadmart.operators.joins import flag_known
 from leadmart.operators.timeline import Timeline, max_before
 
@@ -30,13 +31,23 @@ def without_copies(raw: DataFrame) -> DataFrame:
 
     The row keeps the stamps of the copy loaded last, so every contact's latest version stays the
     same. `COPY_COUNT` and `FIRST_LOADED` tell how large the set was and when it first arrived.
+
+    A contact's versions repeat most of their values, so they take less room if they are shuffled
+    together. A busy contact's rows are instead merged in each map task and spread by their content.
     """
+    ordinary, busy = gather_ordinary_keys(raw, "id", "updatedat")
+    return _merge_copies(ordinary).union(_merge_copies(busy))
+
+
+def _merge_copies(raw: DataFrame) -> DataFrame:
     stamps = [name for name in STAMP_COLUMNS if name in raw.columns]
     content = [quoted(name) for name in raw.columns if name not in stamps]
+    # With a struct Spark groups by one sort; by hashing, it would hold gathered rows in two tables.
+    last_stamps = F.max_by(F.struct(*stamps), "load_seq")
     return (
         raw.groupBy(*content)
         .agg(
-            *(F.max_by(name, "load_seq").alias(name) for name in stamps),
+            *(last_stamps[name].alias(name) for name in stamps),
             F.count("*").alias(COPY_COUNT),
             F.min("loaded_at").alias(FIRST_LOADED),
         )
