first_and_last_touch: shuffle each contact's versions only once

Symptom: first_and_last_touch wrote and read 55 MB of shuffle, though it needs only six columns of a 58 MB table.
Evidence: The plan shuffled by version, then by contact and campaign, then by contact, and joined a 31 MB broadcast of all contacts back.
Fix: Shuffle ordinary contacts once by id and finish them in that task with a window; only busy contacts and null ids keep the stepwise aggregation and the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 263 -> 266 s, shuffle 0.77 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.42 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 185 -> 101 MB; at 6 GB of input CPU 654 -> 541 s, shuffle 4.73 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 2.53 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 257 -> 258 s, shuffle 0.72 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.42 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 185 -> 84 MB.

@@ -1,13 +1,14 @@
 """Crediting campaigns and ad clicks, using each contact's whole history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmart.contacts.history import dated_versions
 from leadmart.functions.sketches import distinct_sketch
-from leadmart.functions.text import is_filled
+from leadmart.functions.text import is_filled, struct_of
 from leadmart.functions.times import utc_date
 from leadmart.leads.staging import is_customer
+from leadmart.operators.gathering import gather_ordinary_keys
 from leadmart.operators.joins import lookup
 from leadmart.operators.lineage import materialize
 
@@ -36,27 +37,29 @@ def touch_attribution(raw: DataFrame) -> DataFrame:
     """Credit leads and customers to campaigns by first touch, by last touch and in equal shares.
 
     A touch is a version with a campaign. A contact is a customer if its latest version says so.
+
+    An ordinary contact's versions are shuffled once, and all steps up to the campaign totals follow
+    in that task. A busy contact's versions stay spread out and are joined to their own summary.
     """
-    spells = materialize(
-        dated_versions(raw)
-        .groupBy("id", "utm_campaign")
-        .agg(
-            F.min("updatedat").alias("first_at"),
-            F.max("updatedat").alias("last_at"),
-            F.max_by(is_customer("lifecyclestage"), "updatedat").alias("ends_as_customer"),
-        )
-    )
+    versions = raw.withColumn("says_customer", is_customer("lifecyclestage"))
+    ordinary, busy = map(_spells, gather_ordinary_keys(versions, "id", "updatedat"))
     is_touch, customer = F.col("utm_campaign").isNotNull(), F.col("is_customer")
-    contacts = spells.groupBy("id").agg(
-        F.min(F.when(is_touch, F.col("first_at"))).alias("first_touch_at"),
-        F.max(F.when(is_touch, F.col("last_at"))).alias("last_touch_at"),
-        F.count("utm_campaign").alias("campaigns"),
-        F.max_by("ends_as_customer", "last_at").alias("is_customer"),
-    )
+    summary = {
+        "first_touch_at": F.min(F.when(is_touch, F.col("first_at"))),
+        "last_touch_at": F.max(F.when(is_touch, F.col("last_at"))),
+        "campaigns": F.count("utm_campaign"),
+        "is_customer": F.max_by("ends_as_customer", "last_at"),
+    }
+    contact = Window.partitionBy("id")
+    ordinary = ordinary.withColumns({name: value.over(contact) for name, value in summary.items()})
+    busy = materialize(busy)
+    busy_contacts = busy.groupBy("id").agg(*(value.alias(name) for name, value in summary.items()))
+
     came_first = F.col("first_at") == F.col("first_touch_at")
     came_last = F.col("last_at") == F.col("last_touch_at")
     return (
-        lookup(spells.where(is_touch), contacts, ["id"])
+        ordinary.unionByName(lookup(busy, busy_contacts, ["id"]))
+        .where(is_touch)
         .groupBy("utm_campaign")
         .agg(
             F.count_if(came_first).alias("first_touch_leads"),
@@ -68,6 +71,18 @@ def touch_attribution(raw: DataFrame) -> DataFrame:
     )
 
 
+def _spells(versions: DataFrame) -> DataFrame:
+    """When a contact first and last had each campaign, or none, and if it was a customer then."""
+    # With a struct Spark groups by one sort, which a window over the contact then shares.
+    last = F.max(struct_of(last_at="updatedat", ends_as_customer="says_customer"))
+    return (
+        dated_versions(versions)
+        .groupBy("id", "utm_campaign")
+        .agg(F.min("updatedat").alias("first_at"), last.alias("last"))
+        .select("id", "utm_campaign", "first_at", "last.*")
+    )
+
+
 def campaign_reach(raw: DataFrame) -> DataFrame:
     """About how many contacts each campaign reached per year, and overall under a null year.
 

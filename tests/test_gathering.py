@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadmart.contacts.health import COPY_COUNT, FIRST_LOADED, without_copies
+from leadmart.marketing.attribution import touch_attribution
 from leadmart.operators.gathering import gather_ordinary_keys
 from leadmart.sources.declared import Sources
 from tests.support import at, frame, land, task_metrics, tuples, version
@@ -89,3 +91,41 @@ def test_copies_are_told_alike_for_ordinary_busy_and_missing_ids(spark):
             (6, early, 9, 2, early),
         ]
     ]
+
+
+def test_attribution_shuffles_each_version_once(spark, source_dir):
+    raw = edited_log(spark, source_dir)
+    writes = shuffle_writes(spark, touch_attribution, raw)
+    assert sum(write.recordsWritten() for write in writes) < 1.05 * raw.count()
+
+
+@pytest.mark.parametrize("replays", [1, 100])
+def test_ordinary_and_busy_contacts_are_credited_alike_and_missing_ids_not_at_all(spark, replays):
+    def touch(contact, day, load_seq, campaign, stage=None, **values):
+        values |= {"utm_campaign": campaign, "lifecyclestage": stage}
+        return version(contact, day and f"2024-01-{day:02d}", load_seq, **values)
+
+    history = [
+        touch("a", 1, 1, "withdrawn"),
+        touch("a", 1, 2, None),
+        touch("a", 2, 3, "spring"),
+        touch("a", 2, 4, "incomplete", createdat=None),
+        touch("a", 3, 5, ""),
+        touch("a", 4, 6, "spring", "lead"),
+        touch("a", 5, 7, None, "customer"),
+        touch("a", None, 8, "undated"),
+    ]
+    others = [
+        touch("", 2, 9, "summer"),
+        touch("", 1, 10, "spring", "customer"),
+        touch("untouched", 1, 11, None, "customer"),
+        touch(None, 1, 12, "spring", "customer"),
+        touch(None, 2, 13, "winter", "customer"),
+    ]
+    raw = frame(spark, "contact_versions", history * replays + others)
+    assert tuples(touch_attribution(raw)) == [
+        ("", 0, 0, 0, 0, 0.5),
+        ("spring", 2, 1, 1, 1, 0.5),
+        ("summer", 0, 1, 0, 0, 0.0),
+        ("winter", 0, 0, 0, 0, None),
+    ]
